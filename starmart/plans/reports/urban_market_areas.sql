@@ -1,0 +1,14 @@
+WITH RECURSIVE towns AS (FROM located WHERE country = 'Homeland'),
+steps AS (
+    FROM distances WHERE km <= 3 AND here IN (SELECT id FROM towns) AND there IN (SELECT id FROM towns)
+), reach AS (
+    SELECT id, id AS reached FROM towns
+    UNION SELECT id, there FROM reach JOIN steps ON here = reached
+), labels AS (
+    SELECT id, min(reached) AS area_id FROM reach GROUP BY id
+)
+SELECT id AS city_id, area_id, count(*) OVER area AS area_cities,
+       coalesce(sum(population) OVER area, 0)::BIGINT AS area_population,
+       coalesce(sum(facilities) OVER area, 0)::BIGINT AS area_facilities
+FROM towns JOIN labels USING (id) LEFT JOIN supply s ON s.city_id = id
+WINDOW area AS (PARTITION BY area_id)

@@ -13,7 +13,10 @@ from pathlib import Path
 def expected_sql(job: Callable) -> str | None:
     """One DuckDB query over views named after the feeds; None if the job has no exact result."""
     own = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not own.exists():
-        return None
-    shared = Path(__file__).with_suffix(".sql")
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"
+    return with_shared_subqueries(own.read_text("utf-8")) if own.exists() else None
+
+
+def with_shared_subqueries(query: str) -> str:
+    """The query, made runnable by putting the shared subqueries in front of it."""
+    shared = Path(__file__).with_suffix(".sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{query}\n)"

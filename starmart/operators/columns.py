@@ -4,12 +4,17 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from starmart.functions.numbers import parse_as
 from starmart.functions.text import blank_to_null, column
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The SQL type of each column of a DDL schema, in order."""
+    return {item.name: item.dataType.simpleString() for item in StructType.fromDDL(schema)}
+
+
 def text_columns(table: DataFrame) -> list[str]:
     """The names of the string columns."""
     return [item.name for item in table.schema if isinstance(item.dataType, StringType)]

@@ -1,6 +1,6 @@
 """Replacing the names that sources use with the keys of a dimension."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -53,3 +53,15 @@ def resolve_key(
     if matches:
         resolved = resolved.withColumn(matches, F.coalesce("_matches", F.lit(0)))
     return resolved.drop(*names, "_matches")
+
+
+def backfill(rows: DataFrame, source: DataFrame, on: Sequence[str], value: str) -> DataFrame:
+    """Fill nulls in the column `value` from a source that has one row per key.
+
+    The source's other columns are added, and are set only in the rows that were filled.
+    """
+    others = source.drop(*on, value).columns
+    offers = source.select(*on, F.struct(value, *others).alias("_offer"))
+    taken = F.when(F.col(value).isNull(), F.col("_offer"))
+    filled = {value: F.coalesce(value, taken[value])} | {name: taken[name] for name in others}
+    return join_lookup(rows, offers, on).withColumns(filled).select(*rows.columns, *others)

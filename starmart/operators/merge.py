@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import quote_name
+from starmart.functions.text import column, quote_name
 
 
 def merge_rows(
@@ -52,3 +52,21 @@ def merge_action(old: Column, new: Column, untouched: str) -> Column:
         .when(old.eqNullSafe(new), "unchanged")
         .otherwise("updated")
     )
+
+
+def changed_values(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key with `column_name, old_value, new_value`, as text, for each value a batch changes."""
+    names = stored.drop(*key).columns
+    texts = F.array(*(column(name).cast("string") for name in names))
+    old, new = stored.select(*key, texts.alias("old_value")), batch.select(*key, texts.alias("new_value"))
+    return differing_cells(old.join(new, list(key)), names)
+
+
+def differing_cells(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per position at which the arrays `old_value` and `new_value` differ.
+
+    `names` gives each position its `column_name`. Null equals null.
+    """
+    cells = F.arrays_zip(F.lit(list(names)).alias("column_name"), "old_value", "new_value")
+    others = pairs.drop("old_value", "new_value").columns
+    return pairs.select(*others, F.inline(cells)).where("old_value IS DISTINCT FROM new_value")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.json import row_as_json
 from starmart.functions.text import column, quote_name
 from starmart.operators.columns import with_defaults
 from starmart.operators.integrity import key_violations, null_violations, orphans
@@ -64,5 +65,5 @@ class TableSpec:
             found[f"unique {name}"] = key_violations(rows.where(column(name).isNotNull()), [name])
         for name, parent, parent_key in self.foreign_keys:
             found[f"foreign key {name}"] = orphans(rows, name, parents[parent], parent_key)
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("values")
+        as_json = row_as_json(F.struct("*")).alias("values")
         return stack_labelled({rule: bad.select(as_json) for rule, bad in found.items()}, "rule")

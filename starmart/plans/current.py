@@ -143,7 +143,7 @@ def usable_changes(changes: DataFrame) -> DataFrame:
         "ece_id",
         *CHANGE_ORDER,
         is_open.alias("is_open"),
-        F.when(is_open, blank_to_null("add1_city")).alias("add1_city"),
+        F.when(is_open, F.col("add1_city")).alias("add1_city"),
         F.when(is_open, to_integer("all_children")).alias("all_children"),
     )
 
@@ -165,7 +165,7 @@ def service_events(directory: DataFrame, changes: DataFrame) -> DataFrame:
         "true AS is_change",
         "change_id AS sequence",
         "is_open",
-        "upper(add1_city) AS city_name",
+        "upper(nullif(add1_city, '')) AS city_name",
         "all_children AS capacity",
     )
     return listings.unionByName(updates)

@@ -39,7 +39,7 @@ _AGES = len(AGE_COLUMNS)
 
 @dataclass(frozen=True)
 class Assumptions:
-    """The judgements in the projection.
+    """What the projection takes for granted.
 
     A birth trend is fitted to `trend_years`, limited to `steepest_trend` a year so that a boundary
     change is not extrapolated, and fades by `damping` each year, as does the change in places. The

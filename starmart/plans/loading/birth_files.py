@@ -8,7 +8,7 @@ from starmart.functions.text import without_suffix
 from starmart.operators.joins import join_lookup
 from starmart.operators.latest import latest_per_key
 from starmart.operators.ordering import with_running_total
-from starmart.plans.loading.wide_lines import cells, fields, header_names, headers, with_header
+from starmart.plans.loading.wide_lines import cells, header_names, headers, with_header
 from starmart.plans.publishing import quarantine
 from starmart.session import together
 from starmart.settings import AS_OF_2021, Settings

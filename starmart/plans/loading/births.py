@@ -35,15 +35,15 @@ def screen_birth_lines(lines: DataFrame, cities: DataFrame, settings: Settings)
     cell_fault = F.when((F.col("cell") != "") & count.isNull(), "bad_count").when(
         F.col("city_id").isNull(), "unknown_city"
     )
-    judged = (
+    checked = (
         cells(headed.where(line_fault.isNull()))
         .select("*", "heading.*", to_integer("cell").alias("births_count"))
         .withColumn("reason", cell_fault)
     )
 
     precedence = ["file_id", "line_no", count.isNotNull(), ~F.col("is_new"), -F.col("column_no")]
-    winners = latest_per_key(judged.where("reason IS NULL"), BIRTHS.key, precedence)
-    bad_cells = judged.selectExpr("file_id", "line_no", "column_no", "name", "cell AS text", "reason")
+    winners = latest_per_key(checked.where("reason IS NULL"), BIRTHS.key, precedence)
+    bad_cells = checked.selectExpr("file_id", "line_no", "column_no", "name", "cell AS text", "reason")
     bad_lines = headed.select(
         "file_id", "line_no", F.col("line").alias("text"), line_fault.alias("reason")
     )
@@ -55,6 +55,7 @@ def load_births(
     spark: SparkSession,
     data_dir: str,
     *,
+    files: str | None = None,
     target: str | None = None,
     strict: bool = False,
     settings: Settings = AS_OF_2021,
@@ -62,7 +63,7 @@ def load_births(
     """Load the home country's wide births files into `births`, splicing split series."""
     feeds = Feeds(spark, data_dir)
     cities = feeds["cities_population"]
-    screened = screen_birth_lines(feeds["birth_lines"], cities, settings)
+    screened = screen_birth_lines(feeds.lines("birth_lines", files), cities, settings)
     parents = {"dim_times": quarter_calendar(spark, settings.calendar), "dim_cities": cities}
     with Store(spark, target).release() as release:
         return write_screened(release, BIRTHS, screened, parents, strict)

@@ -1,5 +1,6 @@
 """Gazetteer files into the city dimension and the population snapshot."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,37 +8,17 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import parse_as
 from starmart.operators.calendar import quarter_calendar
-from starmart.operators.columns import evaluate_once, retype
+from starmart.operators.columns import column_types, evaluate_once, retype
 from starmart.operators.integrity import any_null
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import with_fields
 from starmart.operators.table_spec import TableSpec
 from starmart.plans.publishing import Screened, write_screened
-from starmart.plans.star import CITY_LABEL, DIM_CITIES, POPULATION, TEXT_LIMIT
+from starmart.plans.star import CITY_LABEL, DIM_CITIES, GAZETTEER, POPULATION, TEXT_LIMIT
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.store import Store
 
-# The fields of a gazetteer line, in file order.
-_FIELDS = (
-    "city",
-    "city_ascii",
-    "latitude",
-    "longitude",
-    "country",
-    "iso2",
-    "iso3",
-    "admin_name",
-    "capital",
-    "population",
-    "id",
-)
-_NUMBERS = {
-    "id": "bigint",
-    "population": "bigint",
-    "latitude": "decimal(18,4)",
-    "longitude": "decimal(18,4)",
-}
 # The label holds `city_ascii` and `country`, so its limit covers both.
 _LENGTHS = {
     "iso2": 2,
@@ -51,13 +32,15 @@ _LENGTHS = {
 
 def screen_city_lines(lines: DataFrame) -> Screened:
     """The latest sound line of each city as typed columns, and the lines that are refused."""
-    fields = with_fields(lines.where("line_no > 1"), _FIELDS, ";")
-    judged = evaluate_once(fields.withColumn("city_country", F.expr(CITY_LABEL)), reason=_fault())
-    sound = judged.where("reason IS NULL").select("file_id", "line_no", *_FIELDS)
-    typed = retype(sound, _NUMBERS, strict=False)
+    types = column_types(GAZETTEER.schema)
+    numbers = {name: dtype for name, dtype in types.items() if dtype != "string"}
+    fields = with_fields(lines.where("line_no > 1"), list(types), ";")
+    labelled = fields.withColumn("city_country", F.expr(CITY_LABEL))
+    checked = evaluate_once(labelled, reason=_fault(numbers))
+    typed = retype(checked.where("reason IS NULL"), numbers, strict=False)
     return Screened(
-        latest_per_key(typed, ["id"], ["file_id", "line_no"]).select(*_FIELDS),
-        judged.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason"),
+        latest_per_key(typed, ["id"], ["file_id", "line_no"]).select(*types),
+        checked.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason"),
     )
 
 
@@ -72,10 +55,15 @@ def population_spec(snapshot_quarter: str) -> TableSpec:
 
 
 def load_cities(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str | None = None,
+    target: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load gazetteer files into `dim_cities`, deriving each city's label."""
-    screened = screen_city_lines(Feeds(spark, data_dir)["city_lines"])
+    screened = screen_city_lines(Feeds(spark, data_dir).lines("city_lines", files))
     with Store(spark, target).release() as release:
         return write_screened(release, DIM_CITIES, screened, strict=strict)
 
@@ -84,12 +72,13 @@ def load_population(
     spark: SparkSession,
     data_dir: str,
     *,
+    files: str | None = None,
     target: str | None = None,
     strict: bool = False,
     settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Load the populations in gazetteer files into `population`, under the snapshot quarter."""
-    cities, rejected = screen_city_lines(Feeds(spark, data_dir)["city_lines"])
+    cities, rejected = screen_city_lines(Feeds(spark, data_dir).lines("city_lines", files))
     screened = Screened(population_counts(cities), rejected)
     spec = population_spec(settings.snapshot_quarter)
     parents = {"dim_times": quarter_calendar(spark, settings.calendar), "dim_cities": cities}
@@ -97,10 +86,10 @@ def load_population(
         return write_screened(release, spec, screened, parents, strict)
 
 
-def _fault() -> Column:
+def _fault(numbers: Mapping[str, str]) -> Column:
     fault = F.when(~F.col("well_formed"), "layout")
     fault = fault.when(any_null(["id", "city_ascii", "country"]), "missing_value")
-    for name, dtype in _NUMBERS.items():
+    for name, dtype in numbers.items():
         fault = fault.when(F.col(name).isNotNull() & parse_as(name, dtype).isNull(), f"bad_{name}")
     for name, limit in _LENGTHS.items():
         fault = fault.when(F.length(name) > limit, f"long_{name}")

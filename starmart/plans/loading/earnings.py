@@ -36,11 +36,11 @@ def screen_earnings_lines(lines: DataFrame, cities: DataFrame, settings: Setting
         .when(F.col("gender_id").isNull(), "sex")
         .when(F.col("city_id").isNull(), "city")
     )
-    judged = place_earnings(typed, cities, settings.home_country).withColumn("reason", reason)
-    sound = judged.where("reason IS NULL").select(*EARNINGS.key, *AMOUNT_COLUMNS, *LINE_ORDER)
+    checked = place_earnings(typed, cities, settings.home_country).withColumn("reason", reason)
+    sound = checked.where("reason IS NULL").select(*EARNINGS.key, *AMOUNT_COLUMNS, *LINE_ORDER)
     return Screened(
         latest_per_key(sound, EARNINGS.key, LINE_ORDER),
-        judged.where("reason IS NOT NULL").select(*LINE_ORDER, "line", "reason"),
+        checked.where("reason IS NOT NULL").select(*LINE_ORDER, "line", "reason"),
     )
 
 
@@ -48,6 +48,7 @@ def load_earnings(
     spark: SparkSession,
     data_dir: str,
     *,
+    files: str | None = None,
     target: str | None = None,
     strict: bool = False,
     settings: Settings = AS_OF_2021,
@@ -55,7 +56,7 @@ def load_earnings(
     """Load earnings files into `earnings`, with keys in place of city and sex labels."""
     feeds = Feeds(spark, data_dir)
     cities, genders = feeds["cities_population"], gender_codes(spark)
-    screened = screen_earnings_lines(feeds["earnings_lines"], cities, settings)
+    screened = screen_earnings_lines(feeds.lines("earnings_lines", files), cities, settings)
     calendar = quarter_calendar(spark, settings.calendar)
     parents = {"dim_times": calendar, "dim_cities": cities, "dim_gender": genders}
     with Store(spark, target).release() as release:

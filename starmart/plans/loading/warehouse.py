@@ -140,3 +140,22 @@ def build_warehouse(
     store = Store(spark, target)
     write_warehouse(RawInputs.from_feeds(Feeds(spark, data_dir)), store, settings, namespace, strict)
     return control_totals(store)
+
+
+def build_from_files(
+    spark: SparkSession,
+    cities: str,
+    births: str,
+    earnings: str,
+    directory: str,
+    *,
+    target: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+    strict: bool = False,
+    settings: Settings = AS_OF_2021,
+) -> DataFrame:
+    """Build the star schema straight from the publishers' files, and return its control totals."""
+    store = Store(spark, target)
+    inputs = RawInputs.from_files(spark, cities, births, earnings, directory)
+    write_warehouse(inputs, store, settings, namespace, strict)
+    return control_totals(store)

@@ -12,20 +12,26 @@ from starmart.plans.maintenance.directory import (
     rewrite_phone_numbers,
 )
 from starmart.plans.maintenance.merges import (
-    append_population_snapshot,
     merge_city_release,
     refresh_yearly_births,
     upsert_births,
     upsert_earnings,
 )
+from starmart.plans.maintenance.population import (
+    append_population_snapshot,
+    backfill_city_population,
+    reattach_population_history,
+)
 
 __all__ = [
     "append_population_snapshot",
     "apply_directory_changes",
+    "backfill_city_population",
     "cascade_city_rekey",
     "directory_field_changes",
     "kindergarten_history",
     "merge_city_release",
+    "reattach_population_history",
     "refresh_yearly_births",
     "resolve_rekey_chains",
     "restrict_city_delete",

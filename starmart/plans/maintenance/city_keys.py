@@ -12,13 +12,12 @@ from starmart.operators.joins import join_lookup
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import stack_labelled
 from starmart.plans.placing import place_births, place_earnings, place_kindergartens
+from starmart.plans.star import GAZETTEER
 from starmart.session import together
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds, Tables
 from starmart.sources.store import Store
 
-GAZETTEER = "gazetteer"
-
 # The tables that refer to cities, and the report column that counts the rows of each.
 ROW_COUNTS = {
     "population_history": "population_rows",
@@ -79,7 +78,7 @@ def apply_rekeys(
             return release.replace(name, rekey(table, key, moves, "moved"), side_columns=["moved"])
 
         def write_cities() -> None:
-            renumbered = write(GAZETTEER, cities, "id")
+            renumbered = write(GAZETTEER.name, cities, "id")
             enforce(key_violations(renumbered, ["id"]), "city ids would not be unique")
 
         writes = [partial(write, name, table, "city_id") for name, table in children.items()]
@@ -154,7 +153,7 @@ def restrict_city_delete(
         if strict:
             enforce(requests.where("status = 'blocked'"), "cities to delete are still in use")
         deleted = requests.where("status = 'deleted'").selectExpr("city_id AS id")
-        release.replace(GAZETTEER, cities.join(deleted, "id", "left_anti"))
+        release.replace(GAZETTEER.name, cities.join(deleted, "id", "left_anti"))
     return requests
 
 

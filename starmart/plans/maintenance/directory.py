@@ -7,7 +7,7 @@ from starmart.functions.text import blank_to_null
 from starmart.operators.columns import text_columns, update_where, without_blanks
 from starmart.operators.joins import join_lookup
 from starmart.operators.latest import latest_per_key
-from starmart.operators.merge import merge_rows
+from starmart.operators.merge import differing_cells, merge_rows
 from starmart.operators.ordering import collapse_runs, with_previous
 from starmart.plans.current import (
     CHANGE_KINDS,
@@ -38,7 +38,7 @@ def merge_changes(store: Store, changes: DataFrame) -> DataFrame:
         return {"action": action.when(old.isNull(), "inserted").otherwise("updated")}
 
     last_changes = latest_per_key(usable_changes(changes), ["ece_id"], CHANGE_ORDER)
-    merged = merge_rows(store.read(DIRECTORY), last_changes, ["ece_id"], describe)
+    merged = merge_rows(store.read(DIRECTORY), without_blanks(last_changes), ["ece_id"], describe)
     is_known_kind = F.col("op").isin(*CHANGE_KINDS).eqNullSafe(True)
     reason = F.when(service_id().isNull(), "bad_ece_id").when(~is_known_kind, "bad_op")
     unusable = changes.withColumn("reason", reason).where("reason IS NOT NULL")
@@ -75,17 +75,14 @@ def field_changes(directory: DataFrame) -> DataFrame:
     def texts_of(member: str) -> Column:
         return F.first(F.when(F.col("row_id") == F.col(member), F.col("texts")), ignorenulls=True)
 
-    return (
+    compared = (
         join_lookup(texts, members, ["row_id"], "inner")
         .groupBy("later", "earlier", "ece_id")
         .agg(texts_of("earlier").alias("old_value"), texts_of("later").alias("new_value"))
-        .withColumn("column_name", F.lit(names))
-        .selectExpr(
-            "later", "earlier", "ece_id", "inline(arrays_zip(column_name, old_value, new_value))"
-        )
-        .where("old_value IS DISTINCT FROM new_value")
         .withColumnsRenamed({"later": "row_id", "earlier": "previous_row_id"})
-        .select("row_id", "column_name", "ece_id", "previous_row_id", "old_value", "new_value")
+    )
+    return differing_cells(compared, names).select(
+        "row_id", "column_name", "ece_id", "previous_row_id", "old_value", "new_value"
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.quarters import ANY_YEAR, QUARTERS, Years, in_years, year_of
-from starmart.operators.columns import with_defaults
 from starmart.operators.merge import merge_action, merge_rows
 from starmart.plans.current import (
     SERIES,
@@ -17,7 +16,7 @@ from starmart.plans.current import (
     is_birth_figure,
     yearly_births,
 )
-from starmart.plans.loading.cities import population_counts, screen_city_lines
+from starmart.plans.loading.cities import screen_city_lines
 from starmart.plans.loading.earnings import screen_earnings_lines
 from starmart.plans.placing import PLACED_GROUPS, place_earnings
 from starmart.plans.publishing import Screened, publish_merge
@@ -26,20 +25,12 @@ from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.store import Store
 
-HISTORY, NAMED_BIRTHS, YEARLY_BIRTHS = "population_history", "births_by_name", "yearly_births"
+NAMED_BIRTHS, YEARLY_BIRTHS = "births_by_name", "yearly_births"
 
 _BIRTH_KEY = (*SERIES, "time_id")
 _YEAR_KEY = (*SERIES, "calendar_year")
 
 
-def append_snapshot(store: Store, cities: DataFrame, quarter: str) -> DataFrame:
-    """Append the population of each city that has no count for the quarter; return those rows."""
-    stored = store.read(HISTORY)
-    counted = stored.where(F.col("time_id") == quarter).select("city_id").distinct()
-    batch = population_counts(cities).join(counted, "city_id", "left_anti")
-    return store.append(HISTORY, with_defaults(batch, {"time_id": quarter}).select(stored.columns))
-
-
 def merge_births(store: Store, batch: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Merge births into `births_by_name`, where a figure gives way only to a higher `row_id`."""
 
@@ -101,15 +92,6 @@ def refresh_totals(store: Store, births: DataFrame, is_new: Column, years: Years
     )
 
 
-def append_population_snapshot(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
-) -> DataFrame:
-    """Add the gazetteer's populations to the stored history, and return the rows inserted."""
-    feeds, store = Feeds(spark, data_dir), Store(spark, target)
-    store.read_or_create(HISTORY, lambda: feeds["population_history"])
-    return append_snapshot(store, feeds["cities_population"], settings.snapshot_quarter)
-
-
 def upsert_births(
     spark: SparkSession, data_dir: str, *, since: str = "2020-07-01", target: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,11 @@ from starmart.plans.quality.constraints import (
     check_required_values,
     check_unique_city_labels,
 )
+from starmart.plans.quality.deliveries import (
+    preview_city_release,
+    reconcile_birth_files,
+    summarize_rejections,
+)
 from starmart.plans.quality.directory import (
     check_directory_types,
     check_enrolment_totals,
@@ -18,7 +23,12 @@ from starmart.plans.quality.names import (
     suggest_city_matches,
     unmatched_city_names,
 )
-from starmart.plans.quality.series import birth_revisions, find_series_breaks, find_series_gaps
+from starmart.plans.quality.series import (
+    birth_revisions,
+    find_pay_outliers,
+    find_series_breaks,
+    find_series_gaps,
+)
 
 __all__ = [
     "ambiguous_city_names",
@@ -30,10 +40,14 @@ __all__ = [
     "check_required_values",
     "check_unique_city_labels",
     "find_duplicate_listings",
+    "find_pay_outliers",
     "find_series_breaks",
     "find_series_gaps",
+    "preview_city_release",
     "profile_directory_columns",
+    "reconcile_birth_files",
     "resolve_earnings_keys",
     "suggest_city_matches",
+    "summarize_rejections",
     "unmatched_city_names",
 ]

@@ -1,11 +1,11 @@
-"""Flaws in the births series that a trend would silently absorb: gaps, breaks and revisions."""
+"""Flaws in the series that a trend would silently absorb: gaps, breaks, revisions, outliers."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero
 from starmart.functions.quarters import Years, quarter_index, quarter_label
-from starmart.plans.current import SERIES, current_births, is_birth_figure
+from starmart.plans.current import SERIES, current_births, current_earnings, is_birth_figure
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds
 
@@ -78,6 +78,20 @@ def revision_summary(births: DataFrame) -> DataFrame:
     )
 
 
+def pay_outliers(earnings: DataFrame, years: Years, factor: int = 5) -> DataFrame:
+    """Current pay figures that are off by `factor` from the median of their city and sex."""
+    series = Window.partitionBy("city", "gender_id")
+    cents, usual = F.col("cents"), F.col("usual")
+    return (
+        current_earnings(earnings, years)
+        .where("pay IS NOT NULL")
+        .withColumn("cents", (F.col("pay") * 100).cast("double"))
+        .withColumn("usual", F.median(cents).over(series))
+        .where((usual > 0) & ((cents >= usual * factor) | (cents * factor <= usual)))
+        .select("city", "time_id", "gender_id", "pay", (cents / usual).alias("times_median"))
+    )
+
+
 def find_series_gaps(
     spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
 ) -> DataFrame:
@@ -97,6 +111,13 @@ def birth_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_summary(Feeds(spark, data_dir)["births"])
 
 
+def find_pay_outliers(
+    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+) -> DataFrame:
+    """Find weekly pay that cannot be right, such as a yearly amount or a zero."""
+    return pay_outliers(Feeds(spark, data_dir)["earnings"], settings.calendar)
+
+
 def _observed(births: DataFrame, years: Years) -> DataFrame:
     """The current counts. A series has at most one per quarter, which bounds its window."""
     counts = current_births(births, years).where(F.col("births_count").isNotNull())

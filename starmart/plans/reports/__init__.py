@@ -26,6 +26,7 @@ from starmart.plans.reports.siting import (
     pay_supply_correlation,
     plan_new_sites,
     rank_promising_cities,
+    report_city_overview,
 )
 from starmart.plans.reports.supply import (
     capacity_by_quarter,
@@ -68,6 +69,7 @@ __all__ = [
     "report_birth_trend",
     "report_capacity_as_written",
     "report_capacity_coverage",
+    "report_city_overview",
     "report_facility_count",
     "report_facility_density",
     "report_free_places",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import or_zero
+from starmart.functions.numbers import or_zero, percent, percent_change, ratio
 from starmart.operators.ordering import with_ranks, with_running_total
 from starmart.operators.spatial import choose_apart, totals_within, with_position
 from starmart.plans.current import births_in, yearly_births
@@ -16,6 +16,40 @@ from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
 
 
+def city_overview(feeds: Tables, settings: Settings) -> DataFrame:
+    """Demand, supply and pay side by side for every home city, whichever of them it has."""
+    cities, home, year = feeds["cities_population"], settings.home_country, settings.report_year
+    births = births_by_city(
+        yearly_births(feeds["births"].where(F.col("country") == home), settings.trailing_years(5)),
+        cities,
+        births_in(year).alias("births"),
+        births_in(year - 1).alias("earlier"),
+        F.sum("births").alias("children"),
+    )
+    pay = pay_by_city(feeds["earnings"], cities, home, settings.trailing_years(1))
+    return (
+        cities_of(cities, home)
+        .join(births, "city_id", "left")
+        .join(pay, "city_id", "left")
+        .join(city_supply(feeds["kindergartens"], cities), "city_id", "left")
+        .fillna(0, subset=["facilities", "capacity"])
+        .select(
+            "city_id",
+            "city_ascii",
+            "admin_name",
+            "population",
+            "births",
+            percent_change("births", "earlier").alias("births_change_pct"),
+            "children",
+            "facilities",
+            "capacity",
+            percent("capacity", "children").alias("coverage_pct"),
+            ratio("facilities", "population", per=10_000).alias("facilities_per_10000"),
+            ratio("pay_total", "pay_rows").alias("mean_weekly_pay"),
+        )
+    )
+
+
 def city_measures(feeds: Tables, settings: Settings) -> DataFrame:
     """`coverage, density, growth, pay` for each home city that has all four.
 
@@ -117,6 +151,13 @@ def site_plan(feeds: Tables, settings: Settings, radius_km: float) -> DataFrame:
     )
 
 
+def report_city_overview(
+    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+) -> DataFrame:
+    """One dashboard row per home city: births, kindergartens, coverage, density and pay."""
+    return city_overview(Feeds(spark, data_dir), settings)
+
+
 def rank_promising_cities(
     spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
 ) -> DataFrame:

@@ -92,6 +92,15 @@ KINDERGARTENS = TableSpec(
     open_ended=True,
 )
 
+# The source of both dim_cities and population. Its columns are in the order of its files.
+GAZETTEER = TableSpec(
+    "gazetteer",
+    """city string, city_ascii string, latitude decimal(18,4), longitude decimal(18,4),
+    country string, iso2 string, iso3 string, admin_name string, capital string,
+    population bigint, id bigint""",
+    key=("id",),
+)
+
 TABLES = (DIM_TIMES, DIM_GENDER, DIM_CITIES, POPULATION, BIRTHS, EARNINGS, KINDERGARTENS)
 
 

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.files import read_lines
+
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 
 SCHEMAS = {
@@ -51,6 +53,10 @@ class Feeds:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def lines(self, name: str, files: str | None = None) -> DataFrame:
+        """A feed of lines or, if `files` names a file or folder, the lines of that instead."""
+        return read_lines(self.spark, files) if files else self[name]
+
     def as_landed(self, name: str) -> DataFrame:
         """A feed with whatever columns its files have, for jobs that work on every column."""
         return self.spark.read.parquet(self.path(name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.operators.columns import retype
+from starmart.operators.columns import column_types, retype
 from starmart.operators.joins import join_lookup
 from starmart.operators.ordering import with_running_total
 from starmart.sources.scratch import materialize
@@ -75,7 +75,7 @@ def read_typed(
     A value that is not of its type fails the job that reads it. Values are read as text first,
     because Spark's own parser would take the decimal comma in `1,5` for a thousands separator.
     """
-    types = {item.name: item.dataType.simpleString() for item in StructType.fromDDL(schema)}
+    types = column_types(schema)
     return retype(_read_fields(spark, path, list(types), sep=separator, multiLine=multiline), types)
 
 
@@ -83,7 +83,7 @@ def read_wide(
     spark: SparkSession, path: str, key_schema: str, value_type: str = "int", separator: str = ","
 ) -> DataFrame:
     """A panel whose leading columns are known and whose value columns are named by its header."""
-    keys = {item.name: item.dataType.simpleString() for item in StructType.fromDDL(key_schema)}
+    keys = column_types(key_schema)
     text = read_as_text(spark, path, separator, multiline=False)
     types = keys | dict.fromkeys(text.columns[len(keys) :], value_type)
     return retype(text.toDF(*types), types)

@@ -1,15 +1,25 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.filesystem import OwnFolders
+
+_FOLDERS: dict[str, OwnFolders] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in `<spark.checkpoint.dir>/starmart-<application id>`."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/starmart-{application}/{label}-{uuid4().hex}"
+    parent = f"{shared_folder(spark)}/starmart-{spark.sparkContext.applicationId}"
+    folders = _FOLDERS.get(parent) or _FOLDERS.setdefault(parent, OwnFolders(spark, parent))
+    return f"{parent}/{folders.new(label)}"
+
+
+def clear_scratch() -> None:
+    """Remove the scratch folders that this process made. Results that lay there are gone."""
+    while _FOLDERS:
+        _FOLDERS.popitem()[1].discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,7 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none is given one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:

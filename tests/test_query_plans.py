@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import inspect
 import re
 
 import pytest

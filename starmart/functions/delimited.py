@@ -7,7 +7,7 @@ say why, so lines that may be dirty are split with these expressions instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import blank_to_null, column
+from starmart.functions.text import column
 
 
 def split_plain(line: Column | str, separator: str) -> Column:
@@ -16,25 +16,23 @@ def split_plain(line: Column | str, separator: str) -> Column:
 
 
 def split_quoted(line: Column | str, separator: str) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken.
+    """The fields of a line, with inner quotes still doubled; null if the quoting is broken.
 
     A field either has no double quote, or is wrapped in them with inner ones doubled.
     """
     line, mark = column(line), _escaped(separator)
     # Possessive repeats keep matching linear and off the stack, however long a field is.
-    field = f'"[^"]*+(?:""[^"]*+)*+"|[^"{mark}]*+'
+    inner, bare = '[^"]*+(?:""[^"]*+)*+', f'[^"{mark}]*+'
     terminated = F.concat(line, F.lit(separator))
     return F.when(~line.contains('"'), split_plain(line, separator)).when(
-        terminated.rlike(rf"\A(?:(?:{field}){mark})++\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({field}){mark}")),
+        terminated.rlike(rf'\A(?:(?:"{inner}"|{bare}){mark})++\z'),
+        F.regexp_extract_all(terminated, F.lit(f'"?+((?<="){inner}|{bare})"?{mark}')),
     )
 
 
 def field_value(field: Column) -> Column:
     """The text of a field from `split_quoted`; null if it is empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    return blank_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def _escaped(separator: str) -> str:

@@ -46,6 +46,12 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(column(value), F.lit(0))
 
 
+def unless_negative(count: Column | str) -> Column:
+    """The count; null if it is negative, as sources write for "unknown"."""
+    count = column(count)
+    return F.when(count >= 0, count)
+
+
 def sum_present(values: Iterable[Column | str], dtype: str = "bigint") -> Column:
     """The sum across columns, skipping nulls; null if all are null."""
     values = [column(value).cast(dtype) for value in values]

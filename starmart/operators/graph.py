@@ -6,7 +6,7 @@ Every pass is written to shared storage, so a lost executor costs only its tasks
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     links = links.where(F.col("source") != F.col("target"))
     while not passes or not links.isEmpty():
-        both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+        ordered = links.selectExpr("least(source, target) AS a", "greatest(source, target) AS b")
+        both_ways = ordered.distinct().selectExpr("stack(2, a, b, b, a) AS (source, target)")
+        # Drawing lots anew in each pass shrinks even a path of consecutive ids by a steady factor.
+        lots = {f"{end}_lot": F.xxhash64(F.lit(len(passes)), end) for end in both_ways.columns}
         merged = (
-            both_ways.distinct()
-            .hint("rebalance", "source")
+            both_ways.hint("rebalance", "source")
             .sortWithinPartitions("source", "target")
-            .mapInPandas(
-                _chunk_merger(len(passes), LINKS_PER_CHUNK),
-                f"node {dtype}, root {dtype}, is_source boolean",
+            .withColumns(lots)
+            .mapInArrow(
+                _chunk_merger(LINKS_PER_CHUNK), f"node {dtype}, root {dtype}, is_source boolean"
             )
         )
         # The chunk in which a node is a source has seen its neighbours, so that chunk names it.
@@ -88,33 +90,37 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_merger(seed: int, chunk_size: int) -> Callable:
-    """A `mapInPandas` function that gives each node of a chunk the root of its group there.
+def _chunk_merger(chunk_size: int) -> Callable:
+    """A `mapInArrow` function that gives each node of a chunk the root of its group there.
 
-    The root is the node with the smallest hash. Hashing anew in each pass shrinks even a path of
-    consecutive ids by a constant factor.
+    The root is the node that drew the smallest lot.
     """
 
-    def merge(chunk: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(np.concatenate([chunk["source"], chunk["target"]]))
-        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
-        nodes, (source, target) = nodes[by_hash], np.split(np.argsort(by_hash)[codes], 2)
-        root = np.arange(len(nodes))
+    def merge(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        ends = pa.concat_arrays([chunk["source"], chunk["target"]]).dictionary_encode()
+        codes, count = ends.indices.to_numpy(), len(ends.dictionary)
+        lots = np.empty(count, dtype=np.int64)
+        lots[codes] = np.concatenate([chunk["source_lot"], chunk["target_lot"]])
+        by_lot = np.argsort(lots)
+        nodes = ends.dictionary.take(by_lot)
+        source, target = np.split(np.argsort(by_lot)[codes], 2)
+
+        root = np.arange(count)
         while ((left := root[source]) != (right := root[target])).any():
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
             while (root[root] != root).any():
                 root = root[root]
-        is_source = np.bincount(source, minlength=len(nodes)) > 0
-        return pd.DataFrame({"node": nodes, "root": nodes[root], "is_source": is_source})
+        is_source = np.bincount(source, minlength=count) > 0
+        return pa.record_batch({"node": nodes, "root": nodes.take(root), "is_source": is_source})
 
-    def merge_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= chunk_size:
-                yield merge(pd.concat(held))
+                yield merge(pa.concat_batches(held))
                 held = []
         if held:
-            yield merge(pd.concat(held))
+            yield merge(pa.concat_batches(held))
 
     return merge_chunks

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import is_integer_text, parse_as
-from starmart.functions.text import column
+from starmart.functions.text import column, quote_name
 from starmart.operators.joins import join_lookup, with_group_totals
+from starmart.operators.reshape import stack_tables, unpivot_wide
 
 _EXAMPLES_IN_MESSAGE = 5
 
@@ -87,23 +88,19 @@ def domain_violations(table: DataFrame, row_key: str, types: Mapping[str, str])
     """Text cells that do not fit their SQL type, as `column_name, problem, value_length`.
 
     The problem is `too_long` for `varchar(n)`, `not_integer` or `out_of_range` for integer types,
-    and `malformed` for others. Null and empty cells pass.
+    and `malformed` for others. Null and empty cells pass. Each column is read once.
     """
-    findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            _domain_problem(column(name), dtype).alias("problem"),
-            column(name).alias("value"),
+
+    def misfits(dtype: str) -> DataFrame:
+        of_type = table.select(row_key, *(quote_name(n) for n in types if types[n] == dtype))
+        return unpivot_wide(of_type, [row_key], "column_name", "value").select(
+            row_key,
+            "column_name",
+            _domain_problem(F.col("value"), dtype).alias("problem"),
+            F.length("value").alias("value_length"),
         )
-        for name, dtype in types.items()
-    ]
-    has_finding = F.coalesce(*(finding["problem"] for finding in findings)).isNotNull()
-    return (
-        table.where(has_finding)
-        .select(row_key, F.inline(F.array(*findings)))
-        .where(F.col("problem").isNotNull())
-        .select(row_key, "column_name", "problem", F.length("value").alias("value_length"))
-    )
+
+    return stack_tables(map(misfits, sorted({*types.values()}))).where("problem IS NOT NULL")
 
 
 def rekey(table: DataFrame, name: str, moves: DataFrame, flag: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.delimited import field_value, split_quoted
-from starmart.functions.text import column
+from starmart.functions.numbers import parse_as
+from starmart.functions.text import column, quote_name
 from starmart.operators.columns import evaluate_once, require_columns
 
 
@@ -24,8 +25,8 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 def unpivot_wide(table: DataFrame, keys: Sequence[str], name: str, value: str) -> DataFrame:
     """One row for each cell outside the key columns. Null cells stay."""
     require_columns(table, keys)
-    cells = [column(label) for label in table.drop(*keys).columns]
-    return table.unpivot([column(key) for key in keys], cells, name, value)
+    cells = [quote_name(label) for label in table.drop(*keys).columns]
+    return table.unpivot([quote_name(key) for key in keys], cells, name, value)
 
 
 def splice_columns(table: DataFrame, eras: Sequence[str], into: str) -> DataFrame:
@@ -35,13 +36,26 @@ def splice_columns(table: DataFrame, eras: Sequence[str], into: str) -> DataFram
     return spliced.drop(*(era for era in eras if era.upper() != into.upper()))
 
 
-def with_fields(lines: DataFrame, names: Sequence[str], separator: str) -> DataFrame:
-    """Split the column `line` by position into text columns, with null for empty fields.
+def with_fields(lines: DataFrame, types: Mapping[str, str], separator: str) -> DataFrame:
+    """Split the column `line` by position into typed columns, with null for empty fields.
 
-    `well_formed` is false where the quoting is broken or the number of fields differs.
+    `well_formed` is false where the quoting is broken or the number of fields differs. `misfit`
+    names the first field that is not of its type, and is null if there is none.
     """
     fields = F.col("_fields")
-    values = {name: field_value(F.get(fields, place)) for place, name in enumerate(names)}
-    well_formed = F.array_size(fields).eqNullSafe(len(names))
+    texts = {name: F.get(fields, place) for place, name in enumerate(types)}
+    values = {
+        name: field_value(text) if types[name] == "string" else parse_as(text, types[name])
+        for name, text in texts.items()
+    }
+    misfits = [
+        F.when((text != "") & F.col(name).isNull(), name)
+        for name, text in texts.items()
+        if types[name] != "string"
+    ]
     split = evaluate_once(lines, _fields=split_quoted("line", separator))
-    return evaluate_once(split, well_formed=well_formed, **values).drop("_fields")
+    checks = {
+        "well_formed": F.array_size(fields).eqNullSafe(len(types)),
+        "misfit": F.coalesce(*misfits, F.lit(None).cast("string")),
+    }
+    return evaluate_once(split, **values).withColumns(checks).drop("_fields")

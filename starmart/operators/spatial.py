@@ -13,7 +13,7 @@ from itertools import count, product
 from operator import add, and_
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,7 +119,7 @@ def choose_apart(points: DataFrame, key: str, weight: str, radius_km: float) ->
             .withColumn("stands_in", F.col("_place") > CONTENDERS_PER_CUBE)
         )
         tiles = _in_tiles(contenders, radius, attempt).groupBy(*(f"tile_{axis}" for axis in AXES))
-        kept = materialize(tiles.applyInPandas(_tile_chooser(key, weight, radius), schema))
+        kept = materialize(tiles.applyInArrow(_tile_chooser(key, weight, radius), schema))
         chosen.append(kept)
 
         # Kept points lie apart, so only a few of them reach into any cube.
@@ -231,14 +231,14 @@ def _in_tiles(contenders: DataFrame, radius: float, attempt: int) -> DataFrame:
 
 
 def _tile_chooser(key: str, weight: str, radius: float) -> Callable:
-    """An `applyInPandas` function that returns the points of a tile that are certainly kept."""
-    axes = list(AXES)
+    """An `applyInArrow` function that returns the points of a tile that are certainly kept."""
 
-    def choose(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values([weight, key], ascending=[False, True])
-        x, y, z = (tile[axis].to_numpy() for axis in axes)
+    def choose(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([(weight, "descending"), (key, "ascending")])
+        x, y, z = (tile[axis].to_numpy() for axis in AXES)
+        roles = zip(tile["decides"].to_pylist(), tile["stands_in"].to_pylist())
         kept, displaced, doubtful = np.zeros((3, len(tile)), dtype=bool)
-        for row, (decides, stands_in) in enumerate(zip(tile["decides"], tile["stands_in"])):
+        for row, (decides, stands_in) in enumerate(roles):
             if displaced[row] and not stands_in:
                 continue
             squared = (x - x[row]) ** 2 + (y - y[row]) ** 2 + (z - z[row]) ** 2
@@ -248,6 +248,6 @@ def _tile_chooser(key: str, weight: str, radius: float) -> Callable:
                 displaced |= squared <= reach * reach
             else:
                 doubtful |= squared <= reach * reach
-        return tile.loc[kept, [key, weight, *axes]]
+        return tile.select([key, weight, *AXES]).filter(kept)
 
     return choose

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.quarters import QUARTERS, Years
 from starmart.plans.current import QUARTER_COLUMNS, SERIES, yearly_births
-from starmart.plans.forecasting.scoring import report_scores
+from starmart.plans.forecasting.scoring import record_model
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.scratch import materialize
@@ -81,5 +81,5 @@ def forecast_births(
     store = Store(spark, target)
     forecast = quarterly_forecast(Feeds(spark, data_dir)["births"], settings.report_year)
     written = store.replace("birth_forecast", forecast)
-    report_scores(store, "birth_forecast", forecast_errors(written))
+    record_model(store, "birth_forecast", lambda: forecast_errors(written))
     return written

@@ -1,162 +1,186 @@
-"""Models of single kindergartens: the capacity they left blank, and their risk of closing."""
+"""Models of single kindergartens: the capacity they left blank, and their risk of closing.
 
-from collections.abc import Sequence
+The features are small counts and a few labels, so most kindergartens share theirs with many others.
+Models are fitted to, and applied to, the distinct profiles with their weights. That gives the same
+coefficients as fitting every row, at a cost that hardly grows with the directory.
+"""
+
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import sum_present, to_integer
-from starmart.plans.current import current_listings, usable_changes
-from starmart.plans.forecasting.scoring import report_scores, save_model, split_role
-from starmart.plans.star import AGE_COLUMNS, GROUP_COLUMNS
-from starmart.session import together
+from starmart.functions.numbers import or_zero, sum_present, unless_negative
+from starmart.operators.columns import retype, text_columns
+from starmart.operators.joins import join_lookup
+from starmart.plans.current import current_kindergartens, usable_changes
+from starmart.plans.forecasting.scoring import record_model
+from starmart.plans.star import AGE_COLUMNS
 from starmart.sources.feeds import Feeds
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
 
 # Labels are hashed, so the models need no list of them and take unseen ones in their stride.
 _LABEL_SLOTS = 128
+_LARGEST_CAPACITY = 2**31 - 1
+
+
+class Estimates(NamedTuple):
+    """One row per kindergarten, and the model. With nothing to learn from, estimates are 0."""
+
+    rows: DataFrame
+    model: PipelineModel | None
 
 
-def estimate_capacity(directory: DataFrame) -> tuple[DataFrame, PipelineModel | None]:
-    """Each kindergarten's `role`, stated `capacity` and `predicted` capacity, and the model.
+def estimate_capacity(directory: DataFrame) -> Estimates:
+    """Each kindergarten's `role`, stated `capacity` and `predicted` capacity.
 
     Capacity is roughly a multiple of enrolment, so the regression is on logarithms, which also
-    tames stray huge counts. Without a row to learn from there is no model, and the prediction is 0.
+    tames stray huge counts.
     """
-    infants = _count("under_2s")
-    no_roll = F.col("enrolled").isNull()
-    numbers = {
+    features = {
         **_with_absence("roll", F.log1p("enrolled")),
-        **_with_absence("infant_places", F.log(F.when(infants > 0, infants))),
+        **_with_absence("infant_places", F.log("under_2s")),
+        "org_type": _label("org_type"),
+        "authority": _label("authority"),
+        "type_without_roll": F.when(F.isnull("enrolled"), _label("org_type")).otherwise("-"),
     }
-    labels = {**_labels(), "type_without_roll": F.when(no_roll, F.upper(F.trim("org_type")))}
-    capacity = F.col("capacity")
-    role = F.when(capacity.isNull(), "missing").otherwise(split_role())
-    rows = materialize(
-        _described(directory)
-        .withColumns({"role": role, "label": F.log1p(capacity), **numbers, **labels})
-        .select("ece_id", "role", "capacity", "label", *numbers, *labels)
-    )
-    regression = LinearRegression(solver="normal", regParam=1e-4)
-    model = _fit(rows.where("role = 'train' AND capacity >= 0"), numbers, labels, regression)
-    if model is None:
-        return rows.select("ece_id", "role", "capacity", F.lit(0.0).alias("predicted")), None
-    # No stated capacity exceeds 32 bits, whose logarithm is below 22.
-    places = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(22.0)))
-    predicted = F.round(places, 2).alias("predicted")
-    return model.transform(rows).select("ece_id", "role", "capacity", predicted), model
+    role = F.when(F.isnull("capacity"), "missing").otherwise(_split_role())
+    described = _described(directory).withColumns({"role": role, **features})
+    rows = materialize(described.select("ece_id", "role", "capacity", *features))
 
-
-def capacity_errors(estimates: DataFrame) -> dict[str, float | None]:
-    """The mean absolute test error of the model, and of always answering the training median."""
-    median = estimates.where("role = 'train'").select(F.median("capacity")).scalar()
-    tested = estimates.where("role = 'test'").withColumn("median", median)
-    errors = tested.selectExpr(
-        "avg(abs(predicted - capacity)) AS model_error", "avg(abs(median - capacity)) AS median_error"
+    label = F.expr("IF(role = 'train' AND capacity >= 0, log1p(capacity), NULL)")
+    profiles = materialize(
+        rows.groupBy(*features).agg(F.count(label).alias("weight"), F.avg(label).alias("label"))
     )
-    return errors.first().asDict()
+    model = _fit(profiles, LinearRegression(weightCol="weight", solver="normal", regParam=1e-4))
+    places = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(_LARGEST_CAPACITY))
+    return _apply(model, rows, profiles.select(*features), F.round(places, 2), "predicted")
 
 
-def estimate_closure_risk(
-    directory: DataFrame, changes: DataFrame
-) -> tuple[DataFrame, PipelineModel | None]:
-    """Each kindergarten's `role`, whether it `closed`, its `risk` of closing, and the model.
+def estimate_closure_risk(directory: DataFrame, changes: DataFrame) -> Estimates:
+    """Each kindergarten's `role`, whether it `closed`, and its `risk` of closing.
 
-    The changes give the labels only. Size, occupancy and kind come from the directory, which is
-    older. Without a row to learn from there is no model, and the risk is 0.
+    The changes give the labels only. Size, occupancy and kind come from the older directory.
     """
-    places = F.when(F.col("capacity") > 0, F.col("capacity"))
+    places, enrolled = F.when(F.col("capacity") > 0, F.col("capacity")), F.col("enrolled")
     # Enrolment far above the licence says no more than a full house does.
-    occupancy = F.col("enrolled") / F.greatest(places, F.col("enrolled") / 1.2)
-    numbers = {
-        **_with_absence("occupancy", F.when(places.isNotNull(), occupancy)),
-        **_with_absence("size", F.log1p(F.coalesce(places, "enrolled"))),
-        "has_fax": (F.trim("management_fax") != "").eqNullSafe(True).cast("double"),
+    occupancy = F.when(enrolled > places * 1.2, 1.2).otherwise(enrolled / places)
+    features = {
+        **_with_absence("occupancy", F.rint(occupancy * 20) / 20),
+        **_with_absence("size", F.rint(F.log1p(F.coalesce(places, enrolled)) * 10) / 10),
+        "has_fax": (_label("management_fax") != "").cast("double"),
+        "org_type": _label("org_type"),
+        "authority": _label("authority"),
     }
-    labels = _labels()
-    closures = usable_changes(changes).where("NOT is_open").selectExpr("ece_id", "1D AS label")
+    closures = usable_changes(changes).where("NOT is_open").selectExpr("ece_id", "true AS closed")
     rows = materialize(
         _described(directory)
-        .withColumns({"role": split_role(), **numbers, **labels})
-        .select("ece_id", "role", *numbers, *labels)
+        .withColumns({"role": _split_role(), **features})
         .join(closures.distinct(), "ece_id", "left")
-        .fillna(0.0, subset=["label"])
+        .select("ece_id", "role", F.isnotnull("closed").alias("closed"), *features)
     )
-    regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    model = _fit(rows.where("role = 'train'"), numbers, labels, regression)
-    shown = "ece_id", "role", F.col("label").cast("boolean").alias("closed")
-    if model is None:
-        return rows.select(*shown, F.lit(0.0).alias("risk")), None
+
+    profiles = materialize(
+        rows.groupBy(*features).agg(
+            F.expr("count_if(role = 'train' AND closed) AS closures"),
+            F.expr("count_if(role = 'train' AND NOT closed) AS others"),
+        )
+    )
+    examples = profiles.selectExpr(*features, "stack(2, 1, closures, 0, others) AS (label, weight)")
+    model = _fit(examples, LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-3))
     risk = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(rows).select(*shown, risk.alias("risk")), model
+    return _apply(model, rows, profiles.select(*features), risk, "risk")
+
+
+def capacity_errors(estimates: DataFrame) -> dict[str, float | None]:
+    """The mean absolute test error of the model, and of always answering the training median."""
+    median = estimates.where("role = 'train'").select(F.median("capacity")).scalar()
+    tested = estimates.where("role = 'test'").withColumn("median", median)
+    errors = tested.selectExpr(
+        "avg(abs(predicted - capacity)) AS model_error",
+        "avg(abs(median - capacity)) AS median_error",
+    )
+    return errors.first().asDict()
 
 
 def closure_scores(estimates: DataFrame) -> dict[str, float | None]:
-    """The area under the ROC curve on the test rows."""
-    tested = estimates.where("role = 'test'").selectExpr("risk", "CAST(closed AS DOUBLE) AS label")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    return {"area_under_roc": None if tested.isEmpty() else evaluator.evaluate(tested)}
+    """The area under the ROC curve on the test rows, from a histogram of 10,000 steps of risk."""
+    histogram = (
+        estimates.where("role = 'test'")
+        .groupBy(F.floor(F.col("risk") * 10_000))
+        .agg(F.count_if("closed"), F.count_if(~F.col("closed")))
+    )
+    closed_so_far = others_so_far = pairs_in_order = 0
+    for _, closed, others in sorted(histogram.collect()):
+        pairs_in_order += closed * (others_so_far + others / 2)
+        closed_so_far, others_so_far = closed_so_far + closed, others_so_far + others
+    pairs = closed_so_far * others_so_far
+    return {"area_under_roc": pairs_in_order / pairs if pairs else None}
 
 
 def impute_capacity(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Estimate licensed places from enrolment and kind, to fill the directory's blanks."""
-    estimates, model = estimate_capacity(Feeds(spark, data_dir)["kindergartens"])
-    _keep(Store(spark, target), "capacity", model, lambda: capacity_errors(estimates))
-    return estimates
+    rows, model = estimate_capacity(Feeds(spark, data_dir)["kindergartens"])
+    record_model(Store(spark, target), "capacity", lambda: capacity_errors(rows), model)
+    return rows
 
 
 def predict_closures(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Score each kindergarten's risk of closing within a year."""
     feeds = Feeds(spark, data_dir)
-    estimates, model = estimate_closure_risk(feeds["kindergartens"], feeds["kindergarten_changes"])
-    _keep(Store(spark, target), "closure", model, lambda: closure_scores(estimates))
-    return estimates
+    rows, model = estimate_closure_risk(feeds["kindergartens"], feeds["kindergarten_changes"])
+    record_model(Store(spark, target), "closure", lambda: closure_scores(rows), model)
+    return rows
 
 
-def _count(name: str) -> Column:
-    """A count of children; null if it is blank, malformed or negative."""
-    count = to_integer(name)
-    return F.when(count >= 0, count)
+def _split_role() -> Column:
+    """`test` for every fifth `ece_id` and `train` for the rest, so a service keeps its role."""
+    return F.when(F.col("ece_id") % 5 == 0, "test").otherwise("train")
 
 
 def _described(directory: DataFrame) -> DataFrame:
-    """Current listings with `capacity`, and `enrolled` from the best of three statements of it."""
-    by_age, by_group = sum_present(map(_count, AGE_COLUMNS)), sum_present(map(_count, GROUP_COLUMNS))
-    enrolled = F.coalesce(_count("total"), by_age, by_group)
-    return current_listings(directory).withColumns(
-        {"capacity": to_integer("all_children"), "enrolled": enrolled}
-    )
+    """Current kindergartens with `capacity`, and `enrolled` as stated or else summed over ages."""
+    counted = retype(current_kindergartens(directory), {"total": "int"}, strict=False)
+    enrolled = F.coalesce(unless_negative("total"), sum_present(map(unless_negative, AGE_COLUMNS)))
+    return counted.withColumns({"capacity": F.col("all_children"), "enrolled": enrolled})
 
 
 def _with_absence(name: str, value: Column) -> dict[str, Column]:
     """A feature that may be null, as its value or 0 and a flag that lets the model tell which."""
-    return {name: F.coalesce(value, F.lit(0.0)), f"no_{name}": value.isNull().cast("double")}
+    return {name: or_zero(value), f"no_{name}": value.isNull().cast("double")}
 
 
-def _labels() -> dict[str, Column]:
-    return {name: F.upper(F.trim(name)) for name in ("org_type", "authority")}
+def _label(name: str) -> Column:
+    return F.coalesce(F.upper(F.trim(name)), F.lit(""))
 
 
-def _fit(
-    train: DataFrame, numbers: Sequence[str], labels: Sequence[str], estimator: Estimator
-) -> PipelineModel | None:
-    if train.isEmpty():
+def _fit(examples: DataFrame, estimator: Estimator) -> PipelineModel | None:
+    """Fit to `label` and `weight`. All other columns are features: text is hashed, numbers not."""
+    examples = examples.where("weight > 0")
+    if examples.isEmpty():
         return None
+    labels = text_columns(examples)
+    numbers = examples.drop("label", "weight", *labels).columns
     stages = [
-        FeatureHasher(inputCols=list(labels), outputCol="labels", numFeatures=_LABEL_SLOTS),
+        FeatureHasher(inputCols=labels, outputCol="labels", numFeatures=_LABEL_SLOTS),
         VectorAssembler(inputCols=[*numbers, "labels"], outputCol="features"),
         estimator,
     ]
-    return Pipeline(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(examples)
 
 
-def _keep(store: Store, name: str, model: PipelineModel | None, score) -> None:
-    scores, folder = together(store.spark, score, lambda: model and save_model(store, name, model))
-    report_scores(store, name, scores, folder)
+def _apply(
+    model: PipelineModel | None, rows: DataFrame, profiles: DataFrame, estimate: Column, into: str
+) -> Estimates:
+    """The rows with, in place of their features, an estimate made from the model's output."""
+    features = profiles.columns
+    if model is None:
+        return Estimates(rows.drop(*features).withColumn(into, F.lit(0.0)), None)
+    estimated = model.transform(profiles).select(*features, estimate.alias(into))
+    return Estimates(join_lookup(rows, estimated, features).drop(*features), model)

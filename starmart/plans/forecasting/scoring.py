@@ -1,35 +1,33 @@
-"""What the models share: the held-out split, and keeping models and their scores."""
+"""Keeping fitted models together with how well they did."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from starmart.session import together
 from starmart.sources.inline import inline_table
 from starmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def split_role() -> Column:
-    """`test` for every fifth `ece_id` and `train` for the rest, so that a service keeps its role."""
-    return F.when(F.col("ece_id") % 5 == 0, "test").otherwise("train")
-
-
-def save_model(store: Store, name: str, model: PipelineModel) -> str:
-    """Save a fitted model in a new folder of the store, and return that folder."""
-    folder = f"{store.root}/{name}_model/{uuid4().hex}"
-    model.save(folder)
-    return folder
-
-
-def report_scores(
-    store: Store, name: str, scores: dict[str, float | None], model: str | None = None
+def record_model(
+    store: Store,
+    name: str,
+    score: Callable[[], dict[str, float | None]],
+    model: PipelineModel | None = None,
 ) -> None:
-    """Log a model's scores, and store them as `<name>_scores` with the folder that holds it."""
+    """Save a model in a new folder of the store, and log its scores.
+
+    The table `<name>_scores` holds the scores and names the folder of the model that earned them.
+    """
+    folder = f"{store.root}/{name}_model/{uuid4().hex}" if model else None
+    saving = [partial(model.save, folder)] if model else []
+    scores, *_ = together(store.spark, score, *saving)
     log.info("%s scores: %s", name, scores)
-    rows = [(metric, value, model) for metric, value in scores.items()]
+    rows = [(metric, value, folder) for metric, value in scores.items()]
     table = inline_table(store.spark, rows, "metric string, value double, model string")
     store.replace(f"{name}_scores", table)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import mean_amount, or_zero, sum_present
+from starmart.functions.numbers import mean_amount, or_zero, sum_present, unless_negative
 from starmart.functions.quarters import quarter_index
 from starmart.operators.latest import latest_per_key
 from starmart.plans.current import (
@@ -172,11 +172,10 @@ def forecast_place_shortfall(
 
 def _supply_before_and_after(directory: DataFrame, changes: DataFrame, cities: DataFrame) -> DataFrame:
     """Each city's `enrolled` children, and its places before and after the changes."""
-    ages = (F.when(F.col(name) >= 0, F.col(name)) for name in AGE_COLUMNS)
     listed = current_kindergartens(directory).select(
         "ece_id",
         F.struct("add1_city", "all_children").alias("listed"),
-        sum_present(ages).alias("roll"),
+        sum_present(map(unless_negative, AGE_COLUMNS)).alias("roll"),
     )
     changed = latest_per_key(usable_changes(changes), ["ece_id"], CHANGE_ORDER).select(
         "ece_id", F.struct("add1_city", "all_children").alias("changed")

@@ -1,14 +1,12 @@
 """Gazetteer files into the city dimension and the population snapshot."""
 
-from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import parse_as
 from starmart.operators.calendar import quarter_calendar
-from starmart.operators.columns import column_types, evaluate_once, retype
+from starmart.operators.columns import column_types
 from starmart.operators.integrity import any_null
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import with_fields
@@ -16,7 +14,7 @@ from starmart.operators.table_spec import TableSpec
 from starmart.plans.publishing import Screened, write_screened
 from starmart.plans.star import CITY_LABEL, DIM_CITIES, GAZETTEER, POPULATION, TEXT_LIMIT
 from starmart.settings import AS_OF_2021, Settings
-from starmart.sources.feeds import Feeds
+from starmart.sources.feeds import LINE_ORDER, Feeds
 from starmart.sources.store import Store
 
 # The label holds `city_ascii` and `country`, so its limit covers both.
@@ -32,15 +30,22 @@ _LENGTHS = {
 
 def screen_city_lines(lines: DataFrame) -> Screened:
     """The latest sound line of each city as typed columns, and the lines that are refused."""
+    reason = (
+        F.when(~F.col("well_formed"), "layout")
+        .when(F.col("misfit").isNotNull(), F.concat(F.lit("bad_"), "misfit"))
+        .when(any_null(["id", "city_ascii", "country"]), "missing_value")
+    )
+    for name, limit in _LENGTHS.items():
+        reason = reason.when(F.length(name) > limit, f"long_{name}")
     types = column_types(GAZETTEER.schema)
-    numbers = {name: dtype for name, dtype in types.items() if dtype != "string"}
-    fields = with_fields(lines.where("line_no > 1"), list(types), ";")
-    labelled = fields.withColumn("city_country", F.expr(CITY_LABEL))
-    checked = evaluate_once(labelled, reason=_fault(numbers))
-    typed = retype(checked.where("reason IS NULL"), numbers, strict=False)
+    checked = (
+        with_fields(lines.where("line_no > 1"), types, ";")
+        .withColumn("city_country", F.expr(CITY_LABEL))
+        .withColumn("reason", reason)
+    )
     return Screened(
-        latest_per_key(typed, ["id"], ["file_id", "line_no"]).select(*types),
-        checked.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason"),
+        latest_per_key(checked.where("reason IS NULL"), ["id"], LINE_ORDER).select(*types),
+        checked.where("reason IS NOT NULL").select(*LINE_ORDER, "line", "reason"),
     )
 
 
@@ -84,13 +89,3 @@ def load_population(
     parents = {"dim_times": quarter_calendar(spark, settings.calendar), "dim_cities": cities}
     with Store(spark, target).release() as release:
         return write_screened(release, spec, screened, parents, strict)
-
-
-def _fault(numbers: Mapping[str, str]) -> Column:
-    fault = F.when(~F.col("well_formed"), "layout")
-    fault = fault.when(any_null(["id", "city_ascii", "country"]), "missing_value")
-    for name, dtype in numbers.items():
-        fault = fault.when(F.col(name).isNotNull() & parse_as(name, dtype).isNull(), f"bad_{name}")
-    for name, limit in _LENGTHS.items():
-        fault = fault.when(F.length(name) > limit, f"long_{name}")
-    return fault

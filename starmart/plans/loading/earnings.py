@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import count_present, to_decimal
 from starmart.functions.quarters import in_years
 from starmart.operators.calendar import quarter_calendar
-from starmart.operators.columns import evaluate_once
+from starmart.operators.columns import column_types
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import with_fields
 from starmart.plans.placing import place_earnings
 from starmart.plans.publishing import Screened, quarantine, write_checked, write_screened
-from starmart.plans.star import AMOUNT_COLUMNS, DIM_GENDER, EARNINGS, gender_codes, gender_id
+from starmart.plans.star import DIM_GENDER, EARNINGS, gender_codes, gender_id
 from starmart.session import together
 from starmart.settings import AS_OF_2021, Settings
-from starmart.sources.feeds import Feeds
+from starmart.sources.feeds import LINE_ORDER, Feeds
 from starmart.sources.store import Store
 
-LINE_ORDER = ("file_id", "line_no")
+# The fields of an earnings line, in file order.
+_FIELDS = {
+    "time_id": "string",
+    "city": "string",
+    "sex": "string",
+    "ordinary_time_weekly": "decimal(18,2)",
+    "overtime_weekly": "decimal(18,2)",
+}
 
 
 def screen_earnings_lines(lines: DataFrame, cities: DataFrame, settings: Settings) -> Screened:
@@ -25,19 +31,17 @@ def screen_earnings_lines(lines: DataFrame, cities: DataFrame, settings: Setting
 
     A refused line gets the first reason that applies: `layout`, `amount`, `time`, `sex` or `city`.
     """
-    texts = {name: f"{name}_text" for name in AMOUNT_COLUMNS}
-    fields = with_fields(lines.where("line_no > 1"), ["time_id", "city", "sex", *texts.values()], ";")
-    amounts = {name: to_decimal(text, "decimal(18,2)") for name, text in texts.items()}
-    typed = evaluate_once(fields, gender_id=gender_id("sex"), **amounts)
+    fields = with_fields(lines.where("line_no > 1"), _FIELDS, ";")
+    typed = fields.withColumn("gender_id", gender_id("sex"))
     reason = (
         F.when(~F.col("well_formed"), "layout")
-        .when(count_present(texts) < count_present(texts.values()), "amount")
+        .when(F.col("misfit").isNotNull(), "amount")
         .when(~in_years("time_id", settings.calendar).eqNullSafe(True), "time")
         .when(F.col("gender_id").isNull(), "sex")
         .when(F.col("city_id").isNull(), "city")
     )
     checked = place_earnings(typed, cities, settings.home_country).withColumn("reason", reason)
-    sound = checked.where("reason IS NULL").select(*EARNINGS.key, *AMOUNT_COLUMNS, *LINE_ORDER)
+    sound = checked.where("reason IS NULL").select(*column_types(EARNINGS.schema), *LINE_ORDER)
     return Screened(
         latest_per_key(sound, EARNINGS.key, LINE_ORDER),
         checked.where("reason IS NOT NULL").select(*LINE_ORDER, "line", "reason"),

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import to_integer
 from starmart.operators.columns import (
     drop_columns,
     require_columns,
@@ -14,6 +13,7 @@ from starmart.operators.columns import (
     without_blanks,
 )
 from starmart.operators.profile import per_column
+from starmart.operators.reshape import unpivot_wide
 from starmart.plans.current import compact_phone, current_listings, service_id
 from starmart.plans.placing import place_kindergartens
 from starmart.plans.publishing import audit, quarantine
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 # The roll's total often contradicts its breakdown by group, so neither enters the warehouse.
 _UNRELIABLE_COLUMNS = ("roll_date", "total", *GROUP_COLUMNS)
+# The text columns that are interpreted, and the column that each one becomes.
+_READINGS = {"add1_city": "city_id"} | {name: name for name in COUNT_COLUMNS}
+
 LOAD_LOG = "kindergartens_load_log"
 
 
@@ -40,22 +43,21 @@ def land_directory(
 def clean_directory(directory: DataFrame, cities: DataFrame) -> DataFrame:
     """One typed row per service, linked to its city.
 
-    An unknown city or a count that is no number becomes null and the row stays. The column
-    `unread` maps the name of each such column to the text it held.
+    An unknown city or a count that is no number becomes null and the row stays. The text that could
+    not be read is kept in a column named `unread_<column>`.
     """
     require_columns(directory, ["row_id", "ece_id", "add1_city", *PHONE_COLUMNS, *COUNT_COLUMNS])
     listings = without_blanks(current_listings(drop_columns(directory, _UNRELIABLE_COLUMNS)))
-    readings = {"add1_city": F.col("city_id")} | {name: to_integer(name) for name in COUNT_COLUMNS}
-    unread = [
-        F.when(
-            F.col(name).isNotNull() & reading.isNull(), F.create_map(F.lit(name), name)
-        ).otherwise(F.create_map())
-        for name, reading in readings.items()
-    ]
     placed = place_kindergartens(listings, cities).withColumns(
-        {"unread": F.map_concat(*unread)} | {name: compact_phone(name) for name in PHONE_COLUMNS}
+        {name: compact_phone(name) for name in PHONE_COLUMNS}
+        | {f"unread_{text}": F.col(text) for text in _READINGS}
     )
-    return retype(placed, dict.fromkeys(COUNT_COLUMNS, "int"), strict=False).drop("add1_city")
+    typed = retype(placed, dict.fromkeys(COUNT_COLUMNS, "int"), strict=False)
+    unread = {
+        f"unread_{text}": F.when(F.isnull(reading), F.col(f"unread_{text}"))
+        for text, reading in _READINGS.items()
+    }
+    return typed.withColumns(unread).drop("add1_city")
 
 
 def write_kindergartens(
@@ -64,19 +66,21 @@ def write_kindergartens(
     """Write the table, the quarantine of listings without an id, and the log of unread values."""
     cleaned = KINDERGARTENS.conform(clean_directory(directory, cities))
     without_id = directory.where(service_id().isNull()).withColumn("reason", F.lit("bad_ece_id"))
+    unread = {f"unread_{text}": text for text in _READINGS}
     written, _ = together(
         release.spark,
-        lambda: release.replace(KINDERGARTENS.name, cleaned, side_columns=["unread"]),
+        lambda: release.replace(KINDERGARTENS.name, cleaned, side_columns=list(unread)),
         lambda: quarantine(release, KINDERGARTENS.name, without_id, strict),
     )
-    unread = written.select("ece_id", F.explode("unread").alias("column_name", "value"))
+    texts = written.select("ece_id", *unread).withColumnsRenamed(unread)
+    findings = unpivot_wide(texts, ["ece_id"], "column_name", "value").where("value IS NOT NULL")
     together(
         release.spark,
         lambda: audit(KINDERGARTENS, written, {"dim_cities": cities}),
-        lambda: release.replace(LOAD_LOG, unread),
+        lambda: release.replace(LOAD_LOG, findings),
     )
     log.info("unmatched cities and non-numeric counts are in %s below %s", LOAD_LOG, release.root)
-    return written.drop("unread")
+    return written.drop(*unread)
 
 
 def rewrite_without_blanks(table: DataFrame, store: Store, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import blank_to_null
+from starmart.functions.text import quote_name
 from starmart.operators.columns import text_columns, update_where, without_blanks
 from starmart.operators.joins import join_lookup
 from starmart.operators.latest import latest_per_key
@@ -70,7 +70,7 @@ def field_changes(directory: DataFrame) -> DataFrame:
     members = pairs.selectExpr(
         "row_id AS later", "earlier", "explode(array(earlier, row_id)) AS row_id"
     )
-    texts = listings.select("ece_id", "row_id", F.array(*map(blank_to_null, names)).alias("texts"))
+    texts = listings.select("ece_id", "row_id", F.array(*map(quote_name, names)).alias("texts"))
 
     def texts_of(member: str) -> Column:
         return F.first(F.when(F.col("row_id") == F.col(member), F.col("texts")), ignorenulls=True)
@@ -81,7 +81,8 @@ def field_changes(directory: DataFrame) -> DataFrame:
         .agg(texts_of("earlier").alias("old_value"), texts_of("later").alias("new_value"))
         .withColumnsRenamed({"later": "row_id", "earlier": "previous_row_id"})
     )
-    return differing_cells(compared, names).select(
+    changes = without_blanks(differing_cells(compared, names))
+    return changes.where("coalesce(old_value, new_value) IS NOT NULL").select(
         "row_id", "column_name", "ece_id", "previous_row_id", "old_value", "new_value"
     )
 

@@ -60,24 +60,21 @@ def networks(directory: DataFrame) -> DataFrame:
         )
     )
     components = connected_components(members.selectExpr("node AS source", "other_node AS target"))
-    per_number = materialize(
-        members.where("node IS NOT NULL")
-        .groupBy("node")
+    labelled = materialize(
+        join_lookup(members, components, ["node"]).selectExpr(
+            "ece_id", "capacity", "coalesce(component, node) AS network"
+        )
+    )
+    shared = materialize(
+        labelled.groupBy("network")
         .agg(
             F.min("ece_id").alias("first_id"),
             F.count("*").alias("sites"),
             F.sum("capacity").alias("places"),
         )
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    per_network = per_number.groupBy("component").agg(
-        F.min("first_id").alias("first_id"),
-        F.sum("sites").alias("sites"),
-        F.sum("places").alias("places"),
+        .where("network IS NOT NULL AND sites > 1")
     )
-    by_number = join_lookup(per_number.select("node", "component"), per_network, ["component"])
-    return join_lookup(members, by_number, ["node"]).selectExpr(
+    return join_lookup(labelled, shared, ["network"]).selectExpr(
         "ece_id",
         "coalesce(first_id, ece_id) AS network_id",
         "coalesce(sites, 1) AS network_size",

@@ -18,7 +18,6 @@ COUNT_COLUMNS = ("all_children", "under_2s", *AGE_COLUMNS)
 GROUP_COLUMNS = ("european", "maori", "pacific", "asian", "other")
 PHONE_COLUMNS = ("management_telephone", "management_fax")
 
-AMOUNT_COLUMNS = ("ordinary_time_weekly", "overtime_weekly")
 TEXT_LIMIT = 255
 CITY_LABEL = "concat(city_ascii, ', ', country)"
 
@@ -58,26 +57,27 @@ DIM_CITIES = TableSpec(
     generated={"city_country": CITY_LABEL},
 )
 
+# Keys lead with their most varied column, which settles nearly every comparison of a sort.
 POPULATION = TableSpec(
     "population",
     "time_id string, city_id bigint, population bigint",
-    key=("time_id", "city_id"),
+    key=("city_id", "time_id"),
     foreign_keys=(_IN_CALENDAR, _IN_CITIES),
 )
 
 BIRTHS = TableSpec(
     "births",
     "time_id string, city_id bigint, births_count int",
-    key=("time_id", "city_id"),
+    key=("city_id", "time_id"),
     foreign_keys=(_IN_CALENDAR, _IN_CITIES),
-    file_order=("time_id", "city_id"),
+    file_order=("time_id",),
 )
 
 EARNINGS = TableSpec(
     "earnings",
     """time_id string, city_id bigint, gender_id smallint, ordinary_time_weekly decimal(18,2),
     overtime_weekly decimal(18,2)""",
-    key=("time_id", "city_id", "gender_id"),
+    key=("city_id", "time_id", "gender_id"),
     foreign_keys=(_IN_CALENDAR, _IN_CITIES, ForeignKey("gender_id", "dim_gender", "gender_id")),
 )
 

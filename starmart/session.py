@@ -7,10 +7,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(name: str = "starmart") -> SparkSession:
     """The running session, or a new one. Master, memory and partitions come from spark-submit."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

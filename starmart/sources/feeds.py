@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources.files import read_lines
 
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
+# A later file supersedes an earlier one, and so does a later line.
+LINE_ORDER = ("file_id", "line_no")
 
 SCHEMAS = {
     "births": """

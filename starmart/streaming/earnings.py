@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.loading.earnings import LINE_ORDER, screen_earnings_lines
+from starmart.plans.loading.earnings import screen_earnings_lines
 from starmart.plans.star import EARNINGS
 from starmart.session import together
 from starmart.settings import AS_OF_2021, Settings
-from starmart.sources.feeds import Feeds
+from starmart.sources.feeds import LINE_ORDER, Feeds
 from starmart.sources.store import Store
 from starmart.streaming.keyed_table import KeyedTable
 from starmart.streaming.runner import feed_stream, start_stream

@@ -28,7 +28,7 @@ class KeyedTable:
         """The current rows, or only those of the given keys."""
         rows = self.store.read(self.name)
         if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
+            rows = rows.join(keys.distinct(), list(self.key), "left_semi")
         return latest_per_key(rows, self.key, self.order)
 
     def upsert(self, release: Release, rows: DataFrame, side_columns: Sequence[str] = ()) -> DataFrame:

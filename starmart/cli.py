@@ -13,7 +13,7 @@ from typing import get_args
 from starmart.jobs import FILE_JOBS, JOBS
 from starmart.session import get_session
 from starmart.settings import Settings
-from starmart.sources.scratch import clear_scratch
+from starmart.sources.scratch import temporary_scratch
 
 _COMMANDS = JOBS | FILE_JOBS
 
@@ -26,18 +26,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["settings"] = Settings(**{it.name: options.pop(it.name) for it in fields(Settings)})
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    try:
+    with temporary_scratch():
         result = job(get_session(f"starmart {job.__name__}"), **options)
         if output:
             result.write.parquet(output)
         else:
             result.show(truncate=40)
-    finally:
-        clear_scratch()
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart", description="Run one of the warehouse's jobs.")
+    parser = argparse.ArgumentParser(
+        prog="starmart", description="Run one of the warehouse's jobs."
+    )
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in _COMMANDS.items():
         summary = inspect.getdoc(job).partition("\n")[0]

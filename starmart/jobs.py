@@ -1,4 +1,4 @@
-"""Every job by name. Each takes `(spark, data_dir)` and keyword options, and returns a DataFrame."""
+"""Every job by name. Each takes `(spark, data_dir)` and options, and returns a DataFrame."""
 
 from collections.abc import Callable
 

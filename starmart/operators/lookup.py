@@ -21,6 +21,7 @@ def resolve_key(
     fold_case: bool = False,
     on_missing: Literal["null", "drop", "error"] = "null",
     on_ambiguous: Literal["smallest", "error"] = "smallest",
+    attributes: Sequence[str] = (),
     matches: str | None = None,
     grouped: bool = False,
 ) -> DataFrame:
@@ -28,8 +29,9 @@ def resolve_key(
 
     `on` maps the columns of `rows` to those of `dimension`. The dimension is first reduced to its
     smallest key per name, so a shared name never multiplies rows. A null name matches nothing and
-    is never an error. `matches` names an extra column for the number of candidates. Rows that are
-    already `grouped` by name cannot have a hot key, and are joined without looking for one.
+    is never an error. `attributes` are more columns to take from the matched row, and `matches`
+    names one for the number of candidates. Rows that are already `grouped` by name cannot have a
+    hot key, and are joined without looking for one.
     """
     if on_missing not in ("null", "drop", "error") or on_ambiguous not in ("smallest", "error"):
         raise ValueError(f"unknown lookup policy: {on_missing!r}, {on_ambiguous!r}")
@@ -38,9 +40,12 @@ def resolve_key(
         return F.upper(column(name)) if fold_case else column(name)
 
     names = [f"_name_{place}" for place in range(len(on))]
-    index = dimension.groupBy(
-        *(spelled(theirs).alias(name) for name, theirs in zip(names, on.values()))
-    ).agg(F.min(key).alias(into), F.count("*").alias("_matches"))
+    spellings = (spelled(theirs).alias(name) for name, theirs in zip(names, on.values()))
+    index = dimension.groupBy(*spellings).agg(
+        F.min(key).alias(into),
+        F.count("*").alias("_matches"),
+        *(F.min_by(name, key).alias(name) for name in attributes),
+    )
     named = rows.withColumns({name: spelled(ours) for name, ours in zip(names, on)})
     how = "inner" if on_missing == "drop" else "left"
     resolved = named.join(index, names, how) if grouped else join_lookup(named, index, names, how)

@@ -58,7 +58,8 @@ def changed_values(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     """The key with `column_name, old_value, new_value`, as text, for each value a batch changes."""
     names = stored.drop(*key).columns
     texts = F.array(*(column(name).cast("string") for name in names))
-    old, new = stored.select(*key, texts.alias("old_value")), batch.select(*key, texts.alias("new_value"))
+    old = stored.select(*key, texts.alias("old_value"))
+    new = batch.select(*key, texts.alias("new_value"))
     return differing_cells(old.join(new, list(key)), names)
 
 

@@ -25,7 +25,9 @@ def per_column(
     A statistic maps a column to an aggregate of it. Cells are stacked and grouped by their column,
     which keeps the generated code small however wide the table is.
     """
-    listed = inline_table(table.sparkSession, list(enumerate(names)), "place int, column_name string")
+    listed = inline_table(
+        table.sparkSession, list(enumerate(names)), "place int, column_name string"
+    )
     values = F.array(*map(column, names)).cast("array<string>")
     measured = (
         table.select(F.posexplode(values).alias("place", "value"))

@@ -44,7 +44,9 @@ def _patterns(names: DataFrame, whole: list[int], shortened: int) -> DataFrame:
 
     A shortened text appears under the position of the gap and, once only, under `shortened`.
     """
-    unchanged = names.select("*", F.col("name").alias("text"), F.explode(F.lit(whole)).alias("slot"))
+    unchanged = names.select(
+        "*", F.col("name").alias("text"), F.explode(F.lit(whole)).alias("slot")
+    )
     gaps = names.where("name <> ''").selectExpr("*", "explode(sequence(1, length(name))) AS gap")
     starts_run = "gap = 1 OR substr(name, gap, 1) <> substr(name, gap - 1, 1)"
     cut = gaps.selectExpr(

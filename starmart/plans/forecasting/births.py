@@ -75,7 +75,11 @@ def forecast_errors(forecast: DataFrame) -> dict[str, float | None]:
 
 
 def forecast_births(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Forecast each city's births for the last complete year, and score that against the facts."""
     store = Store(spark, target)

@@ -42,7 +42,9 @@ def with_segments(features: DataFrame, segments: int = 5) -> DataFrame:
     features = materialize(features)
     spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
     means, spreads = features.select(F.array(*map(F.avg, FEATURES)), F.array(*spreads)).first()
-    scaled = [(F.col(n) - mean) / spread for n, mean, spread in zip(FEATURES, means, spreads) if spread]
+    scaled = [
+        (F.col(n) - mean) / spread for n, mean, spread in zip(FEATURES, means, spreads) if spread
+    ]
     if not scaled:
         return features.withColumn("segment", F.lit(0))
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -105,7 +105,9 @@ def project_shortfall(outlook: DataFrame, current_year: int, assumed: Assumption
     """
 
     def limited(rate: Column) -> Column:
-        return F.greatest(F.least(rate, F.lit(assumed.steepest_trend)), F.lit(-assumed.steepest_trend))
+        return F.greatest(
+            F.least(rate, F.lit(assumed.steepest_trend)), F.lit(-assumed.steepest_trend)
+        )
 
     def damped(years: Column) -> Column:
         """How many years' worth of a fading trend have accrued."""
@@ -170,7 +172,9 @@ def forecast_place_shortfall(
     return Store(spark, target).replace("place_shortfall", projection)
 
 
-def _supply_before_and_after(directory: DataFrame, changes: DataFrame, cities: DataFrame) -> DataFrame:
+def _supply_before_and_after(
+    directory: DataFrame, changes: DataFrame, cities: DataFrame
+) -> DataFrame:
     """Each city's `enrolled` children, and its places before and after the changes."""
     listed = current_kindergartens(directory).select(
         "ece_id",

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import to_integer
 from starmart.functions.text import without_suffix
 from starmart.operators.joins import join_lookup
-from starmart.operators.latest import latest_per_key
 from starmart.operators.ordering import with_running_total
 from starmart.plans.loading.wide_lines import cells, header_names, headers, with_header
 from starmart.plans.publishing import quarantine
@@ -110,11 +109,8 @@ def column_additions(lines: DataFrame, known: DataFrame) -> DataFrame:
     `columns_after`, the length of the list once the file's names are in it.
     """
     names = header_names(lines).where("column_no > 1 AND name <> ''")
-    firsts = latest_per_key(
-        names.withColumn("folded", F.upper("name")),
-        ["folded"],
-        [F.bitwise_not("file_id"), -F.col("column_no")],
-    )
+    first = F.min(F.struct("file_id", "column_no", "name")).alias("first")
+    firsts = names.groupBy(F.upper("name").alias("folded")).agg(first).select("folded", "first.*")
     added = (
         firsts.join(known.select(F.upper("name").alias("folded")), "folded", "left_anti")
         .groupBy("file_id")
@@ -169,7 +165,9 @@ def evolve_birth_columns(
     rule, use `add_missing_columns`.
     """
     store = Store(spark, target)
-    start = inline_table(spark, [(1, "time_id", "string")], "position long, name string, type string")
+    start = inline_table(
+        spark, [(1, "time_id", "string")], "position long, name string, type string"
+    )
     known = store.read(_COLUMN_LIST) if _COLUMN_LIST in store else start
     files = column_additions(Feeds(spark, data_dir)["birth_lines"], known)
     new_columns = files.selectExpr(

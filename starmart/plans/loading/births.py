@@ -43,7 +43,9 @@ def screen_birth_lines(lines: DataFrame, cities: DataFrame, settings: Settings)
 
     precedence = ["file_id", "line_no", count.isNotNull(), ~F.col("is_new"), -F.col("column_no")]
     winners = latest_per_key(checked.where("reason IS NULL"), BIRTHS.key, precedence)
-    bad_cells = checked.selectExpr("file_id", "line_no", "column_no", "name", "cell AS text", "reason")
+    bad_cells = checked.selectExpr(
+        "file_id", "line_no", "column_no", "name", "cell AS text", "reason"
+    )
     bad_lines = headed.select(
         "file_id", "line_no", F.col("line").alias("text"), line_fault.alias("reason")
     )

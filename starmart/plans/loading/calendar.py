@@ -19,7 +19,9 @@ from starmart.sources.store import Store
 
 def rows_per_quarter(calendar: DataFrame, **feeds: DataFrame) -> DataFrame:
     """The calendar with one more column per feed: its distinct rows in that quarter."""
-    rows = stack_labelled({n: feed.select("time_id", "row_id") for n, feed in feeds.items()}, "feed")
+    rows = stack_labelled(
+        {n: feed.select("time_id", "row_id") for n, feed in feeds.items()}, "feed"
+    )
     counts = [F.count_if(F.col("feed") == name).alias(name) for name in feeds]
     per_quarter = rows.distinct().groupBy("time_id").agg(*counts)
     return calendar.join(per_quarter, "time_id", "left").fillna(0, subset=list(feeds))
@@ -34,7 +36,11 @@ def append_years(store: Store, years: Years) -> DataFrame:
 
 
 def calendar_coverage(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Write `dim_times`, offer the calendar to SQL, and count each quarter's staged rows."""
     feeds = Feeds(spark, data_dir)
@@ -45,7 +51,11 @@ def calendar_coverage(
 
 
 def extend_calendar(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Extend the stored calendar to the last year that the feeds name; return the new quarters."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)

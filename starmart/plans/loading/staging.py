@@ -58,7 +58,7 @@ def staging_report(store: Store) -> DataFrame:
 
 
 def resume_file_load(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """A recovery drill: stage births files, stop inside the last batch, restart, count the cells."""
+    """A recovery drill: stage births files, stop in the last batch, restart, count the cells."""
     lines, store = Feeds(spark, data_dir)["birth_lines"], Store(spark, target)
     half = lines.count() // 2 + 1
     with suppress(LoadStopped):

@@ -18,7 +18,7 @@ from starmart.session import together
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.files import read_as_text, read_lines
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 
 DEFAULT_NAMESPACE = "starmart"
@@ -83,7 +83,7 @@ def write_warehouse(
     spark = store.spark
     gazetteer = screen_city_lines(inputs.city_lines)
     calendar = quarter_calendar(spark, settings.calendar)
-    with store.release() as release:
+    with temporary_scratch(), store.release() as release:
         times, genders, cities = together(
             spark,
             lambda: write_checked(release, star.DIM_TIMES, calendar),
@@ -138,7 +138,8 @@ def build_warehouse(
 ) -> DataFrame:
     """Build the star schema from the raw inputs, and return control totals read back from it."""
     store = Store(spark, target)
-    write_warehouse(RawInputs.from_feeds(Feeds(spark, data_dir)), store, settings, namespace, strict)
+    inputs = RawInputs.from_feeds(Feeds(spark, data_dir))
+    write_warehouse(inputs, store, settings, namespace, strict)
     return control_totals(store)
 
 
@@ -156,6 +157,7 @@ def build_from_files(
 ) -> DataFrame:
     """Build the star schema straight from the publishers' files, and return its control totals."""
     store = Store(spark, target)
-    inputs = RawInputs.from_files(spark, cities, births, earnings, directory)
-    write_warehouse(inputs, store, settings, namespace, strict)
+    with temporary_scratch():
+        inputs = RawInputs.from_files(spark, cities, births, earnings, directory)
+        write_warehouse(inputs, store, settings, namespace, strict)
     return control_totals(store)

@@ -12,7 +12,7 @@ from starmart.operators.joins import join_lookup
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import stack_labelled
 from starmart.plans.placing import place_births, place_earnings, place_kindergartens
-from starmart.plans.star import GAZETTEER
+from starmart.plans.star import DIM_CITIES
 from starmart.session import together
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds, Tables
@@ -20,21 +20,21 @@ from starmart.sources.store import Store
 
 # The tables that refer to cities, and the report column that counts the rows of each.
 ROW_COUNTS = {
-    "population_history": "population_rows",
-    "placed_births": "birth_rows",
-    "placed_earnings": "earning_rows",
-    "placed_kindergartens": "kindergarten_rows",
+    "population": "population_rows",
+    "births": "birth_rows",
+    "earnings": "earning_rows",
+    "kindergartens": "kindergarten_rows",
 }
 
 
 def child_tables(feeds: Tables, home_country: str) -> dict[str, DataFrame]:
-    """Every row of the four facts with its `city_id`, which is null where a name matches no city."""
+    """Every row of the four facts with its `city_id`, null where a name matches no city."""
     cities = feeds["cities_population"]
     return {
-        "population_history": feeds["population_history"],
-        "placed_births": place_births(feeds["births"], cities),
-        "placed_earnings": place_earnings(feeds["earnings"], cities, home_country),
-        "placed_kindergartens": place_kindergartens(feeds["kindergartens"], cities),
+        "population": feeds["population_history"],
+        "births": place_births(feeds["births"], cities),
+        "earnings": place_earnings(feeds["earnings"], cities, home_country),
+        "kindergartens": place_kindergartens(feeds["kindergartens"], cities),
     }
 
 
@@ -64,22 +64,28 @@ def vet_rekeys(changes: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def apply_rekeys(
-    store: Store, changes: DataFrame, cities: DataFrame, children: Mapping[str, DataFrame]
+    store: Store,
+    changes: DataFrame,
+    cities: DataFrame,
+    children: Mapping[str, DataFrame],
+    prefix: str = "",
 ) -> DataFrame:
     """Publish the cities and their children under the new ids, all together or not at all.
 
-    Returns each request with its status and the rows that it moved in each child.
+    The tables take the warehouse's names after `prefix`. Returns each request with its status and
+    the rows that it moved in each child.
     """
     with store.release() as release:
         requests = release.replace("rekey_requests", vet_rekeys(changes, cities))
         moves = requests.where("status = 'applied'")
 
         def write(name: str, table: DataFrame, key: str) -> DataFrame:
-            return release.replace(name, rekey(table, key, moves, "moved"), side_columns=["moved"])
+            renumbered = rekey(table, key, moves, "moved")
+            return release.replace(prefix + name, renumbered, side_columns=["moved"])
 
         def write_cities() -> None:
-            renumbered = write(GAZETTEER.name, cities, "id")
-            enforce(key_violations(renumbered, ["id"]), "city ids would not be unique")
+            written = write(DIM_CITIES.name, cities, "id")
+            enforce(key_violations(written, ["id"]), "city ids would not be unique")
 
         writes = [partial(write, name, table, "city_id") for name, table in children.items()]
         _, *written = together(store.spark, write_cities, *writes)
@@ -95,7 +101,7 @@ def vet_deletes(
     changes: DataFrame, cities: DataFrame, children: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Each city asked to be deleted, its rows in each child, and whether it can go."""
-    requested = changes.where("op = 'delete' AND old_id IS NOT NULL").selectExpr("old_id AS city_id")
+    requested = changes.where("op = 'delete'").selectExpr("old_id AS city_id").dropna()
     known = cities.selectExpr("id AS city_id", "true AS known")
     counts = [ROW_COUNTS[name] for name in children]
     status = (
@@ -127,13 +133,17 @@ def final_ids(changes: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def cascade_city_rekey(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Renumber cities and carry the new ids into all four facts, refusing unsafe requests."""
     feeds = Feeds(spark, data_dir)
     changes, cities = feeds["city_changes"], feeds["cities_population"]
     children = child_tables(feeds, settings.home_country)
-    return apply_rekeys(Store(spark, target), changes, cities, children)
+    return apply_rekeys(Store(spark, target), changes, cities, children, prefix="rekeyed_")
 
 
 def restrict_city_delete(
@@ -153,7 +163,7 @@ def restrict_city_delete(
         if strict:
             enforce(requests.where("status = 'blocked'"), "cities to delete are still in use")
         deleted = requests.where("status = 'deleted'").selectExpr("city_id AS id")
-        release.replace(GAZETTEER.name, cities.join(deleted, "id", "left_anti"))
+        release.replace("remaining_cities", cities.join(deleted, "id", "left_anti"))
     return requests
 
 

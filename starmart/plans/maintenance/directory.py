@@ -54,7 +54,9 @@ def service_history(directory: DataFrame, changes: DataFrame) -> DataFrame:
         service_events(directory, changes), ["ece_id", "happened_at"], ["is_change", "sequence"]
     )
     hour = F.unix_date(F.col("happened_at").cast("date")) * 24 + F.hour("happened_at")
-    return collapse_runs(events, "ece_id", "happened_at", ["is_open", "city_name", "capacity"], hour)
+    return collapse_runs(
+        events, "ece_id", "happened_at", ["is_open", "city_name", "capacity"], hour
+    )
 
 
 def field_changes(directory: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def field_changes(directory: DataFrame) -> DataFrame:
 
 
 def compact_phone_numbers(store: Store) -> DataFrame:
-    """Take dashes and spaces out of the numbers in `directory_listings`; return the rows changed."""
+    """Remove dashes and spaces from the numbers in `directory_listings`; return changed rows."""
     compacted = {name: compact_phone(name) for name in PHONE_COLUMNS}
     differs = F.array(*compacted.values()) != F.array(*PHONE_COLUMNS)
     marked = store.read(LISTINGS).withColumn("changed", differs)

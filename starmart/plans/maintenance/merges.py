@@ -106,7 +106,11 @@ def upsert_births(
 
 
 def upsert_earnings(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Merge earnings files into the stored fact, telling new, changed and unchanged rows apart."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)

@@ -41,7 +41,7 @@ def reattached_counts(history: DataFrame, changes: DataFrame, cities: DataFrame)
 
 
 def with_last_known_population(cities: DataFrame, history: DataFrame) -> DataFrame:
-    """The cities, with a null population filled by the latest positive count, taken in `counted_in`."""
+    """The cities, a null population filled by the last positive count, dated by `counted_in`."""
     counts = history.where(in_years("time_id") & (F.col("population") > 0))
     latest = latest_per_key(counts, ["city_id"], ["time_id", "population"])
     source = rename_columns(latest, {"city_id": "id", "time_id": "counted_in"})
@@ -49,7 +49,11 @@ def with_last_known_population(cities: DataFrame, history: DataFrame) -> DataFra
 
 
 def append_population_snapshot(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Add the gazetteer's populations to the stored history, and return the rows inserted."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)

@@ -45,7 +45,9 @@ def births_by_city(yearly: DataFrame, cities: DataFrame, *totals: Column) -> Dat
     return place_births(per_name, cities, **PLACED_GROUPS).drop(*SERIES)
 
 
-def kindergartens_by_city(kindergartens: DataFrame, cities: DataFrame, *totals: Column) -> DataFrame:
+def kindergartens_by_city(
+    kindergartens: DataFrame, cities: DataFrame, *totals: Column
+) -> DataFrame:
     """Aggregates of kindergartens per `city_id`.
 
     They are taken per name before the lookup, so the largest city reaches the join as one row.

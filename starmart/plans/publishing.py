@@ -38,7 +38,9 @@ def write_checked(
     return written
 
 
-def quarantine(release: Release, table: str, rejected: DataFrame, strict: bool = False) -> DataFrame:
+def quarantine(
+    release: Release, table: str, rejected: DataFrame, strict: bool = False
+) -> DataFrame:
     """Write refused rows to `<table>_quarantine`. In strict mode any such row stops the release."""
     name = f"{table}_quarantine"
     written = release.replace(name, rejected)

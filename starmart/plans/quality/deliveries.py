@@ -24,7 +24,9 @@ def rejection_counts(feeds: Tables, settings: Settings) -> DataFrame:
         "birth_lines": screen_birth_lines(feeds["birth_lines"], cities, settings),
         "earnings_lines": screen_earnings_lines(feeds["earnings_lines"], cities, settings),
     }
-    refused = {name: rejected.select("file_id", "reason") for name, (_, rejected) in screened.items()}
+    refused = {
+        name: rejected.select("file_id", "reason") for name, (_, rejected) in screened.items()
+    }
     return (
         stack_labelled(refused, "source")
         .groupBy("source", "reason")
@@ -40,12 +42,16 @@ def birth_restatements(feeds: Tables, settings: Settings) -> DataFrame:
     """For each quarter that births files cover, how their figures compare with the staged ones."""
     cities, key = feeds["cities_population"], list(BIRTHS.key)
     delivered = screen_birth_lines(feeds["birth_lines"], cities, settings).accepted
-    staged = place_births(current_births(feeds["births"], settings.calendar), cities, **PLACED_GROUPS)
+    staged = place_births(
+        current_births(feeds["births"], settings.calendar), cities, **PLACED_GROUPS
+    )
     is_known = F.col("row_id").isNotNull()
     agrees = F.col("births_count").eqNullSafe(F.col("staged_count"))
     change = F.col("births_count").cast("bigint") - F.col("staged_count")
     return (
-        delivered.join(staged.selectExpr(*key, "row_id", "births_count AS staged_count"), key, "left")
+        delivered.join(
+            staged.selectExpr(*key, "row_id", "births_count AS staged_count"), key, "left"
+        )
         .groupBy("time_id")
         .agg(
             F.count_if(~is_known).alias("added"),

@@ -54,7 +54,9 @@ def enrolment_contradictions(directory: DataFrame) -> DataFrame:
 
 def shared_sites(directory: DataFrame) -> DataFrame:
     """The kindergartens that have another's name and address, punctuation and case aside."""
-    site = {f"{name}_key": letters_and_digits(name) for name in ("org_name", "add1_line1", "add1_city")}
+    site = {
+        f"{name}_key": letters_and_digits(name) for name in ("org_name", "add1_line1", "add1_city")
+    }
     keyed = evaluate_once(current_listings(directory), **site).select("ece_id", *site)
     complete = keyed.where(" AND ".join(f"{name} <> ''" for name in site))
     totals = [F.min("ece_id").alias("site_id"), F.count("*").alias("listings")]

@@ -42,7 +42,9 @@ def unmatched_names(feeds: Tables, home_country: str) -> DataFrame:
         "kindergartens": directory.withColumnRenamed("add1_city", "city"),
     }
     unplaced = {
-        source: rows.where("city_id IS NULL AND city <> ''").selectExpr("city AS city_name", "row_id")
+        source: rows.where("city_id IS NULL AND city <> ''").selectExpr(
+            "city AS city_name", "row_id"
+        )
         for source, rows in placed.items()
     }
     return (
@@ -87,7 +89,7 @@ def city_suggestions(directory: DataFrame, cities: DataFrame) -> DataFrame:
         .where("city_id IS NULL")
         .select("add1_city", F.trim(F.upper("add1_city")).alias("name"))
     )
-    preference = F.struct(F.isnull("population"), F.bitwise_not("population"), "id")
+    preference = F.struct(F.isnull("population"), -F.col("population"), "id")
     known = cities.where(F.col("city_ascii").isNotNull()).select(
         F.upper("city_ascii").alias("name"), preference.alias("preference")
     )

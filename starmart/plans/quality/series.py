@@ -11,7 +11,7 @@ from starmart.sources.feeds import Feeds
 
 
 def series_gaps(births: DataFrame, years: Years) -> DataFrame:
-    """Each stretch of quarters without a count, from a series' first count to the calendar's end."""
+    """Each run of quarters without a count, from a series' first count to the calendar's end."""
     past_the_end = (years.last + 1) * 4
     in_order = Window.partitionBy(*SERIES).orderBy("quarter")
     quarter, following = F.col("quarter"), F.col("following")
@@ -46,7 +46,9 @@ def series_breaks(
     before, after = F.col("births_before"), F.col("births_after")
     return (
         _observed(births, years)
-        .withColumns({"births_before": total(-4, -1), "births_after": total(0, 3), "full": unbroken})
+        .withColumns(
+            {"births_before": total(-4, -1), "births_after": total(0, 3), "full": unbroken}
+        )
         .where(F.col("full") & (before >= least_births))
         .where((after >= before * factor) | (after * factor <= before))
         .select(*SERIES, "time_id", before, after, F.try_divide(after, before).alias("ratio"))

@@ -54,10 +54,9 @@ def region_rollup(births: DataFrame, cities: DataFrame, years: Years) -> DataFra
         .when(F.grouping("admin_name") == 1, "country")
         .otherwise("region")
     )
-    levels = ["calendar_year", "country", "admin_name"]
+    yearly, levels = _counted_years(births, years), ["calendar_year", "country", "admin_name"]
     return (
-        place_births(_counted_years(births, years), cities, **PLACED_GROUPS)
-        .join(cities.selectExpr("id AS city_id", "admin_name"), "city_id")
+        place_births(yearly, cities, attributes=["admin_name"], **PLACED_GROUPS)
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(grain.alias("grain"), F.sum("births").alias("births"), F.count("*").alias("cities"))
         .select("calendar_year", "grain", "country", "admin_name", "births", "cities")
@@ -103,7 +102,9 @@ def child_cohorts(births: DataFrame, years: Years) -> DataFrame:
     )
 
 
-def birth_rates(births: DataFrame, cities: DataFrame, history: DataFrame, years: Years) -> DataFrame:
+def birth_rates(
+    births: DataFrame, cities: DataFrame, history: DataFrame, years: Years
+) -> DataFrame:
     """Each city's yearly births per 1,000 residents, by the last count taken by the year's end."""
     latest = F.max(F.struct(F.col("time_id").alias("population_time_id"), "population"))
     counts = (
@@ -121,25 +122,27 @@ def birth_rates(births: DataFrame, cities: DataFrame, history: DataFrame, years:
 
 def births_star(births: DataFrame, cities: DataFrame, years: Years) -> Screened:
     """Current births with their calendar and city attributes, and the rows that have none."""
-    attributes = cities.selectExpr(
-        "id AS city_id", "city", "admin_name", "country", f"{CITY_LABEL} AS city_country"
-    )
-    facts = place_births(current_births(births, years), cities, **PLACED_GROUPS).select(
+    described = cities.withColumns({"local": F.col("city"), "city_country": F.expr(CITY_LABEL)})
+    attributes = ["local", "admin_name", "city_country"]
+    latest = current_births(births, years)
+    facts = place_births(latest, described, attributes=attributes, **PLACED_GROUPS).select(
         "time_id",
         "city_id",
         "births_count",
         year_of("time_id").alias("calendar_year"),
         quarter_of("time_id").alias("calendar_quarter_number"),
+        F.col("local").alias("city"),
+        "admin_name",
+        "country",
+        "city_country",
     )
     reason = (
         F.when(~in_years("time_id").eqNullSafe(True), "bad_time")
         .when(~in_years("time_id", years), "outside_calendar")
         .when(F.col("city_id").isNull(), "unknown_city")
     )
-    return Screened(
-        facts.join(attributes, "city_id").select(*facts.columns, *attributes.columns[1:]),
-        place_births(births, cities).withColumn("reason", reason).where("reason IS NOT NULL"),
-    )
+    checked = place_births(births, cities).withColumn("reason", reason)
+    return Screened(facts, checked.where("reason IS NOT NULL"))
 
 
 def birth_growth_history(
@@ -150,7 +153,11 @@ def birth_growth_history(
 
 
 def pivot_births_by_quarter(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Export births with a column per quarter, as comma-separated files in a new folder."""
     rows = materialize(quarter_columns(Feeds(spark, data_dir)["births"], settings.calendar))
@@ -191,7 +198,11 @@ def birth_rate_per_thousand(
 
 
 def export_births_star(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Publish births with calendar and city attributes for dashboards, partitioned by year."""
     feeds = Feeds(spark, data_dir)

@@ -18,11 +18,15 @@ def cities_without_supply(
     served = city_supply(directory, cities).select("city_id")
     unserved = cities_of(cities, country).join(served, "city_id", "left_anti")
     providers = cities.withColumnRenamed("id", "city_id").join(served, "city_id", "left_semi")
-    nearest = nearest_within(with_position(unserved), "city_id", with_position(providers), radius_km)
+    nearest = nearest_within(
+        with_position(unserved), "city_id", with_position(providers), radius_km
+    )
     return unserved.select("city_id", "city_ascii", "population").join(nearest, "city_id", "left")
 
 
-def catchments(directory: DataFrame, cities: DataFrame, country: str, radius_km: float) -> DataFrame:
+def catchments(
+    directory: DataFrame, cities: DataFrame, country: str, radius_km: float
+) -> DataFrame:
     """For each city of a country: the cities, residents and places in reach, abroad included."""
     everywhere = (
         cities.withColumnRenamed("id", "city_id")
@@ -38,7 +42,9 @@ def catchments(directory: DataFrame, cities: DataFrame, country: str, radius_km:
     )
 
 
-def market_areas(directory: DataFrame, cities: DataFrame, country: str, step_km: float) -> DataFrame:
+def market_areas(
+    directory: DataFrame, cities: DataFrame, country: str, step_km: float
+) -> DataFrame:
     """Each city of a country with the totals of the area that short steps connect it to."""
     towns = with_position(cities_of(cities, country))
     members = (

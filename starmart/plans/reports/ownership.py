@@ -8,7 +8,7 @@ from starmart.operators.graph import connected_components
 from starmart.operators.joins import join_lookup
 from starmart.operators.profile import distinct_sketch
 from starmart.plans.current import contact, current_kindergartens
-from starmart.plans.placing import cities_of, kindergartens_by_city, place_kindergartens
+from starmart.plans.placing import kindergartens_by_city, place_kindergartens
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.scratch import materialize
@@ -83,11 +83,11 @@ def networks(directory: DataFrame) -> DataFrame:
 
 
 def operator_sketches(directory: DataFrame, cities: DataFrame, country: str) -> DataFrame:
-    """For each region of a country, its kindergartens and a HyperLogLog sketch of their operators."""
-    placed = place_kindergartens(current_kindergartens(directory), cities, on_missing="drop")
-    regions = cities_of(cities, country).select("city_id", "admin_name")
+    """Per region of a country, its kindergartens and a HyperLogLog sketch of their operators."""
+    kindergartens = current_kindergartens(directory)
     return (
-        join_lookup(placed, regions, ["city_id"], "inner")
+        place_kindergartens(kindergartens, cities, attributes=["country", "admin_name"])
+        .where(F.col("country") == country)
         .groupBy("admin_name")
         .agg(
             F.count("*").alias("facilities"),
@@ -122,7 +122,11 @@ def operator_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_operators_per_region(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Store a mergeable sketch of each home region's operators, and estimate their numbers."""
     feeds = Feeds(spark, data_dir)

@@ -18,7 +18,9 @@ _SKETCH_SIZE = 3200
 _PERCENTILES = (10, 50, 90)
 
 
-def pay_by_city(earnings: DataFrame, cities: DataFrame, home_country: str, years: Years) -> DataFrame:
+def pay_by_city(
+    earnings: DataFrame, cities: DataFrame, home_country: str, years: Years
+) -> DataFrame:
     """Each home city's `pay_total` over its `pay_rows`, their mean `pay`, and their `quarters`."""
     per_name = (
         _paid_quarters(earnings, years)
@@ -34,7 +36,7 @@ def pay_by_city(earnings: DataFrame, cities: DataFrame, home_country: str, years
 
 
 def living_standard(earnings: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
-    """Each home city's mean pay last year, its rank, and an index on which all cities average 100."""
+    """Each home city's mean pay last year, its rank, and an index that averages 100."""
     totals = pay_by_city(earnings, cities, settings.home_country, settings.trailing_years(1))
     mean = ratio("pay_total", "pay_rows").alias("mean_weekly_pay")
     means, pay = materialize(totals.select("city", "quarters", mean)), F.col("mean_weekly_pay")
@@ -67,9 +69,9 @@ def overtime_by_region(earnings: DataFrame, cities: DataFrame, settings: Setting
     complete = current_earnings(earnings, settings.calendar).dropna(
         subset=["ordinary_time_weekly", "overtime_weekly"]
     )
+    home = settings.home_country
     return (
-        place_earnings(complete, cities, settings.home_country, **PLACED_GROUPS)
-        .join(cities.selectExpr("id AS city_id", "admin_name"), "city_id")
+        place_earnings(complete, cities, home, attributes=["admin_name"], **PLACED_GROUPS)
         .groupBy("admin_name", year_of("time_id").alias("calendar_year"), "gender_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -81,7 +83,7 @@ def overtime_by_region(earnings: DataFrame, cities: DataFrame, settings: Setting
 
 
 def pay_lines(earnings: DataFrame, years: Years, least_points: int = 8) -> DataFrame:
-    """Each city's least-squares line of mean pay on quarters, and its value a year after the span."""
+    """Each city's least-squares line of mean pay on quarters, and its value a year later."""
     x, y = quarter_index("time_id") - years.first * 4, mean_amount("pay_total", "pay_rows")
     a_year_ahead = (years.last + 2 - years.first) * 4 - 1
     return (

@@ -132,7 +132,9 @@ def site_plan(feeds: Tables, settings: Settings, radius_km: float) -> DataFrame:
     The largest shortfall is served first, and no two sites lie within the radius of each other.
     """
     cities, home = feeds["cities_population"], settings.home_country
-    yearly = yearly_births(feeds["births"].where(F.col("country") == home), settings.trailing_years(5))
+    yearly = yearly_births(
+        feeds["births"].where(F.col("country") == home), settings.trailing_years(5)
+    )
     short = (
         cities_of(cities, home)
         .join(births_by_city(yearly, cities, F.sum("births").alias("births")), "city_id", "left")
@@ -159,7 +161,11 @@ def report_city_overview(
 
 
 def rank_promising_cities(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, settings: Settings = AS_OF_2021
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Rank home cities for a new kindergarten by coverage, density, birth growth and pay."""
     ranking = promising_cities(city_measures(Feeds(spark, data_dir), settings))

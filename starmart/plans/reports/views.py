@@ -219,7 +219,9 @@ def headline_figures(spark: SparkSession, namespace: str) -> DataFrame:
         FACILITY_VIEW: ("city_ascii", "'all'", "facility_count"),
         CAPACITY_VIEW: ("city_ascii", "'all'", "coverage_pct"),
     }
-    return stack_labelled({view: figures(view, *used) for view, used in columns.items()}, "view_name")
+    return stack_labelled(
+        {view: figures(view, *used) for view, used in columns.items()}, "view_name"
+    )
 
 
 def report_birth_trend(

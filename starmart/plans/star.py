@@ -111,5 +111,7 @@ def gender_codes(spark: SparkSession) -> DataFrame:
 
 def gender_id(label: str) -> Column:
     """The code of a column of sex labels, whatever their case; null for any other label."""
-    cases = " ".join(f"WHEN {quote_text(sex.upper())} THEN {code}S" for code, sex in GENDERS.items())
+    cases = " ".join(
+        f"WHEN {quote_text(sex.upper())} THEN {code}S" for code, sex in GENDERS.items()
+    )
     return F.expr(f"CASE upper({quote_name(label)}) {cases} END")

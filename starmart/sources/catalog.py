@@ -18,8 +18,9 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     )
 
 
-def check_layout(spark: SparkSession, table: str, schema: StructType) -> None:
+def check_layout(spark: SparkSession, namespace: str, name: str, schema: StructType) -> None:
     """Refuse to take over a catalog table that has other columns."""
+    table = qualified(namespace, name)
     if not spark.catalog.tableExists(table):
         return
     found, wanted = spark.table(table).schema.simpleString(), schema.simpleString()
@@ -27,14 +28,16 @@ def check_layout(spark: SparkSession, table: str, schema: StructType) -> None:
         raise ValueError(f"{table} exists as {found}, not {wanted}; choose another namespace")
 
 
-def point_table(spark: SparkSession, table: str, schema: StructType, folder: str) -> None:
+def point_table(
+    spark: SparkSession, namespace: str, name: str, schema: StructType, folder: str
+) -> None:
     """Make an external Parquet table read this folder. The folder it read before is untouched."""
-    location = quote_text(folder)
+    table, location = qualified(namespace, name), f"LOCATION {quote_text(folder)}"
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        spark.sql(f"ALTER TABLE {table} SET {location}")
         spark.catalog.refreshTable(table)
     else:
-        spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {location}")
 
 
 def create_view(spark: SparkSession, view: str, query: str) -> None:

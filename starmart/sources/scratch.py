@@ -1,27 +1,39 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.filesystem import OwnFolders
 
-_FOLDERS: dict[str, OwnFolders] = {}
+# The scratch folders handed out so far, by parent folder: for the process, or for a block of it.
+_OF_PROCESS: dict[str, OwnFolders] = {}
+_IN_USE = ContextVar("scratch_folders", default=_OF_PROCESS)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none is given one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in `<spark.checkpoint.dir>/starmart-<application id>`."""
     parent = f"{shared_folder(spark)}/starmart-{spark.sparkContext.applicationId}"
-    folders = _FOLDERS.get(parent) or _FOLDERS.setdefault(parent, OwnFolders(spark, parent))
+    in_use = _IN_USE.get()
+    folders = in_use.get(parent) or in_use.setdefault(parent, OwnFolders(spark, parent))
     return f"{parent}/{folders.new(label)}"
 
 
-def clear_scratch() -> None:
-    """Remove the scratch folders that this process made. Results that lay there are gone."""
-    while _FOLDERS:
-        _FOLDERS.popitem()[1].discard()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to shared storage and read them from there.
 
@@ -34,13 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that names none is given one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, and no others."""
+    made: dict[str, OwnFolders] = {}
+    outer = _IN_USE.set(made)
+    try:
+        yield
+    finally:
+        _IN_USE.reset(outer)
+        for folders in made.values():
+            folders.discard()

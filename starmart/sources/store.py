@@ -11,7 +11,7 @@ Superseded folders stay, so running readers are never disturbed. A store has one
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -71,11 +71,11 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's current rows. A retention job must keep these."""
-        return [f"{self.root}/{folder}" for folder in self._current()[name].folders]
+        return [f"{self.root}/{folder}" for folder in self._listing(name).folders]
 
     def read(self, name: str) -> DataFrame:
         """The table as published now. Later releases do not change the DataFrame."""
-        return self._current()[name].read(self.spark, self.root)
+        return self._listing(name).read(self.spark, self.root)
 
     def read_or_create(
         self, name: str, first_rows: Callable[[], DataFrame], partition_by: str | None = None
@@ -101,26 +101,30 @@ class Store:
         release = Release(self.spark, self.root, folders, dict(before))
         try:
             yield release
-            exposed = {
-                catalog.qualified(listing.namespace, name): listing
-                for name, listing in release.listings.items()
-                if listing.namespace and listing != before.get(name)
-            }
-            for table, listing in exposed.items():
-                catalog.check_layout(self.spark, table, listing.schema)
+            changed = {name: it for name, it in release.listings.items() if it != before.get(name)}
+            for name, listing in changed.items():
+                if listing.namespace:
+                    catalog.check_layout(self.spark, listing.namespace, name, listing.schema)
         except Exception:
             folders.discard()
             raise
         content = {name: asdict(listing) for name, listing in release.listings.items()}
         self._files.create_text(self._release_file(number), json.dumps(content, indent=1))
-        self._expose(exposed)
-
-    def _expose(self, tables: dict[str, _Listing]) -> None:
-        for namespace in {listing.namespace for listing in tables.values()}:
-            catalog.create_namespace(self.spark, namespace, f"{self.root}/_namespace")
-        for table, listing in tables.items():
-            (folder,) = listing.folders
-            catalog.point_table(self.spark, table, listing.schema, f"{self.root}/{folder}")
+        self.update_catalog(changed)
+
+    def update_catalog(self, names: Iterable[str] | None = None) -> None:
+        """Point the catalog at the exposed tables, as a session without a lasting catalog needs."""
+        listings = self._current()
+        for name in listings if names is None else names:
+            namespace, (folder, *_) = listings[name].namespace, self.folders(name)
+            if namespace:
+                catalog.create_namespace(self.spark, namespace, f"{self.root}/_namespace")
+                catalog.point_table(self.spark, namespace, name, listings[name].schema, folder)
+
+    def _listing(self, name: str) -> _Listing:
+        if name not in self:
+            raise LookupError(f"{self.root} has no table {name}")
+        return self._listings[name]
 
     def _current(self) -> dict[str, _Listing]:
         while self._files.exists(path := self._release_file(self._next_number)):

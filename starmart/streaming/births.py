@@ -47,7 +47,11 @@ def start_birth_totals(
 
 
 def start_birth_pay_panel(
-    births: DataFrame, earnings: DataFrame, store: Store, settings: Settings, every: str | None = None
+    births: DataFrame,
+    earnings: DataFrame,
+    store: Store,
+    settings: Settings,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `birth_pay_panel` current from streams of births and of earnings.
 

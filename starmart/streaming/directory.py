@@ -23,7 +23,11 @@ _LATE_AFTER_SECONDS = 86_400
 
 
 def start_city_capacity(
-    changes: DataFrame, directory: DataFrame, cities: DataFrame, store: Store, every: str | None = None
+    changes: DataFrame,
+    directory: DataFrame,
+    cities: DataFrame,
+    store: Store,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `city_capacity` current from a stream of changes, starting from the directory.
 
@@ -47,10 +51,10 @@ def start_city_capacity(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         usable = usable_changes(batch)
-        before = services.read(keys=usable.select("ece_id")).selectExpr("ece_id", "struct(*) AS old")
+        before = services.read(keys=usable.select("ece_id"))
         newer = (
             states(latest_per_key(usable, ["ece_id"], CHANGE_ORDER))
-            .join(before, "ece_id", "left")
+            .join(before.selectExpr("ece_id", "struct(*) AS old"), "ece_id", "left")
             .where("old IS NULL OR version > old.version")
         )
         with store.release() as release:
@@ -61,7 +65,9 @@ def start_city_capacity(
     return start_stream(changes, store, CITY_CAPACITY, apply_batch, every)
 
 
-def start_weekly_changes(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_weekly_changes(
+    changes: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep `weekly_changes` current from a stream of changes, counting each `change_id` once.
 
     A repeat may come at any time, so every id is remembered, in a table and not in executor state.
@@ -81,7 +87,8 @@ def start_weekly_changes(changes: DataFrame, store: Store, every: str | None = N
         if WEEKLY_CHANGES in store:
             lowest, highest = batch.select(F.min("change_id"), F.max("change_id")).first()
             nearby = store.read(seen.name).where(F.col("change_id").between(lowest, highest))
-            fresh, counted = fresh.join(nearby, "change_id", "left_anti"), [store.read(WEEKLY_CHANGES)]
+            fresh = fresh.join(nearby, "change_id", "left_anti")
+            counted.append(store.read(WEEKLY_CHANGES))
         with store.release() as release:
             added = seen.upsert(release, fresh, side_columns=["week_start", "kind", "delay"])
             singles = added.selectExpr(

@@ -31,7 +31,9 @@ class KeyedTable:
             rows = rows.join(keys.distinct(), list(self.key), "left_semi")
         return latest_per_key(rows, self.key, self.order)
 
-    def upsert(self, release: Release, rows: DataFrame, side_columns: Sequence[str] = ()) -> DataFrame:
+    def upsert(
+        self, release: Release, rows: DataFrame, side_columns: Sequence[str] = ()
+    ) -> DataFrame:
         """Add a batch to a release, and return it as written."""
         stored_batches = len(self.store.folders(self.name)) if self.name in self.store else 0
         if stored_batches >= BATCHES_BEFORE_COMPACTION:

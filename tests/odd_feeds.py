@@ -15,8 +15,12 @@ _ODD_NAMES = ["ALDER", "alder", " Alder", "Aldr", "Alder ", "Allder", "Elan", "E
 _COUNTRIES = ["Homeland"] * 8 + ["HOMELAND", "Abroad", "Abroad", None]
 _BAD_QUARTERS = ["", "2020", "2020Q5", "2020q1", "2020Q1 ", "２０２０Q1", "1990Q4", "2023Q2", "0007Q1"]
 _SEXES = ["Male", "female", "FEMALE", "Not known", "not applicable", "Male ", "F", ""]
-_ODD_NUMBERS = ["", " ", "+7", " 07\t", "-3", "0", "1.0", "1e2", "２０", "x", "2147483647", "2147483648"]
-_ODD_AMOUNTS = ["", "..", "1,5", "$5", " 7.005 ", "-0.005", "5.", ".5", "1e2", "9999999999999999.995"]
+_ODD_NUMBERS = [
+    "", " ", "+7", " 07\t", "-3", "0", "1.0", "1e2", "２０", "x", "2147483647", "2147483648"
+]
+_ODD_AMOUNTS = [
+    "", "..", "1,5", "$5", " 7.005 ", "-0.005", "5.", ".5", "1e2", "9999999999999999.995"
+]
 _PHONES = [f"0{n}-555 000{n}" for n in range(9)] + ["015550001", "555 00", "-", "(01)5550001", ""]
 _NOTES = ["", " ", 'a "b", c\\', "two\nlines", "é" * 255, "😀" * 256, None]
 
@@ -31,7 +35,9 @@ def odd_feeds(seed: int) -> dict[str, list[dict]]:
         "births": _numbered(chance, "row_id", _births(chance)),
         "earnings": _numbered(chance, "row_id", _earnings(chance)),
         "kindergartens": _numbered(chance, "row_id", [_listing(chance) for _ in range(250)]),
-        "kindergarten_changes": _numbered(chance, "change_id", [_change(chance) for _ in range(150)]),
+        "kindergarten_changes": _numbered(
+            chance, "change_id", [_change(chance) for _ in range(150)]
+        ),
         "city_changes": [_city_change(chance) for _ in range(60)] + renumberings,
         "population_history": [_count(chance) for _ in range(120)],
         "birth_lines": file_lines(*(_birth_file(chance) for _ in range(24))),
@@ -88,11 +94,15 @@ def _cities(chance) -> list[dict]:
             "country": country,
             "iso2": "XH",
             "admin_name": chance.choice(["North", "North", "South", None]),
-            "population": _mostly(chance, chance.randrange(1000, 5000, 1000), [None, 0, -5, 10**12]),
+            "population": _mostly(
+                chance, chance.randrange(1000, 5000, 1000), [None, 0, -5, 10**12]
+            ),
         }
 
     towns = [record(name, "Homeland") for name in _TOWNS]
-    names = [*_TOWNS[:4], "ALDER", "Alter", "Aldeer", "y", "", None] + [f"Town {n}" for n in range(40)]
+    names = [*_TOWNS[:4], "ALDER", "Alter", "Aldeer", "y", "", None] + [
+        f"Town {n}" for n in range(40)
+    ]
     others = [record(name, chance.choice(_COUNTRIES)) for name in names]
     return chance.sample(towns + others, len(towns + others))
 
@@ -111,7 +121,9 @@ def _births(chance) -> list[dict]:
             level = chance.choice([0, 8, 31, 32, 32, 64])
             regular += [record(name, f"{year}Q{q}", level, "Homeland") for q in (1, 2, 3, 4)]
     strays = [
-        record(_mostly(chance, _name(chance), [None]), _quarter(chance), 8, chance.choice(_COUNTRIES))
+        record(
+            _mostly(chance, _name(chance), [None]), _quarter(chance), 8, chance.choice(_COUNTRIES)
+        )
         for _ in range(150)
     ]
     return regular + strays + [record("Alder", "2020Q1\n", 8, "Homeland")]
@@ -130,7 +142,9 @@ def _earnings(chance) -> list[dict]:
         for sex in ("Male", "Female")
     ]
     strays = [
-        record(_mostly(chance, _name(chance), [None]), _quarter(chance), chance.choice([*_SEXES, None]))
+        record(
+            _mostly(chance, _name(chance), [None]), _quarter(chance), chance.choice([*_SEXES, None])
+        )
         for _ in range(200)
     ]
     return regular + strays
@@ -230,7 +244,9 @@ def _city_fields(chance) -> list[str]:
 
 def _earnings_fields(chance) -> list[str]:
     sex = _mostly(chance, "Male", _SEXES, 0.5)
-    amounts = [_mostly(chance, usual, _ODD_AMOUNTS) for usual in (chance.choice(["31", "32"]), "0.00")]
+    amounts = [
+        _mostly(chance, usual, _ODD_AMOUNTS) for usual in (chance.choice(["31", "32"]), "0.00")
+    ]
     return [_quarter(chance), _name(chance), sex, *amounts]
 
 

@@ -100,7 +100,7 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare a result with that of DuckDB SQL on the same feeds. Only doubles may differ at all."""
+    """Compare a result with that of DuckDB SQL on the same feeds. Only doubles get a tolerance."""
     names, expected = run_sql(sql, data_dir)
     assert frame.columns == names
     assert rows(frame) == [tuple(map(_tolerant, record)) for record in expected]
@@ -161,7 +161,9 @@ def haversine_km(here: tuple, there: tuple) -> float:
     """The great-circle distance between two (latitude, longitude) pairs."""
     north, east, other_north, other_east = (math.radians(degrees) for degrees in (*here, *there))
     across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
-    return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((north - other_north) / 2) ** 2 + across)))
+    return 2 * 6371 * math.asin(
+        min(1, math.sqrt(math.sin((north - other_north) / 2) ** 2 + across))
+    )
 
 
 @contextmanager

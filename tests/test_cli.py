@@ -5,7 +5,7 @@ import pytest
 from starmart.cli import main
 from starmart.jobs import FILE_JOBS, JOBS
 from starmart.operators.integrity import IntegrityError
-from starmart.sources.scratch import scratch_folder
+from starmart.sources.scratch import materialize
 from tests.support import birth, city, local_path, rows
 
 
@@ -19,12 +19,13 @@ def test_options_reach_the_job_and_its_result_is_written(spark, feeds, tmp_path)
     assert rows(spark.read.parquet(output), "city", "current_births") == [("B", 2)]
 
 
-def test_a_run_keeps_its_target_and_clears_its_intermediate_results(spark, odd_dir, store, capsys):
+def test_a_run_clears_its_own_intermediate_results_and_nothing_else(spark, odd_dir, store, capsys):
+    earlier = materialize(spark.range(1))
+    scratch = local_path(earlier.inputFiles()[0]).parents[2]
+    files = set(scratch.rglob("*.parquet"))
     main(["load_births", odd_dir, "--target", store.root])
     assert "births_count" in capsys.readouterr().out
-    assert store.read("births").count() > 0
-    scratch = local_path(scratch_folder(spark, "probe")).parents[1]
-    assert list(scratch.rglob("*.parquet")) == []
+    assert store.read("births").count() > 0 and set(scratch.rglob("*.parquet")) == files
 
 
 def test_a_strict_check_fails_the_command(odd_dir):

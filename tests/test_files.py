@@ -34,10 +34,16 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, folder, either_siz
 
 @pytest.mark.parametrize("separator", [",", ";", "\t"])
 def test_landing_alters_no_value(spark, table, tmp_path, separator):
-    texts = ["007", " x ", "a,b;c\td", '"', 'a\\"', "\\", "a\r\nb\rc\n", "#1", "\\N", "幼🚐", "n" * 50_000]
-    written = table("id string, `St. Note` string", *((text, text) for text in texts), ("blank", ""))
+    texts = [
+        "007", " x ", "a,b;c\td", '"', 'a\\"', "\\", "a\r\nb\rc\n", "#1", "\\N", "幼🚐", "n" * 50_000
+    ]
+    written = table(
+        "id string, `St. Note` string", *((text, text) for text in texts), ("blank", "")
+    )
     write_delimited(written.repartition(3), tmp_path / "files", separator)
-    landed = land_directory(spark, tmp_path / "files", separator=separator, target=tmp_path / "store")
+    landed = land_directory(
+        spark, tmp_path / "files", separator=separator, target=tmp_path / "store"
+    )
     assert landed.dtypes == written.dtypes
     assert rows(landed) == rows(without_blanks(written))
 

@@ -70,20 +70,28 @@ def test_imputed_capacity_beats_the_median_and_the_model_is_saved(spark, sample,
     model = statistics.fmean(abs(stated - predicted) for stated, predicted in tested)
     baseline = statistics.fmean(abs(stated - median) for stated, _ in tested)
     assert len(tested) >= 100 and model <= 0.75 * baseline
-    assert scores(store, "capacity") == pytest.approx({"model_error": model, "median_error": baseline})
+    assert scores(store, "capacity") == pytest.approx(
+        {"model_error": model, "median_error": baseline}
+    )
     assert PipelineModel.load(store.read("capacity_scores").first().model).stages
 
 
 def test_held_out_capacities_do_not_reach_the_model(sample):
     directory = sample["kindergartens"]
     altered = update_where(directory, {"all_children": F.lit("999")}, service_id() % 5 == 0)
-    honest, blind = (rows(estimate_capacity(it)[0], "ece_id", "predicted") for it in (directory, altered))
+    honest, blind = (
+        rows(estimate_capacity(it)[0], "ece_id", "predicted") for it in (directory, altered)
+    )
     assert honest == blind
 
 
 def test_closure_risk_ranks_held_out_closures_first(spark, sample, store):
-    tested = forecasting.predict_closures(spark, sample.folder, target=store.root).where("role = 'test'")
-    closed, others = (np.array(values(tested.where(side), "risk")) for side in ("closed", "NOT closed"))
+    tested = forecasting.predict_closures(spark, sample.folder, target=store.root).where(
+        "role = 'test'"
+    )
+    closed, others = (
+        np.array(values(tested.where(side), "risk")) for side in ("closed", "NOT closed")
+    )
     area = (np.sign(closed[:, None] - others).mean() + 1) / 2
     assert min(len(closed), len(others)) >= 50 and area >= 0.65
     assert scores(store, "closure") == pytest.approx({"area_under_roc": area}, abs=0.005)
@@ -109,11 +117,14 @@ def test_every_kindergarten_gets_sane_estimates_from_odd_listings(spark, odd_dir
     )
     capacities = rows(forecasting.impute_capacity(spark, odd_dir))
     assert [record[:3] for record in capacities] == [
-        (service, "missing" if places is None else role, places) for service, role, places, _ in expected
+        (service, "missing" if places is None else role, places)
+        for service, role, places, _ in expected
     ]
     assert all(0 <= record[3] < math.inf for record in capacities)
     risks = rows(forecasting.predict_closures(spark, odd_dir))
-    assert [record[:3] for record in risks] == [(service, role, closed) for service, role, _, closed in expected]
+    assert [record[:3] for record in risks] == [
+        (service, role, closed) for service, role, _, closed in expected
+    ]
     assert all(0 <= record[3] <= 1 for record in risks)
 
 
@@ -171,7 +182,9 @@ def outlook(spark, feeds):
 
 def test_a_steady_town_stays_steady_and_an_unserved_one_wants_the_national_share(outlook):
     projected = outlook(["Steady"])
-    assert sorted(projected) == [(name, year) for name in ("Steady", "Unserved") for year in range(2022, 2027)]
+    assert sorted(projected) == [
+        (name, year) for name in ("Steady", "Unserved") for year in range(2022, 2027)
+    ]
     assert projected["Steady", 2026][3:] == (600, 0.5, 300, 400, -100)
     assert projected["Unserved", 2026][3:] == (600, 0.5, 300, 0, 300)
 
@@ -201,9 +214,14 @@ def test_projected_children_beat_a_flat_guess_on_held_out_years(spark, samples):
         totals = F.sum("births").alias(f"in_{year}"), F.sum("quarters_observed").alias("quarters")
         return births_by_city(cohorts, source["cities_population"], *totals).where("quarters = 24")
 
-    projection = forecasting.forecast_place_shortfall(spark, source.folder, settings=Settings(as_of_year=2017))
-    known = projection.where("calendar_year = 2020").join(children(2016), "city_id").join(children(2020), "city_id")
+    projection = forecasting.forecast_place_shortfall(
+        spark, source.folder, settings=Settings(as_of_year=2017)
+    )
+    known = projection.where("calendar_year = 2020").join(children(2016), "city_id").join(
+        children(2020), "city_id"
+    )
     model, flat = known.selectExpr(
-        "avg(abs(children - in_2020) / (in_2020 + 10))", "avg(abs(in_2016 - in_2020) / (in_2020 + 10))"
+        "avg(abs(children - in_2020) / (in_2020 + 10))",
+        "avg(abs(in_2016 - in_2020) / (in_2020 + 10))",
     ).first()
     assert model < flat

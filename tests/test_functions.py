@@ -44,10 +44,14 @@ def rounded(fraction):
 
 def test_integers_are_a_sign_and_ascii_digits_that_fit(table):
     read = {"7": 7, " 07\t\n": 7, "\v+7\f": 7, "-2147483648": -(2**31), "0" * 50 + "1": 1}
-    refused = ["", " ", "-", "1.0", "1.", "1e2", "1,200", "２０", "7\x00", "\xa07", "2147483648", None]
+    refused = [
+        "", " ", "-", "1.0", "1.", "1e2", "1,200", "２０", "7\x00", "\xa07", "2147483648", None
+    ]
     assert evaluated(table, to_integer("text"), read) == list(read.values())
     assert evaluated(table, to_integer("text"), refused) == [None] * len(refused)
-    assert evaluated(table, to_integer("text", "bigint"), ["2147483648", str(2**63)]) == [2**31, None]
+    assert evaluated(
+        table, to_integer("text", "bigint"), ["2147483648", str(2**63)]
+    ) == [2**31, None]
 
 
 def test_decimals_are_plain_and_round_halves_away_from_zero(table):
@@ -88,13 +92,18 @@ def test_only_well_formed_quarters_lie_in_a_span(table):
 
 def test_quarter_indexes_step_across_years(table):
     following = quarter_label(quarter_index("text") + 1)
-    assert evaluated(table, following, ["2019Q4", "2020Q1", "0007Q3"]) == ["2020Q1", "2020Q2", "0007Q4"]
+    assert evaluated(table, following, ["2019Q4", "2020Q1", "0007Q3"]) == [
+        "2020Q1", "2020Q2", "0007Q4"
+    ]
 
 
 def test_quoted_lines_split_into_the_fields_they_were_written_from(table):
     chance = random.Random(5)
     records = [
-        ["".join(chance.choices('a;"\\ é', k=chance.randint(0, 4))) for _ in range(chance.randint(1, 4))]
+        [
+            "".join(chance.choices('a;"\\ é', k=chance.randint(0, 4)))
+            for _ in range(chance.randint(1, 4))
+        ]
         for _ in range(300)
     ] + [['"' * 40_000, "x" * 40_000]]
 
@@ -132,6 +141,8 @@ def test_quoted_text_and_names_survive_sql(spark):
 
 
 def test_a_row_goes_through_json_with_its_nulls_and_digits(table):
-    record = table("a int, `St. B` string, c decimal(18,2)", (None, "x", Decimal("1234567890123456.78")))
+    record = table(
+        "a int, `St. B` string, c decimal(18,2)", (None, "x", Decimal("1234567890123456.78"))
+    )
     entries = record.select(F.explode(json_entries(row_as_json(F.struct("*")))))
     assert rows(entries) == [("St. B", "x"), ("a", None), ("c", "1234567890123456.78")]

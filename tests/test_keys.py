@@ -85,7 +85,9 @@ def test_a_lookup_neither_drops_nor_multiplies_rows(table, towns, either_size):
 
 def test_a_lookup_can_stop_on_unknown_or_shared_names_but_not_on_nulls(table, towns):
     def resolve(name):
-        named, strictly = table("town string", (name,)), dict(on_missing="error", on_ambiguous="error")
+        named, strictly = table("town string", (name,)), dict(
+            on_missing="error", on_ambiguous="error"
+        )
         return resolve_key(named, towns, {"town": "name"}, "id", "town_id", **strictly)
 
     with pytest.raises(IntegrityError, match="without a town_id.*Nowhere"):
@@ -115,7 +117,9 @@ def test_null_keys_break_a_primary_key_but_no_other_constraint(table):
 
 
 def test_cells_are_checked_against_their_sql_type(table):
-    cells = table("id int, code string, n string, x string", (1, "ééé", "40000", "1,5"), (2, "éé", "", "1"))
+    cells = table(
+        "id int, code string, n string, x string", (1, "ééé", "40000", "1,5"), (2, "éé", "", "1")
+    )
     types = {"code": "varchar(2)", "n": "smallint", "x": "decimal(4,2)"}
     assert rows(domain_violations(cells, "id", types)) == [
         (1, "code", "too_long", 3),
@@ -137,13 +141,17 @@ SPEC = TableSpec(
 
 
 def test_conforming_orders_types_defaults_and_derives(table):
-    conformed = SPEC.conform(table("name string, id int, label string, extra int", ("a", 1, "old", 0)))
+    conformed = SPEC.conform(
+        table("name string, id int, label string, extra int", ("a", 1, "old", 0))
+    )
     assert conformed.dtypes == list(column_types(SPEC.schema).items())
     assert rows(conformed) == [(1, "a", "a/plain", "plain", None)]
 
 
 def test_each_declared_constraint_is_checked(table):
-    things = SPEC.conform(table("id int, name string, owner int", (1, "a", 1), (1, "a", 2), (2, None, 1)))
+    things = SPEC.conform(
+        table("id int, name string, owner int", (1, "a", 1), (1, "a", 2), (2, None, 1))
+    )
     assert rows(SPEC.violations(things, {"owners": table("id int", (1,))})) == [
         ("foreign key owner", '{"missing_value":"2","row_count":1}'),
         ("primary key", '{"id":1,"row_count":2,"problem":"repeated"}'),

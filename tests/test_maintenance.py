@@ -9,8 +9,10 @@ from starmart.crosscheck import expected_sql
 from starmart.jobs import JOBS
 from starmart.operators.integrity import IntegrityError
 from starmart.plans import maintenance
+from starmart.plans.loading.warehouse import build_warehouse, control_totals
 from starmart.plans.maintenance.city_keys import ROW_COUNTS, apply_rekeys, child_tables
 from starmart.plans.maintenance.merges import yearly_totals
+from starmart.plans.star import TABLES
 from starmart.settings import AS_OF_2021
 from starmart.sources.feeds import Feeds
 from tests.support import (
@@ -60,7 +62,9 @@ def test_refreshed_totals_equal_totals_from_all_rows(spark, feeds, store):
         ]
     )
     changes = maintenance.refresh_yearly_births(spark, data, target=store.root)
-    assert rows(changes, "calendar_year", "old_births", "new_births") == [(2018, 5, None), (2019, 5, 6)]
+    assert rows(changes, "calendar_year", "old_births", "new_births") == [
+        (2018, 5, None), (2019, 5, 6)
+    ]
     from_scratch = yearly_totals(Feeds(spark, data)["births"], AS_OF_2021.calendar)
     assert rows(store.read("yearly_births")) == rows(from_scratch)
     assert sum("calendar_year=2017" in path.parts for path in data_files(store)) == 1
@@ -99,17 +103,33 @@ def related(feeds):
 
 
 def test_a_new_city_id_reaches_every_fact(spark, related, store):
-    report = maintenance.cascade_city_rekey(spark, related(("rekey", 1, 7), ("rekey", 2, 1)), target=store.root)
+    report = maintenance.cascade_city_rekey(
+        spark, related(("rekey", 1, 7), ("rekey", 2, 1)), target=store.root
+    )
     assert rows(report) == [(1, 7, "applied", 1, 1, 1, 1), (2, 1, "taken", 0, 0, 0, 0)]
-    assert rows(store.read("gazetteer"), "id", "city") == [(2, "B"), (7, "A")]
-    assert {name: values(store.read(name), "city_id") for name in ROW_COUNTS} == {
-        "population_history": [7, 7],
-        "placed_births": [7, None],
-        "placed_earnings": [7],
-        "placed_kindergartens": [7],
+    assert rows(store.read("rekeyed_dim_cities"), "id", "city") == [(2, "B"), (7, "A")]
+    assert {name: values(store.read(f"rekeyed_{name}"), "city_id") for name in ROW_COUNTS} == {
+        "population": [7, 7],
+        "births": [7, None],
+        "earnings": [7],
+        "kindergartens": [7],
     }
 
 
+def test_a_stored_warehouse_is_renumbered_in_place(spark, odd_dir, table, store, namespace):
+    totals = rows(build_warehouse(spark, odd_dir, target=store.root, namespace=namespace))
+    old_id = store.read("births").first().city_id
+    changes = table(
+        "change_id long, op string, old_id long, new_id long", (1, "rekey", old_id, 999)
+    )
+    children = {name: store.read(name) for name in ROW_COUNTS}
+    apply_rekeys(store, changes, store.read("dim_cities"), children)
+
+    tables = {spec.name: spark.table(f"{namespace}.{spec.name}") for spec in TABLES}
+    assert 999 in values(tables["births"], "city_id") and rows(control_totals(store)) == totals
+    assert all(spec.violations(tables[spec.name], tables).isEmpty() for spec in TABLES)
+
+
 def test_nothing_is_published_if_city_ids_would_repeat(spark, related, store):
     source = Feeds(spark, related(("rekey", 1, 7)))
     doubled = source["cities_population"].union(source["cities_population"])
@@ -124,4 +144,4 @@ def test_only_unused_cities_are_deleted_and_in_strict_mode_all_or_none(spark, re
         maintenance.restrict_city_delete(spark, data, target=store.root, strict=True)
     assert store.tables() == []
     maintenance.restrict_city_delete(spark, data, target=store.root)
-    assert values(store.read("gazetteer"), "id") == [1]
+    assert values(store.read("remaining_cities"), "id") == [1]

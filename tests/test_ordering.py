@@ -20,9 +20,15 @@ def test_a_running_total_carries_across_blocks(table, either_size):
 def test_ties_share_a_rank_in_every_measure(table, either_size):
     chance = random.Random(1)
     records = [(n, chance.choice([0, 0, 0, chance.random()]), chance.random()) for n in range(150)]
-    ranked = with_ranks(table("id int, a double, b double", *records), "id", {"r": -F.col("a"), "s": F.col("b")})
+    ranked = with_ranks(
+        table("id int, a double, b double", *records), "id", {"r": -F.col("a"), "s": F.col("b")}
+    )
     assert rows(ranked, "id", "r", "s") == [
-        (n, 1 + sum(other > a for _, other, _ in records), 1 + sum(other < b for *_, other in records))
+        (
+            n,
+            1 + sum(other > a for _, other, _ in records),
+            1 + sum(other < b for *_, other in records),
+        )
         for n, a, b in records
     ]
 
@@ -30,11 +36,15 @@ def test_ties_share_a_rank_in_every_measure(table, either_size):
 @pytest.mark.parametrize("block_width", [1, 7, 1000])
 def test_the_previous_row_is_found_across_blocks(table, block_width):
     chance = random.Random(2)
-    series = {key: sorted(chance.sample(range(-50, 150), size)) for key, size in enumerate([1, 9, 120])}
+    series = {
+        key: sorted(chance.sample(range(-50, 150), size)) for key, size in enumerate([1, 9, 120])
+    }
     frame = table("k int, n int", *((key, n) for key, numbers in series.items() for n in numbers))
     linked = with_previous(frame, "k", "n", F.floor(F.col("n") / block_width), "before")
     assert rows(linked) == [
-        (key, n, before) for key, numbers in series.items() for before, n in pairwise([None, *numbers])
+        (key, n, before)
+        for key, numbers in series.items()
+        for before, n in pairwise([None, *numbers])
     ]
 
 
@@ -50,4 +60,6 @@ def test_runs_are_collapsed_across_blocks(table, block_width):
         for version, (start, following) in enumerate(pairwise([*starts, (None, None)]), start=1):
             expected.append((key, version, start[0], following[0], start[1]))
     frame = table("k int, t int, state string", *events)
-    assert rows(collapse_runs(frame, "k", "t", ["state"], F.floor(F.col("t") / block_width))) == expected
+    assert rows(
+        collapse_runs(frame, "k", "t", ["state"], F.floor(F.col("t") / block_width))
+    ) == expected

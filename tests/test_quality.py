@@ -67,7 +67,9 @@ def test_operator_estimates_are_close_and_need_only_the_stored_sketches(spark, d
 
 
 def assert_quantiles_hold(spark, data_dir):
-    amounts = "SELECT time_id, gender_id, list(cents) FROM latest_earnings WHERE cents NOTNULL GROUP BY ALL"
+    amounts = """
+        SELECT time_id, gender_id, list(cents)
+        FROM latest_earnings WHERE cents IS NOT NULL GROUP BY ALL"""
     _, groups = run_sql(with_shared_subqueries(amounts), data_dir)
     found = rows(reports.approx_pay_quantiles(spark, data_dir))
     assert [record[:3] for record in found] == [(*key, len(cents)) for *key, cents in groups]

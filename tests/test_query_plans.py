@@ -24,7 +24,8 @@ def shuffles(frame):
 
 
 @pytest.mark.parametrize(
-    "name", [name for name, job in JOBS.items() if "target" not in inspect.signature(job).parameters]
+    "name",
+    [name for name, job in JOBS.items() if "target" not in inspect.signature(job).parameters],
 )
 def test_no_job_needs_a_cross_join_a_global_window_or_python_per_row(spark, sample, name):
     plan = physical_plan(JOBS[name](spark, sample.folder))
@@ -53,7 +54,9 @@ def test_scans_read_only_the_columns_and_quarters_that_a_report_uses(spark, samp
 
 def test_a_gazetteer_beyond_the_size_limit_is_not_broadcast(spark, sample):
     def plan():
-        return physical_plan(place_kindergartens(sample["kindergartens"], sample["cities_population"]))
+        return physical_plan(
+            place_kindergartens(sample["kindergartens"], sample["cities_population"])
+        )
 
     assert "BroadcastHashJoin" in plan()
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):

@@ -61,19 +61,30 @@ def test_pairing_inflates_both_sums_of_the_capacity_report(spark, feeds):
             birth("No places", "2020Q1", 4),
             birth("No births", "2020Q1", None),
         ],
-        kindergartens=[listing(1, "A", 5), listing(2, "a", 7), listing(3, "No places"), listing(4, "No births", 9)],
+        kindergartens=[
+            listing(1, "A", 5),
+            listing(2, "a", 7),
+            listing(3, "No places"),
+            listing(4, "No births", 9),
+        ],
     )
     shown = "city_ascii", "births", "capacity", "coverage_pct"
     without_places = ("No places", 4, None, None)
-    assert rows(reports.report_capacity_coverage(spark, data), *shown) == [("A", 30, 12, 40), without_places]
+    assert rows(reports.report_capacity_coverage(spark, data), *shown) == [
+        ("A", 30, 12, 40), without_places
+    ]
     reports.report_capacity_as_written(spark, data)
-    assert rows(spark.table("analysis_of_free_places"), *shown) == [("A", 60, 36, 60), without_places]
+    assert rows(spark.table("analysis_of_free_places"), *shown) == [
+        ("A", 60, 36, 60), without_places
+    ]
 
 
 def test_kindergartens_count_in_the_namesake_with_the_smallest_id(spark, feeds):
     country = "Côte d'{Or}"
     data = feeds(
-        cities_population=[city("Twin", country=country, population=8000), city("Twin"), city("Empty")],
+        cities_population=[
+            city("Twin", country=country, population=8000), city("Twin"), city("Empty")
+        ],
         kindergartens=[listing(" 07", "Empty"), listing(7, "TWIN")],
     )
     assert rows(reports.report_facility_count(spark, data)) == []

@@ -39,7 +39,9 @@ def places():
         for spread in (0.001, 0.05, 0.4):
             for _ in range(25):
                 latitude = min(north + chance.gauss(0, spread), 90)
-                longitude = (east + chance.gauss(0, spread * (100 if north > 80 else 1)) + 180) % 360
+                longitude = (
+                    east + chance.gauss(0, spread * (100 if north > 80 else 1)) + 180
+                ) % 360
                 spots.append((round(latitude, 4), round(longitude - 180, 4)))
     return [(n, *spot, chance.randint(1, 40)) for n, spot in enumerate(spots)]
 
@@ -67,8 +69,12 @@ def test_the_nearest_point_is_found_with_ties_to_the_smallest_id(table, places,
     targets, centres = places[:4] + places[40::2], places[4:40] + places[41::2]
     expected = []
     for here in centres:
-        _, nearest, distance = min((round(km(here, to) * 1000), to[0], km(here, to)) for to in targets)
-        expected += [(here[0], nearest, pytest.approx(distance, abs=1e-9))] if distance <= 20 else []
+        _, nearest, distance = min(
+            (round(km(here, to) * 1000), to[0], km(here, to)) for to in targets
+        )
+        expected += [
+            (here[0], nearest, pytest.approx(distance, abs=1e-9))
+        ] if distance <= 20 else []
     found = nearest_within(
         with_position(table(SCHEMA, *centres)), "id", with_position(table(SCHEMA, *targets)), 20
     )
@@ -100,7 +106,9 @@ def test_a_dense_cluster_does_not_yield_all_its_pairs(spark):
 
 def test_new_sites_go_to_the_largest_shortfalls(spark, feeds, places, either_size):
     def located(name, latitude, longitude, **others):
-        return city(name, latitude=Decimal(str(latitude)), longitude=Decimal(str(longitude)), **others)
+        return city(
+            name, latitude=Decimal(str(latitude)), longitude=Decimal(str(longitude)), **others
+        )
 
     data = feeds(
         cities_population=[

@@ -79,7 +79,9 @@ def test_the_catalog_follows_an_exposed_table(spark, table, store, namespace):
 
 
 def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark, table, tmp_path):
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext)
+    session = SimpleNamespace(
+        conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext
+    )
     assert shared_folder(session) == str(tmp_path)
     (file,) = materialize(table("n int", (1,))).inputFiles()
     assert local_path(file).is_relative_to(local_path(shared_folder(spark)))

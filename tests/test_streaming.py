@@ -28,7 +28,9 @@ def test_a_restart_neither_loses_nor_doubles(spark, odd_dir, store, name, publis
 
 
 @every_stream
-def test_a_growing_folder_is_followed_across_runs(spark, odd_dir, tmp_path, store, monkeypatch, name):
+def test_a_growing_folder_is_followed_across_runs(
+    spark, odd_dir, tmp_path, store, monkeypatch, name
+):
     monkeypatch.setattr(keyed_table, "BATCHES_BEFORE_COMPACTION", 2)
     streamed = ("births", "earnings", "earnings_lines", "kindergarten_changes")
     landing = tmp_path / "landing"

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.columns import with_defaults
 from starmart.operators.graph import follow_chains
 from starmart.operators.integrity import enforce, key_violations, rekey
 from starmart.operators.joins import join_lookup
@@ -38,6 +39,14 @@ def child_tables(feeds: Tables, home_country: str) -> dict[str, DataFrame]:
     }
 
 
+def counted_children(feeds: Tables, home_country: str) -> dict[str, DataFrame]:
+    """`child_tables` reduced to a `count` per name before the lookup, which is then cheap."""
+    names = {"births": ["city", "country"], "earnings": ["city"], "kindergartens": ["add1_city"]}
+    counted = {feed: feeds[feed].groupBy(*columns).count() for feed, columns in names.items()}
+    others = {feed: feeds[feed] for feed in ("cities_population", "population_history")}
+    return child_tables(counted | others, home_country)
+
+
 def vet_rekeys(changes: DataFrame, cities: DataFrame) -> DataFrame:
     """`old_id, new_id, status` for each distinct request to renumber a city.
 
@@ -156,7 +165,7 @@ def restrict_city_delete(
 ) -> DataFrame:
     """Delete the requested cities that no fact uses; if strict, none unless all of them can go."""
     feeds = Feeds(spark, data_dir)
-    cities, children = feeds["cities_population"], child_tables(feeds, settings.home_country)
+    cities, children = feeds["cities_population"], counted_children(feeds, settings.home_country)
     with Store(spark, target).release() as release:
         vetted = vet_deletes(feeds["city_changes"], cities, children)
         requests = release.replace("delete_requests", vetted)
@@ -179,10 +188,19 @@ def _rekeys(changes: DataFrame) -> DataFrame:
 
 
 def _count_by_label(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """One row per non-null key, with a column per table that counts its rows there."""
-    rows = stack_labelled({label: table.select(key) for label, table in tables.items()}, "_label")
-    counts = (F.count_if(F.col("_label") == label).alias(label) for label in tables)
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*counts)
+    """One row per non-null key, with a column per table that counts its rows there.
+
+    A row that has a `count` stands for that many.
+    """
+    weighted = {
+        label: with_defaults(table, {"count": 1}).select(key, "count")
+        for label, table in tables.items()
+    }
+    counts = (
+        F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)).alias(label)
+        for label in tables
+    )
+    return stack_labelled(weighted, "label").dropna(subset=key).groupBy(key).agg(*counts)
 
 
 def _rows_per_city(children: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,16 +7,14 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.operators import graph, joins, spatial
 from starmart.sources.inline import inline_table
 from starmart.sources.store import Store
-from starmart.streaming import keyed_table
 from tests.odd_feeds import odd_feeds
-from tests.support import session_settings, write_feeds
+from tests.support import shrunk_thresholds, write_feeds
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -24,6 +22,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -65,21 +64,8 @@ def namespace() -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Shrinks every size threshold, so that a few rows take the routes meant for billions."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(graph, "LINKS_PER_CHUNK", 16)
-    monkeypatch.setattr(spatial, "POSITIONS_PER_CUBE", 4)
-    monkeypatch.setattr(spatial, "CONTENDERS_PER_CUBE", 2)
-    monkeypatch.setattr(spatial, "TILE_RADII", 3)
-    monkeypatch.setattr(keyed_table, "BATCHES_BEFORE_COMPACTION", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with shrunk_thresholds(spark):
         yield
 
 

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.operators import graph, joins, spatial
 from starmart.sources.feeds import SCHEMAS
 from starmart.sources.filesystem import FileSystem
 from starmart.sources.store import Store
+from starmart.streaming import keyed_table
 
 # What a record holds unless a test says otherwise. Ids count up from 1.
 _DEFAULTS = {
@@ -99,11 +101,14 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [name for name, *_ in result.description], in_order(result.fetchall())
 
 
+def expected_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """`run_sql` with a tolerance on doubles, and on nothing else."""
+    names, records = run_sql(sql, data_dir)
+    return names, [tuple(map(_tolerant, record)) for record in records]
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare a result with that of DuckDB SQL on the same feeds. Only doubles get a tolerance."""
-    names, expected = run_sql(sql, data_dir)
-    assert frame.columns == names
-    assert rows(frame) == [tuple(map(_tolerant, record)) for record in expected]
+    assert (frame.columns, rows(frame)) == expected_result(sql, data_dir)
 
 
 def physical_plan(frame: DataFrame) -> str:
@@ -179,5 +184,24 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def shrunk_thresholds(spark):
+    """Shrink every size threshold, so that a few rows take the routes meant for billions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    }
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "ROWS_PER_SALT", 3)
+        patch.setattr(graph, "LINKS_PER_CHUNK", 16)
+        patch.setattr(spatial, "POSITIONS_PER_CUBE", 4)
+        patch.setattr(spatial, "CONTENDERS_PER_CUBE", 2)
+        patch.setattr(spatial, "TILE_RADII", 3)
+        patch.setattr(keyed_table, "BATCHES_BEFORE_COMPACTION", 2)
+        yield
+
+
 def _tolerant(value):
     return pytest.approx(value, rel=1e-9, abs=1e-8) if isinstance(value, float) else value

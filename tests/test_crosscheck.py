@@ -1,49 +1,54 @@
-"""Every job with an exact result against its independent statement in SQL."""
+"""Every job in four situations; those with an exact result against their statement in SQL."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from starmart.crosscheck import expected_sql
 from starmart.jobs import JOBS
 from tests.odd_feeds import odd_feeds
-from tests.support import assert_matches_sql, session_settings, write_feeds
-
-exact_jobs = pytest.mark.parametrize("name", [name for name in JOBS if expected_sql(JOBS[name])])
-
-
-@pytest.fixture(scope="module")
-def other_odd_dir(spark, tmp_path_factory):
-    return write_feeds(tmp_path_factory.mktemp("odd"), **odd_feeds(seed=2))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_feeds(tmp_path_factory.mktemp("empty"))
-
-
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(JOBS[name]), data_dir)
+from tests.support import expected_result, rows, session_settings, shrunk_thresholds, write_feeds
 
+# The inexact jobs that return rows even if the feeds have none.
+ROWS_WITHOUT_DATA = {"profile_directory_columns": 25, "approx_operators_per_region": 1}
 
-@exact_jobs
-def test_on_sample_data(spark, samples, name):
-    check(spark, name, str(samples / "sf0.01"))
 
+@pytest.fixture(scope="module", params=["sample", "empty", "odd_in_summer_time", "odd_as_if_large"])
+def situation(request, spark, samples, odd_dir, tmp_path_factory):
+    """Its name, its data folder, and the future column names and rows of each selected job.
 
-@exact_jobs
-def test_on_odd_rows_in_a_zone_with_summer_time(spark, odd_dir, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, odd_dir)
+    Jobs on so few rows mostly wait for Spark to plan them, so several run at a time.
+    """
+    folder, settings = tmp_path_factory.mktemp("feeds"), nullcontext()
+    match request.param:
+        case "sample":
+            data_dir = str(samples / "sf0.01")
+        case "empty":
+            data_dir = write_feeds(folder)
+        case "odd_in_summer_time":
+            data_dir = odd_dir
+            settings = session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"})
+        case "odd_as_if_large":
+            data_dir, settings = write_feeds(folder, **odd_feeds(seed=2)), shrunk_thresholds(spark)
 
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, rows(result)
 
-@exact_jobs
-def test_on_odd_rows_by_the_routes_for_large_data(spark, other_odd_dir, as_if_large, name):
-    check(spark, name, other_odd_dir)
+    selected = [it.callspec.params for it in request.session.items if it.module is request.module]
+    names = [test["name"] for test in selected if test["situation"] == request.param]
+    with settings, ThreadPoolExecutor(max_workers=6) as pool:
+        return request.param, data_dir, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_feeds(spark, empty_dir, name):
-    if expected_sql(JOBS[name]):
-        check(spark, name, empty_dir)
+def test_a_job_returns_what_its_sql_states(situation, name):
+    kind, data_dir, results = situation
+    columns, found = results[name].result()
+    if sql := expected_sql(JOBS[name]):
+        assert (columns, found) == expected_result(sql, data_dir)
+    elif kind == "empty":
+        assert len(found) == ROWS_WITHOUT_DATA.get(name, 0)
     else:
-        rows_without_data = {"profile_directory_columns": 25, "approx_operators_per_region": 1}
-        assert len(JOBS[name](spark, empty_dir).collect()) == rows_without_data.get(name, 0)
+        assert found

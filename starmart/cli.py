@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import get_args
 
-from starmart.jobs import FILE_JOBS, JOBS
+from starmart.jobs import JOBS, PATH_JOBS
 from starmart.session import get_session
 from starmart.settings import Settings
 from starmart.sources.scratch import temporary_scratch
 
-_COMMANDS = JOBS | FILE_JOBS
+_COMMANDS = JOBS | PATH_JOBS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -8,7 +8,7 @@ from starmart import streaming
 from starmart.plans import forecasting, loading, maintenance, quality, reports
 from starmart.plans.loading.bulk_copy import copy_birth_panel, copy_gazetteer, read_quarter_export
 from starmart.plans.loading.kindergartens import land_directory
-from starmart.plans.loading.warehouse import build_from_files
+from starmart.plans.loading.warehouse import build_from_files, check_warehouse
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
@@ -16,11 +16,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name in package.__all__
 }
 
-# Jobs that take the paths of delimited files in place of a data folder.
-FILE_JOBS: dict[str, Callable[..., DataFrame]] = {
+# Jobs that take the paths of delimited files or of a stored warehouse in place of a data folder.
+PATH_JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         build_from_files,
+        check_warehouse,
         copy_birth_panel,
         copy_gazetteer,
         land_directory,

@@ -5,22 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import fits_broadcast, hot_keys
 from starmart.sources.inline import inline_table
 from starmart.sources.scratch import materialize
 
-# A key is split once it has more rows than this. The limits bound the table of split keys and the
-# copies made of their lookup rows; they affect only how the work is spread, never the result.
-ROWS_PER_SALT = 50_000
-MAX_SALTED_KEYS = 10_000
+# The most tasks that one key is spread over, and so the most copies made of its lookup rows.
 MAX_SALTS = 4_096
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -38,9 +30,10 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    salts = _salts_of_hot_keys(rows, on)
-    if salts is None:
+    hot = [(key, min(tasks, MAX_SALTS)) for key, tasks in hot_keys(rows, on).items()]
+    if not hot:
         return rows.join(lookup, on, how)
+    salts = inline_table(rows.sparkSession, hot, "_hash bigint, _salts int")
     count = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -89,16 +82,3 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: Sequence[str], period:
         .where(is_row)
         .select(*rows.columns, "_latest.*")
     )
-
-
-def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
-    """The number of salts for the hash of each hot key, or None if no key is hot."""
-    hot = (
-        rows.groupBy(F.xxhash64(*on).alias("_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
-        .take(MAX_SALTED_KEYS)
-    )
-    salts = [(key, min(count // ROWS_PER_SALT + 1, MAX_SALTS)) for key, count in hot]
-    return inline_table(rows.sparkSession, salts, "_hash bigint, _salts int") if hot else None

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import column, quote_name
+from starmart.operators.sizing import estimated_bytes, fits_broadcast
+
+# Broadcasting a batch computes it several times, which pays once the table is this much larger.
+_DWARFED = 100
 
 
 def merge_rows(
@@ -40,7 +44,7 @@ def merge_rows(
         return F.when(replaces, new[name]).otherwise(old[name]).alias(name)
 
     notes = [note.alias(name) for name, note in describe(old, new).items()]
-    both = packed(stored, "_stored").join(packed(batch, "_batch"), list(key), "full")
+    both = _full_join(packed(stored, "_stored"), packed(batch, "_batch"), list(key))
     return both.select(*map(merged, stored.columns), *notes)
 
 
@@ -71,3 +75,13 @@ def differing_cells(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
     cells = F.arrays_zip(F.lit(list(names)).alias("column_name"), "old_value", "new_value")
     others = pairs.drop("old_value", "new_value").columns
     return pairs.select(*others, F.inline(cells)).where("old_value IS DISTINCT FROM new_value")
+
+
+def _full_join(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """A full outer join that, unlike Spark's, does not shuffle a large table for a small batch."""
+    if not fits_broadcast(batch) or estimated_bytes(stored) < _DWARFED * estimated_bytes(batch):
+        return stored.join(batch, key, "full")
+    matched = stored.select(key).join(F.broadcast(batch), key, "left_semi")
+    inserted = batch.join(F.broadcast(matched), key, "left_anti")
+    kept = stored.join(F.broadcast(batch), key, "left")
+    return kept.unionByName(inserted, allowMissingColumns=True)

@@ -76,49 +76,61 @@ def with_previous(rows: DataFrame, key: str, order: str, block: Column, into: st
 
 
 def collapse_runs(
-    events: DataFrame, key: str, time: str, state: Sequence[str], block: Column
+    events: DataFrame, key: str, time: str, state: Sequence[str], block: Column | None
 ) -> DataFrame:
     """One row per run of events with equal state, with `version`, `valid_from` and `valid_to`.
 
-    `time` is unique within a key, and `block` is a non-null coarsening of it. Runs are found inside
-    each block. One row per block then tells whether its first run carries on from the block before,
-    how many runs came earlier, and when the next one starts.
+    `time` is unique within a key. Runs are found inside each `block`, a non-null coarsening of the
+    time, and then joined up. If no key is hot, a `block` of None saves the two shuffles for that.
     """
-    inside = Window.partitionBy(key, "_block").orderBy(time)
+    events = events.select(
+        key,
+        (F.lit(0) if block is None else block).alias("_block"),
+        F.col(time).alias("valid_from"),
+        F.struct(*state).alias("_state"),
+    )
+    inside = Window.partitionBy(key, "_block").orderBy("valid_from")
     runs = (
-        events.select(key, time, block.alias("_block"), F.struct(*state).alias("_state"))
-        .withColumn("_repeats", F.col("_state").eqNullSafe(F.lag("_state").over(inside)))
+        events.withColumn("_repeats", F.col("_state").eqNullSafe(F.lag("_state").over(inside)))
         .where(~F.col("_repeats"))
-        .withColumns({"_run": F.row_number().over(inside), "_until": F.lead(time).over(inside)})
+        .withColumns(
+            {"version": F.row_number().over(inside), "valid_to": F.lead("valid_from").over(inside)}
+        )
     )
+    if block is not None:
+        runs = _join_up_blocks(runs, key)
+    return runs.select(key, "version", "valid_from", "valid_to", "_state.*")
+
+
+def _join_up_blocks(runs: DataFrame, key: str) -> DataFrame:
+    """Turn the runs of single blocks into those of whole keys.
 
-    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    One row per block works out whether its first run carries on from the block before, how many
+    runs came earlier, and when the next one starts.
+    """
+    block = Window.partitionBy(key, "_block")
     heads = runs.withColumns(
-        {"_runs": F.count("*").over(whole), "_last_state": F.last("_state").over(whole)}
-    ).where("_run = 1")
+        {"_runs": F.count("*").over(block), "_last": F.max_by("_state", "version").over(block)}
+    ).where("version = 1")
+
     forward = Window.partitionBy(key).orderBy("_block")
-    later = Window.partitionBy(key).orderBy(F.desc("_block"))
+    backward = Window.partitionBy(key).orderBy(F.desc("_block"))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("_continues")
-    first_new_run = F.when(continues, F.col("_until")).otherwise(F.col(time))
+    first_new_run = F.when(continues, F.col("valid_to")).otherwise(F.col("valid_from"))
     runs_so_far = F.sum(F.col("_runs") - continues.cast("int")).over(forward)
     seams = heads.withColumn(
-        "_continues", F.col("_state").eqNullSafe(F.lag("_last_state").over(forward))
+        "_continues", F.col("_state").eqNullSafe(F.lag("_last").over(forward))
     ).select(
         key,
         "_block",
         continues,
-        (runs_so_far - F.col("_runs")).alias("_offset"),
-        F.min(first_new_run).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("_next"),
+        (runs_so_far - F.col("_runs")).cast("int").alias("_offset"),
+        F.min(first_new_run).over(later).alias("_next"),
     )
 
-    return (
-        runs.join(seams, [key, "_block"])
-        .where((F.col("_run") > 1) | ~continues)
-        .select(
-            key,
-            (F.col("_offset") + F.col("_run")).cast("int").alias("version"),
-            F.col(time).alias("valid_from"),
-            F.coalesce("_until", "_next").alias("valid_to"),
-            "_state.*",
-        )
-    )
+    shifted = {
+        "version": F.col("version") + F.col("_offset"), "valid_to": F.coalesce("valid_to", "_next")
+    }
+    kept = runs.join(seams, [key, "_block"]).where((F.col("version") > 1) | ~continues)
+    return kept.withColumns(shifted)

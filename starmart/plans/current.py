@@ -13,6 +13,7 @@ from starmart.functions.text import blank_to_null, strip_characters
 from starmart.operators.columns import retype
 from starmart.operators.latest import latest_per_key, latest_where
 from starmart.plans.star import COUNT_COLUMNS, GENDERS, gender_id
+from starmart.settings import Settings
 
 SERIES = ("city", "country")
 QUARTER_COLUMNS = tuple(f"q{quarter}" for quarter in QUARTERS)
@@ -60,6 +61,12 @@ def yearly_births(births: DataFrame, years: Years) -> DataFrame:
     )
 
 
+def recent_home_births(births: DataFrame, settings: Settings, years: int) -> DataFrame:
+    """`yearly_births` of the home country in the last complete years."""
+    at_home = births.where(F.col("country") == settings.home_country)
+    return yearly_births(at_home, settings.trailing_years(years))
+
+
 def births_in(year: int) -> Column:
     """Aggregate over `yearly_births`: the births of one year."""
     return F.sum(F.when(F.col("calendar_year") == year, F.col("births")))

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.current import yearly_births
+from starmart.plans.current import recent_home_births
 from starmart.plans.placing import births_by_city, cities_of, city_supply
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds, Tables
@@ -25,8 +25,7 @@ def city_features(feeds: Tables, settings: Settings) -> DataFrame:
         return F.log1p(F.greatest(total, F.lit(0)) * 1000.0 / F.col("population"))
 
     cities, home = feeds["cities_population"], settings.home_country
-    home_births = feeds["births"].where(F.col("country") == home)
-    complete = yearly_births(home_births, settings.trailing_years(1)).where("quarters_observed = 4")
+    complete = recent_home_births(feeds["births"], settings, 1).where("quarters_observed = 4")
     return (
         cities_of(cities, home)
         .where("population > 0")

@@ -19,8 +19,8 @@ from starmart.plans.current import (
     current_kindergartens,
     pay_figures,
     quarterly_pay,
+    recent_home_births,
     usable_changes,
-    yearly_births,
 )
 from starmart.plans.placing import (
     PLACED_GROUPS,
@@ -59,9 +59,8 @@ class Assumptions:
 def city_outlook(feeds: Tables, settings: Settings, trend_years: int) -> DataFrame:
     """For each home city with recent births: its birth and pay trends, enrolment and places."""
     cities, home, year = feeds["cities_population"], settings.home_country, settings.report_year
-    home_births = feeds["births"].where(F.col("country") == home)
     yearly = (
-        yearly_births(home_births, settings.trailing_years(max(trend_years, _AGES)))
+        recent_home_births(feeds["births"], settings, max(trend_years, _AGES))
         .where("births >= 0")
         .withColumns(
             {

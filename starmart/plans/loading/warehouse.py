@@ -161,3 +161,11 @@ def build_from_files(
         inputs = RawInputs.from_files(spark, cities, births, earnings, directory)
         write_warehouse(inputs, store, settings, namespace, strict)
     return control_totals(store)
+
+
+def check_warehouse(spark: SparkSession, target: str) -> DataFrame:
+    """List every breach of a constraint in a stored warehouse, such as after separate loads."""
+    store = Store(spark, target)
+    tables = {spec.name: store.read(spec.name) for spec in star.TABLES}
+    found = {spec.name: spec.violations(tables[spec.name], tables) for spec in star.TABLES}
+    return stack_labelled(found, "table_name")

@@ -9,6 +9,7 @@ from starmart.operators.joins import join_lookup
 from starmart.operators.latest import latest_per_key
 from starmart.operators.merge import differing_cells, merge_rows
 from starmart.operators.ordering import collapse_runs, with_previous
+from starmart.operators.sizing import hot_keys
 from starmart.plans.current import (
     CHANGE_KINDS,
     CHANGE_ORDER,
@@ -50,13 +51,12 @@ def service_history(directory: DataFrame, changes: DataFrame) -> DataFrame:
 
     Of several events at one instant, a change beats a listing and a later number an earlier one.
     """
-    events = latest_per_key(
-        service_events(directory, changes), ["ece_id", "happened_at"], ["is_change", "sequence"]
-    )
+    events = service_events(directory, changes)
     hour = F.unix_date(F.col("happened_at").cast("date")) * 24 + F.hour("happened_at")
-    return collapse_runs(
-        events, "ece_id", "happened_at", ["is_open", "city_name", "capacity"], hour
-    )
+    block = hour if hot_keys(events, ["ece_id"]) else None
+    counted = latest_per_key(events, ["ece_id", "happened_at"], ["is_change", "sequence"])
+    state = ["is_open", "city_name", "capacity"]
+    return collapse_runs(counted, "ece_id", "happened_at", state, block)
 
 
 def field_changes(directory: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def quarantine(
     written = release.replace(name, rejected)
     if strict:
         enforce(written, f"input for {table} was rejected")
-    log.info("input refused for %s is in %s below %s", table, name, release.root)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %d refused rows", name, written.count())
     return written
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import or_zero, percent, percent_change, ratio
 from starmart.operators.ordering import with_ranks, with_running_total
 from starmart.operators.spatial import choose_apart, totals_within, with_position
-from starmart.plans.current import births_in, yearly_births
+from starmart.plans.current import births_in, recent_home_births
 from starmart.plans.placing import births_by_city, cities_of, city_supply
 from starmart.plans.reports.pay import pay_by_city
 from starmart.plans.star import FEMALE, MALE, gender_id
@@ -20,7 +20,7 @@ def city_overview(feeds: Tables, settings: Settings) -> DataFrame:
     """Demand, supply and pay side by side for every home city, whichever of them it has."""
     cities, home, year = feeds["cities_population"], settings.home_country, settings.report_year
     births = births_by_city(
-        yearly_births(feeds["births"].where(F.col("country") == home), settings.trailing_years(5)),
+        recent_home_births(feeds["births"], settings, 5),
         cities,
         births_in(year).alias("births"),
         births_in(year - 1).alias("earlier"),
@@ -59,7 +59,7 @@ def city_measures(feeds: Tables, settings: Settings) -> DataFrame:
     cities, home, year = feeds["cities_population"], settings.home_country, settings.report_year
     name_holders = cities.groupBy(F.upper("city_ascii")).agg(F.min("id").alias("city_id"))
     births = births_by_city(
-        yearly_births(feeds["births"].where(F.col("country") == home), settings.trailing_years(6)),
+        recent_home_births(feeds["births"], settings, 6),
         cities,
         F.sum(F.when(F.col("calendar_year") > year - 5, F.col("births"))).alias("children"),
         births_in(year - 5).alias("births_then"),
@@ -132,9 +132,7 @@ def site_plan(feeds: Tables, settings: Settings, radius_km: float) -> DataFrame:
     The largest shortfall is served first, and no two sites lie within the radius of each other.
     """
     cities, home = feeds["cities_population"], settings.home_country
-    yearly = yearly_births(
-        feeds["births"].where(F.col("country") == home), settings.trailing_years(5)
-    )
+    yearly = recent_home_births(feeds["births"], settings, 5)
     short = (
         cities_of(cities, home)
         .join(births_by_city(yearly, cities, F.sum("births").alias("births")), "city_id", "left")

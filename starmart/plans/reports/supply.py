@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import or_zero, percent, sum_present
 from starmart.functions.quarters import QUARTERS
 from starmart.operators.joins import join_lookup
-from starmart.plans.current import births_in, current_kindergartens, service_events, yearly_births
+from starmart.plans.current import (
+    births_in,
+    current_kindergartens,
+    recent_home_births,
+    service_events,
+    yearly_births,
+)
 from starmart.plans.placing import births_by_city, kindergartens_by_city, place_kindergartens
 from starmart.plans.star import AGE_COLUMNS
 from starmart.settings import AS_OF_2021, Settings
@@ -56,8 +62,7 @@ def infant_coverage(
     directory: DataFrame, births: DataFrame, cities: DataFrame, settings: Settings
 ) -> DataFrame:
     """Places for under-twos against two years of births, for each home city that has births."""
-    home_births = births.where(F.col("country") == settings.home_country)
-    yearly = yearly_births(home_births, settings.trailing_years(2))
+    yearly = recent_home_births(births, settings, 2)
     offers = kindergartens_by_city(
         current_kindergartens(directory).where("under_2s > 0"),
         cities,

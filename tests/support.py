@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.operators import graph, joins, spatial
+from starmart.operators import graph, sizing, spatial
 from starmart.sources.feeds import SCHEMAS
 from starmart.sources.filesystem import FileSystem
 from starmart.sources.store import Store
@@ -194,7 +194,7 @@ def shrunk_thresholds(spark):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     }
     with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joins, "ROWS_PER_SALT", 3)
+        patch.setattr(sizing, "HOT_KEY_ROWS", 3)
         patch.setattr(graph, "LINKS_PER_CHUNK", 16)
         patch.setattr(spatial, "POSITIONS_PER_CUBE", 4)
         patch.setattr(spatial, "CONTENDERS_PER_CUBE", 2)

@@ -3,7 +3,7 @@
 import pytest
 
 from starmart.cli import main
-from starmart.jobs import FILE_JOBS, JOBS
+from starmart.jobs import JOBS, PATH_JOBS
 from starmart.operators.integrity import IntegrityError
 from starmart.sources.scratch import materialize
 from tests.support import birth, city, local_path, rows
@@ -36,4 +36,4 @@ def test_a_strict_check_fails_the_command(odd_dir):
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    assert {*JOBS, *FILE_JOBS} <= set(capsys.readouterr().out.split())
+    assert {*JOBS, *PATH_JOBS} <= set(capsys.readouterr().out.split())

@@ -18,9 +18,9 @@ from starmart.operators.integrity import (
 from starmart.operators.joins import join_as_of, join_lookup, with_group_totals
 from starmart.operators.latest import latest_per_key
 from starmart.operators.lookup import backfill, resolve_key
-from starmart.operators.merge import merge_rows
+from starmart.operators.merge import merge_action, merge_rows
 from starmart.operators.table_spec import ForeignKey, TableSpec
-from tests.support import rows, session_settings, values
+from tests.support import physical_plan, rows, session_settings, values
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -109,6 +109,21 @@ def test_a_merge_replaces_with_nulls_and_keeps_omitted_columns(table):
     assert rows(merged) == [(1, 1, "one"), (2, None, "two"), (3, 3, None)]
 
 
+def test_a_small_batch_is_merged_without_shuffling_a_large_table(spark, table):
+    stored = spark.range(3_000_000).selectExpr("id AS k", "1 AS a")
+    batch = table("k bigint, a int", (-1, 7), (5, None), (6, 1))
+    merged = merge_rows(
+        stored, batch, ["k"], lambda old, new: {"did": merge_action(old, new, "kept")}
+    )
+    assert "hashpartitioning" not in physical_plan(merged)
+    assert rows(merged.groupBy("did").agg(F.count("*"), F.sum("a"))) == [
+        ("inserted", 1, 7),
+        ("kept", 2_999_998, 2_999_998),
+        ("unchanged", 1, 1),
+        ("updated", 1, None),
+    ]
+
+
 def test_null_keys_break_a_primary_key_but_no_other_constraint(table):
     frame = table("id int, k int", (1, None), (2, None), (3, 7))
     assert rows(key_violations(frame, ["k"])) == [(None, 2, "null_key")]

@@ -9,10 +9,9 @@ from starmart.crosscheck import expected_sql
 from starmart.jobs import JOBS
 from starmart.operators.integrity import IntegrityError
 from starmart.plans import maintenance
-from starmart.plans.loading.warehouse import build_warehouse, control_totals
+from starmart.plans.loading.warehouse import build_warehouse, check_warehouse, control_totals
 from starmart.plans.maintenance.city_keys import ROW_COUNTS, apply_rekeys, child_tables
 from starmart.plans.maintenance.merges import yearly_totals
-from starmart.plans.star import TABLES
 from starmart.settings import AS_OF_2021
 from starmart.sources.feeds import Feeds
 from tests.support import (
@@ -125,9 +124,12 @@ def test_a_stored_warehouse_is_renumbered_in_place(spark, odd_dir, table, store,
     children = {name: store.read(name) for name in ROW_COUNTS}
     apply_rekeys(store, changes, store.read("dim_cities"), children)
 
-    tables = {spec.name: spark.table(f"{namespace}.{spec.name}") for spec in TABLES}
-    assert 999 in values(tables["births"], "city_id") and rows(control_totals(store)) == totals
-    assert all(spec.violations(tables[spec.name], tables).isEmpty() for spec in TABLES)
+    assert 999 in values(spark.table(f"{namespace}.births"), "city_id")
+    assert rows(control_totals(store)) == totals and check_warehouse(spark, store.root).isEmpty()
+
+    store.replace("dim_cities", store.read("dim_cities").where("id <> 999"))
+    breaches = rows(check_warehouse(spark, store.root), "table_name", "rule")
+    assert ("births", "foreign key city_id") in breaches
 
 
 def test_nothing_is_published_if_city_ids_would_repeat(spark, related, store):

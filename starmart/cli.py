@@ -64,5 +64,12 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
     if annotation is bool:
         command.add_argument(flag, action="store_true")
     else:
-        kind, *_ = get_args(annotation) or (annotation,)
+        kind = _parser_of(annotation)
         command.add_argument(flag, type=kind, default=default, help=f"default: {default!r}")
+
+
+def _parser_of(annotation: type) -> Callable[[str], object]:
+    """The type itself or, for an optional one, a parser that also takes the word `none`."""
+    if not get_args(annotation):
+        return annotation
+    return lambda text: None if text == "none" else get_args(annotation)[0](text)

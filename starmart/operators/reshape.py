@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.delimited import field_value, split_quoted
+from starmart.functions.json import json_entries
 from starmart.functions.numbers import parse_as
 from starmart.functions.text import column, quote_name
 from starmart.operators.columns import evaluate_once, require_columns
@@ -29,6 +30,20 @@ def unpivot_wide(table: DataFrame, keys: Sequence[str], name: str, value: str) -
     return table.unpivot([quote_name(key) for key in keys], cells, name, value)
 
 
+def unpivot_json(table: DataFrame, document: str, key: str, name: str, value: str) -> DataFrame:
+    """One row for each entry but `key` of a column of JSON objects, with that entry beside it.
+
+    Unlike the columns of a table, the entries may differ from row to row. Values come as text.
+    """
+    entries, others = F.col("_entries"), table.drop(document).columns
+    return (
+        table.withColumn("_entries", json_entries(column(document)))
+        .select(*others, entries[key].alias(key), entries)
+        .select(*others, key, F.explode(entries).alias(name, value))
+        .where(column(name) != key)
+    )
+
+
 def splice_columns(table: DataFrame, eras: Sequence[str], into: str) -> DataFrame:
     """Replace the columns of one series by a single one. Where several are set, the first wins."""
     require_columns(table, eras)

@@ -1,14 +1,14 @@
 """Strict loads of files that are expected to be clean: the first bad value fails the job.
 
-Nothing is screened or quarantined, so these run on Spark's own CSV reader, in one pass.
+Nothing is screened or quarantined, so these run on Spark's own parsers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.calendar import quarter_calendar
-from starmart.operators.columns import drop_columns, rename_columns, with_defaults
-from starmart.operators.reshape import splice_columns, unpivot_wide
+from starmart.operators.columns import drop_columns, rename_columns, retype, with_defaults
+from starmart.operators.reshape import splice_columns, unpivot_json, unpivot_wide
 from starmart.plans.current import QUARTER_COLUMNS, SERIES
 from starmart.plans.placing import place_births
 from starmart.plans.publishing import write_checked
@@ -31,6 +31,12 @@ def birth_panel_rows(panel: DataFrame, settings: Settings) -> DataFrame:
     return with_defaults(cells, {"country": settings.home_country})
 
 
+def birth_document_rows(documents: DataFrame, settings: Settings) -> DataFrame:
+    """A column `document` of JSON objects, with `time_id` and a count per city, as one row each."""
+    cells = unpivot_json(documents, "document", "time_id", "city", "births_count")
+    return with_defaults(retype(cells, {"births_count": "int"}), {"country": settings.home_country})
+
+
 def copy_gazetteer(spark: SparkSession, path: str, *, target: str | None = None) -> DataFrame:
     """Copy semicolon gazetteer files, by position, into the typed table `gazetteer`."""
     with Store(spark, target).release() as release:

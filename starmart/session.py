@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -17,7 +17,17 @@ _SETTINGS = {
 
 def get_session(name: str = "starmart") -> SparkSession:
     """The running session, or a new one. Master, memory and partitions come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
+    context = spark.sparkContext
+    if is_local(context) and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        # Stateful streams keep every partition, and Spark's 200 are far too many for one machine.
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
+
+
+def is_local(context: SparkContext) -> bool:
+    """Whether all tasks run on this machine."""
+    return context.master.partition("[")[0] == "local"
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

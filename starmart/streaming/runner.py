@@ -14,7 +14,8 @@ def feed_stream(feeds: Feeds, name: str, store: Store, batches: int) -> DataFram
     """A feed as a stream with its declared schema, its backlog spread over about `batches` batches.
 
     A folder of files is followed in place. A stream cannot take part of a file, so a feed that is a
-    single file is first cut, in its own order, into an inbox folder of the store.
+    single file is first cut, in its own order, into an inbox folder of the store. Each run then
+    delivers that file anew.
     """
     rows, folder = feeds[name], feeds.path(name)
     files = len(rows.inputFiles())

@@ -15,12 +15,18 @@ from starmart.operators.columns import add_missing_columns, column_types
 from starmart.operators.integrity import IntegrityError
 from starmart.plans import loading
 from starmart.plans.loading import staging, warehouse
-from starmart.plans.loading.bulk_copy import copy_birth_panel, copy_gazetteer
+from starmart.plans.loading.bulk_copy import (
+    birth_document_rows,
+    copy_birth_panel,
+    copy_gazetteer,
+    read_quarter_export,
+)
 from starmart.plans.loading.calendar import append_years
 from starmart.plans.loading.kindergartens import clean_directory, rewrite_without_blanks
 from starmart.plans.loading.staging import LoadStopped, stage_files, staging_report
 from starmart.plans.loading.warehouse import build_from_files, control_totals
 from starmart.plans.quality.deliveries import summarize_rejections
+from starmart.plans.reports.births import pivot_births_by_quarter
 from starmart.plans.reports.views import publish_report_views
 from starmart.plans.star import AGE_COLUMNS, DIM_CITIES, GROUP_COLUMNS, TABLES
 from starmart.settings import Settings
@@ -298,6 +304,23 @@ def test_a_bulk_copy_stops_at_an_unknown_city_or_quarter(spark, downloads, store
     assert store.tables() == ["gazetteer"]
 
 
+def test_json_documents_may_each_name_other_cities(table):
+    texts = ['{"time_id": "2020Q1", "St. A": 5, "B": null}', '{"C": 7, "time_id": "2020Q2"}']
+    assert rows(birth_document_rows(table("document string", *zip(texts)), Settings())) == [
+        ("2020Q1", "B", None, "Homeland"),
+        ("2020Q1", "St. A", 5, "Homeland"),
+        ("2020Q2", "C", 7, "Homeland"),
+    ]
+
+
+def test_the_quarter_export_reads_back_as_it_was_written(spark, feeds, tmp_path):
+    name, folder = 'A, "the" town ', str(tmp_path / "export")
+    pivot_births_by_quarter(spark, feeds(births=[birth(name, "2020Q2", 5)]), folder=folder)
+    assert rows(read_quarter_export(spark, folder)) == [
+        (name, "Homeland", f"2020Q{q}", 5 if q == 2 else None) for q in (1, 2, 3, 4)
+    ]
+
+
 def test_rejections_are_counted_by_source_and_reason(spark, inputs):
     data = inputs(cities=["", ""], births=["2020Q3,x,y,"], earnings=DIRT["earnings"])
     assert rows(summarize_rejections(spark, data)) == [

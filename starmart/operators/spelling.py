@@ -31,8 +31,9 @@ def match_within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
     # An equal name also fits the pattern of each of its positions, which must not count again.
     weight = F.when(is_equal, 1 - F.length("name")).otherwise(1)
     choice = F.struct((~is_equal).cast("int").alias("edits"), "preference")
+    # Both sides are many times larger than the files that Spark would size a broadcast by.
     return (
-        probes.join(index, ["text", "slot"])
+        probes.join(index.hint("merge"), ["text", "slot"])
         .groupBy("name")
         .agg(F.sum(weight * F.col("candidates")).alias("candidates"), F.min(choice).alias("best"))
         .select("name", "candidates", "best.*")

@@ -1,9 +1,10 @@
 """Each city's shortage of places in the coming years, from stated assumptions.
 
-Demand is the children aged 0 to 5 times the share who enrol. Children already born are counted, and
-those to come follow the city's damped birth trend. The share rises where pay grows faster than in
-the country. Supply is the places left after the change feed's year, moving on at that year's net
-rate of openings, closures and resizings. Rates of small cities are drawn towards the national ones.
+Demand is the children aged 0 to 5 times the share who would enrol. Children already born are
+counted, and those to come follow the city's damped birth trend. The share is today's, but at least
+the country's where places are full, since a full roll hides demand. It rises where pay grows faster
+than in the country. Supply is the places left after the change feed's year, moving on at that
+year's net rate of openings, closures and resizings. Small cities' rates lean on the national ones.
 """
 
 from dataclasses import dataclass
@@ -44,8 +45,8 @@ class Assumptions:
     A birth trend is fitted to `trend_years`, limited to `steepest_trend` a year so that a boundary
     change is not extrapolated, and fades by `damping` each year, as does the change in places. The
     enrolled share grows by `pay_elasticity` percent for each percent of pay growth above the
-    country's. A city's own rates weigh as much as the national ones at `prior_size` children or
-    places.
+    country's. A city counts as full from `full_occupancy`. Its own rates weigh as much as the
+    national ones at `prior_size` children or places.
     """
 
     horizon: int = 5
@@ -53,39 +54,15 @@ class Assumptions:
     steepest_trend: float = 0.1
     damping: float = 0.8
     pay_elasticity: float = 0.3
+    full_occupancy: float = 0.9
     prior_size: float = 500.0
 
 
 def city_outlook(feeds: Tables, settings: Settings, trend_years: int) -> DataFrame:
     """For each home city with recent births: its birth and pay trends, enrolment and places."""
-    cities, home, year = feeds["cities_population"], settings.home_country, settings.report_year
-    yearly = (
-        recent_home_births(feeds["births"], settings, max(trend_years, _AGES))
-        .where("births >= 0")
-        .withColumns(
-            {
-                "age": year - F.col("calendar_year"),
-                "full_year": F.col("births") * 4 / F.col("quarters_observed"),
-            }
-        )
-    )
-    age, full_year = F.col("age"), F.col("full_year")
-    in_trend = F.when(age < trend_years, F.log1p(full_year))
-    births = births_by_city(
-        yearly,
-        cities,
-        F.array(*(F.max(F.when(age == n, full_year)) for n in range(_AGES))).alias("born"),
-        F.min_by(full_year, age).alias("birth_level"),
-        or_zero(F.regr_slope(in_trend, -age)).alias("birth_trend"),
-        F.min(age).alias("years_since_count"),
-    ).where(F.col("years_since_count") < _AGES)
-
-    quarters = quarterly_pay(pay_figures(feeds["earnings"], settings.trailing_years(5)))
-    log_pay = F.log(mean_amount("pay_total", "pay_rows"))
-    growth = F.when(F.count(log_pay) >= 8, F.regr_slope(log_pay, quarter_index("time_id") / 4))
-    per_name = quarters.groupBy("city").agg(growth.alias("pay_growth"))
-    pay = place_earnings(per_name, cities, home, **PLACED_GROUPS).drop("city")
-
+    cities = feeds["cities_population"]
+    births = _birth_trends(feeds["births"], cities, settings, trend_years)
+    pay = _pay_growth(feeds["earnings"], cities, settings)
     supply = _supply_before_and_after(feeds["kindergartens"], feeds["kindergarten_changes"], cities)
     return (
         births.join(cities.selectExpr("id AS city_id", "city_ascii"), "city_id")
@@ -104,9 +81,8 @@ def project_shortfall(outlook: DataFrame, current_year: int, assumed: Assumption
     """
 
     def limited(rate: Column) -> Column:
-        return F.greatest(
-            F.least(rate, F.lit(assumed.steepest_trend)), F.lit(-assumed.steepest_trend)
-        )
+        steepest = F.lit(assumed.steepest_trend)
+        return F.greatest(F.least(rate, steepest), -steepest)
 
     def damped(years: Column) -> Column:
         """How many years' worth of a fading trend have accrued."""
@@ -134,7 +110,9 @@ def project_shortfall(outlook: DataFrame, current_year: int, assumed: Assumption
         return F.when(unborn_years > 0, projected).otherwise(F.get("born", -unborn_years))
 
     pay_lead = limited(or_zero(F.col("pay_growth") - national_pay))
-    share = blended(or_zero("enrolled"), or_zero(with_roll), national_share)
+    own_share = blended(or_zero("enrolled"), or_zero(with_roll), national_share)
+    is_full = F.col("enrolled") >= F.col("places_before") * assumed.full_occupancy
+    share = F.greatest(own_share, F.when(is_full, national_share))
     place_trend = limited(blended(net_change, F.col("places_before"), national_change))
     years = F.sequence(F.lit(current_year + 1), F.lit(current_year + assumed.horizon))
     projected = outlook.withColumn("calendar_year", F.explode(years)).select(
@@ -171,6 +149,35 @@ def forecast_place_shortfall(
     return Store(spark, target).replace("place_shortfall", projection)
 
 
+def _birth_trends(
+    births: DataFrame, cities: DataFrame, settings: Settings, trend_years: int
+) -> DataFrame:
+    """Each city's children `born` by age, its latest yearly births and their rate of change.
+
+    Partly counted years are scaled up. Cities with no count for any young cohort are left out.
+    """
+    yearly = recent_home_births(births, settings, max(trend_years, _AGES)).where("births >= 0")
+    age = settings.report_year - F.col("calendar_year")
+    full_year = F.col("births") * 4 / F.col("quarters_observed")
+    in_trend = F.when(age < trend_years, F.log1p(full_year))
+    return births_by_city(
+        yearly,
+        cities,
+        F.array(*(F.max(F.when(age == n, full_year)) for n in range(_AGES))).alias("born"),
+        F.min_by(full_year, F.when(age < _AGES, age)).alias("birth_level"),
+        or_zero(F.regr_slope(in_trend, -age)).alias("birth_trend"),
+    ).where("birth_level IS NOT NULL")
+
+
+def _pay_growth(earnings: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
+    """Each city's yearly rate of pay growth, if it has two years' figures in the last five."""
+    quarters = quarterly_pay(pay_figures(earnings, settings.trailing_years(5)))
+    log_pay = F.log(mean_amount("pay_total", "pay_rows"))
+    growth = F.when(F.count(log_pay) >= 8, F.regr_slope(log_pay, quarter_index("time_id") / 4))
+    per_name = quarters.groupBy("city").agg(growth.alias("pay_growth"))
+    return place_earnings(per_name, cities, settings.home_country, **PLACED_GROUPS).drop("city")
+
+
 def _supply_before_and_after(
     directory: DataFrame, changes: DataFrame, cities: DataFrame
 ) -> DataFrame:

@@ -40,9 +40,10 @@ def child_tables(feeds: Tables, home_country: str) -> dict[str, DataFrame]:
 
 
 def counted_children(feeds: Tables, home_country: str) -> dict[str, DataFrame]:
-    """`child_tables` reduced to a `count` per name before the lookup, which is then cheap."""
+    """`child_tables` reduced to a number of `_rows` per name before the lookup."""
     names = {"births": ["city", "country"], "earnings": ["city"], "kindergartens": ["add1_city"]}
-    counted = {feed: feeds[feed].groupBy(*columns).count() for feed, columns in names.items()}
+    count = F.count("*").alias("_rows")
+    counted = {feed: feeds[feed].groupBy(*columns).agg(count) for feed, columns in names.items()}
     others = {feed: feeds[feed] for feed in ("cities_population", "population_history")}
     return child_tables(counted | others, home_country)
 
@@ -190,14 +191,14 @@ def _rekeys(changes: DataFrame) -> DataFrame:
 def _count_by_label(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """One row per non-null key, with a column per table that counts its rows there.
 
-    A row that has a `count` stands for that many.
+    A row that has `_rows` stands for that many.
     """
     weighted = {
-        label: with_defaults(table, {"count": 1}).select(key, "count")
+        label: with_defaults(table, {"_rows": 1}).select(key, "_rows")
         for label, table in tables.items()
     }
     counts = (
-        F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)).alias(label)
+        F.sum(F.when(F.col("label") == label, F.col("_rows")).otherwise(0)).alias(label)
         for label in tables
     )
     return stack_labelled(weighted, "label").dropna(subset=key).groupBy(key).agg(*counts)

@@ -23,6 +23,7 @@ from starmart.plans.current import (
 from starmart.plans.publishing import Screened, publish_merge
 from starmart.plans.star import PHONE_COLUMNS
 from starmart.sources.feeds import Feeds
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
 
 DIRECTORY, LISTINGS = "directory", "directory_listings"
@@ -69,8 +70,8 @@ def field_changes(directory: DataFrame) -> DataFrame:
     block = F.shiftright("row_id", _BLOCK_BITS)
     ids = listings.select("ece_id", "row_id").distinct()
     pairs = with_previous(ids, "ece_id", "row_id", block, "earlier").where("earlier IS NOT NULL")
-    members = pairs.selectExpr(
-        "row_id AS later", "earlier", "explode(array(earlier, row_id)) AS row_id"
+    members = materialize(
+        pairs.selectExpr("row_id AS later", "earlier", "explode(array(earlier, row_id)) AS row_id")
     )
     texts = listings.select("ece_id", "row_id", F.array(*map(quote_name, names)).alias("texts"))
 

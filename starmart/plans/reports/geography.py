@@ -9,13 +9,14 @@ from starmart.operators.spatial import nearest_within, totals_within, with_clust
 from starmart.plans.placing import cities_of, city_supply
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds
+from starmart.sources.scratch import materialize
 
 
 def cities_without_supply(
     directory: DataFrame, cities: DataFrame, country: str, radius_km: float
 ) -> DataFrame:
     """A country's cities that have no kindergarten, and the nearest city anywhere that has one."""
-    served = city_supply(directory, cities).select("city_id")
+    served = materialize(city_supply(directory, cities).select("city_id"))
     unserved = cities_of(cities, country).join(served, "city_id", "left_anti")
     providers = cities.withColumnRenamed("id", "city_id").join(served, "city_id", "left_semi")
     nearest = nearest_within(

@@ -165,12 +165,13 @@ def test_segments_are_tight_and_their_centres_stored(spark, samples, store, size
 def outlook(spark, feeds):
     """The projection for towns with 100 births a year, 300 children enrolled and 2 x 200 places."""
 
-    def project(names, births=(), earnings=(), changes=()):
+    def project(names, births=(), earnings=(), changes=(), listings=()):
         quarters = [f"{year}Q{q}" for year in range(2011, 2021) for q in (1, 2, 3, 4)]
+        sites = [listing(i, name, 200, age_3="150") for i, name in enumerate(names * 2)]
         data = feeds(
             cities_population=[city(name) for name in [*names, "Unserved"]],
             births=[*(birth(n, q, 25) for n in [*names, "Unserved"] for q in quarters), *births],
-            kindergartens=[listing(i, name, 200, age_3="150") for i, name in enumerate(names * 2)],
+            kindergartens=[*sites, *listings],
             earnings=list(earnings),
             kindergarten_changes=list(changes),
         )
@@ -189,6 +190,17 @@ def test_a_steady_town_stays_steady_and_an_unserved_one_wants_the_national_share
     assert projected["Unserved", 2026][3:] == (600, 0.5, 300, 0, 300)
 
 
+def test_a_full_town_is_taken_to_want_at_least_the_national_share(outlook):
+    # Both towns now enrol 190 children, but only one has places to spare.
+    relisted = [listing(0, "Full", 20, age_3="20"), listing(3, "Full", 170, age_3="170")]
+    projected = outlook(
+        ["Full", "Roomy", "Steady"], listings=[*relisted, listing(1, "Roomy", 200, age_3="40")]
+    )
+    national = pytest.approx((190 + 190 + 300) / 1800, abs=1e-4)
+    roomy, full = (projected[name, 2022].enrolment_rate for name in ("Roomy", "Full"))
+    assert roomy < full == national
+
+
 def test_births_pay_and_closures_each_raise_the_shortfall(outlook):
     projected = outlook(
         ["Closing", "Growing", "Richer", "Steady"],

@@ -22,7 +22,8 @@ class IntegrityError(Exception):
 
 def enforce(violations: DataFrame, what: str) -> DataFrame:
     """Raise, showing a few examples, if there is any violation; otherwise return the input."""
-    if examples := violations.take(_EXAMPLES_IN_MESSAGE):
+    # Usually there is none, and `take` would search the partitions in ever larger waves.
+    if examples := violations.limit(_EXAMPLES_IN_MESSAGE).coalesce(1).collect():
         raise IntegrityError(f"{what}, for example {[row.asDict() for row in examples]}")
     return violations
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +27,9 @@ class ForeignKey(NamedTuple):
 class TableSpec:
     """What a database would hold as DDL.
 
-    `generated` maps columns to SQL that derives them on every write. A table that is `open_ended`
-    keeps undeclared columns after the declared ones. Rows lie in `file_order` within each file.
+    `generated` maps columns to SQL that derives them on every write, and `lengths` to the most
+    characters they may hold. A table that is `open_ended` keeps undeclared columns after the
+    declared ones. Rows lie in `file_order` within each file.
     """
 
     name: str
@@ -37,6 +38,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    lengths: Mapping[str, int] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     generated: Mapping[str, str] = field(default_factory=dict)
     open_ended: bool = False
@@ -55,12 +57,20 @@ class TableSpec:
         conformed = filled.selectExpr(*declared, *map(quote_name, others))
         return conformed.sortWithinPartitions(*self.file_order) if self.file_order else conformed
 
+    def first_too_long(self) -> Column:
+        """The name of a row's first column that exceeds its length; null if none does."""
+        limits = self.lengths.items()
+        return F.coalesce(*(F.when(F.length(name) > limit, name) for name, limit in limits))
+
     def violations(self, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         """Every breach of the constraints, as the `rule` and the offending values in JSON."""
         found = {"primary key": key_violations(rows, self.key)}
         if self.required:
             missing = null_violations(rows, self.required)
             found["required value"] = missing.select(*self.key, "column_name")
+        if self.lengths:
+            too_long = self.first_too_long().alias("column_name")
+            found["length"] = rows.select(*self.key, too_long).where("column_name IS NOT NULL")
         for name in self.unique:
             found[f"unique {name}"] = key_violations(rows.where(column(name).isNotNull()), [name])
         for name, parent, parent_key in self.foreign_keys:

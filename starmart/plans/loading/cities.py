@@ -12,21 +12,11 @@ from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import with_fields
 from starmart.operators.table_spec import TableSpec
 from starmart.plans.publishing import Screened, write_screened
-from starmart.plans.star import CITY_LABEL, DIM_CITIES, GAZETTEER, POPULATION, TEXT_LIMIT
+from starmart.plans.star import CITY_LABEL, DIM_CITIES, GAZETTEER, POPULATION
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import LINE_ORDER, Feeds
 from starmart.sources.store import Store
 
-# The label holds `city_ascii` and `country`, so its limit covers both.
-_LENGTHS = {
-    "iso2": 2,
-    "iso3": 3,
-    "city": TEXT_LIMIT,
-    "admin_name": TEXT_LIMIT,
-    "capital": TEXT_LIMIT,
-    "city_country": TEXT_LIMIT,
-}
-
 
 def screen_city_lines(lines: DataFrame) -> Screened:
     """The latest sound line of each city as typed columns, and the lines that are refused."""
@@ -34,9 +24,8 @@ def screen_city_lines(lines: DataFrame) -> Screened:
         F.when(~F.col("well_formed"), "layout")
         .when(F.col("misfit").isNotNull(), F.concat(F.lit("bad_"), "misfit"))
         .when(any_null(["id", "city_ascii", "country"]), "missing_value")
+        .otherwise(F.concat(F.lit("long_"), DIM_CITIES.first_too_long()))
     )
-    for name, limit in _LENGTHS.items():
-        reason = reason.when(F.length(name) > limit, f"long_{name}")
     types = column_types(GAZETTEER.schema)
     checked = (
         with_fields(lines.where("line_no > 1"), types, ";")

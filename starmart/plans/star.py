@@ -21,6 +21,8 @@ PHONE_COLUMNS = ("management_telephone", "management_fax")
 TEXT_LIMIT = 255
 CITY_LABEL = "concat(city_ascii, ', ', country)"
 
+_CITY_TEXTS = ("city", "city_ascii", "country", "admin_name", "capital")
+_CITY_LENGTHS = {"iso2": 2, "iso3": 3} | dict.fromkeys(_CITY_TEXTS, TEXT_LIMIT)
 _IN_CALENDAR = ForeignKey("time_id", "dim_times", "time_id")
 _IN_CITIES = ForeignKey("city_id", "dim_cities", "id")
 
@@ -54,6 +56,7 @@ DIM_CITIES = TableSpec(
     capital string""",
     key=("id",),
     required=("city_country",),
+    lengths=_CITY_LENGTHS | {"city_country": TEXT_LIMIT},
     generated={"city_country": CITY_LABEL},
 )
 
@@ -99,6 +102,7 @@ GAZETTEER = TableSpec(
     country string, iso2 string, iso3 string, admin_name string, capital string,
     population bigint, id bigint""",
     key=("id",),
+    lengths=_CITY_LENGTHS,
 )
 
 TABLES = (DIM_TIMES, DIM_GENDER, DIM_CITIES, POPULATION, BIRTHS, EARNINGS, KINDERGARTENS)

@@ -150,6 +150,7 @@ SPEC = TableSpec(
     required=("label",),
     unique=("name",),
     foreign_keys=(ForeignKey("owner", "owners", "id"),),
+    lengths={"name": 1},
     defaults={"kind": "plain"},
     generated={"label": "concat(name, '/', kind)"},
 )
@@ -164,11 +165,11 @@ def test_conforming_orders_types_defaults_and_derives(table):
 
 
 def test_each_declared_constraint_is_checked(table):
-    things = SPEC.conform(
-        table("id int, name string, owner int", (1, "a", 1), (1, "a", 2), (2, None, 1))
-    )
+    records = [(1, "a", 1), (1, "a", 2), (2, None, 1), (3, "bb", None)]
+    things = SPEC.conform(table("id int, name string, owner int", *records))
     assert rows(SPEC.violations(things, {"owners": table("id int", (1,))})) == [
         ("foreign key owner", '{"missing_value":"2","row_count":1}'),
+        ("length", '{"id":3,"column_name":"name"}'),
         ("primary key", '{"id":1,"row_count":2,"problem":"repeated"}'),
         ("required value", '{"id":2,"column_name":"label"}'),
         ("unique name", '{"name":"a","row_count":2,"problem":"repeated"}'),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmart.session import together
-from starmart.sources.scratch import materialize, shared_folder
+from starmart.sources.scratch import materialize, shared_folder, temporary_scratch
 from starmart.sources.store import Store
 from tests.support import data_files, local_path, rows, values
 
@@ -78,6 +78,23 @@ def test_the_catalog_follows_an_exposed_table(spark, table, store, namespace):
     assert store.read("t").columns == ["n"]
 
 
+def test_a_catalog_that_lost_its_entries_can_be_filled_again(spark, table, store, namespace):
+    with store.release() as release:
+        release.replace("t", table("n int", (1,)))
+        release.expose("t", namespace)
+    spark.sql(f"DROP SCHEMA {namespace} CASCADE")
+    Store(spark, store.root).update_catalog()
+    assert rows(spark.table(f"{namespace}.t")) == [(1,)]
+
+
+def test_temporary_scratch_removes_only_what_its_block_and_threads_made(spark, table):
+    kept = materialize(table("n int", (1,)))
+    with temporary_scratch():
+        (passing,) = together(spark, lambda: materialize(kept))
+        (file,) = passing.inputFiles()
+    assert not local_path(file).exists() and rows(kept) == [(1,)]
+
+
 def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark, table, tmp_path):
     session = SimpleNamespace(
         conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext

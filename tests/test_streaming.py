@@ -2,6 +2,7 @@
 
 import shutil
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 from starmart import streaming
 from starmart.crosscheck import expected_sql
 from starmart.jobs import JOBS
+from starmart.settings import AS_OF_2021
+from starmart.sources.feeds import SCHEMAS
 from starmart.streaming import keyed_table
-from starmart.streaming.births import birth_totals
+from starmart.streaming.births import birth_totals, start_birth_totals
 from starmart.streaming.keyed_table import KeyedTable
-from tests.support import assert_matches_sql, birth, failing_release, rows, values
+from tests.support import assert_matches_sql, birth, failing_release, rows, session_settings, values
 
 every_stream = pytest.mark.parametrize("name", streaming.__all__)
 
@@ -53,6 +56,23 @@ def test_totals_are_stored_after_every_batch_and_only_for_what_changed(spark, fe
     assert rows(birth_totals(store).read(), "city", "births") == [("A", 3), ("B", 2)]
 
 
+def test_a_running_stream_on_rocksdb_picks_up_a_late_revision(spark, feeds, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    births = spark.readStream.schema(SCHEMAS["births"]).parquet(str(inbox))
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        query = start_birth_totals(births, store, AS_OF_2021.calendar, every="100 milliseconds")
+    try:
+        for row_id, count, expected in [(2, 5, 5), (3, None, None), (1, 9, None)]:
+            delivery = feeds(births=[birth("A", "1995Q1", count, row_id=row_id)])
+            Path(delivery, "births.parquet").rename(inbox / f"{row_id}.parquet")
+            query.processAllAvailable()
+            assert values(birth_totals(store).read(), "births") == [expected]
+    finally:
+        query.stop()
+
+
 def test_compaction_clears_superseded_rows_and_keeps_the_latest(table, store, monkeypatch):
     monkeypatch.setattr(keyed_table, "BATCHES_BEFORE_COMPACTION", 3)
     counters = KeyedTable(store, "counters", ["k"], ["version"])

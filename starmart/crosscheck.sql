@@ -51,12 +51,11 @@ listings AS (
     SELECT *, upper(add1_city) AS city_name,
            CASE WHEN ece_id ~ '^[\s\v]*[+-]?[0-9]+[\s\v]*$'
                 THEN try_cast(ece_id AS BIGINT) END AS service,
-           CASE WHEN COLUMNS('^(all_children|under_2s|age_.|total|european|maori|pacific|asian|other)$')
-                     ~ '^[\s\v]*[+-]?[0-9]+[\s\v]*$'
-                THEN try_cast(
-                    COLUMNS('^(all_children|under_2s|age_.|total|european|maori|pacific|asian|other)$')
-                    AS INT) END AS 'n_\1',
-           nullif(regexp_extract(translate(management_telephone, '- ', ''), '^[0-9]{7,}$'), '') AS phone,
+           try_cast(regexp_extract(
+               COLUMNS('^(all_children|under_2s|age_.|total|european|maori|pacific|asian|other)$'),
+               '^[\s\v]*([+-]?[0-9]+)[\s\v]*$', 1) AS INT) AS 'n_\1',
+           nullif(regexp_extract(translate(management_telephone, '- ', ''), '^[0-9]{7,}$'), '')
+               AS phone,
            nullif(regexp_extract(translate(management_fax, '- ', ''), '^[0-9]{7,}$'), '') AS fax
     FROM kindergartens
 ),
@@ -94,7 +93,8 @@ child_rows AS (
         SELECT city_id, 'population' AS child FROM population_history
         UNION ALL SELECT city_id, 'birth' FROM births JOIN city_of_birth USING (city, country)
         UNION ALL SELECT city_id, 'earning' FROM earnings JOIN city_of_earning USING (city)
-        UNION ALL SELECT city_id, 'kindergarten' FROM listings JOIN city_of_listing USING (city_name)
+        UNION ALL SELECT city_id, 'kindergarten'
+        FROM listings JOIN city_of_listing USING (city_name)
     )
     GROUP BY ALL
 ),
@@ -117,13 +117,15 @@ semicolon_lines AS (
     SELECT *, CASE WHEN (line || ';') ~ '^(("([^"]|"")*"|[^";]*);)+$' THEN [
                nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
                FOR field IN regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^";]*);', 1)] END AS f
-    FROM (SELECT *, 'cities' AS feed FROM city_lines UNION ALL SELECT *, 'earnings' FROM earnings_lines)
+    FROM (SELECT *, 'cities' AS feed FROM city_lines
+        UNION ALL SELECT *, 'earnings' FROM earnings_lines)
     WHERE line_no > 1
 ),
 loaded_cities AS (
     SELECT try_cast(f[11] AS BIGINT) AS id, f[1] AS city, f[2] AS city_ascii,
            f[2] || ', ' || f[5] AS city_country,
-           try_cast(f[3] AS DECIMAL(18,4)) AS latitude, try_cast(f[4] AS DECIMAL(18,4)) AS longitude,
+           try_cast(f[3] AS DECIMAL(18,4)) AS latitude,
+           try_cast(f[4] AS DECIMAL(18,4)) AS longitude,
            f[5] AS country, f[6] AS iso2, f[7] AS iso3, f[8] AS admin_name, f[9] AS capital,
            try_cast(f[10] AS BIGINT) AS population
     FROM semicolon_lines
@@ -205,6 +207,7 @@ loaded_births AS (
                  column_no) = 1
 ),
 warehouse_kindergartens AS (
-    SELECT places, (SELECT min(id) FROM loaded_cities WHERE upper(city_ascii) = city_name) AS city_id
+    SELECT places,
+           (SELECT min(id) FROM loaded_cities WHERE upper(city_ascii) = city_name) AS city_id
     FROM services
 )

@@ -5,7 +5,8 @@ WITH faults AS (
     SELECT file_id, 1, 0, 'bad_header' FROM wide_headers
     WHERE list_contains(names, '') OR list_unique([upper(name) FOR name IN names]) < len(names)
     UNION ALL SELECT file_id, line_no, 1, 'field_count' FROM wide_lines WHERE NOT fits
-    UNION ALL SELECT file_id, line_no, 2, 'bad_time' FROM wide_lines WHERE f[1] = '' OR length(f[1]) > 6
+    UNION ALL SELECT file_id, line_no, 2, 'bad_time'
+    FROM wide_lines WHERE f[1] = '' OR length(f[1]) > 6
     UNION ALL SELECT file_id, line_no, 3, 'bad_count' FROM wide_cells WHERE malformed
 ), first_faults AS (
     FROM faults QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no, precedence) = 1

@@ -7,7 +7,8 @@ WITH events (service, moment, precedence, number, is_open, city_name, capacity)
     FROM service_changes
 ), counted AS (
     FROM events
-    QUALIFY row_number() OVER (PARTITION BY service, moment ORDER BY precedence DESC, number DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY service, moment
+        ORDER BY precedence DESC, number DESC) = 1
 ), starts AS (
     FROM counted
     WINDOW life AS (PARTITION BY service ORDER BY moment)

@@ -3,7 +3,8 @@ WITH RECURSIVE successors AS (
     WHERE op = 'rekey' AND old_id IS NOT NULL AND new_id IS NOT NULL
     GROUP BY old_id
 ), walks AS (
-    SELECT id AS old_id, id AS final_id FROM cities_population ANTI JOIN successors s ON s.old_id = id
+    SELECT id AS old_id, id AS final_id
+    FROM cities_population ANTI JOIN successors s ON s.old_id = id
     UNION ALL SELECT s.old_id, w.final_id FROM walks w JOIN successors s ON s.new_id = w.old_id
 )
 SELECT final_id AS city_id, time_id, population, old_id AS retired_id

@@ -2,7 +2,8 @@ WITH figures AS (
     SELECT time_id, count(*) AS versions,
            first(births_count ORDER BY row_id)::BIGINT AS earliest,
            last(births_count ORDER BY row_id)::BIGINT AS latest,
-           last(published_at ORDER BY row_id)::DATE - first(published_at ORDER BY row_id)::DATE AS delay
+           last(published_at ORDER BY row_id)::DATE - first(published_at ORDER BY row_id)::DATE
+               AS delay
     FROM (SELECT DISTINCT * FROM births)
     WHERE city IS NOT NULL AND country IS NOT NULL AND time_id ~ '^[0-9]{4}Q[1-4]$'
     GROUP BY city, country, time_id

@@ -9,7 +9,8 @@ WITH keyed (table_name, key_1, key_2, key_3, incomplete, whole_row) AS (
     SELECT 'earnings', time_id, city, upper(sex), time_id || city || sex IS NULL, e::VARCHAR
     FROM earnings e
     UNION ALL
-    SELECT 'kindergartens', service::VARCHAR, NULL, NULL, service IS NULL, l::VARCHAR FROM listings l
+    SELECT 'kindergartens', service::VARCHAR, NULL, NULL, service IS NULL, l::VARCHAR
+    FROM listings l
 )
 SELECT table_name, key_1, key_2, key_3, count(*) AS row_count,
        count(DISTINCT whole_row) AS distinct_rows, if(incomplete, 'null_key', 'repeated') AS problem

@@ -4,7 +4,8 @@ FROM (
     FROM births ANTI JOIN city_of_birth USING (city, country)
     UNION ALL SELECT 'earnings', city, row_id FROM earnings ANTI JOIN city_of_earning USING (city)
     UNION ALL
-    SELECT 'kindergartens', add1_city, row_id FROM listings ANTI JOIN city_of_listing USING (city_name)
+    SELECT 'kindergartens', add1_city, row_id
+    FROM listings ANTI JOIN city_of_listing USING (city_name)
 )
 WHERE city_name <> ''
 GROUP BY ALL

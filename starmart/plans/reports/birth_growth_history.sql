@@ -3,7 +3,8 @@ WITH totals AS (
            count(*) AS quarters_observed
     FROM latest_births WHERE births_count IS NOT NULL GROUP BY ALL
 ), looking_back AS (
-    SELECT *, list_reverse(list(births) OVER (PARTITION BY city, country ORDER BY calendar_year)) AS b
+    SELECT *,
+           list_reverse(list(births) OVER (PARTITION BY city, country ORDER BY calendar_year)) AS b
     FROM totals
 ), compared AS (
     SELECT * EXCLUDE (b),

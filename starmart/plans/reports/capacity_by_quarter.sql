@@ -2,7 +2,8 @@ WITH ends AS (
     SELECT '2021Q' || q AS time_id, TIMESTAMP '2021-01-01' + to_months(3 * q::INT) AS next_start
     FROM range(1, 5) quarters(q)
 ), events AS (
-    SELECT service, TIMESTAMP '-infinity' AS changed_at, 0 AS change_id, 'open' AS op, city_name, places
+    SELECT service, TIMESTAMP '-infinity' AS changed_at, 0 AS change_id, 'open' AS op, city_name,
+           places
     FROM services
     UNION ALL SELECT service, changed_at, change_id, op, city_name, places FROM service_changes
 ), states AS (

@@ -4,6 +4,7 @@ WITH shares AS (
     FROM services WHERE city_id IS NOT NULL AND places > 0
     GROUP BY city_id, coalesce(phone, 'service ' || service)
 )
-SELECT city_id, sum(sites)::BIGINT AS facilities, count(*) AS operators, sum(owned)::BIGINT AS capacity,
+SELECT city_id, sum(sites)::BIGINT AS facilities, count(*) AS operators,
+       sum(owned)::BIGINT AS capacity,
        max(share) AS top_share, sum(share * share) AS concentration
 FROM shares GROUP BY city_id

@@ -17,7 +17,8 @@ SELECT id AS city_id, city_ascii, admin_name, population, births,
        (round(10000 * (births - earlier) / nullif(earlier, 0))::BIGINT * 0.01)::DECIMAL(24,2)
            AS births_change_pct,
        children, facilities, capacity,
-       (round(10000 * capacity / nullif(children, 0))::BIGINT * 0.01)::DECIMAL(24,2) AS coverage_pct,
+       (round(10000 * capacity / nullif(children, 0))::BIGINT * 0.01)::DECIMAL(24,2)
+           AS coverage_pct,
        (round(1000000 * facilities / nullif(population, 0))::BIGINT * 0.01)::DECIMAL(24,2)
            AS facilities_per_10000,
        (mean_cents * 0.01)::DECIMAL(24,2) AS mean_weekly_pay

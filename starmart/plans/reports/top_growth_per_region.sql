@@ -8,7 +8,8 @@ WITH growth AS (
     GROUP BY city_id HAVING count(births_count) = 8 AND births_2015 > 0
 )
 SELECT city_id, country, admin_name,
-       (row_number() OVER (PARTITION BY country, admin_name ORDER BY growth_pct DESC, id))::INT AS place,
+       (row_number() OVER (PARTITION BY country, admin_name ORDER BY growth_pct DESC, id))::INT
+           AS place,
        births_2015, births_2020, growth_pct
 FROM growth JOIN cities_population ON id = city_id
 QUALIFY place <= 3

@@ -4,7 +4,8 @@ WITH recent AS (
       AND births_count IS NOT NULL
     GROUP BY ALL
 ), offered AS (
-    SELECT r.city_id, births, count(service) AS providers, coalesce(sum(n_under_2s), 0)::BIGINT AS places
+    SELECT r.city_id, births, count(service) AS providers,
+           coalesce(sum(n_under_2s), 0)::BIGINT AS places
     FROM recent r LEFT JOIN services s ON s.city_id = r.city_id AND n_under_2s > 0
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 WITH RECURSIVE towns AS (FROM located WHERE country = 'Homeland'),
 steps AS (
-    FROM distances WHERE km <= 3 AND here IN (SELECT id FROM towns) AND there IN (SELECT id FROM towns)
+    FROM distances
+    WHERE km <= 3 AND here IN (SELECT id FROM towns) AND there IN (SELECT id FROM towns)
 ), reach AS (
     SELECT id, id AS reached FROM towns
     UNION SELECT id, there FROM reach JOIN steps ON here = reached

@@ -100,9 +100,8 @@ def _cities(chance) -> list[dict]:
         }
 
     towns = [record(name, "Homeland") for name in _TOWNS]
-    names = [*_TOWNS[:4], "ALDER", "Alter", "Aldeer", "y", "", None] + [
-        f"Town {n}" for n in range(40)
-    ]
+    names = [*_TOWNS[:4], "ALDER", "Alter", "Aldeer", "y", "", None]
+    names += [f"Town {n}" for n in range(40)]
     others = [record(name, chance.choice(_COUNTRIES)) for name in names]
     return chance.sample(towns + others, len(towns + others))
 

@@ -166,9 +166,8 @@ def haversine_km(here: tuple, there: tuple) -> float:
     """The great-circle distance between two (latitude, longitude) pairs."""
     north, east, other_north, other_east = (math.radians(degrees) for degrees in (*here, *there))
     across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
-    return 2 * 6371 * math.asin(
-        min(1, math.sqrt(math.sin((north - other_north) / 2) ** 2 + across))
-    )
+    along = math.sin((north - other_north) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(along + across)))
 
 
 @contextmanager

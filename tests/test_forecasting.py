@@ -86,9 +86,8 @@ def test_held_out_capacities_do_not_reach_the_model(sample):
 
 
 def test_closure_risk_ranks_held_out_closures_first(spark, sample, store):
-    tested = forecasting.predict_closures(spark, sample.folder, target=store.root).where(
-        "role = 'test'"
-    )
+    risks = forecasting.predict_closures(spark, sample.folder, target=store.root)
+    tested = risks.where("role = 'test'")
     closed, others = (
         np.array(values(tested.where(side), "risk")) for side in ("closed", "NOT closed")
     )
@@ -229,9 +228,8 @@ def test_projected_children_beat_a_flat_guess_on_held_out_years(spark, samples):
     projection = forecasting.forecast_place_shortfall(
         spark, source.folder, settings=Settings(as_of_year=2017)
     )
-    known = projection.where("calendar_year = 2020").join(children(2016), "city_id").join(
-        children(2020), "city_id"
-    )
+    counted = children(2016).join(children(2020), "city_id")
+    known = projection.where("calendar_year = 2020").join(counted, "city_id")
     model, flat = known.selectExpr(
         "avg(abs(children - in_2020) / (in_2020 + 10))",
         "avg(abs(in_2016 - in_2020) / (in_2020 + 10))",

@@ -49,9 +49,8 @@ def test_integers_are_a_sign_and_ascii_digits_that_fit(table):
     ]
     assert evaluated(table, to_integer("text"), read) == list(read.values())
     assert evaluated(table, to_integer("text"), refused) == [None] * len(refused)
-    assert evaluated(
-        table, to_integer("text", "bigint"), ["2147483648", str(2**63)]
-    ) == [2**31, None]
+    as_id = to_integer("text", "bigint")
+    assert evaluated(table, as_id, [str(2**31), str(2**63)]) == [2**31, None]
 
 
 def test_decimals_are_plain_and_round_halves_away_from_zero(table):
@@ -93,7 +92,9 @@ def test_only_well_formed_quarters_lie_in_a_span(table):
 def test_quarter_indexes_step_across_years(table):
     following = quarter_label(quarter_index("text") + 1)
     assert evaluated(table, following, ["2019Q4", "2020Q1", "0007Q3"]) == [
-        "2020Q1", "2020Q2", "0007Q4"
+        "2020Q1",
+        "2020Q2",
+        "0007Q4",
     ]
 
 

@@ -85,9 +85,8 @@ def test_a_lookup_neither_drops_nor_multiplies_rows(table, towns, either_size):
 
 def test_a_lookup_can_stop_on_unknown_or_shared_names_but_not_on_nulls(table, towns):
     def resolve(name):
-        named, strictly = table("town string", (name,)), dict(
-            on_missing="error", on_ambiguous="error"
-        )
+        named = table("town string", (name,))
+        strictly = {"on_missing": "error", "on_ambiguous": "error"}
         return resolve_key(named, towns, {"town": "name"}, "id", "town_id", **strictly)
 
     with pytest.raises(IntegrityError, match="without a town_id.*Nowhere"):

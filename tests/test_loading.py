@@ -84,7 +84,9 @@ def downloads(spark, tmp_path):
     header = ["ECE_Id", "Add1_City", "All_Children", "Management_Telephone", "Management_Fax"]
     header += ["Under_2s", *AGE_COLUMNS, "Roll_Date", "Total", *GROUP_COLUMNS, "Ward"]
     directory = [
-        ",".join(header), "1,ALDER,40,09-555 01" + "," * 16 + "East", "2,Alder,23," + "," * 16
+        ",".join(header),
+        "1,ALDER,40,09-555 01" + "," * 16 + "East",
+        "2,Alder,23," + "," * 16,
     ]
     files = {
         "cities": CITY_FILE, "births": BIRTH_FILE, "earnings": EARNINGS_FILE, "directory": directory
@@ -128,9 +130,8 @@ def test_the_publishers_files_give_the_same_warehouse(spark, inputs, downloads,
 )
 def test_a_load_reads_files_as_it_reads_lines(spark, inputs, feeds, downloads, job, kind):
     without_lines = feeds(cities_population=[city("Alder"), city("Birch")])
-    assert rows(job(spark, without_lines, files=downloads[kind])) == rows(
-        job(spark, inputs())
-    ) != []
+    from_files = rows(job(spark, without_lines, files=downloads[kind]))
+    assert from_files and from_files == rows(job(spark, inputs()))
 
 
 DIRT = {
@@ -154,7 +155,8 @@ def test_rejected_input_is_quarantined_with_its_origin_and_reason(spark, inputs,
         (7, 2, "..", "bad_count"),
     ]
     assert rows(store.read("earnings_quarantine"), "line_no", "reason") == [
-        (4, "layout"), (5, "city")
+        (4, "layout"),
+        (5, "city"),
     ]
     assert rows(store.read("kindergartens_quarantine"), "ece_id", "reason") == [
         ("pending", "bad_ece_id")
@@ -229,7 +231,8 @@ def test_the_gate_stages_or_quarantines_whole_files(spark, feeds, store):
     data = feeds(birth_lines=file_lines(["t,A,B", "2020Q1, 7,"], ["t,A", "2020Q1,1", "2020Q2,x"]))
     loading.gate_birth_files(spark, data, target=store.root)
     assert rows(store.read("gated_births"), "file_id", "city", "births_count") == [
-        (1, "A", 7), (1, "B", None)
+        (1, "A", 7),
+        (1, "B", None),
     ]
     assert rows(store.read("gated_births_quarantine"), "file_id", "line_no", "reason") == [
         (2, line_no, "bad_count") for line_no in (1, 2, 3)
@@ -297,7 +300,8 @@ def test_bulk_copies_agree_with_the_screening_loads(spark, inputs, downloads, st
 def test_a_bulk_copy_stops_at_an_unknown_city_or_quarter(spark, downloads, store):
     copy_gazetteer(spark, downloads["cities"], target=store.root)
     for change, fault in [
-        ({"home_country": "Abroad"}, "without a city_id"), ({"last_year": 2019}, "2020Q1")
+        ({"home_country": "Abroad"}, "without a city_id"),
+        ({"last_year": 2019}, "2020Q1"),
     ]:
         with pytest.raises(IntegrityError, match=fault):
             copy_birth_panel(spark, downloads["births"], store.root, settings=Settings(**change))
@@ -341,7 +345,8 @@ def test_views_are_read_by_name_and_follow_a_reload(spark, inputs, store, namesp
         ("Áldér", "Homeland", 31, "-3.13%", "220.00%", None, None, None),
     ]
     assert view("salary_analyse") == [
-        ("2019Q4", "Alder", None), ("2020Q1", "Alder", Decimal("-3.12"))
+        ("2019Q4", "Alder", None),
+        ("2020Q1", "Alder", Decimal("-3.12")),
     ]
     assert view("population_kindergarten_analyse") == [("Alder", "North", "Homeland", 1000, 2)]
     assert view("analysis_of_free_places") == [("Alder", "North", "Homeland", 126, 126, 100)]
@@ -355,6 +360,5 @@ def test_views_without_an_as_of_year_follow_the_clock(spark, inputs, namespace):
     year = date.today().year
     data = inputs(births=[f"{year - 1}Q1,,7,", f"{year}Q1,8,8,"])
     publish_report_views(spark, data, namespace=namespace, settings=Settings(last_year=year))
-    assert rows(
-        spark.table(f"{namespace}.births_analyse"), "city", "current_births"
-    ) == [("Birch", 7)]
+    trend = spark.table(f"{namespace}.births_analyse")
+    assert rows(trend, "city", "current_births") == [("Birch", 7)]

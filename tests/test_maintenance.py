@@ -62,7 +62,8 @@ def test_refreshed_totals_equal_totals_from_all_rows(spark, feeds, store):
     )
     changes = maintenance.refresh_yearly_births(spark, data, target=store.root)
     assert rows(changes, "calendar_year", "old_births", "new_births") == [
-        (2018, 5, None), (2019, 5, 6)
+        (2018, 5, None),
+        (2019, 5, 6),
     ]
     from_scratch = yearly_totals(Feeds(spark, data)["births"], AS_OF_2021.calendar)
     assert rows(store.read("yearly_births")) == rows(from_scratch)

@@ -48,9 +48,9 @@ def test_the_previous_row_is_found_across_blocks(table, block_width):
     ]
 
 
-@pytest.mark.parametrize("block_width", [1, 3, 10, 1000])
+@pytest.mark.parametrize("block_width", [1, 3, 10, 1000, None])
 def test_runs_are_collapsed_across_blocks(table, block_width):
-    chance = random.Random(block_width)
+    chance = random.Random(block_width or 0)
     events, expected = [], []
     for key, size in enumerate([1, 12, 150]):
         times = sorted(chance.sample(range(200), size))
@@ -60,6 +60,5 @@ def test_runs_are_collapsed_across_blocks(table, block_width):
         for version, (start, following) in enumerate(pairwise([*starts, (None, None)]), start=1):
             expected.append((key, version, start[0], following[0], start[1]))
     frame = table("k int, t int, state string", *events)
-    assert rows(
-        collapse_runs(frame, "k", "t", ["state"], F.floor(F.col("t") / block_width))
-    ) == expected
+    block = block_width and F.floor(F.col("t") / block_width)
+    assert rows(collapse_runs(frame, "k", "t", ["state"], block)) == expected

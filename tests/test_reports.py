@@ -71,11 +71,13 @@ def test_pairing_inflates_both_sums_of_the_capacity_report(spark, feeds):
     shown = "city_ascii", "births", "capacity", "coverage_pct"
     without_places = ("No places", 4, None, None)
     assert rows(reports.report_capacity_coverage(spark, data), *shown) == [
-        ("A", 30, 12, 40), without_places
+        ("A", 30, 12, 40),
+        without_places,
     ]
     reports.report_capacity_as_written(spark, data)
     assert rows(spark.table("analysis_of_free_places"), *shown) == [
-        ("A", 60, 36, 60), without_places
+        ("A", 60, 36, 60),
+        without_places,
     ]
 
 
@@ -83,7 +85,9 @@ def test_kindergartens_count_in_the_namesake_with_the_smallest_id(spark, feeds):
     country = "Côte d'{Or}"
     data = feeds(
         cities_population=[
-            city("Twin", country=country, population=8000), city("Twin"), city("Empty")
+            city("Twin", country=country, population=8000),
+            city("Twin"),
+            city("Empty"),
         ],
         kindergartens=[listing(" 07", "Empty"), listing(7, "TWIN")],
     )

@@ -39,10 +39,8 @@ def places():
         for spread in (0.001, 0.05, 0.4):
             for _ in range(25):
                 latitude = min(north + chance.gauss(0, spread), 90)
-                longitude = (
-                    east + chance.gauss(0, spread * (100 if north > 80 else 1)) + 180
-                ) % 360
-                spots.append((round(latitude, 4), round(longitude - 180, 4)))
+                longitude = east + chance.gauss(0, spread * (100 if north > 80 else 1))
+                spots.append((round(latitude, 4), round((longitude + 180) % 360 - 180, 4)))
     return [(n, *spot, chance.randint(1, 40)) for n, spot in enumerate(spots)]
 
 
@@ -72,9 +70,8 @@ def test_the_nearest_point_is_found_with_ties_to_the_smallest_id(table, places,
         _, nearest, distance = min(
             (round(km(here, to) * 1000), to[0], km(here, to)) for to in targets
         )
-        expected += [
-            (here[0], nearest, pytest.approx(distance, abs=1e-9))
-        ] if distance <= 20 else []
+        if distance <= 20:
+            expected.append((here[0], nearest, pytest.approx(distance, abs=1e-9)))
     found = nearest_within(
         with_position(table(SCHEMA, *centres)), "id", with_position(table(SCHEMA, *targets)), 20
     )

@@ -5,16 +5,23 @@ These operators cut the order into blocks, work inside each block, and pass only
 block on to the next.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_lookup
+from starmart.operators.sizing import cut_points, hot_keys
 from starmart.sources.inline import inline_table
 from starmart.sources.scratch import materialize
 
+BLOCK = "_key_block"
+# The most blocks that hot keys are cut into, and so the most summaries that one task joins up.
+MAX_BLOCKS = 10_000
+
 
 def with_running_total(
     rows: DataFrame, order: Sequence[Column | str], amount: Column, into: str
@@ -57,47 +64,58 @@ def with_ranks(rows: DataFrame, key: str, measures: Mapping[str, Column]) -> Dat
     return rows.join(join_lookup(cells, ranks, cell, "inner").groupBy(key).agg(*by_measure), key)
 
 
-def with_previous(rows: DataFrame, key: str, order: str, block: Column, into: str) -> DataFrame:
+def split_hot_keys(rows: DataFrame, key: str, position: Column) -> DataFrame:
+    """Prepare rows for `with_previous` and `collapse_runs`: if a key is hot, add a `BLOCK` column.
+
+    `position` is a non-null number that rises with the order of the rows. Hot keys are cut at its
+    quantiles, so their blocks are even however it is distributed. Other keys have a single block.
+    """
+    hot = hot_keys(rows, [key])
+    if not hot:
+        return rows
+    is_hot, count = F.xxhash64(key).isin(list(hot)), min(sum(hot.values()), MAX_BLOCKS)
+    placed = rows.withColumn("_position", F.when(is_hot, position.cast("double")).otherwise(0))
+    cuts = cut_points(placed.where(is_hot), "_position", count)
+    blocks = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=BLOCK)
+    return blocks.transform(placed).withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_position")
+
+
+def with_previous(rows: DataFrame, key: str, order: str, into: str) -> DataFrame:
     """Add the `order` value of the key's row before each; null for its first row.
 
-    `order` is unique within a key, and `block` is a non-null coarsening of it. A task holds one
-    block of a key, or the first and last rows of its blocks.
+    `order` is unique within a key. After `split_hot_keys`, a task holds one block of a key, or the
+    first and last rows of its blocks.
     """
-    inside = Window.partitionBy(key, "_block").orderBy(order)
+    if BLOCK not in rows.columns:
+        return rows.withColumn(into, F.lag(order).over(Window.partitionBy(key).orderBy(order)))
+    inside = Window.partitionBy(key, BLOCK).orderBy(order)
     before, after = F.lag(order).over(inside), F.lead(order).over(inside)
-    inner_block = F.when(before.isNotNull() & after.isNotNull(), F.col("_block"))
+    inner_block = F.when(before.isNotNull() & after.isNotNull(), F.col(BLOCK))
     across = Window.partitionBy(key, "_inner_block").orderBy(order)
     return (
-        rows.withColumn("_block", block)
-        .withColumns({into: before, "_inner_block": inner_block})
+        rows.withColumns({into: before, "_inner_block": inner_block})
         .withColumn(into, F.coalesce(into, F.lag(order).over(across)))
-        .drop("_block", "_inner_block")
+        .drop(BLOCK, "_inner_block")
     )
 
 
-def collapse_runs(
-    events: DataFrame, key: str, time: str, state: Sequence[str], block: Column | None
-) -> DataFrame:
+def collapse_runs(events: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
     """One row per run of events with equal state, with `version`, `valid_from` and `valid_to`.
 
-    `time` is unique within a key. Runs are found inside each `block`, a non-null coarsening of the
-    time, and then joined up. If no key is hot, a `block` of None saves the two shuffles for that.
+    `time` is unique within a key. After `split_hot_keys`, runs are found inside each block and then
+    joined up.
     """
-    events = events.select(
-        key,
-        (F.lit(0) if block is None else block).alias("_block"),
-        F.col(time).alias("valid_from"),
-        F.struct(*state).alias("_state"),
-    )
-    inside = Window.partitionBy(key, "_block").orderBy("valid_from")
+    group = [key, BLOCK] if BLOCK in events.columns else [key]
+    inside = Window.partitionBy(*group).orderBy("valid_from")
     runs = (
-        events.withColumn("_repeats", F.col("_state").eqNullSafe(F.lag("_state").over(inside)))
+        events.select(*group, F.col(time).alias("valid_from"), F.struct(*state).alias("_state"))
+        .withColumn("_repeats", F.col("_state").eqNullSafe(F.lag("_state").over(inside)))
         .where(~F.col("_repeats"))
         .withColumns(
             {"version": F.row_number().over(inside), "valid_to": F.lead("valid_from").over(inside)}
         )
     )
-    if block is not None:
+    if BLOCK in group:
         runs = _join_up_blocks(runs, key)
     return runs.select(key, "version", "valid_from", "valid_to", "_state.*")
 
@@ -108,13 +126,13 @@ def _join_up_blocks(runs: DataFrame, key: str) -> DataFrame:
     One row per block works out whether its first run carries on from the block before, how many
     runs came earlier, and when the next one starts.
     """
-    block = Window.partitionBy(key, "_block")
+    block = Window.partitionBy(key, BLOCK)
     heads = runs.withColumns(
         {"_runs": F.count("*").over(block), "_last": F.max_by("_state", "version").over(block)}
     ).where("version = 1")
 
-    forward = Window.partitionBy(key).orderBy("_block")
-    backward = Window.partitionBy(key).orderBy(F.desc("_block"))
+    forward = Window.partitionBy(key).orderBy(BLOCK)
+    backward = Window.partitionBy(key).orderBy(F.desc(BLOCK))
     later = backward.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("_continues")
     first_new_run = F.when(continues, F.col("valid_to")).otherwise(F.col("valid_from"))
@@ -123,7 +141,7 @@ def _join_up_blocks(runs: DataFrame, key: str) -> DataFrame:
         "_continues", F.col("_state").eqNullSafe(F.lag("_last").over(forward))
     ).select(
         key,
-        "_block",
+        BLOCK,
         continues,
         (runs_so_far - F.col("_runs")).cast("int").alias("_offset"),
         F.min(first_new_run).over(later).alias("_next"),
@@ -132,5 +150,5 @@ def _join_up_blocks(runs: DataFrame, key: str) -> DataFrame:
     shifted = {
         "version": F.col("version") + F.col("_offset"), "valid_to": F.coalesce("valid_to", "_next")
     }
-    kept = runs.join(seams, [key, "_block"]).where((F.col("version") > 1) | ~continues)
+    kept = runs.join(seams, [key, BLOCK]).where((F.col("version") > 1) | ~continues)
     return kept.withColumns(shifted)

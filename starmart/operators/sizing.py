@@ -33,3 +33,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
         .take(MAX_HOT_KEYS)
     )
     return {hashed: math.ceil(count / HOT_KEY_ROWS) for hashed, count in hottest}
+
+
+def cut_points(rows: DataFrame, name: str, parts: int) -> list[float]:
+    """Ascending values that cut a numeric column into at most `parts` ranges of similar size."""
+    if parts < 2:
+        return []
+    shares = [step / parts for step in range(1, parts)]
+    return sorted(set(rows.approxQuantile(name, shares, relativeError=0.05 / parts)))

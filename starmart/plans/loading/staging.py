@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_lookup
+from starmart.operators.sizing import cut_points
 from starmart.plans.loading.wide_lines import cells, headers, with_header
 from starmart.sources.feeds import Feeds
 from starmart.sources.store import Store
@@ -69,10 +70,9 @@ def resume_file_load(spark: SparkSession, data_dir: str, *, target: str | None =
 
 def _file_ranges(lines: DataFrame, count: int) -> list[Column]:
     """Ranges of `file_id` that cover all ids, hold about equally many lines and reach the scan."""
-    shares = [step / count for step in range(1, count)]
-    quantiles = lines.approxQuantile("file_id", shares, 0.01 / count) if shares else []
     file_id, ranges, above = F.col("file_id"), [], F.lit(True)
-    for cut in sorted({int(quantile) for quantile in quantiles}):
+    for point in cut_points(lines, "file_id", count):
+        cut = F.lit(point).try_cast("bigint")
         ranges.append(above & (file_id <= cut))
         above = file_id > cut
     return [*ranges, above]

@@ -8,8 +8,7 @@ from starmart.operators.columns import text_columns, update_where, without_blank
 from starmart.operators.joins import join_lookup
 from starmart.operators.latest import latest_per_key
 from starmart.operators.merge import differing_cells, merge_rows
-from starmart.operators.ordering import collapse_runs, with_previous
-from starmart.operators.sizing import hot_keys
+from starmart.operators.ordering import collapse_runs, split_hot_keys, with_previous
 from starmart.plans.current import (
     CHANGE_KINDS,
     CHANGE_ORDER,
@@ -28,9 +27,6 @@ from starmart.sources.store import Store
 
 DIRECTORY, LISTINGS = "directory", "directory_listings"
 
-# Listings are ordered within blocks of 2^16 sequence numbers.
-_BLOCK_BITS = 16
-
 
 def merge_changes(store: Store, changes: DataFrame) -> DataFrame:
     """Apply each service's last change to `directory`; return its rows with the `action` taken."""
@@ -52,12 +48,10 @@ def service_history(directory: DataFrame, changes: DataFrame) -> DataFrame:
 
     Of several events at one instant, a change beats a listing and a later number an earlier one.
     """
-    events = service_events(directory, changes)
-    hour = F.unix_date(F.col("happened_at").cast("date")) * 24 + F.hour("happened_at")
-    block = hour if hot_keys(events, ["ece_id"]) else None
+    seconds = F.expr("happened_at - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(24,6)")
+    events = split_hot_keys(service_events(directory, changes), "ece_id", seconds)
     counted = latest_per_key(events, ["ece_id", "happened_at"], ["is_change", "sequence"])
-    state = ["is_open", "city_name", "capacity"]
-    return collapse_runs(counted, "ece_id", "happened_at", state, block)
+    return collapse_runs(counted, "ece_id", "happened_at", ["is_open", "city_name", "capacity"])
 
 
 def field_changes(directory: DataFrame) -> DataFrame:
@@ -67,9 +61,8 @@ def field_changes(directory: DataFrame) -> DataFrame:
     """
     listings = identified(directory)
     names = text_columns(listings)
-    block = F.shiftright("row_id", _BLOCK_BITS)
-    ids = listings.select("ece_id", "row_id").distinct()
-    pairs = with_previous(ids, "ece_id", "row_id", block, "earlier").where("earlier IS NOT NULL")
+    ids = split_hot_keys(listings.select("ece_id", "row_id"), "ece_id", F.col("row_id")).distinct()
+    pairs = with_previous(ids, "ece_id", "row_id", "earlier").where("earlier IS NOT NULL")
     members = materialize(
         pairs.selectExpr("row_id AS later", "earlier", "explode(array(earlier, row_id)) AS row_id")
     )

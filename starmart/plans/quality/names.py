@@ -89,7 +89,8 @@ def city_suggestions(directory: DataFrame, cities: DataFrame) -> DataFrame:
         .where("city_id IS NULL")
         .select("add1_city", F.trim(F.upper("add1_city")).alias("name"))
     )
-    preference = F.struct(F.isnull("population"), -F.col("population"), "id")
+    # Flipping the bits reverses the order as negation would, but cannot overflow.
+    preference = F.struct(F.isnull("population"), F.bitwise_not("population"), "id")
     known = cities.where(F.col("city_ascii").isNotNull()).select(
         F.upper("city_ascii").alias("name"), preference.alias("preference")
     )

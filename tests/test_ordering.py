@@ -6,8 +6,19 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.ordering import collapse_runs, with_previous, with_ranks, with_running_total
-from tests.support import rows
+from starmart.operators.ordering import (
+    BLOCK,
+    collapse_runs,
+    split_hot_keys,
+    with_previous,
+    with_ranks,
+    with_running_total,
+)
+from tests.support import rows, values
+
+
+def in_blocks(frame, name, width):
+    return frame.withColumn(BLOCK, F.floor(F.col(name) / width)) if width else frame
 
 
 def test_a_running_total_carries_across_blocks(table, either_size):
@@ -33,14 +44,14 @@ def test_ties_share_a_rank_in_every_measure(table, either_size):
     ]
 
 
-@pytest.mark.parametrize("block_width", [1, 7, 1000])
+@pytest.mark.parametrize("block_width", [1, 7, 1000, None])
 def test_the_previous_row_is_found_across_blocks(table, block_width):
     chance = random.Random(2)
     series = {
         key: sorted(chance.sample(range(-50, 150), size)) for key, size in enumerate([1, 9, 120])
     }
     frame = table("k int, n int", *((key, n) for key, numbers in series.items() for n in numbers))
-    linked = with_previous(frame, "k", "n", F.floor(F.col("n") / block_width), "before")
+    linked = with_previous(in_blocks(frame, "n", block_width), "k", "n", "before")
     assert rows(linked) == [
         (key, n, before)
         for key, numbers in series.items()
@@ -59,6 +70,15 @@ def test_runs_are_collapsed_across_blocks(table, block_width):
         starts = [next(run) for _, run in groupby(series, key=lambda event: event[1])]
         for version, (start, following) in enumerate(pairwise([*starts, (None, None)]), start=1):
             expected.append((key, version, start[0], following[0], start[1]))
-    frame = table("k int, t int, state string", *events)
-    block = block_width and F.floor(F.col("t") / block_width)
-    assert rows(collapse_runs(frame, "k", "t", ["state"], block)) == expected
+    frame = in_blocks(table("k int, t int, state string", *events), "t", block_width)
+    assert rows(collapse_runs(frame, "k", "t", ["state"])) == expected
+
+
+def test_only_hot_keys_are_split_and_evenly_however_their_rows_cluster(spark):
+    frame = spark.range(400_000).selectExpr(
+        "IF(id < 300000, -1, id % 9) AS k", "exp(id / 1e4) AS t"
+    )
+    sizes = split_hot_keys(frame, "k", F.col("t")).groupBy("k", BLOCK).count()
+    assert values(sizes.where("k = -1"), "count") == [pytest.approx(50_000, rel=0.15)] * 6
+    assert sizes.where("k >= 0").count() == 9
+    assert split_hot_keys(frame.where("k >= 0"), "k", F.col("t")).columns == frame.columns

@@ -29,10 +29,15 @@ def join_lookup(
         raise TypeError(f"the join columns {differing} have different types on the two sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
+    # Spark might broadcast the rows instead, by an estimate that overlooks any explode in them.
+    must_shuffle = how == "inner" and fits_broadcast(rows)
+
+    def shuffled(left: DataFrame, right: DataFrame, names: list[str]) -> DataFrame:
+        return left.join(right.hint("merge") if must_shuffle else right, names, how)
 
     hot = [(key, min(tasks, MAX_SALTS)) for key, tasks in hot_keys(rows, on).items()]
     if not hot:
-        return rows.join(lookup, on, how)
+        return shuffled(rows, lookup, on)
     salts = inline_table(rows.sparkSession, hot, "_hash bigint, _salts int")
     count = F.coalesce("_salts", F.lit(1))
 
@@ -43,7 +48,7 @@ def join_lookup(
     # The input partition separates even identical rows, and is the same when a task is retried.
     spread = salted(rows, F.spark_partition_id() % count)
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return shuffled(spread, copied, [*on, "_salt"]).drop("_salt")
 
 
 def with_group_totals(

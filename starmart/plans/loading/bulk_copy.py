@@ -18,6 +18,11 @@ from starmart.sources.files import read_typed, read_wide
 from starmart.sources.store import Store
 
 
+def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
+    """Semicolon gazetteer files as typed columns, bound by position."""
+    return read_typed(spark, path, GAZETTEER.schema, ";", multiline=True)
+
+
 def birth_panel_rows(panel: DataFrame, settings: Settings) -> DataFrame:
     """A table with `time_id` and a column per city as one row per cell, split series spliced."""
     old, new = settings.old_series_suffix, settings.new_series_suffix
@@ -40,8 +45,7 @@ def birth_document_rows(documents: DataFrame, settings: Settings) -> DataFrame:
 def copy_gazetteer(spark: SparkSession, path: str, *, target: str | None = None) -> DataFrame:
     """Copy semicolon gazetteer files, by position, into the typed table `gazetteer`."""
     with Store(spark, target).release() as release:
-        rows = read_typed(spark, path, GAZETTEER.schema, ";", multiline=True)
-        return write_checked(release, GAZETTEER, rows)
+        return write_checked(release, GAZETTEER, read_gazetteer(spark, path))
 
 
 def copy_birth_panel(
@@ -60,7 +64,8 @@ def copy_birth_panel(
 def read_quarter_export(spark: SparkSession, path: str) -> DataFrame:
     """Read files laid out like `pivot_births_by_quarter` back as one row per city and quarter."""
     year_key = "city string, country string, calendar_year int"
-    years = drop_columns(read_wide(spark, path, year_key), ["births", "peak_quarter"])
+    exported = read_wide(spark, path, year_key, multiline=True)
+    years = drop_columns(exported, ["births", "peak_quarter"])
     labelled = rename_columns(years, {name: name.upper() for name in QUARTER_COLUMNS})
     cells = unpivot_wide(labelled, [*SERIES, "calendar_year"], "quarter", "births_count")
     time_id = F.format_string("%04d%s", "calendar_year", "quarter")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.delimited import split_plain
 from starmart.operators.joins import join_lookup
+from starmart.operators.sizing import across_all_cores
 
 
 def fields() -> Column:
@@ -33,8 +34,11 @@ def with_header(lines: DataFrame, per_file: DataFrame | None = None) -> DataFram
     `per_file` may give `file_id, header` with something other than the name for each column.
     """
     per_file = headers(lines) if per_file is None else per_file
-    joined = join_lookup(lines, per_file, ["file_id"]).withColumn("fields", fields())
-    return joined.withColumn("fits", F.array_size("fields").eqNullSafe(F.array_size("header")))
+    return (
+        join_lookup(across_all_cores(lines), per_file, ["file_id"])
+        .withColumn("fields", fields())
+        .withColumn("fits", F.array_size("fields").eqNullSafe(F.array_size("header")))
+    )
 
 
 def cells(headed: DataFrame) -> DataFrame:

@@ -80,11 +80,17 @@ def read_typed(
 
 
 def read_wide(
-    spark: SparkSession, path: str, key_schema: str, value_type: str = "int", separator: str = ","
+    spark: SparkSession,
+    path: str,
+    key_schema: str,
+    value_type: str = "int",
+    separator: str = ",",
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
     """A panel whose leading columns are known and whose value columns are named by its header."""
     keys = column_types(key_schema)
-    text = read_as_text(spark, path, separator, multiline=False)
+    text = read_as_text(spark, path, separator, multiline=multiline)
     types = keys | dict.fromkeys(text.columns[len(keys) :], value_type)
     return retype(text.toDF(*types), types)
 

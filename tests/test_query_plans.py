@@ -6,6 +6,8 @@ import re
 import pytest
 
 from starmart.jobs import JOBS
+from starmart.operators.joins import join_lookup
+from starmart.operators.sizing import across_all_cores
 from starmart.plans import reports
 from starmart.plans.current import current_listings, pay_figures, quarterly_pay, yearly_births
 from starmart.plans.placing import place_kindergartens
@@ -61,3 +63,15 @@ def test_a_gazetteer_beyond_the_size_limit_is_not_broadcast(spark, sample):
     assert "BroadcastHashJoin" in plan()
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert "Broadcast" not in plan()
+
+
+def test_exploded_rows_are_not_broadcast_in_place_of_a_large_lookup(spark):
+    exploded = spark.range(10).selectExpr("explode(sequence(id, 1000)) AS id")
+    joined = join_lookup(exploded, spark.range(10**9), ["id"], "inner")
+    assert "Broadcast" not in physical_plan(joined)
+
+
+def test_lines_are_repartitioned_only_if_their_scan_would_leave_cores_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [10, 10**4 * cores, 10**7 * cores]
+    assert [shuffles(across_all_cores(spark.range(size))) for size in sizes] == [0, 1, 0]

@@ -31,24 +31,10 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), on, how)
     # Spark might broadcast the rows instead, by an estimate that overlooks any explode in them.
     must_shuffle = how == "inner" and fits_broadcast(rows)
-
-    def shuffled(left: DataFrame, right: DataFrame, names: list[str]) -> DataFrame:
-        return left.join(right.hint("merge") if must_shuffle else right, names, how)
-
-    hot = [(key, min(tasks, MAX_SALTS)) for key, tasks in hot_keys(rows, on).items()]
-    if not hot:
-        return shuffled(rows, lookup, on)
-    salts = inline_table(rows.sparkSession, hot, "_hash bigint, _salts int")
-    count = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", F.xxhash64(*on)).join(F.broadcast(salts), "_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
-
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    spread = salted(rows, F.spark_partition_id() % count)
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
-    return shuffled(spread, copied, [*on, "_salt"]).drop("_salt")
+    if hot := hot_keys(rows, on):
+        rows, lookup = _salted(rows, lookup, on, hot)
+        on.append("_salt")
+    return rows.join(lookup.hint("merge") if must_shuffle else lookup, on, how).drop("_salt")
 
 
 def with_group_totals(
@@ -87,3 +73,20 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: Sequence[str], period:
         .where(is_row)
         .select(*rows.columns, "_latest.*")
     )
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, on: list[str], hot: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with one `_salt` each, and the lookup with a copy of a row for each of its salts."""
+    counts = [(key, min(tasks, MAX_SALTS)) for key, tasks in hot.items()]
+    salts = inline_table(rows.sparkSession, counts, "_hash bigint, _salts int")
+    count = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", F.xxhash64(*on)).join(F.broadcast(salts), "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    # The input partition separates even identical rows, and is the same when a task is retried.
+    spread = with_salt(rows, F.spark_partition_id() % count)
+    return spread, with_salt(lookup, F.explode(F.sequence(F.lit(0), count - 1)))

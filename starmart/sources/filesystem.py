@@ -20,6 +20,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._files.getFileStatus(self._path(path)).isFile()
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         matches = self._files.globStatus(self._path(pattern))

@@ -13,6 +13,7 @@ from starmart.operators.reshape import stack_tables
 from starmart.plans.current import CHANGE_KINDS, CHANGE_ORDER, current_kindergartens, usable_changes
 from starmart.plans.placing import place_kindergartens
 from starmart.sources.feeds import Feeds
+from starmart.sources.inline import inline_table
 from starmart.sources.store import Store
 from starmart.streaming.keyed_table import KeyedTable
 from starmart.streaming.runner import feed_stream, start_stream
@@ -20,6 +21,8 @@ from starmart.streaming.runner import feed_stream, start_stream
 CITY_CAPACITY, WEEKLY_CHANGES = "city_capacity", "weekly_changes"
 
 _LATE_AFTER_SECONDS = 86_400
+_WEEKLY_SCHEMA = """week_start timestamp_ntz, kind string, changes bigint, late_changes bigint,
+    max_delay_seconds bigint"""
 
 
 def start_city_capacity(
@@ -32,7 +35,7 @@ def start_city_capacity(
     """Keep `city_capacity` current from a stream of changes, starting from the directory.
 
     A change that is newer than its service's stored state takes that state out of the totals and
-    puts its own in. So only the services in a batch are shuffled, never the whole directory.
+    puts its own in, so the directory is never counted again.
     """
     services = KeyedTable(store, "service_states", ["ece_id"], ["version"])
 
@@ -84,7 +87,7 @@ def start_weekly_changes(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         fresh, counted = batch.distinct(), []
-        if WEEKLY_CHANGES in store:
+        if seen.name in store:
             lowest, highest = batch.select(F.min("change_id"), F.max("change_id")).first()
             nearby = store.read(seen.name).where(F.col("change_id").between(lowest, highest))
             fresh = fresh.join(nearby, "change_id", "left_anti")
@@ -121,7 +124,7 @@ def stream_weekly_changes(
     store = Store(spark, target)
     changes = feed_stream(Feeds(spark, data_dir), "kindergarten_changes", store, batches)
     start_weekly_changes(changes, store).awaitTermination()
-    return store.read(WEEKLY_CHANGES)
+    return store.read_or_create(WEEKLY_CHANGES, lambda: inline_table(spark, [], _WEEKLY_SCHEMA))
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:

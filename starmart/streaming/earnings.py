@@ -8,6 +8,7 @@ from starmart.plans.star import EARNINGS
 from starmart.session import together
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import LINE_ORDER, Feeds
+from starmart.sources.inline import inline_table
 from starmart.sources.store import Store
 from starmart.streaming.keyed_table import KeyedTable
 from starmart.streaming.runner import feed_stream, start_stream
@@ -52,4 +53,5 @@ def stream_earnings_files(
     feeds, store = Feeds(spark, data_dir), Store(spark, target)
     lines = feed_stream(feeds, "earnings_lines", store, batches)
     start_earnings_load(lines, feeds["cities_population"], store, settings).awaitTermination()
-    return streamed_earnings(store).read()
+    fact, schema = streamed_earnings(store), f"{EARNINGS.schema}, file_id bigint, line_no bigint"
+    return fact.read() if fact.name in store else inline_table(spark, [], schema)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.feeds import SCHEMAS, Feeds
+from starmart.sources.filesystem import FileSystem
 from starmart.sources.store import Store
 
 
@@ -17,13 +18,12 @@ def feed_stream(feeds: Feeds, name: str, store: Store, batches: int) -> DataFram
     single file is first cut, in its own order, into an inbox folder of the store. Each run then
     delivers that file anew.
     """
-    rows, folder = feeds[name], feeds.path(name)
-    files = len(rows.inputFiles())
-    if files == 1:
-        folder = f"{store.root}/inbox/{name}"
+    folder = feeds.path(name)
+    if FileSystem(feeds.spark, folder).is_file(folder):
+        rows, folder = feeds[name], f"{store.root}/inbox/{name}"
         rows_per_file = max(math.ceil(rows.count() / batches), 1)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
-        files = len(feeds.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    files = len(feeds.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     reader = feeds.spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(folder)
 

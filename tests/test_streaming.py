@@ -38,7 +38,7 @@ def test_a_growing_folder_is_followed_across_runs(
     streamed = ("births", "earnings", "earnings_lines", "kindergarten_changes")
     landing = tmp_path / "landing"
     shutil.copytree(odd_dir, landing, ignore=lambda *_: [f"{feed}.parquet" for feed in streamed])
-    for arrivals in ([3, 2], [0, 1]):
+    for arrivals in ([], [3], [2, 0], [1]):
         for feed in streamed:
             records = pq.read_table(f"{odd_dir}/{feed}.parquet")
             (landing / f"{feed}.parquet").mkdir(exist_ok=True)

@@ -168,7 +168,7 @@ def evolve_birth_columns(
     start = inline_table(
         spark, [(1, "time_id", "string")], "position long, name string, type string"
     )
-    known = store.read(_COLUMN_LIST) if _COLUMN_LIST in store else start
+    known = store.read_or(_COLUMN_LIST, start)
     files = column_additions(Feeds(spark, data_dir)["birth_lines"], known)
     new_columns = files.selectExpr(
         "columns_after - array_size(added) AS before", "posexplode(added) AS (place, name)"

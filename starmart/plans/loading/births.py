@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import to_integer
 from starmart.functions.quarters import in_years
 from starmart.functions.text import without_suffix
-from starmart.operators.calendar import quarter_calendar
 from starmart.operators.latest import latest_per_key
 from starmart.plans.loading.wide_lines import cells, header_names, with_header
 from starmart.plans.placing import place_births
-from starmart.plans.publishing import Screened, write_screened
+from starmart.plans.publishing import Screened, dimensions, write_screened
 from starmart.plans.star import BIRTHS
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import Feeds
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 
 
@@ -63,11 +62,11 @@ def load_births(
     settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Load the home country's wide births files into `births`, splicing split series."""
-    feeds = Feeds(spark, data_dir)
-    cities = feeds["cities_population"]
-    screened = screen_birth_lines(feeds.lines("birth_lines", files), cities, settings)
-    parents = {"dim_times": quarter_calendar(spark, settings.calendar), "dim_cities": cities}
-    with Store(spark, target).release() as release:
+    feeds, store = Feeds(spark, data_dir), Store(spark, target)
+    parents = dimensions(store, feeds["cities_population"], settings.calendar)
+    with temporary_scratch(), store.release() as release:
+        lines = feeds.lines("birth_lines", files)
+        screened = screen_birth_lines(lines, parents["dim_cities"], settings)
         return write_screened(release, BIRTHS, screened, parents, strict)
 
 

@@ -5,14 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.calendar import quarter_calendar
 from starmart.operators.columns import column_types
-from starmart.operators.integrity import any_null
+from starmart.operators.integrity import any_null, enforce, orphans
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import with_fields
 from starmart.operators.table_spec import TableSpec
-from starmart.plans.publishing import Screened, write_screened
-from starmart.plans.star import CITY_LABEL, DIM_CITIES, GAZETTEER, POPULATION
+from starmart.plans.publishing import Screened, dimensions, write_screened
+from starmart.plans.star import CITY_LABEL, DIM_CITIES, FACTS, GAZETTEER, POPULATION
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import LINE_ORDER, Feeds
 from starmart.sources.store import Store
@@ -56,10 +55,17 @@ def load_cities(
     target: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load gazetteer files into `dim_cities`, deriving each city's label."""
+    """Load gazetteer files into `dim_cities`, deriving each city's label.
+
+    Files that lack a city which stored facts still use are refused; `merge_city_release` keeps it.
+    """
+    store = Store(spark, target)
     screened = screen_city_lines(Feeds(spark, data_dir).lines("city_lines", files))
-    with Store(spark, target).release() as release:
-        return write_screened(release, DIM_CITIES, screened, strict=strict)
+    with store.release() as release:
+        cities = write_screened(release, DIM_CITIES, screened, strict=strict)
+        for fact in (spec.name for spec in FACTS if spec.name in store):
+            enforce(orphans(store.read(fact), "city_id", cities, "id"), f"{fact} would lose cities")
+    return cities
 
 
 def load_population(
@@ -75,6 +81,7 @@ def load_population(
     cities, rejected = screen_city_lines(Feeds(spark, data_dir).lines("city_lines", files))
     screened = Screened(population_counts(cities), rejected)
     spec = population_spec(settings.snapshot_quarter)
-    parents = {"dim_times": quarter_calendar(spark, settings.calendar), "dim_cities": cities}
-    with Store(spark, target).release() as release:
+    store = Store(spark, target)
+    parents = dimensions(store, cities, settings.calendar)
+    with store.release() as release:
         return write_screened(release, spec, screened, parents, strict)

@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.quarters import in_years
-from starmart.operators.calendar import quarter_calendar
 from starmart.operators.columns import column_types
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import with_fields
 from starmart.plans.placing import place_earnings
-from starmart.plans.publishing import Screened, quarantine, write_checked, write_screened
-from starmart.plans.star import DIM_GENDER, EARNINGS, gender_codes, gender_id
+from starmart.plans.publishing import (
+    Screened,
+    dimensions,
+    quarantine,
+    write_checked,
+    write_screened,
+)
+from starmart.plans.star import DIM_GENDER, EARNINGS, gender_id
 from starmart.session import together
 from starmart.settings import AS_OF_2021, Settings
 from starmart.sources.feeds import LINE_ORDER, Feeds
+from starmart.sources.scratch import temporary_scratch
 from starmart.sources.store import Store
 
 # The fields of an earnings line, in file order.
@@ -58,16 +64,15 @@ def load_earnings(
     settings: Settings = AS_OF_2021,
 ) -> DataFrame:
     """Load earnings files into `earnings`, with keys in place of city and sex labels."""
-    feeds = Feeds(spark, data_dir)
-    cities, genders = feeds["cities_population"], gender_codes(spark)
-    screened = screen_earnings_lines(feeds.lines("earnings_lines", files), cities, settings)
-    calendar = quarter_calendar(spark, settings.calendar)
-    parents = {"dim_times": calendar, "dim_cities": cities, "dim_gender": genders}
-    with Store(spark, target).release() as release:
+    feeds, store = Feeds(spark, data_dir), Store(spark, target)
+    parents = dimensions(store, feeds["cities_population"], settings.calendar)
+    with temporary_scratch(), store.release() as release:
+        lines = feeds.lines("earnings_lines", files)
+        screened = screen_earnings_lines(lines, parents["dim_cities"], settings)
         written, _ = together(
             spark,
             lambda: write_screened(release, EARNINGS, screened, parents, strict),
-            lambda: write_checked(release, DIM_GENDER, genders),
+            lambda: write_checked(release, DIM_GENDER, parents["dim_gender"]),
         )
     return written
 

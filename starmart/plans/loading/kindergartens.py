@@ -17,7 +17,13 @@ from starmart.operators.reshape import unpivot_wide
 from starmart.plans.current import compact_phone, current_listings, service_id
 from starmart.plans.placing import place_kindergartens
 from starmart.plans.publishing import audit, quarantine
-from starmart.plans.star import COUNT_COLUMNS, GROUP_COLUMNS, KINDERGARTENS, PHONE_COLUMNS
+from starmart.plans.star import (
+    COUNT_COLUMNS,
+    DIM_CITIES,
+    GROUP_COLUMNS,
+    KINDERGARTENS,
+    PHONE_COLUMNS,
+)
 from starmart.session import together
 from starmart.sources.feeds import Feeds
 from starmart.sources.files import read_as_text
@@ -107,10 +113,10 @@ def load_kindergartens(
     spark: SparkSession, data_dir: str, *, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Clean the all-text directory into `kindergartens`, one typed row per service."""
-    feeds = Feeds(spark, data_dir)
-    directory, cities = feeds.as_landed("kindergartens"), feeds["cities_population"]
-    with Store(spark, target).release() as release:
-        return write_kindergartens(release, directory, cities, strict)
+    feeds, store = Feeds(spark, data_dir), Store(spark, target)
+    cities = store.read_or(DIM_CITIES.name, feeds["cities_population"])
+    with store.release() as release:
+        return write_kindergartens(release, feeds.as_landed("kindergartens"), cities, strict)
 
 
 def blanks_to_null(

@@ -114,7 +114,7 @@ def upsert_earnings(
 ) -> DataFrame:
     """Merge earnings files into the stored fact, telling new, changed and unchanged rows apart."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)
-    cities = feeds["cities_population"]
+    cities = store.read_or(DIM_CITIES.name, feeds["cities_population"])
 
     def staged() -> DataFrame:
         latest = current_earnings(feeds["earnings"], settings.calendar)

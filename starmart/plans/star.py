@@ -105,7 +105,8 @@ GAZETTEER = TableSpec(
     lengths=_CITY_LENGTHS,
 )
 
-TABLES = (DIM_TIMES, DIM_GENDER, DIM_CITIES, POPULATION, BIRTHS, EARNINGS, KINDERGARTENS)
+FACTS = (POPULATION, BIRTHS, EARNINGS, KINDERGARTENS)
+TABLES = (DIM_TIMES, DIM_GENDER, DIM_CITIES, *FACTS)
 
 
 def gender_codes(spark: SparkSession) -> DataFrame:

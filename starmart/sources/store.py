@@ -77,6 +77,10 @@ class Store:
         """The table as published now. Later releases do not change the DataFrame."""
         return self._listing(name).read(self.spark, self.root)
 
+    def read_or(self, name: str, otherwise: DataFrame) -> DataFrame:
+        """The table, or the given rows if the store does not have it."""
+        return self.read(name) if name in self else otherwise
+
     def read_or_create(
         self, name: str, first_rows: Callable[[], DataFrame], partition_by: str | None = None
     ) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.functions.quarters import Years
+from starmart.jobs import JOBS
 from starmart.operators.calendar import quarter_calendar
 from starmart.operators.columns import add_missing_columns, column_types
 from starmart.operators.integrity import IntegrityError
@@ -28,7 +29,7 @@ from starmart.plans.loading.warehouse import build_from_files, control_totals
 from starmart.plans.quality.deliveries import summarize_rejections
 from starmart.plans.reports.births import pivot_births_by_quarter
 from starmart.plans.reports.views import publish_report_views
-from starmart.plans.star import AGE_COLUMNS, DIM_CITIES, GROUP_COLUMNS, TABLES
+from starmart.plans.star import AGE_COLUMNS, DIM_CITIES, FACTS, GROUP_COLUMNS, TABLES
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from tests.support import (
@@ -184,6 +185,20 @@ def test_a_stopped_build_restarts_without_doubling_rows(spark, inputs, store, mo
     assert rows(loading.build_warehouse(spark, data, target=store.root)) == first
 
 
+def test_separate_loads_into_one_target_add_up_to_the_warehouse(spark, odd_dir, store):
+    loads = ["calendar_coverage", "load_cities", *(f"load_{spec.name}" for spec in FACTS)]
+    for name in [*loads, "load_cities"]:
+        JOBS[name](spark, odd_dir, target=store.root)
+    assert rows(control_totals(store)) == rows(loading.build_warehouse(spark, odd_dir))
+
+
+def test_cities_that_facts_use_cannot_be_loaded_away(spark, inputs, feeds, store):
+    loading.build_warehouse(spark, inputs(), target=store.root)
+    with pytest.raises(IntegrityError, match="would lose cities"):
+        loading.load_cities(spark, feeds(city_lines=file_lines(CITY_FILE[:2])), target=store.root)
+    assert values(store.read("dim_cities"), "id") == [1, 2]
+
+
 def test_a_snapshot_quarter_must_be_in_the_calendar(spark, inputs):
     def load(quarter):
         return loading.load_population(spark, inputs(), settings=Settings(snapshot_quarter=quarter))

@@ -1,4 +1,4 @@
-"""A second, independent statement of each exact job, in DuckDB SQL.
+"""A second, independent statement of what jobs return, in DuckDB SQL.
 
 `<job>.sql` lies beside the job's module and says plainly, with no regard for scale, what the job
 returns under its default settings. It may use the named subqueries of `crosscheck.sql`. The tests
@@ -11,7 +11,7 @@ from pathlib import Path
 
 
 def expected_sql(job: Callable) -> str | None:
-    """One DuckDB query over views named after the feeds; None if the job has no exact result."""
+    """One DuckDB query over views named after the feeds; None if the job has no SQL."""
     own = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return with_shared_subqueries(own.read_text("utf-8")) if own.exists() else None
 

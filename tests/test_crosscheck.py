@@ -1,4 +1,4 @@
-"""Every job in four situations; those with an exact result against their statement in SQL."""
+"""Every job in four situations; those that have a statement in SQL against it."""
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
@@ -10,7 +10,7 @@ from starmart.jobs import JOBS
 from tests.odd_feeds import odd_feeds
 from tests.support import expected_result, rows, session_settings, shrunk_thresholds, write_feeds
 
-# The inexact jobs that return rows even if the feeds have none.
+# The jobs without SQL that return rows even if the feeds have none.
 ROWS_WITHOUT_DATA = {"profile_directory_columns": 25, "approx_operators_per_region": 1}
 
 

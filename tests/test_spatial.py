@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.crosscheck import with_shared_subqueries
 from starmart.functions.geo import chord_km
 from starmart.operators import spatial
 from starmart.operators.spatial import (
@@ -15,6 +16,7 @@ from starmart.operators.spatial import (
     with_cluster,
     with_position,
 )
+from starmart.plans.reports.geography import urban_market_areas
 from starmart.plans.reports.siting import plan_new_sites
 from tests.support import (
     birth,
@@ -24,6 +26,7 @@ from tests.support import (
     haversine_km,
     listing,
     rows,
+    run_sql,
     values,
 )
 
@@ -128,3 +131,22 @@ def test_new_sites_go_to_the_largest_shortfalls(spark, feeds, places, either_siz
     assert rows(plan_new_sites(spark, data)) == [
         (place[0], place[3], place == site, site[0]) for place, site in serving.items()
     ]
+
+
+@pytest.mark.parametrize("source", ["odd", "sf0.01", "sf0.1"])
+def test_market_areas_total_the_towns_a_search_connects(spark, odd_dir, samples, request, source):
+    data_dir = odd_dir if source == "odd" else str(samples / source)
+    if source != "sf0.1":
+        request.getfixturevalue("as_if_large")
+    home_towns = """
+        SELECT id, coalesce(population, 0), coalesce(facilities, 0)
+        FROM located LEFT JOIN supply ON city_id = id WHERE country = 'Homeland'"""
+    _, records = run_sql(with_shared_subqueries(home_towns), data_dir)
+    _, steps = run_sql(with_shared_subqueries("FROM distances WHERE km <= 3"), data_dir)
+    towns = {town: counts for town, *counts in records}
+
+    expected = []
+    for area in connected_groups([(a, b) for a, b, _ in steps if a in towns and b in towns]):
+        totals = [sum(counts) for counts in zip(*map(towns.get, area))]
+        expected += [(town, min(area), len(area), *totals) for town in area]
+    assert rows(urban_market_areas(spark, data_dir)) == sorted(expected)

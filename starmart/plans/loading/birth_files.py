@@ -10,7 +10,7 @@ from starmart.operators.ordering import with_running_total
 from starmart.plans.loading.wide_lines import cells, header_names, headers, with_header
 from starmart.plans.publishing import quarantine
 from starmart.session import together
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.inline import inline_table
 from starmart.sources.store import Store
@@ -149,7 +149,7 @@ def gate_birth_files(spark: SparkSession, data_dir: str, *, target: str | None =
 
 
 def audit_spliced_series(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Show overlaps, holes and the jump at the seam of each series split by a boundary change."""
     lines = Feeds(spark, data_dir)["birth_lines"]

@@ -13,7 +13,7 @@ from starmart.plans.current import QUARTER_COLUMNS, SERIES
 from starmart.plans.placing import place_births
 from starmart.plans.publishing import write_checked
 from starmart.plans.star import BIRTHS, GAZETTEER
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.files import read_typed, read_wide
 from starmart.sources.store import Store
 
@@ -49,7 +49,7 @@ def copy_gazetteer(spark: SparkSession, path: str, *, target: str | None = None)
 
 
 def copy_birth_panel(
-    spark: SparkSession, path: str, target: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, path: str, target: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Copy wide births files that share one header into `births`, by the target's `gazetteer`."""
     store = Store(spark, target)

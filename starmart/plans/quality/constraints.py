@@ -19,7 +19,7 @@ from starmart.operators.integrity import (
 from starmart.operators.reshape import stack_labelled
 from starmart.plans.current import service_id
 from starmart.plans.star import CITY_LABEL, gender_codes
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds, Tables
 
 _LONGEST_KEY = 3
@@ -111,7 +111,7 @@ def check_unique_city_labels(
 
 
 def check_foreign_keys(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, strict: bool = False, settings: Settings = Settings()
 ) -> DataFrame:
     """List the values in the feeds that no dimension row answers to."""
     found = dangling_values(Feeds(spark, data_dir), settings.calendar)

@@ -12,7 +12,7 @@ from starmart.plans.loading.cities import screen_city_lines
 from starmart.plans.loading.earnings import screen_earnings_lines
 from starmart.plans.placing import PLACED_GROUPS, place_births
 from starmart.plans.star import BIRTHS
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds, Tables
 
 
@@ -63,14 +63,14 @@ def birth_restatements(feeds: Tables, settings: Settings) -> DataFrame:
 
 
 def summarize_rejections(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Count what the three file loads would refuse, by reason, to take up with the publishers."""
     return rejection_counts(Feeds(spark, data_dir), settings)
 
 
 def reconcile_birth_files(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Count, per quarter, the staged births that new files add to, confirm or restate."""
     return birth_restatements(Feeds(spark, data_dir), settings)

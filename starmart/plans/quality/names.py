@@ -11,7 +11,7 @@ from starmart.operators.spelling import match_within_one_edit
 from starmart.plans.current import current_listings
 from starmart.plans.placing import place_births, place_earnings, place_kindergartens
 from starmart.plans.star import gender_id
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds, Tables
 from starmart.sources.scratch import materialize
 
@@ -108,7 +108,7 @@ def resolve_earnings_keys(
     *,
     stop_on_unknown: bool = False,
     stop_on_ambiguous: bool = False,
-    settings: Settings = AS_OF_2021,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Replace the city and sex labels of staged earnings by keys, flagging what went wrong."""
     feeds = Feeds(spark, data_dir)
@@ -121,14 +121,14 @@ def resolve_earnings_keys(
 
 
 def unmatched_city_names(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """List the city names of each feed that the gazetteer does not know."""
     return unmatched_names(Feeds(spark, data_dir), settings.home_country)
 
 
 def ambiguous_city_names(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """List the names that cities share, and whether the lookup sends kindergartens abroad."""
     feeds = Feeds(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import or_zero
 from starmart.functions.quarters import Years, quarter_index, quarter_label
 from starmart.plans.current import SERIES, current_births, current_earnings, is_birth_figure
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 
 
@@ -95,14 +95,14 @@ def pay_outliers(earnings: DataFrame, years: Years, factor: int = 5) -> DataFram
 
 
 def find_series_gaps(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Find the missing quarters of each births series, which trend reports jump over."""
     return series_gaps(Feeds(spark, data_dir)["births"], settings.calendar)
 
 
 def find_series_breaks(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Find the quarters in which a births series doubles or halves, as at a boundary change."""
     return series_breaks(Feeds(spark, data_dir)["births"], settings.calendar)
@@ -114,7 +114,7 @@ def birth_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_pay_outliers(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Find weekly pay that cannot be right, such as a yearly amount or a zero."""
     return pay_outliers(Feeds(spark, data_dir)["earnings"], settings.calendar)

@@ -14,7 +14,7 @@ from starmart.plans.placing import PLACED_GROUPS, births_by_city, place_births
 from starmart.plans.publishing import Screened, quarantine
 from starmart.plans.star import CITY_LABEL
 from starmart.session import together
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.files import write_delimited
 from starmart.sources.scratch import materialize, scratch_folder
@@ -146,7 +146,7 @@ def births_star(births: DataFrame, cities: DataFrame, years: Years) -> Screened:
 
 
 def birth_growth_history(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Every city's births in every year, each with five successive year-on-year changes."""
     return growth_history(Feeds(spark, data_dir)["births"], settings.calendar)
@@ -157,7 +157,7 @@ def pivot_births_by_quarter(
     data_dir: str,
     *,
     folder: str | None = None,
-    settings: Settings = AS_OF_2021,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Export births with a column per quarter, as comma-separated files in a new folder."""
     rows = materialize(quarter_columns(Feeds(spark, data_dir)["births"], settings.calendar))
@@ -166,7 +166,7 @@ def pivot_births_by_quarter(
 
 
 def births_region_rollup(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Yearly births by region, with subtotals by country and a grand total."""
     feeds = Feeds(spark, data_dir)
@@ -174,7 +174,7 @@ def births_region_rollup(
 
 
 def top_growth_per_region(
-    spark: SparkSession, data_dir: str, *, top: int = 3, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, top: int = 3, settings: Settings = Settings()
 ) -> DataFrame:
     """The cities of each region whose births grew most over the last five years."""
     feeds, years = Feeds(spark, data_dir), Years(settings.report_year - 5, settings.report_year)
@@ -182,14 +182,14 @@ def top_growth_per_region(
 
 
 def rolling_child_cohort(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """The number of children of kindergarten age in each city, quarter by quarter."""
     return child_cohorts(Feeds(spark, data_dir)["births"], settings.calendar)
 
 
 def birth_rate_per_thousand(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Yearly births per 1,000 residents, by the population known at the end of each year."""
     feeds = Feeds(spark, data_dir)
@@ -202,7 +202,7 @@ def export_births_star(
     data_dir: str,
     *,
     target: str | None = None,
-    settings: Settings = AS_OF_2021,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Publish births with calendar and city attributes for dashboards, partitioned by year."""
     feeds = Feeds(spark, data_dir)

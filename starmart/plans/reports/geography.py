@@ -7,7 +7,7 @@ from starmart.functions.numbers import or_zero, ratio
 from starmart.operators.joins import with_group_totals
 from starmart.operators.spatial import nearest_within, totals_within, with_cluster, with_position
 from starmart.plans.placing import cities_of, city_supply
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def market_areas(
 
 
 def unserved_cities(
-    spark: SparkSession, data_dir: str, *, radius_km: float = 50.0, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, radius_km: float = 50.0, settings: Settings = Settings()
 ) -> DataFrame:
     """List the home cities without a kindergarten, each with the nearest city that has one."""
     feeds = Feeds(spark, data_dir)
@@ -72,7 +72,7 @@ def unserved_cities(
 
 
 def catchment_capacity(
-    spark: SparkSession, data_dir: str, *, radius_km: float = 25.0, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, radius_km: float = 25.0, settings: Settings = Settings()
 ) -> DataFrame:
     """Residents and kindergarten places within commuting distance of each home city."""
     feeds = Feeds(spark, data_dir)
@@ -81,7 +81,7 @@ def catchment_capacity(
 
 
 def urban_market_areas(
-    spark: SparkSession, data_dir: str, *, step_km: float = 3.0, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, step_km: float = 3.0, settings: Settings = Settings()
 ) -> DataFrame:
     """Merge adjoining home towns into market areas, with their residents and kindergartens."""
     feeds = Feeds(spark, data_dir)

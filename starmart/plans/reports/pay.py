@@ -9,7 +9,7 @@ from starmart.operators.ordering import with_ranks
 from starmart.plans.current import current_earnings, pay_column, pay_figures, quarterly_pay
 from starmart.plans.placing import PLACED_GROUPS, place_earnings
 from starmart.plans.star import FEMALE, MALE
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.scratch import materialize
 
@@ -121,7 +121,7 @@ def pay_quantiles(earnings: DataFrame, years: Years) -> DataFrame:
 
 
 def report_living_standard(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Rank home cities by last year's mean weekly pay."""
     feeds = Feeds(spark, data_dir)
@@ -129,14 +129,14 @@ def report_living_standard(
 
 
 def gender_pay_gap(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """How much less women earn than men, per city and year."""
     return pay_gaps(Feeds(spark, data_dir)["earnings"], settings.calendar)
 
 
 def overtime_share(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Overtime pay as a percentage of ordinary pay, per home region, year and sex."""
     feeds = Feeds(spark, data_dir)
@@ -144,14 +144,14 @@ def overtime_share(
 
 
 def pay_trend_fit(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Fit a line to each city's pay of the last five years, and extend it by a year."""
     return pay_lines(Feeds(spark, data_dir)["earnings"], settings.trailing_years(5))
 
 
 def approx_pay_quantiles(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """The approximate 10th, 50th and 90th percentile of city pay, per quarter and sex."""
     return pay_quantiles(Feeds(spark, data_dir)["earnings"], settings.calendar)

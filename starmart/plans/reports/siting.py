@@ -10,7 +10,7 @@ from starmart.plans.current import births_in, recent_home_births
 from starmart.plans.placing import births_by_city, cities_of, city_supply
 from starmart.plans.reports.pay import pay_by_city
 from starmart.plans.star import FEMALE, MALE, gender_id
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds, Tables
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
@@ -152,7 +152,7 @@ def site_plan(feeds: Tables, settings: Settings, radius_km: float) -> DataFrame:
 
 
 def report_city_overview(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """One dashboard row per home city: births, kindergartens, coverage, density and pay."""
     return city_overview(Feeds(spark, data_dir), settings)
@@ -163,7 +163,7 @@ def rank_promising_cities(
     data_dir: str,
     *,
     target: str | None = None,
-    settings: Settings = AS_OF_2021,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Rank home cities for a new kindergarten by coverage, density, birth growth and pay."""
     ranking = promising_cities(city_measures(Feeds(spark, data_dir), settings))
@@ -171,14 +171,14 @@ def rank_promising_cities(
 
 
 def pay_supply_correlation(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Whether better-paid cities have more kindergartens per resident, region by region."""
     return pay_against_supply(Feeds(spark, data_dir), settings)
 
 
 def plan_new_sites(
-    spark: SparkSession, data_dir: str, *, radius_km: float = 25.0, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, radius_km: float = 25.0, settings: Settings = Settings()
 ) -> DataFrame:
     """Choose cities for new kindergartens by unmet demand, far enough apart not to compete."""
     return site_plan(Feeds(spark, data_dir), settings, radius_km)

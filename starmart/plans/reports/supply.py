@@ -15,7 +15,7 @@ from starmart.plans.current import (
 )
 from starmart.plans.placing import births_by_city, kindergartens_by_city, place_kindergartens
 from starmart.plans.star import AGE_COLUMNS
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.scratch import materialize
 
@@ -154,7 +154,7 @@ def report_free_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrolment_by_birth_cohort(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """The share of each city's children of each age who are enrolled."""
     feeds = Feeds(spark, data_dir)
@@ -163,7 +163,7 @@ def enrolment_by_birth_cohort(
 
 
 def under_two_coverage(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Places for children under two against recent births, also in cities that offer none."""
     feeds = Feeds(spark, data_dir)
@@ -178,7 +178,7 @@ def capacity_rank_in_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capacity_by_quarter(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Each city's open kindergartens and places at the end of each quarter of the current year."""
     feeds = Feeds(spark, data_dir)

@@ -16,7 +16,7 @@ from starmart.plans.loading.cities import population_counts
 from starmart.plans.loading.warehouse import DEFAULT_NAMESPACE, RawInputs, write_warehouse
 from starmart.plans.placing import PLACED_GROUPS, city_supply, place_births, place_earnings
 from starmart.plans.star import TABLES
-from starmart.settings import AS_OF_2021, Settings
+from starmart.settings import Settings
 from starmart.sources.catalog import create_view, qualified
 from starmart.sources.feeds import Feeds
 from starmart.sources.store import Store
@@ -29,6 +29,7 @@ CAPACITY_VIEW = "analysis_of_free_places"
 # Reports look back this many complete years: those in which today's under-fives were born.
 SPAN = 5
 
+_CURRENT_YEAR = "(SELECT least(year(current_date()), max(calendar_year) + 1) FROM {dim_times})"
 # The reports' inputs in terms of the stored tables.
 _STORED_INPUTS = {
     "cities": "{dim_cities}",
@@ -135,9 +136,10 @@ def birth_trend(
     births: DataFrame, cities: DataFrame, settings: Settings = Settings(), top: int = 10
 ) -> DataFrame:
     """`birth_trend_sql` on the staged feeds."""
+    years = Years(settings.first_year, settings.trailing_years(1).last)
     return births.sparkSession.sql(
         birth_trend_sql(top),
-        yearly_births=_placed_years(births, cities, settings.calendar),
+        yearly_births=_placed_years(births, cities, years),
         cities=cities,
         as_of_year=settings.current_year,
     )
@@ -147,7 +149,8 @@ def salary_trend(
     earnings: DataFrame, cities: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """`salary_trend_sql` on the staged feeds."""
-    pay = quarterly_pay(pay_figures(earnings, settings.calendar))
+    years = Years(settings.first_year, settings.trailing_years(SPAN).last)
+    pay = quarterly_pay(pay_figures(earnings, years))
     return earnings.sparkSession.sql(
         salary_trend_sql(),
         quarterly_pay=place_earnings(pay, cities, settings.home_country, **PLACED_GROUPS),
@@ -188,12 +191,12 @@ def capacity_coverage(
 def create_report_views(spark: SparkSession, namespace: str, settings: Settings) -> None:
     """Create or replace the four views beside the stored tables of a namespace.
 
-    Without an `as_of_year` the views read the clock each time they are queried.
+    Without an `as_of_year` the views read the clock and the stored calendar on each query.
     """
     tables = {spec.name: qualified(namespace, spec.name) for spec in TABLES}
     snapshot = quote_text(settings.snapshot_quarter)
     inputs = {name: sql.format(**tables, snapshot=snapshot) for name, sql in _STORED_INPUTS.items()}
-    inputs["as_of_year"] = settings.as_of_year or "year(current_date())"
+    inputs["as_of_year"] = settings.as_of_year or _CURRENT_YEAR.format(**tables)
     inputs["country"] = quote_text(settings.home_country)
     views = {
         BIRTHS_VIEW: birth_trend_sql(),
@@ -225,7 +228,7 @@ def headline_figures(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def report_birth_trend(
-    spark: SparkSession, data_dir: str, *, top: int = 10, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, top: int = 10, settings: Settings = Settings()
 ) -> DataFrame:
     """The cities with the most births last year, each with five year-on-year changes."""
     feeds = Feeds(spark, data_dir)
@@ -234,7 +237,7 @@ def report_birth_trend(
 
 
 def report_salary_trend(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """The quarterly change in each home city's mean weekly pay over the last five years."""
     feeds = Feeds(spark, data_dir)
@@ -243,7 +246,7 @@ def report_salary_trend(
 
 
 def report_facility_count(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """The population and the number of kindergartens of each home city that has any."""
     feeds = Feeds(spark, data_dir)
@@ -252,7 +255,7 @@ def report_facility_count(
 
 
 def report_facility_density(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Kindergartens per 10,000 residents in each home city that has any."""
     feeds = Feeds(spark, data_dir)
@@ -263,7 +266,7 @@ def report_facility_density(
 
 
 def report_capacity_coverage(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """The share of each city's children born in the last five years who could get a place."""
     feeds = Feeds(spark, data_dir)
@@ -272,7 +275,7 @@ def report_capacity_coverage(
 
 
 def report_capacity_as_written(
-    spark: SparkSession, data_dir: str, *, settings: Settings = AS_OF_2021
+    spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """The coverage report with both sums inflated by pairing, to reconcile with older figures."""
     feeds = Feeds(spark, data_dir)
@@ -287,7 +290,7 @@ def publish_report_views(
     target: str | None = None,
     namespace: str = DEFAULT_NAMESPACE,
     strict: bool = False,
-    settings: Settings = AS_OF_2021,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Go from raw inputs to four catalog views over the warehouse, and return their figures."""
     inputs = RawInputs.from_feeds(Feeds(spark, data_dir))

@@ -1,5 +1,6 @@
 """The parameters that all jobs share: home country, calendar span and reporting year."""
 
+import warnings
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,8 +12,8 @@ class Settings:
     """What the warehouse covers and which year its reports look back from.
 
     Reports cover complete years, so the last one they show is `as_of_year - 1`. Without an
-    `as_of_year` they follow the clock. A city whose boundary changed arrives as two columns of
-    a births file, named with `old_series_suffix` and `new_series_suffix`.
+    `as_of_year` they follow the clock, as far as the calendar goes. A city whose boundary changed
+    arrives as two columns of a births file, named with `old_series_suffix` and `new_series_suffix`.
     """
 
     home_country: str = "Homeland"
@@ -31,7 +32,9 @@ class Settings:
     @property
     def current_year(self) -> int:
         """The year that reports look back from."""
-        return date.today().year if self.as_of_year is None else self.as_of_year
+        if self.as_of_year is not None:
+            return self.as_of_year
+        return min(date.today().year, self.last_year + 1)
 
     @property
     def report_year(self) -> int:
@@ -39,11 +42,13 @@ class Settings:
         return self.current_year - 1
 
     def trailing_years(self, count: int) -> Years:
-        """The last `count` complete years, as far as the calendar holds them."""
-        return Years(
-            max(self.first_year, self.current_year - count), min(self.last_year, self.report_year)
-        )
-
-
-# Jobs default to the first year after the calendar, so that their results do not age.
-AS_OF_2021 = Settings(as_of_year=2021)
+        """The last `count` complete years that the calendar holds, with a warning if it lacks any."""
+        wanted = Years(self.current_year - count, self.report_year)
+        held = Years(max(self.first_year, wanted.first), min(self.last_year, wanted.last))
+        if held != wanted:
+            warnings.warn(
+                f"a report on {wanted.first} to {wanted.last} covers only what the calendar of "
+                f"{self.first_year} to {self.last_year} holds",
+                stacklevel=2,
+            )
+        return held

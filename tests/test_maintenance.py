@@ -12,7 +12,7 @@ from starmart.plans import maintenance
 from starmart.plans.loading.warehouse import build_warehouse, check_warehouse, control_totals
 from starmart.plans.maintenance.city_keys import ROW_COUNTS, apply_rekeys, child_tables
 from starmart.plans.maintenance.merges import yearly_totals
-from starmart.settings import AS_OF_2021
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from tests.support import (
     assert_matches_sql,
@@ -65,7 +65,7 @@ def test_refreshed_totals_equal_totals_from_all_rows(spark, feeds, store):
         (2018, 5, None),
         (2019, 5, 6),
     ]
-    from_scratch = yearly_totals(Feeds(spark, data)["births"], AS_OF_2021.calendar)
+    from_scratch = yearly_totals(Feeds(spark, data)["births"], Settings().calendar)
     assert rows(store.read("yearly_births")) == rows(from_scratch)
     assert sum("calendar_year=2017" in path.parts for path in data_files(store)) == 1
 

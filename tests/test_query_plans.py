@@ -11,7 +11,7 @@ from starmart.operators.sizing import across_all_cores
 from starmart.plans import reports
 from starmart.plans.current import current_listings, pay_figures, quarterly_pay, yearly_births
 from starmart.plans.placing import place_kindergartens
-from starmart.settings import AS_OF_2021
+from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from tests.support import physical_plan, session_settings
 
@@ -36,7 +36,7 @@ def test_no_job_needs_a_cross_join_a_global_window_or_python_per_row(spark, samp
 
 
 def test_versions_are_reduced_before_their_single_shuffle(sample):
-    years = AS_OF_2021.calendar
+    years = Settings().calendar
     settled = {
         "row_number\\(\\), 1, Partial": current_listings(sample["kindergartens"]),
         "partial_max_by\\(births_count": yearly_births(sample["births"], years),

@@ -1,7 +1,10 @@
 """The headline reports on cases small enough to work out by hand."""
 
+from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from starmart.plans import reports
 from starmart.settings import Settings
 from tests.support import birth, city, listing, pay, rows
@@ -19,7 +22,20 @@ def test_the_birth_trend_jumps_empty_years_and_never_divides_by_zero(spark, feed
 
     earlier = reports.report_birth_trend(spark, data, settings=Settings(as_of_year=2016))
     assert rows(earlier, "current_births", "prev_year1") == [(5, "0.00%")]
-    assert rows(reports.report_birth_trend(spark, data, settings=Settings())) == []
+    named = Settings(home_country="Homeland")
+    assert rows(reports.report_birth_trend(spark, data, settings=named)) == expected
+
+
+def test_reports_look_back_from_today_or_from_the_end_of_the_calendar():
+    assert Settings().current_year == 2021
+    assert Settings(last_year=9000).current_year == date.today().year
+    assert Settings(as_of_year=2030).current_year == 2030
+
+
+@pytest.mark.parametrize("report", [reports.report_capacity_coverage, reports.report_birth_trend])
+def test_a_span_that_leaves_the_calendar_is_reported(spark, feeds, report):
+    with pytest.warns(UserWarning, match="to 2023 covers only .* 1991 to 2020"):
+        report(spark, feeds(), settings=Settings(as_of_year=2024))
 
 
 def test_ties_for_the_top_ten_go_by_name_with_nulls_last(spark, feeds):

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from starmart import streaming
 from starmart.crosscheck import expected_sql
 from starmart.jobs import JOBS
-from starmart.settings import AS_OF_2021
+from starmart.settings import Settings
 from starmart.sources.feeds import SCHEMAS
 from starmart.streaming import keyed_table
 from starmart.streaming.births import birth_totals, start_birth_totals
@@ -62,7 +62,7 @@ def test_a_running_stream_on_rocksdb_picks_up_a_late_revision(spark, feeds, stor
     births = spark.readStream.schema(SCHEMAS["births"]).parquet(str(inbox))
     provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
-        query = start_birth_totals(births, store, AS_OF_2021.calendar, every="100 milliseconds")
+        query = start_birth_totals(births, store, Settings().calendar, every="100 milliseconds")
     try:
         for row_id, count, expected in [(2, 5, 5), (3, None, None), (1, 9, None)]:
             delivery = feeds(births=[birth("A", "1995Q1", count, row_id=row_id)])

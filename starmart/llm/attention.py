@@ -15,6 +15,8 @@ import numpy as np
 
 # Logits are cut off here, which spares each softmax the search for its maximum.
 _LOGIT_LIMIT = 30.0
+# BLAS multiplies blocks of this many rows in place, twice as fast as a tall matrix that it repacks.
+_BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -34,11 +36,9 @@ class Architecture:
     def dense_shapes(self) -> dict[str, tuple[int, ...]]:
         return {
             "query": (self.width, self.width),
-            "own": (self.hidden, self.width),
-            "context": (self.hidden, self.width),
-            "output": (self.classes, self.hidden),
-            "hidden_bias": (self.hidden, 1),
-            "output_bias": (self.classes, 1),
+            "hidden": (2 * self.width + 1, self.hidden),
+            "output": (self.hidden, self.classes),
+            "output_bias": (self.classes,),
             "distance_bias": (self.window,),
         }
 
@@ -56,7 +56,7 @@ class Architecture:
         shape = (vocabulary + self.dense_rows(), self.width)
         weights = np.random.default_rng(seed).normal(0, self.width**-0.5, shape).astype(np.float32)
         dense = self.dense_views(weights[vocabulary:])
-        dense.hidden_bias[:], dense.output_bias[:] = 0, 0
+        dense.hidden[-1], dense.output_bias[:] = 0, 0
         dense.distance_bias[:] = -np.log1p(np.abs(np.arange(self.window) - 1))
         return weights
 
@@ -71,6 +71,7 @@ class AttentionBlock:
         places = np.arange(architecture.window)
         self.distance = np.maximum(places[:, None] - places, 0)
         self.causal = np.tri(architecture.window, dtype=weights.dtype)
+        self._slots = np.empty(len(weights), np.intp)
 
     def log_probabilities(
         self, ids: np.ndarray, classes: np.ndarray, padding: np.ndarray
@@ -80,7 +81,7 @@ class AttentionBlock:
         The first `padding` positions of a window lie before its text, and are masked.
         """
         state = self._forward(ids, classes.shape[1], padding)
-        picked = state.odds[classes.reshape(-1), np.arange(classes.size)]
+        picked = state.odds.take(self._cells_of(classes))
         return np.log(picked / state.total).reshape(classes.shape)
 
     def gradient(
@@ -93,67 +94,95 @@ class AttentionBlock:
         counted = counted.reshape(-1).astype(self.weights.dtype)
 
         d_logits = state.odds
-        d_logits *= counted / state.total
-        d_logits[classes.reshape(-1), np.arange(classes.size)] -= counted
-        into.output[:], into.output_bias[:, 0] = d_logits @ state.hidden.T, d_logits @ counted
-        d_hidden = dense.output.T @ d_logits
-        d_hidden *= state.hidden > 0
-        into.own[:], into.context[:] = d_hidden @ state.own, d_hidden @ state.context
-        into.hidden_bias[:, 0] = d_hidden @ counted
-
-        d_context = (d_hidden.T @ dense.context).reshape(state.x.shape)
+        d_logits *= (counted / state.total)[:, None]
+        np.subtract.at(d_logits.reshape(-1), self._cells_of(classes), counted)
+        into.output[:], into.output_bias[:] = _outer_sum(state.hidden, d_logits), counted @ d_logits
+        is_active = state.hidden > 0
+        d_hidden = _times(d_logits, dense.output.T, out=state.hidden)
+        d_hidden *= is_active
+        into.hidden[:] = _outer_sum(state.inputs, d_hidden)
+
+        d_x = _times(d_hidden, dense.hidden[:width].T).reshape(state.x.shape)
+        d_context = _times(d_hidden, dense.hidden[width:-1].T).reshape(state.x.shape)
         d_scores = d_context @ state.keys
-        d_scores -= np.einsum("nqk,nqk->nq", d_scores, state.attention)[..., None]
+        d_scores -= _times(d_scores * state.attention, np.ones_like(self.causal))
         d_scores *= state.attention
         into.distance_bias[:] = np.bincount(self.distance.flat, d_scores.sum(axis=0).flat)
-        d_queries = (d_scores @ state.x).reshape(-1, width)
-        into.query[:] = state.own.T @ d_queries
+        d_queries = d_scores @ state.x
+        into.query[:] = _outer_sum(state.x, d_queries)
 
-        d_x = state.attention.swapaxes(1, 2) @ d_context
+        d_x += state.attention.swapaxes(1, 2) @ d_context
         d_x += d_scores.swapaxes(1, 2) @ state.queries
-        d_x += (d_hidden.T @ dense.own + d_queries @ dense.query.T).reshape(d_x.shape)
-        rows, row_of_id = np.unique(ids.reshape(-1).astype(np.int32), return_inverse=True)
-        by_row = np.zeros(len(rows) * width, self.weights.dtype)
-        cells = np.arange(len(by_row)).reshape(-1, width).take(row_of_id, axis=0)
-        np.add.at(by_row, cells.reshape(-1), d_x.reshape(-1))
-        return np.hstack([rows, self.dense_rows]), np.vstack([by_row.reshape(-1, width), by_dense])
+        d_x += _times(d_queries, dense.query.T)
+        rows, by_row = self._sum_by_id(ids.reshape(-1), d_x)
+        return np.concatenate([rows, self.dense_rows]), np.concatenate([by_row, by_dense])
 
     def _forward(
         self, ids: np.ndarray, scored: int, padding: np.ndarray | None = None
     ) -> SimpleNamespace:
-        """The activations of the last `scored` positions. From `hidden` on, a column is a token."""
-        dense, width, window = self.dense, self.size.width, self.size.window
+        """The activations of the last `scored` positions. From `hidden` on, a row is a position."""
+        dense, width = self.dense, self.size.width
         x = self.weights.take(ids, axis=0)
-        own, keys = x[:, -scored:].reshape(-1, width), np.ascontiguousarray(x.swapaxes(1, 2))
-        queries = (own @ dense.query).reshape(len(ids), scored, width)
+        keys, queries = np.ascontiguousarray(x.swapaxes(1, 2)), x[:, -scored:] @ dense.query
 
         attention = _exp_in_place(queries @ keys)
         attention *= (np.exp(dense.distance_bias)[self.distance] * self.causal)[-scored:]
         if padding is not None:
-            padded = np.flatnonzero(padding)
-            attention[padded] *= np.arange(window) >= padding[padded, None, None]
-        by_query = attention.reshape(-1, window)
-        by_query /= by_query @ np.ones((window, window), x.dtype)
-        context = (attention @ x).reshape(-1, width)
-
-        hidden = np.hstack([dense.own, dense.context]) @ np.hstack([own, context]).T
-        hidden += dense.hidden_bias
-        np.clip(hidden, 0, np.inf, out=hidden)
-        logits = dense.output @ hidden
+            (padded,) = padding.nonzero()
+            attention[padded] *= np.arange(self.size.window) >= padding[padded, None, None]
+        attention /= _times(attention, np.ones_like(self.causal))
+
+        # The hidden layer sees the position's own embedding, its context, and a 1 for the bias.
+        inputs = np.empty((len(ids), scored, len(dense.hidden)), x.dtype)
+        inputs[..., :width], inputs[..., -1] = x[:, -scored:], 1
+        np.matmul(attention, x, out=inputs[..., width:-1])
+        hidden = _times(inputs.reshape(-1, len(dense.hidden)), dense.hidden)
+        hidden.clip(0, np.inf, out=hidden)
+        logits = _times(hidden, dense.output)
         logits += dense.output_bias
         odds = _exp_in_place(logits)
         return SimpleNamespace(
             x=x,
-            own=own,
             keys=keys,
             queries=queries,
             attention=attention,
-            context=context,
+            inputs=inputs,
             hidden=hidden,
             odds=odds,
-            total=odds.sum(axis=0),
+            total=odds @ np.ones_like(dense.output_bias),
         )
 
+    def _cells_of(self, classes: np.ndarray) -> np.ndarray:
+        """Where each position's class lies in the flattened odds."""
+        return np.arange(0, classes.size * self.size.classes, self.size.classes) + classes.ravel()
+
+    def _sum_by_id(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ids, found without sorting, and the sum of each one's vectors."""
+        self._slots[ids] = places = np.arange(len(ids))
+        distinct = ids[self._slots.take(ids) == places]
+        self._slots[distinct] = places[: len(distinct)]
+        sums = np.zeros((len(distinct), self.size.width), vectors.dtype)
+        cells = np.arange(sums.size).reshape(sums.shape).take(self._slots.take(ids), axis=0)
+        np.add.at(sums.reshape(-1), cells.reshape(-1), vectors.reshape(-1))
+        return distinct, sums
+
 
 def _exp_in_place(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+
+
+def _blocks(vectors: np.ndarray) -> np.ndarray:
+    length = vectors.shape[-1]
+    return vectors.reshape(-1, math.gcd(vectors.size // length, _BLOCK_ROWS), length)
+
+
+def _times(vectors: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """`vectors @ matrix`."""
+    out = None if out is None else _blocks(out)
+    product = np.matmul(_blocks(vectors), np.ascontiguousarray(matrix), out=out)
+    return product.reshape(*vectors.shape[:-1], -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of paired vectors."""
+    return (_blocks(left).swapaxes(1, 2) @ _blocks(right)).sum(axis=0)

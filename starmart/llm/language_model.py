@@ -61,7 +61,7 @@ class LanguageModel:
             classes = self.class_of.take(batch.targets)
             logs = self.log_share.take(batch.targets)
             logs += block.log_probabilities(batch.ids, classes, batch.padding)
-            np.add.at(totals, batch.texts, np.einsum("nq,nq->n", logs, batch.counted))
+            np.add.at(totals, batch.texts, (logs * batch.counted) @ np.ones(self.size.stride))
         return totals / np.log(10)
 
     def trained_weights(
@@ -76,7 +76,8 @@ class LanguageModel:
                 classes = self.class_of.take(batch.targets)
                 rows, gradient = block.gradient(batch.ids, classes, batch.counted)
                 squares[rows] = summed = squares.take(rows, axis=0) + gradient * gradient
-                block.weights[rows] -= learning_rate * gradient / np.sqrt(summed)
+                step = learning_rate * gradient / np.sqrt(summed)
+                block.weights[rows] = block.weights.take(rows, axis=0) - step
                 steps += 1
         return block.weights, steps
 

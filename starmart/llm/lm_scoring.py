@@ -18,7 +18,7 @@ from starmart.llm import unigrams
 from starmart.llm.attention import Architecture
 from starmart.llm.batches import slices
 from starmart.llm.language_model import LanguageModel
-from starmart.llm.tokens import Subwords, Tokens, unpack_ids
+from starmart.llm.tokens import Subwords, Tokens, pack_ids, unpack_ids
 from starmart.sources.scratch import scratch_folder
 
 _HELD_OUT = -1
@@ -75,8 +75,10 @@ def _store_encoded(
     """Subword `ids` and partial base scores, with a folder for each `share` of the training."""
     schema = f"{texts.drop('text').schema.toDDL()}, {unigrams.PARTIAL_SCORES}, ids binary"
     share = F.when(F.col("held_out"), _HELD_OUT).otherwise(F.col("row") % shares).cast("int")
+    spellings = subwords.spell(frequent.words)
+    encode = partial(_encode_batches, subwords=subwords, frequent=frequent, spellings=spellings)
     encoded = (
-        texts.mapInArrow(partial(_encode_batches, subwords=subwords, frequent=frequent), schema)
+        texts.mapInArrow(encode, schema)
         .withColumn("row", F.monotonically_increasing_id())
         .withColumn("share", share)
     )
@@ -129,13 +131,21 @@ def _averaged(weights: np.ndarray, changes: DataFrame) -> np.ndarray:
 
 
 def _encode_batches(
-    batches: Iterator[pa.RecordBatch], subwords: Subwords, frequent: unigrams.FrequentWords
+    batches: Iterator[pa.RecordBatch],
+    subwords: Subwords,
+    frequent: unigrams.FrequentWords,
+    spellings: pa.ListArray,
 ) -> Iterator[pa.RecordBatch]:
+    """The frequent words come with their `spellings`, so only the others are cut into subwords."""
     for batch in slices(batches, "text"):
         tokens = Tokens.of(batch["text"])
-        carried = {name: batch[name] for name in ("doc_id", "held_out")}
+        places = frequent.places(tokens)
+        spelt = pa.concat_arrays([spellings, subwords.spell(tokens.distinct.filter(places < 0))])
+        own = np.where(places < 0, len(spellings) + np.cumsum(places < 0) - 1, places)
         yield pa.record_batch(
-            carried | frequent.partial_scores(tokens) | {"ids": subwords.encode(tokens)}
+            {name: batch[name] for name in ("doc_id", "held_out")}
+            | frequent.partial_scores(tokens, places)
+            | {"ids": pack_ids(tokens, spelt.take(own))}
         )
 
 

@@ -42,7 +42,7 @@ class Tokens:
 
 
 class Subwords:
-    """A fixed byte-level BPE vocabulary. Id `i` stands for `pieces[i]`, and the last id for `END`."""
+    """A fixed byte-level BPE vocabulary. Id `i` stands for `pieces[i]`, the last id for `END`."""
 
     def __init__(self, path: str | None = None):
         """Read a file of ranks; by default `DEFAULT_VOCABULARY` in the folder `TOKENIZER_DIR`."""
@@ -52,18 +52,19 @@ class Subwords:
         self.end = len(self.pieces) - 1
         self.dtype = np.dtype("<u2" if self.end < 2**16 else "<u4")
 
-    def encode(self, tokens: Tokens) -> pa.Array:
-        """The ids of each text, packed as bytes."""
-        everything = pa.ListArray.from_arrays([0, len(tokens.distinct)], tokens.distinct)
-        spaced = " " + pc.binary_join(everything, " ")[0].as_py()
-        ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(self.dtype)
-        starts = np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
-        ids[starts[pc.index(tokens.distinct, END).as_py()]] = self.end
+    def spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        spaced = pa.ListArray.from_arrays(
+            [0, len(words)], pc.binary_replace_slice(words, 0, 0, " ")
+        )
+        text = pc.binary_join(spaced, "")[0].as_py()
+        ids = self._encoding.encode_to_numpy(text, disallowed_special=()).astype(self.dtype)
+        (starts,) = self._opens_word.take(ids).nonzero()
+        ids[starts[pc.binary_length(words).to_numpy() == len(END)]] = self.end
+        return pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
 
-        stream = pa.ListArray.from_arrays(starts, ids).take(tokens.codes).flatten()
-        ends = np.cumsum(tokens.sum_by_text(np.diff(starts))) * self.dtype.itemsize
-        buffers = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), stream.buffers()[1]]
-        return pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if not name.startswith("_")}
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -75,7 +76,15 @@ class Subwords:
         return np.array([piece.startswith(b" ") for piece in self.pieces])
 
 
+def pack_ids(tokens: Tokens, spellings: pa.ListArray) -> pa.Array:
+    """The ids of each text as bytes, given those of each distinct token."""
+    stream = spellings.take(tokens.codes).flatten()
+    lengths = tokens.sum_by_text(spellings.value_lengths().to_numpy()) * stream.type.byte_width
+    offsets = pa.py_buffer(np.append(0, np.cumsum(lengths)).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, stream.buffers()[1]])
+
+
 def unpack_ids(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of `Subwords.encode` as one stream, and the number that each text has."""
+    """The ids of `pack_ids` as one stream, and the number that each text has."""
     lengths = pc.binary_length(packed).to_numpy() // dtype.itemsize
     return np.frombuffer(b"".join(packed.to_pylist()), dtype), lengths

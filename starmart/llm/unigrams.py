@@ -20,6 +20,8 @@ from starmart.sources.scratch import materialize
 # How many words travel with the tasks, and their greatest length. No result depends on either.
 FREQUENT_WORDS = 2**19
 FREQUENT_WORD_BYTES = 64
+# A task hands on its counts once it holds this many.
+HELD_WORDS = 2**20
 
 PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, other_words array<string>"
 
@@ -31,9 +33,14 @@ class FrequentWords:
     words: pa.Array
     trained: np.ndarray
 
-    def partial_scores(self, tokens: Tokens) -> dict[str, np.ndarray | pa.Array]:
+    def places(self, tokens: Tokens) -> np.ndarray:
+        """Where each distinct token is among these words; -1 if it is not."""
+        return pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
+
+    def partial_scores(
+        self, tokens: Tokens, places: np.ndarray
+    ) -> dict[str, np.ndarray | pa.Array]:
         """The `PARTIAL_SCORES` of each text: sums over these words, and a list of the others."""
-        places = pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
         counts, is_other = np.append(self.trained, 0)[places], places < 0
         at = np.flatnonzero(is_other.take(tokens.codes))
         others = tokens.distinct.take(tokens.codes[at])
@@ -51,7 +58,8 @@ def count_words(texts: DataFrame) -> DataFrame:
         _count_batches, "word string, trained bigint, seen bigint"
     )
     sums = [F.sum(name).alias(name) for name in ("trained", "seen")]
-    return materialize(counted.groupBy("word").agg(*sums))
+    # The tasks have summed their own counts, so Spark need not do so again before the shuffle.
+    return materialize(counted.repartition("word").groupBy("word").agg(*sums))
 
 
 def frequent_words(counts: DataFrame) -> FrequentWords:
@@ -90,9 +98,25 @@ def with_base_scores(scored: DataFrame, partial: DataFrame, counts: DataFrame) -
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
     for batch in slices(batches, "text"):
         tokens = Tokens.of(batch["text"])
         held_out = batch["held_out"].to_numpy(zero_copy_only=False).repeat(np.diff(tokens.offsets))
         seen = np.bincount(tokens.codes)
         trained = seen - np.bincount(tokens.codes[held_out], minlength=len(seen))
-        yield pa.record_batch({"word": tokens.distinct, "trained": trained, "seen": seen})
+        held.append(pa.record_batch({"word": tokens.distinct, "trained": trained, "seen": seen}))
+        if sum(map(len, held)) >= HELD_WORDS:
+            yield _summed(held)
+            held = []
+    if held:
+        yield _summed(held)
+
+
+def _summed(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    together = pa.concat_batches(counts)
+    words = together["word"].dictionary_encode()
+    sums = {
+        name: np.bincount(words.indices, together[name]).astype(np.int64)
+        for name in ("trained", "seen")
+    }
+    return pa.record_batch({"word": words.dictionary, **sums})

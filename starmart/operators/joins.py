@@ -14,12 +14,20 @@ MAX_SALTS = 4_096
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    census: DataFrame | None = None,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows with any skew to a lookup that has one row, or a bounded few, per key.
 
     A lookup that passes the size check is broadcast. Otherwise a pass over the key columns finds
-    the hot keys, null included, and each is spread over as many tasks as its size calls for.
+    the hot keys, null included, and each is spread over as many tasks as its size calls for. Where
+    `rows` are costly to compute, that pass can go over a `census` with much the same keys. The rows
+    of one input partition are spread by the `identity` columns, and stay together without any.
     """
     on = list(on)
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -31,8 +39,8 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), on, how)
     # Spark might broadcast the rows instead, by an estimate that overlooks any explode in them.
     must_shuffle = how == "inner" and fits_broadcast(rows)
-    if hot := hot_keys(rows, on):
-        rows, lookup = _salted(rows, lookup, on, hot)
+    if hot := hot_keys(rows.select(on) if census is None else census, on):
+        rows, lookup = _salted(rows, lookup, on, hot, identity)
         on.append("_salt")
     return rows.join(lookup.hint("merge") if must_shuffle else lookup, on, how).drop("_salt")
 
@@ -76,7 +84,7 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: Sequence[str], period:
 
 
 def _salted(
-    rows: DataFrame, lookup: DataFrame, on: list[str], hot: dict[int, int]
+    rows: DataFrame, lookup: DataFrame, on: list[str], hot: dict[int, int], identity: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with one `_salt` each, and the lookup with a copy of a row for each of its salts."""
     counts = [(key, min(tasks, MAX_SALTS)) for key, tasks in hot.items()]
@@ -88,5 +96,6 @@ def _salted(
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
     # The input partition separates even identical rows, and is the same when a task is retried.
-    spread = with_salt(rows, F.spark_partition_id() % count)
+    within = F.hash(*identity).cast("bigint") if identity else 0
+    spread = with_salt(rows, F.pmod(F.spark_partition_id() + within, count).cast("int"))
     return spread, with_salt(lookup, F.explode(F.sequence(F.lit(0), count - 1)))

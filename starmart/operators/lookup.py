@@ -24,6 +24,8 @@ def resolve_key(
     attributes: Sequence[str] = (),
     matches: str | None = None,
     grouped: bool = False,
+    census: DataFrame | None = None,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Add the column `into` with the `key` of the dimension row that each row names.
 
@@ -31,7 +33,7 @@ def resolve_key(
     smallest key per name, so a shared name never multiplies rows. A null name matches nothing and
     is never an error. `attributes` are more columns to take from the matched row, and `matches`
     names one for the number of candidates. Rows that are already `grouped` by name cannot have a
-    hot key, and are joined without looking for one.
+    hot key, and are joined without looking for one. `census` and `identity` go to `join_lookup`.
     """
     if on_missing not in ("null", "drop", "error") or on_ambiguous not in ("smallest", "error"):
         raise ValueError(f"unknown lookup policy: {on_missing!r}, {on_ambiguous!r}")
@@ -46,9 +48,13 @@ def resolve_key(
         F.count("*").alias("_matches"),
         *(F.min_by(name, key).alias(name) for name in attributes),
     )
-    named = rows.withColumns({name: spelled(ours) for name, ours in zip(names, on)})
-    how = "inner" if on_missing == "drop" else "left"
-    resolved = named.join(index, names, how) if grouped else join_lookup(named, index, names, how)
+    own_names = {name: spelled(ours) for name, ours in zip(names, on)}
+    named, how = rows.withColumns(own_names), "inner" if on_missing == "drop" else "left"
+    if grouped:
+        resolved = named.join(index, names, how)
+    else:
+        census = None if census is None else census.withColumns(own_names)
+        resolved = join_lookup(named, index, names, how, census=census, identity=identity)
 
     if on_missing == "error":
         unknown = resolved.where(F.col(into).isNull()).dropna(subset=names)

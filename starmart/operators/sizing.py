@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 50_000
 # Only this many of the hottest keys are reported. Any other holds too small a share to matter.
 MAX_HOT_KEYS = 10_000
-# Input of this many bytes per core is worth spreading, yet is scanned by a quarter of them at most.
-_UNDERUSED_BYTES_PER_CORE = range(2**15, 2**20)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -26,10 +24,14 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The `xxhash64` of each hot key, null included, with the number of tasks its rows call for."""
+    """The `xxhash64` of each hot key, null included, with the number of tasks its rows call for.
+
+    A row that has `_rows` stands for that many.
+    """
+    count = F.sum("_rows") if "_rows" in rows.columns else F.count("*")
     hottest = (
         rows.groupBy(F.xxhash64(*key))
-        .count()
+        .agg(count.alias("count"))
         .where(F.col("count") > HOT_KEY_ROWS)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
@@ -43,10 +45,3 @@ def cut_points(rows: DataFrame, name: str, parts: int) -> list[float]:
         return []
     shares = [step / parts for step in range(1, parts)]
     return sorted(set(rows.approxQuantile(name, shares, relativeError=0.05 / parts)))
-
-
-def across_all_cores(rows: DataFrame) -> DataFrame:
-    """Rows that are about to multiply, repartitioned only if their scan leaves most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_underused = estimated_bytes(rows) // cores in _UNDERUSED_BYTES_PER_CORE
-    return rows.repartition(cores) if is_underused else rows

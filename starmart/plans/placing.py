@@ -14,6 +14,8 @@ from starmart.plans.current import SERIES, current_kindergartens
 
 # Options for rows that are already reduced to a few per name, of which only the placed ones count.
 PLACED_GROUPS = {"grouped": True, "on_missing": "drop"}
+# The columns that tell a feed's rows apart, by which those of a large city are spread over tasks.
+_IDENTITIES = ("row_id", "change_id", "line_no")
 
 
 def cities_of(cities: DataFrame, country: str) -> DataFrame:
@@ -24,19 +26,18 @@ def cities_of(cities: DataFrame, country: str) -> DataFrame:
 def place_births(rows: DataFrame, cities: DataFrame, **options) -> DataFrame:
     """Place rows by `city` and `country`."""
     on = {"city": "city_ascii", "country": "country"}
-    return resolve_key(rows, cities, on, "id", "city_id", **options)
+    return _place(rows, cities, on, **options)
 
 
 def place_earnings(rows: DataFrame, cities: DataFrame, home_country: str, **options) -> DataFrame:
     """Place rows by `city` among the cities whose country is the home country in any case."""
     home = cities.where(F.upper("country") == home_country.upper())
-    return resolve_key(rows, home, {"city": "city_ascii"}, "id", "city_id", **options)
+    return _place(rows, home, {"city": "city_ascii"}, **options)
 
 
 def place_kindergartens(rows: DataFrame, cities: DataFrame, **options) -> DataFrame:
     """Place rows by `add1_city` among the cities of all countries."""
-    on = {"add1_city": "city_ascii"}
-    return resolve_key(rows, cities, on, "id", "city_id", fold_case=True, **options)
+    return _place(rows, cities, {"add1_city": "city_ascii"}, fold_case=True, **options)
 
 
 def births_by_city(yearly: DataFrame, cities: DataFrame, *totals: Column) -> DataFrame:
@@ -61,3 +62,8 @@ def city_supply(directory: DataFrame, cities: DataFrame) -> DataFrame:
     """`facilities` and their `capacity`, null if none states it, for each city that has any."""
     totals = F.count("*").alias("facilities"), F.sum("all_children").alias("capacity")
     return kindergartens_by_city(current_kindergartens(directory), cities, *totals)
+
+
+def _place(rows: DataFrame, cities: DataFrame, on: dict[str, str], **options) -> DataFrame:
+    identity = [name for name in _IDENTITIES if name in rows.columns]
+    return resolve_key(rows, cities, on, "id", "city_id", identity=identity, **options)

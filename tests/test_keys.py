@@ -39,6 +39,15 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, table, as_if_large):
     assert tasks.total() == 6000 and max(tasks.values()) <= 2000
 
 
+def test_a_hot_key_in_a_single_partition_is_spread_by_its_identity(spark, table, as_if_large):
+    lines = spark.range(0, 6000, numPartitions=1).selectExpr("id", "IF(id < 0, 'a', 'hot') AS k")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        lookup = table("k string, v int", ("hot", 1), ("cold", 2))
+        joined = join_lookup(lines, lookup, ["k"], identity=["id"])
+        tasks = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert tasks.total() == 6000 and max(tasks.values()) <= 1000
+
+
 def test_a_lookup_join_refuses_what_salting_would_get_wrong(table):
     with pytest.raises(ValueError, match="full"):
         join_lookup(table("k int"), table("k int"), ["k"], "full")

@@ -64,9 +64,9 @@ def copy_birth_panel(
 def read_quarter_export(spark: SparkSession, path: str) -> DataFrame:
     """Read files laid out like `pivot_births_by_quarter` back as one row per city and quarter."""
     year_key = "city string, country string, calendar_year int"
-    exported = read_wide(spark, path, year_key, multiline=True)
+    exported = read_wide(spark, path, year_key, "bigint", multiline=True)
     years = drop_columns(exported, ["births", "peak_quarter"])
     labelled = rename_columns(years, {name: name.upper() for name in QUARTER_COLUMNS})
     cells = unpivot_wide(labelled, [*SERIES, "calendar_year"], "quarter", "births_count")
     time_id = F.format_string("%04d%s", "calendar_year", "quarter")
-    return cells.select(*SERIES, time_id.alias("time_id"), "births_count")
+    return cells.select(*SERIES, time_id.alias("time_id"), F.col("births_count").cast("int"))

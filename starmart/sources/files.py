@@ -1,11 +1,15 @@
 """Delimited text files: reading them as lines, as text columns or as typed columns."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starmart.functions.text import column
 from starmart.operators.columns import column_types, retype
 from starmart.operators.joins import join_lookup
 from starmart.operators.ordering import with_running_total
@@ -14,38 +18,49 @@ from starmart.sources.scratch import materialize
 # RFC 4180: a quote inside a quoted field is doubled, and spaces belong to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Where a record came from. Files are numbered from 1 in the order of their paths.
+ORIGIN = ("file_id", "line_no", "file_path")
+
+Paths = str | list[str]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file or folder as `file_id, line_no, line`, headers and empty lines included.
+    """Every line of a file or folder as `file_id, line_no, line`, headers and empty ones too."""
+    return read_located_lines(spark, path).drop("file_path")
+
+
+def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` with each line's `file_path`."""
+    return _numbered([_scan_lines(spark, path)])
 
-    Files are numbered from 1 in the order of their paths. A large file is read in many splits;
-    each numbers its own lines and is then shifted by the line counts of the splits before it.
+
+def read_records(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """`read_as_text` for files whose headers may differ, led by `file_id, line_no, file_path`.
+
+    Columns are matched by name, and are null for a file that lacks them. `line_no` counts records,
+    with the header as the first.
     """
-    scanned = materialize(
-        spark.read.text(str(path)).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = scanned.groupBy("path", "split").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    files = with_running_total(scanned.select("path").distinct(), ["path"], F.lit(1), "file_id")
-    shifts = splits.withColumn("shift", lines_so_far - F.col("last_serial")).join(files, "path")
-    return join_lookup(scanned, materialize(shifts), ["path", "split"], "inner").select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+    first = F.min_by("line", "serial").alias("header")
+    openings = (
+        _scan_lines(spark, path)
+        .where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", "line", F.monotonically_increasing_id().alias("serial"))
     )
+    # One path per file, as Spark holds them itself to plan a scan.
+    files = openings.groupBy("file_path").agg(first).select("file_path", F.md5("header")).collect()
+    layouts = defaultdict(list)
+    for file, header in sorted(files):
+        layouts[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)))
+    scans = [read_as_text(spark, paths, separator) for paths in layouts.values() or [path]]
+    return _numbered(scans).withColumn("line_no", F.col("line_no") + 1)
 
 
-def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
+def read_header(spark: SparkSession, path: Paths, separator: str = ",") -> list[str]:
     """The column names of a file, or of a folder whose files share one header.
 
     Names that are empty or differ only in case are refused, since Spark would rename them.
     """
-    first = spark.read.options(sep=separator, multiLine=True, **_DIALECT).csv(str(path)).first()
+    first = _reader(spark, sep=separator).csv(_as_list(path)).first()
     if first is None or not all(first):
         raise ValueError(f"{path} has no header, or an empty name in it")
     uses = Counter(name.upper() for name in first)
@@ -55,7 +70,7 @@ def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[st
 
 
 def read_as_text(
-    spark: SparkSession, path: str, separator: str = ",", *, multiline: bool = True
+    spark: SparkSession, path: Paths, separator: str = ",", *, multiline: bool = True
 ) -> DataFrame:
     """Files of unknown layout, with the header's names and every value as unaltered text.
 
@@ -72,11 +87,12 @@ def read_typed(
 ) -> DataFrame:
     """Files bound by position to a DDL schema, whatever their headers say.
 
-    A value that is not of its type fails the job that reads it. Values are read as text first,
-    because Spark's own parser would take the decimal comma in `1,5` for a thousands separator.
+    A value that is not of its type fails any job that reads its row, whichever columns it uses.
+    Values are read as text first, because Spark's own parser would take the decimal comma in `1,5`
+    for a thousands separator.
     """
     types = column_types(schema)
-    return retype(_read_fields(spark, path, list(types), sep=separator, multiLine=multiline), types)
+    return _typed(_read_fields(spark, path, list(types), sep=separator, multiLine=multiline), types)
 
 
 def read_wide(
@@ -92,7 +108,7 @@ def read_wide(
     keys = column_types(key_schema)
     text = read_as_text(spark, path, separator, multiline=multiline)
     types = keys | dict.fromkeys(text.columns[len(keys) :], value_type)
-    return retype(text.toDF(*types), types)
+    return _typed(text.toDF(*types), types)
 
 
 def write_delimited(rows: DataFrame, folder: str, separator: str = ",") -> None:
@@ -100,7 +116,54 @@ def write_delimited(rows: DataFrame, folder: str, separator: str = ",") -> None:
     rows.write.options(header=True, sep=separator, **_DIALECT).csv(str(folder))
 
 
-def _read_fields(spark: SparkSession, path: str, names: list[str], **options) -> DataFrame:
+def _as_list(path: Paths) -> list[str]:
+    return path if isinstance(path, list) else [str(path)]
+
+
+def _reader(spark: SparkSession, **options) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, **_DIALECT, **options)
+
+
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    return _reader(spark).schema("line string").text(str(path))
+
+
+def _read_fields(spark: SparkSession, path: Paths, names: list[str], **options) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema).options(header=True, mode="FAILFAST", **_DIALECT, **options)
-    return reader.csv(str(path))
+    return _reader(spark, header=True, mode="FAILFAST", **options).csv(_as_list(path), schema)
+
+
+def _typed(text: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The typed values come from a generator, so that Spark cannot skip the unused ones."""
+    return retype(text, types).select(F.inline(F.array(F.struct(*map(column, types)))))
+
+
+def _numbered(scans: list[DataFrame]) -> DataFrame:
+    """The rows of file scans, led by their `ORIGIN`. The order in which files are read is ignored.
+
+    A large file is read in many splits. Each numbers its own rows, and is then shifted by the row
+    counts of the splits before it.
+    """
+    located = (
+        scan.select(
+            *map(column, scan.drop(*ORIGIN).columns),
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_serial"),
+        )
+        for scan in scans
+    )
+    scanned = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), located))
+    split = ["file_path", "_split"]
+    splits = scanned.groupBy(split).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    rows_so_far = F.sum("rows").over(Window.partitionBy("file_path").orderBy("_split"))
+    files = with_running_total(
+        splits.select("file_path").distinct(), split[:1], F.lit(1), "file_id"
+    )
+    shifts = splits.select(*split, (rows_so_far - F.col("last")).alias("_shift"))
+    shifts = materialize(shifts.join(files, "file_path"))
+    return (
+        join_lookup(scanned, shifts, split, "inner", identity=["_serial"])
+        .withColumn("line_no", F.col("_serial") + F.col("_shift"))
+        .select(*ORIGIN, *map(column, scanned.drop(*split, "_serial").columns))
+    )

@@ -71,6 +71,13 @@ def test_a_decimal_comma_is_not_read_as_thousands(spark, folder):
         read_typed(spark, folder(a="pay\n1,5\n"), "pay decimal(18,2)", ";").collect()
 
 
+@pytest.mark.parametrize("action", [lambda it: it.count(), lambda it: it.select("id").collect()])
+def test_a_bad_value_fails_a_read_that_does_not_use_its_column(spark, folder, action):
+    typed = read_typed(spark, folder(a="id;people\n1;many\n"), "id int, people bigint", ";")
+    with pytest.raises(PySparkException, match="people is no bigint"):
+        action(typed)
+
+
 def test_a_wide_file_names_its_own_value_columns(spark, folder):
     panel = read_wide(spark, folder(a="﻿Period,St. A,B (to 2010)\n2020Q1,5,\n"), "time_id string")
     assert panel.dtypes == [("time_id", "string"), ("St. A", "int"), ("B (to 2010)", "int")]

@@ -183,20 +183,21 @@ gazetteers AS (
     SELECT 'staged' AS gazetteer, id, city_ascii, country FROM cities_population
     UNION ALL SELECT 'loaded', id, city_ascii, country FROM loaded_cities
 ),
-loaded_earnings AS (
+earnings_of_any_year AS (
     SELECT gazetteer, time_id, city_id, gender_id, ordinary_time_weekly, overtime_weekly,
            file_id, line_no
     FROM parsed_earnings JOIN (
         SELECT gazetteer, city_ascii AS city, min(id) AS city_id
         FROM gazetteers WHERE upper(country) = 'HOMELAND' GROUP BY ALL
     ) USING (city)
-    WHERE fault IS NULL
+    WHERE coalesce(fault, 'time') = 'time' AND gender_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY gazetteer, time_id, city_id, gender_id ORDER BY file_id DESC, line_no DESC) = 1
 ),
-loaded_births AS (
+loaded_earnings AS (FROM earnings_of_any_year SEMI JOIN calendar USING (time_id)),
+births_of_any_year AS (
     SELECT gazetteer, time_id, city_id, births_count, calendar_year
-    FROM wide_cells JOIN calendar USING (time_id) JOIN (
+    FROM wide_cells JOIN calendar_of_any_year USING (time_id) JOIN (
         SELECT gazetteer, city_ascii, min(id) AS city_id
         FROM gazetteers WHERE country = 'Homeland' GROUP BY ALL
     ) ON city_ascii = regexp_replace(city, ' \((to 2010|from 2011)\)$', '')
@@ -206,8 +207,9 @@ loaded_births AS (
         ORDER BY file_id DESC, line_no DESC, births_count IS NULL, city LIKE '% (from 2011)',
                  column_no) = 1
 ),
+loaded_births AS (FROM births_of_any_year SEMI JOIN calendar USING (time_id)),
 warehouse_kindergartens AS (
-    SELECT places,
+    SELECT service, places,
            (SELECT min(id) FROM loaded_cities WHERE upper(city_ascii) = city_name) AS city_id
     FROM services
 )

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from starmart.functions.json import row_as_json
 from starmart.functions.text import column, quote_name
 from starmart.operators.columns import with_defaults
-from starmart.operators.integrity import key_violations, null_violations, orphans
-from starmart.operators.reshape import stack_labelled
+from starmart.operators.integrity import any_null, key_violations, null_violations, orphans
+from starmart.operators.reshape import stack_labelled, stack_tables
 
 
 class ForeignKey(NamedTuple):
@@ -22,6 +22,11 @@ class ForeignKey(NamedTuple):
     parent: str
     parent_key: str
 
+    @property
+    def rule(self) -> str:
+        """The name under which audits count its violations, such as `city_fk`."""
+        return f"{self.column.removesuffix('_id')}_fk"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -77,3 +82,23 @@ class TableSpec:
             found[f"foreign key {name}"] = orphans(rows, name, parents[parent], parent_key)
         as_json = row_as_json(F.struct("*")).alias("values")
         return stack_labelled({rule: bad.select(as_json) for rule, bad in found.items()}, "rule")
+
+    def violation_counts(self, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+        """`rule, rows_checked, violations` for each key, required and unique rule."""
+        found = {"primary_key": [key_violations(rows, self.key)]}
+        each_once = rows.withColumn("row_count", F.lit(1))
+        if self.required:
+            found["required"] = [each_once.where(any_null(self.required))]
+        if self.unique:
+            found["unique"] = [key_violations(rows.dropna(subset=it), [it]) for it in self.unique]
+        for reference in self.foreign_keys:
+            name, parent, parent_key = reference
+            found[reference.rule] = [orphans(rows, name, parents[parent], parent_key)]
+        counts = {
+            rule: stack_tables(part.select("row_count") for part in parts)
+            for rule, parts in (found | {"rows_checked": [each_once]}).items()
+        }
+        sums = (F.sum(F.when(F.col("rule") == it, F.col("row_count"))).alias(it) for it in counts)
+        totals = stack_labelled(counts, "rule").agg(*sums).fillna(0)
+        by_rule = totals.unpivot("rows_checked", list(found), "rule", "violations")
+        return by_rule.select("rule", "rows_checked", "violations")

@@ -155,6 +155,13 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def unusable_changes(changes: DataFrame) -> DataFrame:
+    """The changes that `usable_changes` leaves out, with the `reason`."""
+    is_known_kind = F.col("op").isin(*CHANGE_KINDS).eqNullSafe(True)
+    reason = F.when(service_id().isNull(), "bad_ece_id").when(~is_known_kind, "bad_op")
+    return changes.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
 def service_events(directory: DataFrame, changes: DataFrame) -> DataFrame:
     """Listings and changes as one series of events that each set a service's whole state."""
     listings = identified(directory).select(

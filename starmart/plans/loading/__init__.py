@@ -8,10 +8,11 @@ from starmart.plans.loading.birth_files import (
 )
 from starmart.plans.loading.births import load_births
 from starmart.plans.loading.calendar import calendar_coverage, extend_calendar
-from starmart.plans.loading.cities import load_cities, load_population
+from starmart.plans.loading.cities import load_cities
 from starmart.plans.loading.earnings import check_earnings_files, load_earnings
 from starmart.plans.loading.kindergartens import blanks_to_null, load_kindergartens
-from starmart.plans.loading.staging import resume_file_load
+from starmart.plans.loading.population import load_population, load_population_snapshots
+from starmart.plans.loading.staging import stage_birth_files
 from starmart.plans.loading.warehouse import build_warehouse
 
 __all__ = [
@@ -28,6 +29,7 @@ __all__ = [
     "load_earnings",
     "load_kindergartens",
     "load_population",
-    "resume_file_load",
+    "load_population_snapshots",
+    "stage_birth_files",
     "unpivot_birth_files",
 ]

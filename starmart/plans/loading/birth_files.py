@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import to_integer
 from starmart.functions.text import without_suffix
-from starmart.operators.joins import join_lookup
 from starmart.operators.ordering import with_running_total
-from starmart.plans.loading.wide_lines import cells, header_names, headers, with_header
+from starmart.plans.loading.wide_lines import Outline, cells
 from starmart.plans.publishing import quarantine
 from starmart.session import together
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.inline import inline_table
+from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 
 _LABEL_LENGTH = 6
@@ -21,11 +21,11 @@ _COLUMN_LIST = "birth_columns"
 
 def long_births(lines: DataFrame) -> DataFrame:
     """Every cell of the lines that fit their header, with its origin and its count if numeric."""
-    return _typed(cells(with_header(lines)))
+    return _typed(cells(Outline.of(lines).attach(lines)))
 
 
-def file_verdicts(lines: DataFrame) -> DataFrame:
-    """For each file, whether a strict bulk copy would take it, or the first fault it would hit."""
+def file_verdicts(headed: DataFrame) -> DataFrame:
+    """For each file of `Outline.attach`, whether a strict bulk copy would take it, or why not."""
     names, values = F.col("header"), F.slice("fields", 2, F.array_size("fields"))
     distinct_names = F.array_size(F.array_distinct(F.transform(names, F.upper)))
     bad_header = F.array_contains(names, "") | (distinct_names < F.array_size(names))
@@ -41,8 +41,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     )
     accepted = F.col("reason").isNull()
     return (
-        with_header(lines)
-        .withColumn("fault", fault)
+        headed.withColumn("fault", fault)
         .groupBy("file_id")
         .agg(
             F.min(fault_line).alias("first_bad_line"),
@@ -66,10 +65,10 @@ def splice_audit(lines: DataFrame, old_suffix: str, new_suffix: str) -> DataFram
         return F.min(F.when(F.col("name").endswith(suffix), F.col("column_no")))
 
     city = F.coalesce(without_suffix("name", old_suffix), without_suffix("name", new_suffix))
+    outline = Outline.of(lines)
     # A file's list of pairs is no longer than its header line.
     pairs = (
-        header_names(lines)
-        .where((F.col("column_no") > 1) & city.isNotNull())
+        outline.names.where((F.col("column_no") > 1) & city.isNotNull())
         .groupBy("file_id", city.alias("city"))
         .agg(leftmost(old_suffix).alias("old_no"), leftmost(new_suffix).alias("new_no"))
         .dropna()
@@ -80,7 +79,7 @@ def splice_audit(lines: DataFrame, old_suffix: str, new_suffix: str) -> DataFram
     # Unused lines, the header among them, stay in so that a pair without data still gets its row.
     used, old, new = F.col("used"), F.col("old"), F.col("new")
     values = (
-        with_header(join_lookup(lines, pairs, ["file_id"], "inner"), headers(lines))
+        outline.attach(lines, materialize(outline.headers.join(pairs, "file_id")))
         .select("*", (F.col("fits") & (F.col("line_no") > 1)).alias("used"), F.inline("pairs"))
         .withColumns(
             {
@@ -108,7 +107,8 @@ def column_additions(lines: DataFrame, known: DataFrame) -> DataFrame:
     `known` lists the `name` of the columns so far. Returns `file_id, names_given, added` and
     `columns_after`, the length of the list once the file's names are in it.
     """
-    names = header_names(lines).where("column_no > 1 AND name <> ''")
+    outline = Outline.of(lines)
+    names = outline.names.where("column_no > 1 AND name <> ''")
     first = F.min(F.struct("file_id", "column_no", "name")).alias("first")
     firsts = names.groupBy(F.upper("name").alias("folded")).agg(first).select("folded", "first.*")
     added = (
@@ -117,8 +117,7 @@ def column_additions(lines: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("column_no", "name")))["name"].alias("added"))
     )
     files = (
-        headers(lines)
-        .select("file_id", (F.array_size("header") - 1).cast("bigint").alias("names_given"))
+        outline.headers.selectExpr("file_id", "array_size(header) - 1L AS names_given")
         .join(added, "file_id", "left")
         .withColumn("added", F.coalesce("added", F.array()))
     )
@@ -133,13 +132,15 @@ def unpivot_birth_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_birth_files(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Stage each births file whole or quarantine it whole, and return the verdicts."""
-    lines = Feeds(spark, data_dir)["birth_lines"]
-    with Store(spark, target).release() as release:
-        verdicts = release.replace("birth_file_verdicts", file_verdicts(lines))
-        sound = join_lookup(lines, verdicts.where("accepted"), ["file_id"], "left_semi")
-        staged = _typed(cells(with_header(sound, headers(lines)))).drop("malformed")
-        faults = verdicts.where("NOT accepted").select("file_id", "first_bad_line", "reason")
-        refused = join_lookup(lines, faults, ["file_id"], "inner")
+    lines, store = Feeds(spark, data_dir)["birth_lines"], Store(spark, target)
+    with temporary_scratch(), store.release() as release:
+        outline = Outline.of(lines)
+        verdicts = release.replace("birth_file_verdicts", file_verdicts(outline.attach(lines)))
+        judged = outline.attach(
+            lines, materialize(verdicts.join(outline.headers, "file_id", "left"))
+        )
+        staged = _typed(cells(judged.where("accepted"))).drop("malformed")
+        refused = judged.where("NOT accepted").select(*lines.columns, "first_bad_line", "reason")
         together(
             spark,
             lambda: release.replace("gated_births", staged),

@@ -4,52 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import to_integer
-from starmart.functions.quarters import in_years
 from starmart.functions.text import without_suffix
 from starmart.operators.latest import latest_per_key
-from starmart.plans.loading.wide_lines import cells, header_names, with_header
+from starmart.plans.dimensions import Dimensions
+from starmart.plans.loading.wide_lines import Outline
 from starmart.plans.placing import place_births
-from starmart.plans.publishing import Screened, dimensions, write_screened
+from starmart.plans.publishing import Screened, write_screened
 from starmart.plans.star import BIRTHS
 from starmart.settings import Settings
-from starmart.sources.feeds import Feeds
+from starmart.sources.feeds import LINE_ORDER, Feeds
 from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 
 
-def screen_birth_lines(lines: DataFrame, cities: DataFrame, settings: Settings) -> Screened:
+def screen_birth_lines(lines: DataFrame, dimensions: Dimensions, settings: Settings) -> Screened:
     """One count per quarter and city, and the lines and cells that are refused.
 
     The latest line wins, even with an empty cell. Where it has several columns for one city, the
     leftmost count is taken and the new series of a boundary change comes last. That splices a split
-    series without ever adding counts.
+    series without ever adding counts. Lines are parsed once, into shared storage.
     """
-    headed = with_header(lines.where("line_no > 1"), _placed_headers(lines, cities, settings))
-    line_fault = (
-        F.when(F.col("header").isNull(), "no_header")
-        .when(~F.col("fits"), "field_count")
-        .when(~in_years(F.substring_index("line", ",", 1), settings.calendar), "bad_time")
+    outline = Outline.of(lines)
+    headers = _placed_headers(outline, dimensions.cities, settings)
+    checked = materialize(
+        _checked_cells(outline.attach(lines.where("line_no > 1"), headers), dimensions)
     )
     count = F.col("births_count")
-    cell_fault = F.when((F.col("cell") != "") & count.isNull(), "bad_count").when(
-        F.col("city_id").isNull(), "unknown_city"
-    )
-    checked = (
-        cells(headed.where(line_fault.isNull()))
-        .select("*", "heading.*", to_integer("cell").alias("births_count"))
-        .withColumn("reason", cell_fault)
-    )
-
-    precedence = ["file_id", "line_no", count.isNotNull(), ~F.col("is_new"), -F.col("column_no")]
+    precedence = [*LINE_ORDER, count.isNotNull(), ~F.col("is_new"), -F.col("column_no")]
     winners = latest_per_key(checked.where("reason IS NULL"), BIRTHS.key, precedence)
-    bad_cells = checked.selectExpr(
-        "file_id", "line_no", "column_no", "name", "cell AS text", "reason"
+    return Screened(
+        winners.select(*BIRTHS.key, count),
+        checked.where("reason IS NOT NULL").select(
+            *LINE_ORDER, "column_no", "name", "text", "reason"
+        ),
     )
-    bad_lines = headed.select(
-        "file_id", "line_no", F.col("line").alias("text"), line_fault.alias("reason")
-    )
-    rejected = bad_cells.unionByName(bad_lines, allowMissingColumns=True)
-    return Screened(winners.select(*BIRTHS.key, count), rejected.where("reason IS NOT NULL"))
 
 
 def load_births(
@@ -63,18 +51,50 @@ def load_births(
 ) -> DataFrame:
     """Load the home country's wide births files into `births`, splicing split series."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)
-    parents = dimensions(store, feeds["cities_population"], settings.calendar)
+    dimensions = Dimensions.of(store, feeds["cities_population"], settings.calendar)
     with temporary_scratch(), store.release() as release:
-        lines = feeds.lines("birth_lines", files)
-        screened = screen_birth_lines(lines, parents["dim_cities"], settings)
-        return write_screened(release, BIRTHS, screened, parents, strict)
+        screened = screen_birth_lines(feeds.lines("birth_lines", files), dimensions, settings)
+        return write_screened(release, BIRTHS, screened, dimensions.tables, strict)
+
+
+def _checked_cells(headed: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """A row for each cell of a sound line, and for each other line, with the `reason` if any."""
+    line_fault = (
+        F.when(F.col("header").isNull(), "no_header")
+        .when(~F.col("fits"), "field_count")
+        .when(~dimensions.has_quarter("time_id"), "bad_time")
+    )
+    pairs = F.when(F.col("line_fault").isNull(), F.arrays_zip("header", "fields"))
+    cell, is_refused = F.col("pair.fields"), F.col("reason").isNotNull()
+    cell_fault = F.when((cell != "") & F.col("births_count").isNull(), "bad_count").when(
+        F.col("city_id").isNull(), "unknown_city"
+    )
+    return (
+        headed.withColumn("time_id", F.substring_index("line", ",", 1))
+        .withColumn("line_fault", line_fault)
+        .withColumn("line", F.when(F.col("line_fault").isNotNull(), F.col("line")))
+        .select("*", F.posexplode_outer(pairs).alias("position", "pair"))
+        .where("position IS DISTINCT FROM 0")
+        .select("*", "pair.header.*", to_integer(cell).alias("births_count"))
+        .withColumn("reason", F.coalesce("line_fault", cell_fault))
+        .select(
+            *LINE_ORDER,
+            (F.col("position") + 1).alias("column_no"),
+            *BIRTHS.key,
+            "is_new",
+            "births_count",
+            F.when(is_refused, F.col("name")).alias("name"),
+            F.when(is_refused, F.coalesce("line", cell)).alias("text"),
+            "reason",
+        )
+    )
 
 
-def _placed_headers(lines: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
+def _placed_headers(outline: Outline, cities: DataFrame, settings: Settings) -> DataFrame:
     """Each file's header as `name, city_id, is_new` per column: one lookup per column, not cell."""
     old_name = without_suffix("name", settings.old_series_suffix)
     new_name = without_suffix("name", settings.new_series_suffix)
-    names = header_names(lines).withColumns(
+    names = outline.names.withColumns(
         {
             "city": F.coalesce(old_name, new_name, "name"),
             "country": F.lit(settings.home_country),

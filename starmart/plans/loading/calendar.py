@@ -10,7 +10,7 @@ from starmart.operators.calendar import (
     register_calendar_function,
 )
 from starmart.operators.reshape import stack_labelled, stack_tables
-from starmart.plans.publishing import write_checked
+from starmart.plans.publishing import protect_facts, write_checked
 from starmart.plans.star import DIM_TIMES
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
@@ -42,11 +42,15 @@ def calendar_coverage(
     target: str | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Write `dim_times`, offer the calendar to SQL, and count each quarter's staged rows."""
+    """Write `dim_times`, offer the calendar to SQL, and count each quarter's staged rows.
+
+    A calendar that lacks a quarter which stored facts use is refused.
+    """
     feeds = Feeds(spark, data_dir)
     register_calendar_function(spark)
     with Store(spark, target).release() as release:
         calendar = write_checked(release, DIM_TIMES, quarter_calendar(spark, settings.calendar))
+        protect_facts(release, DIM_TIMES)
     return rows_per_quarter(calendar, birth_rows=feeds["births"], earning_rows=feeds["earnings"])
 
 

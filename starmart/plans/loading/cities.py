@@ -1,24 +1,24 @@
-"""Gazetteer files into the city dimension and the population snapshot."""
-
-from dataclasses import replace
+"""Gazetteer files into the city dimension."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import column_types
-from starmart.operators.integrity import any_null, enforce, orphans
+from starmart.operators.integrity import any_null
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import with_fields
-from starmart.operators.table_spec import TableSpec
-from starmart.plans.publishing import Screened, dimensions, write_screened
-from starmart.plans.star import CITY_LABEL, DIM_CITIES, FACTS, GAZETTEER, POPULATION
-from starmart.settings import Settings
+from starmart.plans.publishing import Screened, protect_facts, write_screened
+from starmart.plans.star import CITY_LABEL, DIM_CITIES, GAZETTEER
 from starmart.sources.feeds import LINE_ORDER, Feeds
+from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 
 
 def screen_city_lines(lines: DataFrame) -> Screened:
-    """The latest sound line of each city as typed columns, and the lines that are refused."""
+    """The latest sound line of each city as typed columns, and the lines that are refused.
+
+    Lines are parsed once, into shared storage.
+    """
     reason = (
         F.when(~F.col("well_formed"), "layout")
         .when(F.col("misfit").isNotNull(), F.concat(F.lit("bad_"), "misfit"))
@@ -26,10 +26,12 @@ def screen_city_lines(lines: DataFrame) -> Screened:
         .otherwise(F.concat(F.lit("long_"), DIM_CITIES.first_too_long()))
     )
     types = column_types(GAZETTEER.schema)
-    checked = (
+    refused_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    checked = materialize(
         with_fields(lines.where("line_no > 1"), types, ";")
         .withColumn("city_country", F.expr(CITY_LABEL))
         .withColumn("reason", reason)
+        .select(*types, *LINE_ORDER, refused_line, "reason")
     )
     return Screened(
         latest_per_key(checked.where("reason IS NULL"), ["id"], LINE_ORDER).select(*types),
@@ -37,16 +39,6 @@ def screen_city_lines(lines: DataFrame) -> Screened:
     )
 
 
-def population_counts(cities: DataFrame) -> DataFrame:
-    """The population fact's share of a gazetteer, not yet stamped with a quarter."""
-    return cities.select(F.col("id").alias("city_id"), "population")
-
-
-def population_spec(snapshot_quarter: str) -> TableSpec:
-    """The population table, with the quarter that undated counts take."""
-    return replace(POPULATION, defaults={"time_id": snapshot_quarter})
-
-
 def load_cities(
     spark: SparkSession,
     data_dir: str,
@@ -60,28 +52,8 @@ def load_cities(
     Files that lack a city which stored facts still use are refused; `merge_city_release` keeps it.
     """
     store = Store(spark, target)
-    screened = screen_city_lines(Feeds(spark, data_dir).lines("city_lines", files))
-    with store.release() as release:
+    with temporary_scratch(), store.release() as release:
+        screened = screen_city_lines(Feeds(spark, data_dir).lines("city_lines", files))
         cities = write_screened(release, DIM_CITIES, screened, strict=strict)
-        for fact in (spec.name for spec in FACTS if spec.name in store):
-            enforce(orphans(store.read(fact), "city_id", cities, "id"), f"{fact} would lose cities")
+        protect_facts(release, DIM_CITIES)
     return cities
-
-
-def load_population(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    files: str | None = None,
-    target: str | None = None,
-    strict: bool = False,
-    settings: Settings = Settings(),
-) -> DataFrame:
-    """Load the populations in gazetteer files into `population`, under the snapshot quarter."""
-    cities, rejected = screen_city_lines(Feeds(spark, data_dir).lines("city_lines", files))
-    screened = Screened(population_counts(cities), rejected)
-    spec = population_spec(settings.snapshot_quarter)
-    store = Store(spark, target)
-    parents = dimensions(store, cities, settings.calendar)
-    with store.release() as release:
-        return write_screened(release, spec, screened, parents, strict)

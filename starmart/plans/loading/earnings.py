@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.quarters import in_years
 from starmart.operators.columns import column_types
 from starmart.operators.latest import latest_per_key
 from starmart.operators.reshape import with_fields
+from starmart.plans.dimensions import Dimensions
 from starmart.plans.placing import place_earnings
-from starmart.plans.publishing import (
-    Screened,
-    dimensions,
-    quarantine,
-    write_checked,
-    write_screened,
-)
-from starmart.plans.star import DIM_GENDER, EARNINGS, gender_id
+from starmart.plans.publishing import Screened, quarantine, write_checked, write_screened
+from starmart.plans.star import DIM_GENDER, EARNINGS
 from starmart.session import together
 from starmart.settings import Settings
 from starmart.sources.feeds import LINE_ORDER, Feeds
-from starmart.sources.scratch import temporary_scratch
+from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 
 # The fields of an earnings line, in file order.
@@ -32,22 +26,33 @@ _FIELDS = {
 }
 
 
-def screen_earnings_lines(lines: DataFrame, cities: DataFrame, settings: Settings) -> Screened:
+def screen_earnings_lines(lines: DataFrame, dimensions: Dimensions, settings: Settings) -> Screened:
     """The latest sound line for each quarter, city and sex, and the lines that are refused.
 
     A refused line gets the first reason that applies: `layout`, `amount`, `time`, `sex` or `city`.
+    Lines are parsed once, into shared storage.
     """
     fields = with_fields(lines.where("line_no > 1"), _FIELDS, ";")
-    typed = fields.withColumn("gender_id", gender_id("sex"))
+    typed = fields.withColumn("gender_id", dimensions.gender_id("sex"))
     reason = (
         F.when(~F.col("well_formed"), "layout")
         .when(F.col("misfit").isNotNull(), "amount")
-        .when(~in_years("time_id", settings.calendar).eqNullSafe(True), "time")
+        .when(~dimensions.has_quarter("time_id"), "time")
         .when(F.col("gender_id").isNull(), "sex")
         .when(F.col("city_id").isNull(), "city")
     )
-    checked = place_earnings(typed, cities, settings.home_country).withColumn("reason", reason)
-    sound = checked.where("reason IS NULL").select(*column_types(EARNINGS.schema), *LINE_ORDER)
+    # Ignoring quotes names the city well enough to tell which are large, and spares a second parse.
+    city = F.btrim(F.split_part("line", F.lit(";"), F.lit(2)), F.lit('"')).alias("city")
+    placed = place_earnings(
+        typed, dimensions.cities, settings.home_country, census=lines.select(city)
+    )
+    refused_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    checked = materialize(
+        placed.withColumn("reason", reason).select(
+            *column_types(EARNINGS.schema), *LINE_ORDER, refused_line, "reason"
+        )
+    )
+    sound = checked.where("reason IS NULL").drop("line", "reason")
     return Screened(
         latest_per_key(sound, EARNINGS.key, LINE_ORDER),
         checked.where("reason IS NOT NULL").select(*LINE_ORDER, "line", "reason"),
@@ -65,14 +70,13 @@ def load_earnings(
 ) -> DataFrame:
     """Load earnings files into `earnings`, with keys in place of city and sex labels."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)
-    parents = dimensions(store, feeds["cities_population"], settings.calendar)
+    dimensions = Dimensions.of(store, feeds["cities_population"], settings.calendar)
     with temporary_scratch(), store.release() as release:
-        lines = feeds.lines("earnings_lines", files)
-        screened = screen_earnings_lines(lines, parents["dim_cities"], settings)
+        screened = screen_earnings_lines(feeds.lines("earnings_lines", files), dimensions, settings)
         written, _ = together(
             spark,
-            lambda: write_screened(release, EARNINGS, screened, parents, strict),
-            lambda: write_checked(release, DIM_GENDER, parents["dim_gender"]),
+            lambda: write_screened(release, EARNINGS, screened, dimensions.tables, strict),
+            lambda: write_checked(release, DIM_GENDER, dimensions.tables[DIM_GENDER.name]),
         )
     return written
 
@@ -86,7 +90,8 @@ def check_earnings_files(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Rehearse the earnings load: quarantine and return the lines it would refuse, and why."""
-    feeds = Feeds(spark, data_dir)
-    screened = screen_earnings_lines(feeds["earnings_lines"], feeds["cities_population"], settings)
-    with Store(spark, target).release() as release:
+    feeds, store = Feeds(spark, data_dir), Store(spark, target)
+    dimensions = Dimensions.of(store, feeds["cities_population"], settings.calendar)
+    with temporary_scratch(), store.release() as release:
+        screened = screen_earnings_lines(feeds["earnings_lines"], dimensions, settings)
         return quarantine(release, "earnings_rehearsal", screened.rejected, strict)

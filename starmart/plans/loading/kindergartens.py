@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.text import column
 from starmart.operators.columns import (
     drop_columns,
     require_columns,
@@ -12,11 +13,12 @@ from starmart.operators.columns import (
     text_columns,
     without_blanks,
 )
+from starmart.operators.integrity import enforce
 from starmart.operators.profile import per_column
 from starmart.operators.reshape import unpivot_wide
 from starmart.plans.current import compact_phone, current_listings, service_id
 from starmart.plans.placing import place_kindergartens
-from starmart.plans.publishing import audit, quarantine
+from starmart.plans.publishing import Screened, audit, quarantine
 from starmart.plans.star import (
     COUNT_COLUMNS,
     DIM_CITIES,
@@ -26,15 +28,17 @@ from starmart.plans.star import (
 )
 from starmart.session import together
 from starmart.sources.feeds import Feeds
-from starmart.sources.files import read_as_text
+from starmart.sources.files import ORIGIN, read_as_text
+from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Release, Store
 
 log = logging.getLogger(__name__)
 
 # The roll's total often contradicts its breakdown by group, so neither enters the warehouse.
 _UNRELIABLE_COLUMNS = ("roll_date", "total", *GROUP_COLUMNS)
-# The text columns that are interpreted, and the column that each one becomes.
-_READINGS = {"add1_city": "city_id"} | {name: name for name in COUNT_COLUMNS}
+# The columns that are converted where they come as text.
+_TYPES = dict.fromkeys(COUNT_COLUMNS, "int") | {"listed_at": "timestamp_ntz"}
+_UNREAD = "unread_"
 
 LOAD_LOG = "kindergartens_load_log"
 
@@ -46,33 +50,50 @@ def land_directory(
     return Store(spark, target).replace("directory_landing", read_as_text(spark, folder, separator))
 
 
-def clean_directory(directory: DataFrame, cities: DataFrame) -> DataFrame:
-    """One typed row per service, linked to its city.
+def screen_directory(directory: DataFrame, cities: DataFrame) -> Screened:
+    """One typed row per service, linked to its city, and the listings without a numeric id.
 
     An unknown city or a count that is no number becomes null and the row stays. The text that could
     not be read is kept in a column named `unread_<column>`.
+
+    A first pass sets aside the refused listings and the others' names. Cities are resolved on those
+    alone, so whole listings are shuffled only once, by service.
     """
     require_columns(directory, ["row_id", "ece_id", "add1_city", *PHONE_COLUMNS, *COUNT_COLUMNS])
-    listings = without_blanks(current_listings(drop_columns(directory, _UNRELIABLE_COLUMNS)))
-    placed = place_kindergartens(listings, cities).withColumns(
+    reliable = drop_columns(directory, _UNRELIABLE_COLUMNS).drop(*ORIGIN)
+    refused = F.when(service_id().isNull(), F.struct(*map(column, directory.columns)))
+    names = materialize(directory.select("ece_id", "row_id", "add1_city", refused.alias("refused")))
+    latest = without_blanks(current_listings(names.drop("refused")))
+    links = place_kindergartens(latest, cities, census=names).select("ece_id", "city_id")
+
+    placed = without_blanks(current_listings(reliable)).join(links, "ece_id")
+    texts = {name.lower() for name in text_columns(placed)}
+    types = {name: dtype for name, dtype in _TYPES.items() if name in texts}
+    readings = {"add1_city": "city_id"} | {name: name for name in types}
+    kept = placed.withColumns(
         {name: compact_phone(name) for name in PHONE_COLUMNS}
-        | {f"unread_{text}": F.col(text) for text in _READINGS}
+        | {_UNREAD + text: F.col(text) for text in readings}
     )
-    typed = retype(placed, dict.fromkeys(COUNT_COLUMNS, "int"), strict=False)
     unread = {
-        f"unread_{text}": F.when(F.isnull(reading), F.col(f"unread_{text}"))
-        for text, reading in _READINGS.items()
+        _UNREAD + text: F.when(F.isnull(reading), F.col(_UNREAD + text))
+        for text, reading in readings.items()
     }
-    return typed.withColumns(unread).drop("add1_city")
+    return Screened(
+        retype(kept, types, strict=False).withColumns(unread).drop("add1_city"),
+        names.where("refused IS NOT NULL").select("refused.*", F.lit("bad_ece_id").alias("reason")),
+    )
 
 
 def write_kindergartens(
     release: Release, directory: DataFrame, cities: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Write the table, the quarantine of listings without an id, and the log of unread values."""
-    cleaned = KINDERGARTENS.conform(clean_directory(directory, cities))
-    without_id = directory.where(service_id().isNull()).withColumn("reason", F.lit("bad_ece_id"))
-    unread = {f"unread_{text}": text for text in _READINGS}
+    """Write the table, the quarantine of listings without an id, and the log of unread values.
+
+    In strict mode such a listing, or a value that is not of its type, stops the release.
+    """
+    cleaned, without_id = screen_directory(directory, cities)
+    unread = {it: it.removeprefix(_UNREAD) for it in cleaned.columns if it.startswith(_UNREAD)}
+    cleaned = KINDERGARTENS.conform(cleaned)
     written, _ = together(
         release.spark,
         lambda: release.replace(KINDERGARTENS.name, cleaned, side_columns=list(unread)),
@@ -80,11 +101,13 @@ def write_kindergartens(
     )
     texts = written.select("ece_id", *unread).withColumnsRenamed(unread)
     findings = unpivot_wide(texts, ["ece_id"], "column_name", "value").where("value IS NOT NULL")
-    together(
+    _, findings = together(
         release.spark,
         lambda: audit(KINDERGARTENS, written, {"dim_cities": cities}),
         lambda: release.replace(LOAD_LOG, findings),
     )
+    if strict:
+        enforce(findings.where("column_name <> 'add1_city'"), "directory values were rejected")
     log.info("unmatched cities and non-numeric counts are in %s below %s", LOAD_LOG, release.root)
     return written.drop(*unread)
 
@@ -115,7 +138,7 @@ def load_kindergartens(
     """Clean the all-text directory into `kindergartens`, one typed row per service."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)
     cities = store.read_or(DIM_CITIES.name, feeds["cities_population"])
-    with store.release() as release:
+    with temporary_scratch(), store.release() as release:
         return write_kindergartens(release, feeds.as_landed("kindergartens"), cities, strict)
 
 

@@ -2,18 +2,20 @@
 
 import math
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_lookup
 from starmart.operators.sizing import cut_points
-from starmart.plans.loading.wide_lines import cells, headers, with_header
+from starmart.plans.loading.wide_lines import Outline, cells
 from starmart.sources.feeds import Feeds
+from starmart.sources.scratch import temporary_scratch
 from starmart.sources.store import Store
 
 CELLS, LEDGER = "birth_cells", "birth_file_ledger"
+# About the most work that a stop can undo. A file is never cut in two.
+LINES_PER_BATCH = 100_000_000
 
 
 class LoadStopped(Exception):
@@ -23,7 +25,7 @@ class LoadStopped(Exception):
 def stage_files(
     lines: DataFrame,
     store: Store,
-    lines_per_batch: int = 1_000_000_000,
+    lines_per_batch: int = LINES_PER_BATCH,
     should_stop: Callable[[int], bool] | None = None,
 ) -> None:
     """Stage the cells of every file that the ledger does not list yet.
@@ -35,16 +37,19 @@ def stage_files(
     finished = store.read(LEDGER).select("file_id") if LEDGER in store else None
 
     def pending(rows: DataFrame) -> DataFrame:
-        return rows if finished is None else join_lookup(rows, finished, ["file_id"], "left_anti")
+        if finished is None:
+            return rows
+        return join_lookup(rows, finished, ["file_id"], "left_anti", identity=["line_no"])
 
-    line_count = pending(lines).count()
+    waiting = pending(lines)
+    line_count = waiting.count()
     if line_count == 0 and finished is not None:
         return
-    batches = _file_ranges(pending(lines), math.ceil(line_count / lines_per_batch))
+    batches = _file_ranges(waiting, math.ceil(line_count / lines_per_batch))
     for number, in_batch in enumerate(batches, start=1):
         batch = lines.where(in_batch)
-        headed = with_header(pending(batch), headers(batch))
-        with store.release() as release:
+        with temporary_scratch(), store.release() as release:
+            headed = Outline.of(batch).attach(pending(batch))
             release.append(CELLS, cells(headed).withColumnRenamed("heading", "city"))
             if should_stop and should_stop(len(batches) - number):
                 raise LoadStopped(f"stopped in batch {number} of {len(batches)}")
@@ -58,13 +63,16 @@ def staging_report(store: Store) -> DataFrame:
     return store.read(LEDGER).join(staged, "file_id", "left").fillna(0)
 
 
-def resume_file_load(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """A recovery drill: stage births files, stop in the last batch, restart, count the cells."""
-    lines, store = Feeds(spark, data_dir)["birth_lines"], Store(spark, target)
-    half = lines.count() // 2 + 1
-    with suppress(LoadStopped):
-        stage_files(lines, store, half, should_stop=lambda batches_left: batches_left == 0)
-    stage_files(lines, store, half)
+def stage_birth_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lines_per_batch: int = LINES_PER_BATCH,
+    target: str | None = None,
+) -> DataFrame:
+    """Stage the births files that the ledger lacks, batch by batch, and count each file's cells."""
+    store = Store(spark, target)
+    stage_files(Feeds(spark, data_dir)["birth_lines"], store, lines_per_batch)
     return staging_report(store)
 
 

@@ -1,27 +1,34 @@
 """The whole load: four raw inputs into the seven tables of the star schema."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.calendar import quarter_calendar
 from starmart.operators.columns import absent_columns, retype
+from starmart.operators.integrity import enforce
 from starmart.operators.reshape import stack_labelled
 from starmart.plans import star
+from starmart.plans.dimensions import Dimensions
 from starmart.plans.loading.births import screen_birth_lines
-from starmart.plans.loading.cities import population_counts, population_spec, screen_city_lines
+from starmart.plans.loading.cities import screen_city_lines
 from starmart.plans.loading.earnings import screen_earnings_lines
 from starmart.plans.loading.kindergartens import write_kindergartens
+from starmart.plans.loading.population import population_counts, population_spec
 from starmart.plans.publishing import write_checked, write_screened
 from starmart.session import together
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
-from starmart.sources.files import read_as_text, read_lines
+from starmart.sources.files import read_located_lines, read_records
 from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 
 DEFAULT_NAMESPACE = "starmart"
+# The table that tells which file each `file_id` in a quarantine stands for.
+SOURCE_FILES = "source_files"
+# A listing's position in its file takes this many bits of its `row_id`.
+_POSITION_BITS = 36
 
 # For each table, the column that holds a city id and the one whose sum fingerprints the load.
 _CONTROL_COLUMNS = {
@@ -56,62 +63,89 @@ class RawInputs:
     ) -> "RawInputs":
         """Inputs straight from the publishers' delimited files; each path is a file or a folder.
 
-        A directory without a `row_id` is numbered as it is read, so that within a file a later
-        listing supersedes an earlier one.
+        A later path supersedes an earlier one, and so does a later position in a file, unless the
+        directory has a `row_id` of its own.
         """
-        listings = read_as_text(spark, directory)
-        if absent_columns(listings, ["row_id"]):
-            listings = listings.withColumn("row_id", F.monotonically_increasing_id())
-        else:
-            listings = retype(listings, {"row_id": "bigint"})
-        lines = (read_lines(spark, path) for path in (cities, births, earnings))
-        return cls(*lines, materialize(listings))
+        *lines, listings = together(
+            spark,
+            *(partial(read_located_lines, spark, path) for path in (cities, births, earnings)),
+            partial(read_records, spark, directory),
+        )
+        if not absent_columns(listings, ["row_id"]):
+            return cls(*lines, retype(listings, {"row_id": "bigint"}))
+        position = F.shiftleft("file_id", _POSITION_BITS) + F.col("line_no")
+        return cls(*lines, listings.withColumn("row_id", position))
+
+    def files(self) -> DataFrame | None:
+        """`input, file_id, file_path` for the inputs that came from files; None if none did."""
+        listed = {
+            name: rows.select("file_id", "file_path").distinct()
+            for name, rows in vars(self).items()
+            if "file_path" in rows.columns
+        }
+        return stack_labelled(listed, "input") if listed else None
 
 
 def write_warehouse(
     inputs: RawInputs,
     store: Store,
     settings: Settings,
-    namespace: str = DEFAULT_NAMESPACE,
+    namespace: str | None = None,
     strict: bool = False,
 ) -> None:
-    """Build, audit and publish the seven tables as one release, and enter them in the catalog.
+    """Build, audit and publish the seven tables as one release, and enter them in a namespace.
 
     Nothing is published unless every table keeps its constraints and, in strict mode, no input is
     rejected. A stopped or failed run leaves the previous warehouse as it was.
     """
     spark = store.spark
-    gazetteer = screen_city_lines(inputs.city_lines)
-    calendar = quarter_calendar(spark, settings.calendar)
     with temporary_scratch(), store.release() as release:
-        times, genders, cities = together(
+        gazetteer = screen_city_lines(inputs.city_lines)
+        planned = Dimensions.standard(gazetteer.accepted, settings.calendar)
+        written = together(
             spark,
-            lambda: write_checked(release, star.DIM_TIMES, calendar),
-            lambda: write_checked(release, star.DIM_GENDER, star.gender_codes(spark)),
+            lambda: write_checked(release, star.DIM_TIMES, planned.tables["dim_times"]),
+            lambda: write_checked(release, star.DIM_GENDER, planned.tables["dim_gender"]),
             lambda: write_screened(release, star.DIM_CITIES, gazetteer, strict=strict),
         )
-        parents = {"dim_times": times, "dim_gender": genders, "dim_cities": cities}
+        parents = {spec.name: rows for spec, rows in zip(star.DIMENSIONS, written)}
+        dimensions = replace(planned, tables=parents)
 
         def write_population() -> None:
             spec = population_spec(settings.snapshot_quarter)
             write_checked(release, spec, population_counts(gazetteer.accepted), parents)
 
         def write_births() -> None:
-            screened = screen_birth_lines(inputs.birth_lines, cities, settings)
+            screened = screen_birth_lines(inputs.birth_lines, dimensions, settings)
             write_screened(release, star.BIRTHS, screened, parents, strict)
 
         def write_earnings() -> None:
-            screened = screen_earnings_lines(inputs.earnings_lines, cities, settings)
+            screened = screen_earnings_lines(inputs.earnings_lines, dimensions, settings)
             write_screened(release, star.EARNINGS, screened, parents, strict)
 
         def write_directory() -> None:
-            write_kindergartens(release, inputs.directory, cities, strict)
+            write_kindergartens(release, inputs.directory, dimensions.cities, strict)
 
         together(spark, write_population, write_births, write_earnings, write_directory)
-        for spec in star.TABLES:
+        if (files := inputs.files()) is not None:
+            release.replace(SOURCE_FILES, files)
+        for spec in star.TABLES if namespace else ():
             release.expose(spec.name, namespace)
 
 
+def open_warehouse(feeds: Feeds, target: str | None, settings: Settings) -> Store:
+    """The warehouse in `target`, built from the raw inputs first if none of its tables is there."""
+    store = Store(feeds.spark, target)
+    if not any(spec.name in store for spec in star.TABLES):
+        write_warehouse(RawInputs.from_feeds(feeds), store, settings)
+    return store
+
+
+def stored_tables(store: Store) -> dict[str, DataFrame]:
+    """The seven tables by name. A store that lacks one is an error."""
+    return {spec.name: store.read(spec.name) for spec in star.TABLES}
+
+
 def control_totals(store: Store) -> DataFrame:
     """For each stored table its rows, distinct cities and one column's sum, to reconcile loads."""
 
@@ -165,7 +199,17 @@ def build_from_files(
 
 def check_warehouse(spark: SparkSession, target: str) -> DataFrame:
     """List every breach of a constraint in a stored warehouse, such as after separate loads."""
-    store = Store(spark, target)
-    tables = {spec.name: store.read(spec.name) for spec in star.TABLES}
+    tables = stored_tables(Store(spark, target))
     found = {spec.name: spec.violations(tables[spec.name], tables) for spec in star.TABLES}
     return stack_labelled(found, "table_name")
+
+
+def count_violations(spark: SparkSession, target: str, *, strict: bool = False) -> DataFrame:
+    """Count the stored rows that break each constraint of a warehouse; if strict, fail on any."""
+    tables = stored_tables(Store(spark, target))
+    found = {spec.name: spec.violation_counts(tables[spec.name], tables) for spec in star.TABLES}
+    counts = stack_labelled(found, "table_name")
+    if strict:
+        counts = materialize(counts)
+        enforce(counts.where("violations > 0"), "the warehouse breaks its constraints")
+    return counts

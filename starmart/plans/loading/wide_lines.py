@@ -4,12 +4,15 @@ Thousands of files with different headers cannot share a schema. So lines stay a
 header in one join on `file_id`, and are only then exploded into cells.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.delimited import split_plain
+from starmart.operators import sizing
 from starmart.operators.joins import join_lookup
-from starmart.operators.sizing import across_all_cores
+from starmart.sources.scratch import materialize
 
 
 def fields() -> Column:
@@ -17,32 +20,50 @@ def fields() -> Column:
     return split_plain("line", ",")
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """`file_id, header` for each file that has a line 1."""
-    return lines.where("line_no = 1").select("file_id", fields().alias("header"))
+@dataclass(frozen=True)
+class Outline:
+    """What one pass learns of the files: their headers, and which are too long for one task.
 
+    `marks` are each file's line 1, and a mark for every further task's worth of its lines.
+    """
 
-def header_names(lines: DataFrame) -> DataFrame:
-    """`file_id, column_no, name` for each name in a header. Column 1 is the time column."""
-    names = headers(lines).select("file_id", F.posexplode("header").alias("position", "name"))
-    return names.select("file_id", (F.col("position") + 1).alias("column_no"), "name")
+    marks: DataFrame
 
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Outline":
+        is_header = F.col("line_no") == 1
+        marks = lines.where(is_header | (F.col("line_no") % (sizing.HOT_KEY_ROWS + 1) == 0))
+        stands_for = F.when(is_header, 1).otherwise(sizing.HOT_KEY_ROWS).alias("_rows")
+        header = F.when(is_header, fields()).alias("header")
+        return cls(materialize(marks.select("file_id", header, stands_for)))
 
-def with_header(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
-    """The lines with their `fields`, their file's `header`, and whether they match it in length.
+    @property
+    def headers(self) -> DataFrame:
+        """`file_id, header` for each file that has a line 1."""
+        return self.marks.where("header IS NOT NULL").select("file_id", "header")
 
-    `per_file` may give `file_id, header` with something other than the name for each column.
-    """
-    per_file = headers(lines) if per_file is None else per_file
-    return (
-        join_lookup(across_all_cores(lines), per_file, ["file_id"])
-        .withColumn("fields", fields())
-        .withColumn("fits", F.array_size("fields").eqNullSafe(F.array_size("header")))
-    )
+    @property
+    def names(self) -> DataFrame:
+        """`file_id, column_no, name` for each name in a header. Column 1 is the time column."""
+        names = self.headers.select("file_id", F.posexplode("header").alias("position", "name"))
+        return names.select("file_id", (F.col("position") + 1).alias("column_no"), "name")
+
+    def attach(self, lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
+        """The lines with their `fields`, their file's `header`, and whether each `fits` it.
+
+        `per_file` may give `file_id, header` with something other than the name for each column,
+        and with further columns about the file.
+        """
+        per_file = self.headers if per_file is None else per_file
+        return (
+            join_lookup(lines, per_file, ["file_id"], census=self.marks, identity=["line_no"])
+            .withColumn("fields", fields())
+            .withColumn("fits", F.array_size("fields").eqNullSafe(F.array_size("header")))
+        )
 
 
 def cells(headed: DataFrame) -> DataFrame:
-    """The cells of the fitting data lines of `with_header`, empty ones included.
+    """The cells of the fitting data lines of `Outline.attach`, empty ones included.
 
     Returns `file_id, line_no, column_no, time_id, heading, cell`, all text as it was written.
     """

@@ -6,11 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.quarters import Years
-from starmart.operators.calendar import quarter_calendar
-from starmart.operators.integrity import enforce, key_violations
+from starmart.operators.integrity import enforce, key_violations, orphans
 from starmart.operators.table_spec import TableSpec
-from starmart.plans.star import gender_codes
+from starmart.plans.star import FACTS
 from starmart.session import together
 from starmart.sources.store import Release, Store
 
@@ -24,16 +22,6 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def dimensions(store: Store, cities: DataFrame, years: Years) -> dict[str, DataFrame]:
-    """The dimensions that a fact for this store must fit: its own, or else these stand-ins."""
-    stand_ins = {
-        "dim_times": quarter_calendar(store.spark, years),
-        "dim_gender": gender_codes(store.spark),
-        "dim_cities": cities,
-    }
-    return {name: store.read_or(name, rows) for name, rows in stand_ins.items()}
-
-
 def audit(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> None:
     """Raise unless the rows keep all constraints of their table."""
     enforce(spec.violations(rows, parents or {}), f"{spec.name} breaks its constraints")
@@ -51,6 +39,15 @@ def write_checked(
     return written
 
 
+def protect_facts(release: Release, dimension: TableSpec) -> None:
+    """Raise if the dimension, as it would be published, lacks a key that some fact uses."""
+    for fact in (spec for spec in FACTS if spec.name in release):
+        for name, parent, parent_key in fact.foreign_keys:
+            if parent == dimension.name:
+                lost = orphans(release.read(fact.name), name, release.read(parent), parent_key)
+                enforce(lost, f"{fact.name} would lose {parent.removeprefix('dim_')}")
+
+
 def quarantine(
     release: Release, table: str, rejected: DataFrame, strict: bool = False
 ) -> DataFrame:

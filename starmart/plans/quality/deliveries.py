@@ -7,6 +7,7 @@ from starmart.functions.numbers import or_zero
 from starmart.operators.merge import changed_values
 from starmart.operators.reshape import stack_labelled
 from starmart.plans.current import current_births
+from starmart.plans.dimensions import Dimensions
 from starmart.plans.loading.births import screen_birth_lines
 from starmart.plans.loading.cities import screen_city_lines
 from starmart.plans.loading.earnings import screen_earnings_lines
@@ -18,11 +19,11 @@ from starmart.sources.feeds import Feeds, Tables
 
 def rejection_counts(feeds: Tables, settings: Settings) -> DataFrame:
     """For each kind of file and each reason: the lines or cells refused, and in how many files."""
-    cities = feeds["cities_population"]
+    dimensions = Dimensions.standard(feeds["cities_population"], settings.calendar)
     screened = {
         "city_lines": screen_city_lines(feeds["city_lines"]),
-        "birth_lines": screen_birth_lines(feeds["birth_lines"], cities, settings),
-        "earnings_lines": screen_earnings_lines(feeds["earnings_lines"], cities, settings),
+        "birth_lines": screen_birth_lines(feeds["birth_lines"], dimensions, settings),
+        "earnings_lines": screen_earnings_lines(feeds["earnings_lines"], dimensions, settings),
     }
     refused = {
         name: rejected.select("file_id", "reason") for name, (_, rejected) in screened.items()
@@ -41,7 +42,8 @@ def rejection_counts(feeds: Tables, settings: Settings) -> DataFrame:
 def birth_restatements(feeds: Tables, settings: Settings) -> DataFrame:
     """For each quarter that births files cover, how their figures compare with the staged ones."""
     cities, key = feeds["cities_population"], list(BIRTHS.key)
-    delivered = screen_birth_lines(feeds["birth_lines"], cities, settings).accepted
+    dimensions = Dimensions.standard(cities, settings.calendar)
+    delivered = screen_birth_lines(feeds["birth_lines"], dimensions, settings).accepted
     staged = place_births(
         current_births(feeds["births"], settings.calendar), cities, **PLACED_GROUPS
     )

@@ -1,5 +1,7 @@
 """The star schema: three dimensions shared by four facts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,16 @@ GAZETTEER = TableSpec(
 )
 
 FACTS = (POPULATION, BIRTHS, EARNINGS, KINDERGARTENS)
-TABLES = (DIM_TIMES, DIM_GENDER, DIM_CITIES, *FACTS)
+DIMENSIONS = (DIM_TIMES, DIM_GENDER, DIM_CITIES)
+TABLES = (*DIMENSIONS, *FACTS)
+
+# For each fact, the column in which reports count its rows.
+ROW_COUNTS = {
+    "population": "population_rows",
+    "births": "birth_rows",
+    "earnings": "earning_rows",
+    "kindergartens": "kindergarten_rows",
+}
 
 
 def gender_codes(spark: SparkSession) -> DataFrame:
@@ -114,9 +125,9 @@ def gender_codes(spark: SparkSession) -> DataFrame:
     return inline_table(spark, list(GENDERS.items()), DIM_GENDER.schema)
 
 
-def gender_id(label: str) -> Column:
+def gender_id(label: str, codes: Mapping[int, str] = GENDERS) -> Column:
     """The code of a column of sex labels, whatever their case; null for any other label."""
     cases = " ".join(
-        f"WHEN {quote_text(sex.upper())} THEN {code}S" for code, sex in GENDERS.items()
+        f"WHEN {quote_text(sex.upper())} THEN {code}S" for code, sex in codes.items()
     )
     return F.expr(f"CASE upper({quote_name(label)}) {cases} END")

@@ -36,6 +36,9 @@ SCHEMAS = {
     "kindergarten_changes": """
         change_id bigint, ece_id string, op string, add1_city string, all_children string,
         changed_at timestamp_ntz, received_at timestamp_ntz""",
+    "kindergarten_archive": """
+        change_id bigint, ece_id string, op string, add1_city string, all_children string,
+        changed_at timestamp_ntz""",
     "birth_lines": LINES_SCHEMA,
     "city_lines": LINES_SCHEMA,
     "earnings_lines": LINES_SCHEMA,

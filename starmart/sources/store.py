@@ -73,6 +73,10 @@ class Store:
         """The folders that hold a table's current rows. A retention job must keep these."""
         return [f"{self.root}/{folder}" for folder in self._listing(name).folders]
 
+    def namespace(self, name: str) -> str | None:
+        """The catalog namespace in which a table is exposed, if it is."""
+        return self._listing(name).namespace
+
     def read(self, name: str) -> DataFrame:
         """The table as published now. Later releases do not change the DataFrame."""
         return self._listing(name).read(self.spark, self.root)
@@ -155,6 +159,13 @@ class Release:
     folders: OwnFolders
     listings: dict[str, _Listing]
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.listings
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it would be published now."""
+        return self.listings[name].read(self.spark, self.root)
+
     def replace(
         self,
         name: str,

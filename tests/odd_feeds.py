@@ -43,6 +43,9 @@ def odd_feeds(seed: int) -> dict[str, list[dict]]:
         "birth_lines": file_lines(*(_birth_file(chance) for _ in range(24))),
         "city_lines": _semicolon_files(chance, _city_fields, 30),
         "earnings_lines": _semicolon_files(chance, _earnings_fields, 120),
+        "kindergarten_archive": _numbered(
+            chance, "change_id", [_archived_change(chance) for _ in range(300)]
+        ),
     }
 
 
@@ -187,6 +190,11 @@ def _change(chance) -> dict:
     }
 
 
+def _archived_change(chance) -> dict:
+    day = datetime(2009, 1, 1) + timedelta(days=365 * chance.randrange(12) + chance.randint(-1, 1))
+    return {**_change(chance), "changed_at": day}
+
+
 def _city_change(chance) -> dict:
     old_id = chance.choice([chance.randint(1, 60), chance.randint(58, 75)])
     new_id = chance.choice([old_id + 1, old_id + 1, old_id - 1, old_id, old_id + 100, 999])

@@ -151,7 +151,7 @@ def failing_release(number: int, published: bool = False):
     create_text = FileSystem.create_text
 
     def create_or_fail(files: FileSystem, path: str, text: str) -> None:
-        fails = int(Path(path).stem) == number
+        fails = Path(path).name == f"{number:010d}.json"
         if published or not fails:
             create_text(files, path, text)
         if fails:

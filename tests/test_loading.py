@@ -5,6 +5,7 @@ The dirty lines and phone numbers here are made up for the tests.
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,7 +24,7 @@ from starmart.plans.loading.bulk_copy import (
     read_quarter_export,
 )
 from starmart.plans.loading.calendar import append_years
-from starmart.plans.loading.kindergartens import clean_directory, rewrite_without_blanks
+from starmart.plans.loading.kindergartens import rewrite_without_blanks, screen_directory
 from starmart.plans.loading.staging import LoadStopped, stage_files, staging_report
 from starmart.plans.loading.warehouse import build_from_files, control_totals
 from starmart.plans.quality.deliveries import summarize_rejections
@@ -135,6 +136,33 @@ def test_a_load_reads_files_as_it_reads_lines(spark, inputs, feeds, downloads, j
     assert from_files and from_files == rows(job(spark, inputs()))
 
 
+@pytest.mark.parametrize("larger", ["2020", "2021"])
+def test_the_later_directory_file_wins_whatever_its_size_and_layout(
+    spark, downloads, store, namespace, tmp_path, larger
+):
+    header, folder = Path(downloads["directory"]).read_text().splitlines()[0], tmp_path / "by year"
+    folder.mkdir()
+    for year, step in (("2020", 1), ("2021", -1)):
+        others = [f"{n},Alder,1" for n in range(10, 500 if year == larger else 10)]
+        records = [line + "," * 17 for line in ["1,Alder,7", f"1,Alder,{year}", "?,,", *others]]
+        lines = (",".join(line.split(",")[::step]) for line in [header, *records])
+        (folder / f"[{year}].csv").write_text("\n".join(lines))
+    downloads["directory"] = str(folder)
+    build_from_files(spark, **downloads, target=store.root, namespace=namespace)
+
+    assert values(store.read("kindergartens").where("ece_id = 1"), "all_children") == [2021]
+    assert rows(store.read("kindergartens_quarantine"), "file_id", "line_no") == [(1, 4), (2, 4)]
+    files = rows(store.read("source_files").where("input = 'directory'"), "file_id", "file_path")
+    assert [(number, path[-11:-7]) for number, path in files] == [(1, "2020"), (2, "2021")]
+
+
+def test_a_strict_build_stops_at_a_count_that_is_no_number(spark, inputs, store):
+    data = inputs(listings=[listing(3, "Alder", 5, age_4="few")])
+    with pytest.raises(IntegrityError, match="few"):
+        loading.build_warehouse(spark, data, target=store.root, strict=True)
+    assert store.tables() == []
+
+
 DIRT = {
     "cities": ["End of file", "X;X;1,5;0;Homeland;XH;XHL;;;1;3", "X;X;1;0;Homeland;XHL;XHL;;;1;3"],
     "births": ["2020Q2,1,2", "2021Q1,1,2,3", "2020Q3,..,2,"],
@@ -199,6 +227,32 @@ def test_cities_that_facts_use_cannot_be_loaded_away(spark, inputs, feeds, store
     assert values(store.read("dim_cities"), "id") == [1, 2]
 
 
+def test_a_new_year_loads_once_the_stored_calendar_has_it_and_then_stays(spark, inputs, store):
+    data = inputs(births=["2021Q1,8,9,", "2022Q1,1,1,"], earnings=["2021Q1;Birch;Female;5;6"])
+    loading.build_warehouse(spark, data, target=store.root)
+    append_years(store, Years(2021, 2021))
+    births, earnings = (
+        job(spark, data, target=store.root).where("time_id > '2020Q4'")
+        for job in (loading.load_births, loading.load_earnings)
+    )
+    assert rows(births) == [("2021Q1", 1, 8), ("2021Q1", 2, 9)]
+    assert rows(earnings) == [("2021Q1", 2, 2, 5, 6)]
+    assert values(store.read("births_quarantine"), "text") == ["2022Q1,1,1,"]
+
+    with pytest.raises(IntegrityError, match="would lose times"):
+        loading.calendar_coverage(spark, data, target=store.root)
+    assert store.read("dim_times").count() == 124
+
+
+def test_a_snapshot_replaces_only_its_own_quarter(spark, inputs, store):
+    for quarter, count in [("2020Q4", 4), ("2020Q3", 1), ("2020Q3", 3)]:
+        data = inputs(cities=[f"B;Birch;;;Homeland;;;;;{count};2"])
+        settings = Settings(snapshot_quarter=quarter)
+        loading.load_population(spark, data, target=store.root, settings=settings)
+    of_birch = store.read("population").where("city_id = 2")
+    assert rows(of_birch) == [("2020Q3", 2, 3), ("2020Q4", 2, 4)]
+
+
 def test_a_snapshot_quarter_must_be_in_the_calendar(spark, inputs):
     def load(quarter):
         return loading.load_population(spark, inputs(), settings=Settings(snapshot_quarter=quarter))
@@ -239,7 +293,7 @@ def test_unread_directory_values_are_logged_and_their_rows_kept(spark, inputs, s
 def test_a_directory_without_an_expected_column_is_refused(spark, inputs, name):
     source = Feeds(spark, inputs())
     with pytest.raises(ValueError, match=name):
-        clean_directory(source["kindergartens"].drop(name), source["cities_population"])
+        screen_directory(source["kindergartens"].drop(name), source["cities_population"])
 
 
 def test_the_gate_stages_or_quarantines_whole_files(spark, feeds, store):

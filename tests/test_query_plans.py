@@ -4,12 +4,15 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.jobs import JOBS
+from starmart.operators import joins
 from starmart.operators.joins import join_lookup
-from starmart.operators.sizing import across_all_cores
 from starmart.plans import reports
 from starmart.plans.current import current_listings, pay_figures, quarterly_pay, yearly_births
+from starmart.plans.loading import build_warehouse
+from starmart.plans.loading.kindergartens import screen_directory
 from starmart.plans.placing import place_kindergartens
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
@@ -71,7 +74,41 @@ def test_exploded_rows_are_not_broadcast_in_place_of_a_large_lookup(spark):
     assert "Broadcast" not in physical_plan(joined)
 
 
-def test_lines_are_repartitioned_only_if_their_scan_would_leave_cores_idle(spark):
-    cores = spark.sparkContext.defaultParallelism
-    sizes = [10, 10**4 * cores, 10**7 * cores]
-    assert [shuffles(across_all_cores(spark.range(size))) for size in sizes] == [0, 1, 0]
+def test_without_broadcasts_a_build_parses_each_feed_once(spark, sample, monkeypatch):
+    plans, write, find_hot_keys = [], DataFrameWriter.parquet, joins.hot_keys
+
+    def recorded_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    def recorded_census(rows, key):
+        plans.append(physical_plan(rows.select(key)))
+        return find_hot_keys(rows, key)
+
+    def scans(feed):
+        return [plan for plan in plans for _ in range(plan.count(f"/{feed}.parquet"))]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    monkeypatch.setattr(joins, "hot_keys", recorded_census)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+    }
+    with session_settings(spark, settings):
+        build_warehouse(spark, sample.folder)
+
+    assert len(scans("city_lines")) == 1
+    assert sorted("posexplode" in plan for plan in scans("birth_lines")) == [False, True]
+    assert sorted("Generate" in plan for plan in scans("earnings_lines")) == [False, True]
+    assert sorted("Exchange" in plan for plan in scans("kindergartens")) == [False, True]
+
+
+def test_whole_listings_are_shuffled_once_even_without_broadcasts(spark, sample):
+    def shuffles_of_notes(node):
+        own = node.nodeName() == "Exchange" and "notes" in node.schema().simpleString()
+        children = node.children()
+        return own + sum(shuffles_of_notes(children.apply(n)) for n in range(children.size()))
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        cleaned = screen_directory(sample["kindergartens"], sample["cities_population"]).accepted
+        assert shuffles_of_notes(cleaned._jdf.queryExecution().executedPlan()) == 1

@@ -6,27 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import with_defaults
 from starmart.operators.graph import follow_chains
 from starmart.operators.integrity import enforce, key_violations, rekey
 from starmart.operators.joins import join_lookup
 from starmart.operators.latest import latest_per_key
-from starmart.operators.reshape import stack_labelled
+from starmart.operators.rekeying import rows_per_key, vet_rekeys
 from starmart.plans.placing import place_births, place_earnings, place_kindergartens
-from starmart.plans.star import DIM_CITIES
+from starmart.plans.star import DIM_CITIES, ROW_COUNTS
 from starmart.session import together
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds, Tables
+from starmart.sources.inline import inline_table
 from starmart.sources.store import Store
 
-# The tables that refer to cities, and the report column that counts the rows of each.
-ROW_COUNTS = {
-    "population": "population_rows",
-    "births": "birth_rows",
-    "earnings": "earning_rows",
-    "kindergartens": "kindergarten_rows",
-}
-
 
 def child_tables(feeds: Tables, home_country: str) -> dict[str, DataFrame]:
     """Every row of the four facts with its `city_id`, null where a name matches no city."""
@@ -48,29 +40,9 @@ def counted_children(feeds: Tables, home_country: str) -> dict[str, DataFrame]:
     return child_tables(counted | others, home_country)
 
 
-def vet_rekeys(changes: DataFrame, cities: DataFrame) -> DataFrame:
-    """`old_id, new_id, status` for each distinct request to renumber a city.
-
-    A request is `applied` unless the city is `unknown`, the new id is `taken`, or it is in
-    `conflict` with another request over either id.
-    """
-    requests = _rekeys(changes).select("old_id", "new_id").distinct()
-    mentions = {
-        "cities": cities.select("id"),
-        "leaving": requests.selectExpr("old_id AS id"),
-        "arriving": requests.selectExpr("new_id AS id"),
-    }
-    uses = _count_by_label(mentions, "id")
-    of_old = uses.selectExpr("id AS old_id", "cities > 0 AS old_exists", "leaving")
-    of_new = uses.selectExpr("id AS new_id", "cities > 0 AS new_exists", "arriving")
-    status = (
-        F.when(~F.col("old_exists"), "unknown")
-        .when(F.col("new_exists"), "taken")
-        .when(F.greatest("leaving", "arriving") > 1, "conflict")
-        .otherwise("applied")
-    )
-    informed = join_lookup(join_lookup(requests, of_old, ["old_id"]), of_new, ["new_id"])
-    return informed.select("old_id", "new_id", status.alias("status"))
+def stored_children(store: Store) -> dict[str, DataFrame]:
+    """Those of the four facts that the store has."""
+    return {name: store.read(name) for name in ROW_COUNTS if name in store}
 
 
 def apply_rekeys(
@@ -86,7 +58,8 @@ def apply_rekeys(
     the rows that it moved in each child.
     """
     with store.release() as release:
-        requests = release.replace("rekey_requests", vet_rekeys(changes, cities))
+        vetted = vet_rekeys(_rekeys(changes), cities.select("id"))
+        requests = release.replace("rekey_requests", vetted)
         moves = requests.where("status = 'applied'")
 
         def write(name: str, table: DataFrame, key: str) -> DataFrame:
@@ -100,7 +73,8 @@ def apply_rekeys(
         writes = [partial(write, name, table, "city_id") for name, table in children.items()]
         _, *written = together(store.spark, write_cities, *writes)
 
-    moved = _rows_per_city({name: rows.where("moved") for name, rows in zip(children, written)})
+    moved = {name: rows.where("moved") for name, rows in zip(children, written)}
+    moved = _rows_per_city(store.spark, moved)
     # Many refused requests may name one new id, so only the applied ones are joined.
     applied = moves.join(moved.withColumnRenamed("city_id", "new_id"), "new_id", "left")
     refused = requests.where("status <> 'applied'")
@@ -113,7 +87,7 @@ def vet_deletes(
     """Each city asked to be deleted, its rows in each child, and whether it can go."""
     requested = changes.where("op = 'delete'").selectExpr("old_id AS city_id").dropna()
     known = cities.selectExpr("id AS city_id", "true AS known")
-    counts = [ROW_COUNTS[name] for name in children]
+    counts = ROW_COUNTS.values()
     status = (
         F.when(F.col("known").isNull(), "unknown")
         .when(F.coalesce(*counts).isNotNull(), "blocked")
@@ -122,7 +96,7 @@ def vet_deletes(
     return (
         requested.distinct()
         .join(known, "city_id", "left")
-        .join(_rows_per_city(children), "city_id", "left")
+        .join(_rows_per_city(cities.sparkSession, children), "city_id", "left")
         .select("city_id", status.alias("status"), *counts)
         .fillna(0)
     )
@@ -149,11 +123,17 @@ def cascade_city_rekey(
     target: str | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Renumber cities and carry the new ids into all four facts, refusing unsafe requests."""
-    feeds = Feeds(spark, data_dir)
-    changes, cities = feeds["city_changes"], feeds["cities_population"]
+    """Renumber cities and carry the new ids into all four facts, refusing unsafe requests.
+
+    A target that has cities is changed in place, with the facts that it has. Any other gets the
+    staged feeds under their new ids, as `rekeyed_<table>`.
+    """
+    feeds, store = Feeds(spark, data_dir), Store(spark, target)
+    changes = feeds["city_changes"]
+    if DIM_CITIES.name in store:
+        return apply_rekeys(store, changes, store.read(DIM_CITIES.name), stored_children(store))
     children = child_tables(feeds, settings.home_country)
-    return apply_rekeys(Store(spark, target), changes, cities, children, prefix="rekeyed_")
+    return apply_rekeys(store, changes, feeds["cities_population"], children, prefix="rekeyed_")
 
 
 def restrict_city_delete(
@@ -164,16 +144,25 @@ def restrict_city_delete(
     strict: bool = False,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Delete the requested cities that no fact uses; if strict, none unless all of them can go."""
-    feeds = Feeds(spark, data_dir)
-    cities, children = feeds["cities_population"], counted_children(feeds, settings.home_country)
-    with Store(spark, target).release() as release:
+    """Delete the requested cities that no fact uses; if strict, none unless all of them can go.
+
+    A target that has cities is changed in place, and judged by its own facts. Any other gets the
+    staged gazetteer without the deleted cities, as `remaining_cities`.
+    """
+    feeds, store = Feeds(spark, data_dir), Store(spark, target)
+    if DIM_CITIES.name in store:
+        table, cities = DIM_CITIES.name, store.read(DIM_CITIES.name)
+        children = stored_children(store)
+    else:
+        table, cities = "remaining_cities", feeds["cities_population"]
+        children = counted_children(feeds, settings.home_country)
+    with store.release() as release:
         vetted = vet_deletes(feeds["city_changes"], cities, children)
         requests = release.replace("delete_requests", vetted)
         if strict:
             enforce(requests.where("status = 'blocked'"), "cities to delete are still in use")
         deleted = requests.where("status = 'deleted'").selectExpr("city_id AS id")
-        release.replace("remaining_cities", cities.join(deleted, "id", "left_anti"))
+        release.replace(table, cities.join(deleted, "id", "left_anti"))
     return requests
 
 
@@ -188,21 +177,7 @@ def _rekeys(changes: DataFrame) -> DataFrame:
     return complete.select("change_id", "old_id", "new_id")
 
 
-def _count_by_label(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """One row per non-null key, with a column per table that counts its rows there.
-
-    A row that has `_rows` stands for that many.
-    """
-    weighted = {
-        label: with_defaults(table, {"_rows": 1}).select(key, "_rows")
-        for label, table in tables.items()
-    }
-    counts = (
-        F.sum(F.when(F.col("label") == label, F.col("_rows")).otherwise(0)).alias(label)
-        for label in tables
-    )
-    return stack_labelled(weighted, "label").dropna(subset=key).groupBy(key).agg(*counts)
-
-
-def _rows_per_city(children: Mapping[str, DataFrame]) -> DataFrame:
-    return _count_by_label({ROW_COUNTS[name]: rows for name, rows in children.items()}, "city_id")
+def _rows_per_city(spark: SparkSession, children: Mapping[str, DataFrame]) -> DataFrame:
+    nothing = inline_table(spark, [], "city_id bigint")
+    tables = {count: children.get(name, nothing) for name, count in ROW_COUNTS.items()}
+    return rows_per_key(tables, "city_id")

@@ -10,13 +10,12 @@ from starmart.operators.latest import latest_per_key
 from starmart.operators.merge import differing_cells, merge_rows
 from starmart.operators.ordering import collapse_runs, split_hot_keys, with_previous
 from starmart.plans.current import (
-    CHANGE_KINDS,
     CHANGE_ORDER,
     compact_phone,
     current_kindergartens,
     identified,
     service_events,
-    service_id,
+    unusable_changes,
     usable_changes,
 )
 from starmart.plans.publishing import Screened, publish_merge
@@ -37,10 +36,8 @@ def merge_changes(store: Store, changes: DataFrame) -> DataFrame:
 
     last_changes = latest_per_key(usable_changes(changes), ["ece_id"], CHANGE_ORDER)
     merged = merge_rows(store.read(DIRECTORY), without_blanks(last_changes), ["ece_id"], describe)
-    is_known_kind = F.col("op").isin(*CHANGE_KINDS).eqNullSafe(True)
-    reason = F.when(service_id().isNull(), "bad_ece_id").when(~is_known_kind, "bad_op")
-    unusable = changes.withColumn("reason", reason).where("reason IS NOT NULL")
-    return publish_merge(store, DIRECTORY, Screened(merged.where("action <> 'closed'"), unusable))
+    remaining = merged.where("action <> 'closed'")
+    return publish_merge(store, DIRECTORY, Screened(remaining, unusable_changes(changes)))
 
 
 def service_history(directory: DataFrame, changes: DataFrame) -> DataFrame:

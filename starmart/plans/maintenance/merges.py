@@ -16,6 +16,7 @@ from starmart.plans.current import (
     is_birth_figure,
     yearly_births,
 )
+from starmart.plans.dimensions import Dimensions
 from starmart.plans.loading.cities import screen_city_lines
 from starmart.plans.loading.earnings import screen_earnings_lines
 from starmart.plans.placing import PLACED_GROUPS, place_earnings
@@ -23,6 +24,7 @@ from starmart.plans.publishing import Screened, publish_merge
 from starmart.plans.star import DIM_CITIES, EARNINGS
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
+from starmart.sources.scratch import temporary_scratch
 from starmart.sources.store import Store
 
 NAMED_BIRTHS, YEARLY_BIRTHS = "births_by_name", "yearly_births"
@@ -114,15 +116,17 @@ def upsert_earnings(
 ) -> DataFrame:
     """Merge earnings files into the stored fact, telling new, changed and unchanged rows apart."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)
-    cities = store.read_or(DIM_CITIES.name, feeds["cities_population"])
+    dimensions = Dimensions.of(store, feeds["cities_population"], settings.calendar)
 
     def staged() -> DataFrame:
         latest = current_earnings(feeds["earnings"], settings.calendar)
-        placed = place_earnings(latest, cities, settings.home_country, **PLACED_GROUPS)
+        placed = place_earnings(latest, dimensions.cities, settings.home_country, **PLACED_GROUPS)
         return EARNINGS.conform(placed)
 
     store.read_or_create(EARNINGS.name, staged)
-    return merge_earnings(store, screen_earnings_lines(feeds["earnings_lines"], cities, settings))
+    with temporary_scratch():
+        delivery = screen_earnings_lines(feeds["earnings_lines"], dimensions, settings)
+        return merge_earnings(store, delivery)
 
 
 def merge_city_release(
@@ -131,7 +135,8 @@ def merge_city_release(
     """Merge a new gazetteer release into the city dimension, and say what changed for each city."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)
     store.read_or_create(DIM_CITIES.name, lambda: DIM_CITIES.conform(feeds["cities_population"]))
-    merged = merge_cities(store, screen_city_lines(feeds["city_lines"]))
+    with temporary_scratch():
+        merged = merge_cities(store, screen_city_lines(feeds["city_lines"]))
     return merged.select("id", "action", "changed_columns", "city_country")
 
 

@@ -8,7 +8,7 @@ from starmart.operators.columns import rename_columns, with_defaults
 from starmart.operators.integrity import rekey
 from starmart.operators.latest import latest_per_key
 from starmart.operators.lookup import backfill
-from starmart.plans.loading.cities import population_counts
+from starmart.plans.loading.population import population_counts
 from starmart.plans.maintenance.city_keys import final_ids
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds

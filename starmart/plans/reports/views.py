@@ -12,7 +12,7 @@ from starmart.functions.quarters import Years
 from starmart.functions.text import quote_text
 from starmart.operators.reshape import stack_labelled
 from starmart.plans.current import pay_figures, quarterly_pay, yearly_births
-from starmart.plans.loading.cities import population_counts
+from starmart.plans.loading.population import population_counts
 from starmart.plans.loading.warehouse import DEFAULT_NAMESPACE, RawInputs, write_warehouse
 from starmart.plans.placing import PLACED_GROUPS, city_supply, place_births, place_earnings
 from starmart.plans.star import TABLES
@@ -211,16 +211,19 @@ def create_report_views(spark: SparkSession, namespace: str, settings: Settings)
 def headline_figures(spark: SparkSession, namespace: str) -> DataFrame:
     """The main figure of every row of the four views, read by name."""
 
-    def figures(view: str, city: str, time_id: str, figure: str) -> DataFrame:
+    def figures(view: str, city: str, country: str, time_id: str, figure: str) -> DataFrame:
         return spark.table(qualified(namespace, view)).selectExpr(
-            f"{city} AS city", f"{time_id} AS time_id", f"CAST({figure} AS DECIMAL(24,2)) AS figure"
+            f"{city} AS city",
+            f"string({country}) AS country",
+            f"{time_id} AS time_id",
+            f"CAST({figure} AS DECIMAL(24,2)) AS figure",
         )
 
     columns = {
-        BIRTHS_VIEW: ("city", "'all'", "current_births"),
-        SALARY_VIEW: ("city_ascii", "time_id", "percent_avg_salary"),
-        FACILITY_VIEW: ("city_ascii", "'all'", "facility_count"),
-        CAPACITY_VIEW: ("city_ascii", "'all'", "coverage_pct"),
+        BIRTHS_VIEW: ("city", "country", "'all'", "current_births"),
+        SALARY_VIEW: ("city_ascii", "NULL", "time_id", "percent_avg_salary"),
+        FACILITY_VIEW: ("city_ascii", "country", "'all'", "facility_count"),
+        CAPACITY_VIEW: ("city_ascii", "country", "'all'", "coverage_pct"),
     }
     return stack_labelled(
         {view: figures(view, *used) for view, used in columns.items()}, "view_name"
@@ -296,7 +299,7 @@ def publish_report_views(
     inputs = RawInputs.from_feeds(Feeds(spark, data_dir))
     write_warehouse(inputs, Store(spark, target), settings, namespace, strict)
     create_report_views(spark, namespace, settings)
-    return headline_figures(spark, namespace)
+    return headline_figures(spark, namespace).drop("country")
 
 
 def _in_span(years: int) -> str:

@@ -10,8 +10,9 @@ from starmart.jobs import JOBS
 from starmart.operators.integrity import IntegrityError
 from starmart.plans import maintenance
 from starmart.plans.loading.warehouse import build_warehouse, check_warehouse, control_totals
-from starmart.plans.maintenance.city_keys import ROW_COUNTS, apply_rekeys, child_tables
+from starmart.plans.maintenance.city_keys import apply_rekeys, child_tables
 from starmart.plans.maintenance.merges import yearly_totals
+from starmart.plans.star import ROW_COUNTS
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from tests.support import (

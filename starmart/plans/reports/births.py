@@ -13,8 +13,8 @@ from starmart.plans.current import QUARTER_COLUMNS, SERIES, births_in, current_b
 from starmart.plans.placing import PLACED_GROUPS, births_by_city, place_births
 from starmart.plans.publishing import Screened, quarantine
 from starmart.plans.star import CITY_LABEL
-from starmart.session import together
 from starmart.settings import Settings
+from starmart.sources.exports import export_folder
 from starmart.sources.feeds import Feeds
 from starmart.sources.files import write_delimited
 from starmart.sources.scratch import materialize, scratch_folder
@@ -204,16 +204,15 @@ def export_births_star(
     target: str | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Publish births with calendar and city attributes for dashboards, partitioned by year."""
-    feeds = Feeds(spark, data_dir)
+    """Publish births with calendar and city attributes for dashboards, partitioned by year.
+
+    The export is the plain Parquet folder `<target>/births_star`, which each run replaces.
+    """
+    feeds, store = Feeds(spark, data_dir), Store(spark, target)
     star, dropped = births_star(feeds["births"], feeds["cities_population"], settings.calendar)
-    with Store(spark, target).release() as release:
-        written, _ = together(
-            spark,
-            lambda: release.replace("births_star", star, partition_by="calendar_year"),
-            lambda: quarantine(release, "births_star", dropped),
-        )
-    return written
+    with store.release() as release:
+        quarantine(release, "births_star", dropped)
+        return export_folder(star, store.root, "births_star", "calendar_year")
 
 
 def _counted_years(births: DataFrame, years: Years) -> DataFrame:

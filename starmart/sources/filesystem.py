@@ -23,6 +23,20 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._files.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def modified_at(self, path: str) -> int:
+        """Milliseconds since 1970."""
+        return self._files.getFileStatus(self._path(path)).getModificationTime()
+
+    def move(self, path: str, to: str) -> None:
+        """Give a file or folder another path, which must be unused."""
+        self._files.mkdirs(self._path(to).getParent())
+        if self.exists(to) or not self._files.rename(self._path(path), self._path(to)):
+            raise OSError(f"{path} could not be moved to {to}")
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         matches = self._files.globStatus(self._path(pattern))

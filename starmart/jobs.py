@@ -8,7 +8,8 @@ from starmart import streaming
 from starmart.plans import forecasting, loading, maintenance, quality, reports
 from starmart.plans.loading.bulk_copy import copy_birth_panel, copy_gazetteer, read_quarter_export
 from starmart.plans.loading.kindergartens import land_directory
-from starmart.plans.loading.warehouse import build_from_files, check_warehouse
+from starmart.plans.loading.warehouse import build_from_files, check_warehouse, count_violations
+from starmart.plans.reports.warehouse_ranking import rank_stored_cities
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
@@ -24,7 +25,9 @@ PATH_JOBS: dict[str, Callable[..., DataFrame]] = {
         check_warehouse,
         copy_birth_panel,
         copy_gazetteer,
+        count_violations,
         land_directory,
+        rank_stored_cities,
         read_quarter_export,
     )
 }

@@ -35,6 +35,7 @@ from starmart.plans.reports.supply import (
     report_free_places,
     under_two_coverage,
 )
+from starmart.plans.reports.survival import kindergarten_survival
 from starmart.plans.reports.views import (
     publish_report_views,
     report_birth_trend,
@@ -44,6 +45,7 @@ from starmart.plans.reports.views import (
     report_facility_density,
     report_salary_trend,
 )
+from starmart.plans.reports.warehouse_ranking import rank_warehouse_cities
 
 __all__ = [
     "approx_operators_per_region",
@@ -57,6 +59,7 @@ __all__ = [
     "enrolment_by_birth_cohort",
     "export_births_star",
     "gender_pay_gap",
+    "kindergarten_survival",
     "operator_concentration",
     "operator_networks",
     "overtime_share",
@@ -66,6 +69,7 @@ __all__ = [
     "plan_new_sites",
     "publish_report_views",
     "rank_promising_cities",
+    "rank_warehouse_cities",
     "report_birth_trend",
     "report_capacity_as_written",
     "report_capacity_coverage",

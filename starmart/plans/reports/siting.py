@@ -1,6 +1,6 @@
 """The question behind the warehouse: where should a new private kindergarten open?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero, percent, percent_change, ratio
@@ -12,7 +12,7 @@ from starmart.plans.reports.pay import pay_by_city
 from starmart.plans.star import FEMALE, MALE, gender_id
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds, Tables
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 
 
@@ -50,29 +50,44 @@ def city_overview(feeds: Tables, settings: Settings) -> DataFrame:
     )
 
 
+def growth_totals(year: int) -> list[Column]:
+    """Aggregates over the yearly `births` of the six years up to this one."""
+    return [
+        F.sum(F.when(F.col("calendar_year") > year - 5, F.col("births"))).alias("children"),
+        births_in(year - 5).alias("births_then"),
+        births_in(year).alias("births_now"),
+    ]
+
+
 def city_measures(feeds: Tables, settings: Settings) -> DataFrame:
+    """`ranking_measures` from the staged feeds."""
+    cities, home, year = feeds["cities_population"], settings.home_country, settings.report_year
+    yearly = recent_home_births(feeds["births"], settings, 6)
+    men_and_women = feeds["earnings"].where(gender_id("sex").isin(MALE, FEMALE))
+    return ranking_measures(
+        cities,
+        births_by_city(yearly, cities, *growth_totals(year)),
+        pay_by_city(men_and_women, cities, home, settings.trailing_years(1)),
+        city_supply(feeds["kindergartens"], cities),
+        home,
+    )
+
+
+def ranking_measures(
+    cities: DataFrame, births: DataFrame, pay: DataFrame, supply: DataFrame, home_country: str
+) -> DataFrame:
     """`coverage, density, growth, pay` for each home city that has all four.
 
-    A city that loses its name to another with a smaller id can never be given a kindergarten. It
-    would look wrongly empty, so it is left out.
+    The last three tables have a row per `city_id`. A city that loses its name to another with a
+    smaller id can never be given a kindergarten. It would look wrongly empty, so it is left out.
     """
-    cities, home, year = feeds["cities_population"], settings.home_country, settings.report_year
     name_holders = cities.groupBy(F.upper("city_ascii")).agg(F.min("id").alias("city_id"))
-    births = births_by_city(
-        recent_home_births(feeds["births"], settings, 6),
-        cities,
-        F.sum(F.when(F.col("calendar_year") > year - 5, F.col("births"))).alias("children"),
-        births_in(year - 5).alias("births_then"),
-        births_in(year).alias("births_now"),
-    )
-    men_and_women = feeds["earnings"].where(gender_id("sex").isin(MALE, FEMALE))
-    pay = pay_by_city(men_and_women, cities, home, settings.trailing_years(1))
     return (
-        cities_of(cities, home)
+        cities_of(cities, home_country)
         .join(name_holders, "city_id", "left_semi")
         .join(births, "city_id")
-        .join(pay.select("city_id", "pay"), "city_id")
-        .join(city_supply(feeds["kindergartens"], cities), "city_id", "left")
+        .join(pay.select("city_id", "pay").dropna(), "city_id")
+        .join(supply, "city_id", "left")
         .where("population > 0 AND children > 0 AND births_then > 0 AND births_now IS NOT NULL")
         .select(
             "city_id",
@@ -86,7 +101,7 @@ def city_measures(feeds: Tables, settings: Settings) -> DataFrame:
 
 
 def promising_cities(measures: DataFrame) -> DataFrame:
-    """Cities ranked on each of the `city_measures`, and placed by the sum of those ranks.
+    """Cities ranked on each of the `ranking_measures`, and placed by the sum of those ranks.
 
     Few places per child, few kindergartens per resident, rising births and high pay rank first.
     """
@@ -166,8 +181,10 @@ def rank_promising_cities(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Rank home cities for a new kindergarten by coverage, density, birth growth and pay."""
-    ranking = promising_cities(city_measures(Feeds(spark, data_dir), settings))
-    return Store(spark, target).replace("promising_cities", ranking)
+    store = Store(spark, target)
+    with temporary_scratch():
+        ranking = promising_cities(city_measures(Feeds(spark, data_dir), settings))
+        return store.replace("promising_cities", ranking)
 
 
 def pay_supply_correlation(

@@ -9,19 +9,18 @@ year's net rate of openings, closures and resizings. Small cities' rates lean on
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import mean_amount, or_zero, sum_present, unless_negative
+from starmart.functions.numbers import or_zero, sum_present, unless_negative
 from starmart.functions.quarters import quarter_index
 from starmart.operators.latest import latest_per_key
 from starmart.plans.current import (
     CHANGE_ORDER,
+    SERIES,
     current_kindergartens,
-    pay_figures,
-    quarterly_pay,
-    recent_home_births,
     usable_changes,
+    yearly_births,
 )
 from starmart.plans.placing import (
     PLACED_GROUPS,
@@ -29,6 +28,7 @@ from starmart.plans.placing import (
     kindergartens_by_city,
     place_earnings,
 )
+from starmart.plans.quality.series import judged_pay
 from starmart.plans.star import AGE_COLUMNS
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds, Tables
@@ -42,16 +42,15 @@ _AGES = len(AGE_COLUMNS)
 class Assumptions:
     """What the projection takes for granted.
 
-    A birth trend is fitted to `trend_years`, limited to `steepest_trend` a year so that a boundary
-    change is not extrapolated, and fades by `damping` each year, as does the change in places. The
-    enrolled share grows by `pay_elasticity` percent for each percent of pay growth above the
+    A birth trend is the median yearly change over `trend_years`, which a single step such as a
+    boundary change does not move. It fades by `damping` each year, as does the change in places.
+    The enrolled share grows by `pay_elasticity` percent for each percent of pay growth above the
     country's. A city counts as full from `full_occupancy`. Its own rates weigh as much as the
     national ones at `prior_size` children or places.
     """
 
     horizon: int = 5
     trend_years: int = 10
-    steepest_trend: float = 0.1
     damping: float = 0.8
     pay_elasticity: float = 0.3
     full_occupancy: float = 0.9
@@ -59,61 +58,89 @@ class Assumptions:
 
 
 def city_outlook(feeds: Tables, settings: Settings, trend_years: int) -> DataFrame:
-    """For each home city with recent births: its birth and pay trends, enrolment and places."""
+    """What is known of each city's births, pay, enrolment and places, and whether it `is_home`.
+
+    Every home city has a row, and so has any other with births or kindergartens.
+    """
     cities = feeds["cities_population"]
     births = _birth_trends(feeds["births"], cities, settings, trend_years)
     pay = _pay_growth(feeds["earnings"], cities, settings)
     supply = _supply_before_and_after(feeds["kindergartens"], feeds["kindergarten_changes"], cities)
+    is_home = F.col("country").eqNullSafe(settings.home_country).alias("is_home")
     return (
-        births.join(cities.selectExpr("id AS city_id", "city_ascii"), "city_id")
+        cities.select(F.col("id").alias("city_id"), "city_ascii", "population", is_home)
+        .join(births, "city_id", "left")
         .join(pay, "city_id", "left")
         .join(supply, "city_id", "left")
+        .where("is_home OR birth_level IS NOT NULL OR places_after IS NOT NULL")
         .fillna(0, subset=["places_before", "places_after"])
-        .withColumn("born", F.transform("born", lambda count: F.coalesce(count, "birth_level")))
-        .withColumn("children", _total(F.col("born")))
+        .withColumn("counted", _total(_cohorts_born()))
     )
 
 
 def project_shortfall(outlook: DataFrame, current_year: int, assumed: Assumptions) -> DataFrame:
     """`children, demand, places, shortfall` for each city of `city_outlook` and each coming year.
 
-    A negative shortfall is a surplus.
+    A negative shortfall is a surplus. `basis` tells where a city's children come from: its recent
+    `births`, else its `population` or its `enrolment` at the national ratio. With `none` of these,
+    only its places are projected.
     """
 
-    def limited(rate: Column) -> Column:
-        steepest = F.lit(assumed.steepest_trend)
-        return F.greatest(F.least(rate, steepest), -steepest)
-
     def damped(years: Column) -> Column:
         """How many years' worth of a fading trend have accrued."""
         return _total(F.transform(F.sequence(F.lit(1), years), lambda n: F.pow(assumed.damping, n)))
 
     def blended(part: Column, whole: Column, national: float) -> Column:
-        return (part + assumed.prior_size * national) / (whole + assumed.prior_size)
+        return (
+            or_zero(part) + assumed.prior_size * national
+        ) / (or_zero(whole) + assumed.prior_size)
+
+    def overall(part: Column, whole: Column) -> Column:
+        """The ratio of two sums over the cities that have both."""
+        has_both = part.isNotNull() & whole.isNotNull()
+        return F.try_divide(F.sum(F.when(has_both, part)), F.sum(F.when(has_both, whole)))
 
     outlook = materialize(outlook)
-    with_roll = F.when(F.col("enrolled").isNotNull(), F.col("children"))
+    counted, enrolled = F.col("counted"), F.col("enrolled")
+    residents = F.when(F.col("population") > 0, F.col("population").cast("double"))
+    with_roll = F.when(enrolled.isNotNull(), counted)
+    with_trend = F.when(F.col("birth_trend").isNotNull(), counted)
     net_change = F.col("places_after") - F.col("places_before")
-    national_share, national_change, national_pay = outlook.select(
-        or_zero(F.try_divide(F.sum("enrolled"), F.sum(with_roll))),
-        or_zero(F.try_divide(F.sum(net_change), F.sum("places_before"))),
-        or_zero(F.avg("pay_growth")),
-    ).first()
+    per_resident, national_share, national_trend, national_change, national_pay = (
+        outlook.where("is_home")
+        .select(
+            overall(counted, residents),
+            or_zero(overall(enrolled, counted)),
+            or_zero(overall(F.col("birth_trend") * counted, counted)),
+            or_zero(overall(net_change, F.col("places_before"))),
+            or_zero(F.avg("pay_growth")),
+        )
+        .first()
+    )
+    levels = {
+        "births": F.col("birth_level"),
+        "population": residents * F.lit(per_resident) / _AGES,
+        "enrolment": F.try_divide(enrolled, F.lit(national_share * _AGES)),
+    }
+    basis = F.coalesce(*(F.when(level.isNotNull(), name) for name, level in levels.items()))
+    outlook = outlook.withColumns(
+        {"basis": F.coalesce(basis, F.lit("none")), "birth_level": F.coalesce(*levels.values())}
+    ).withColumn("born", _cohorts_born())
 
     # Births and enrolment are known to the end of last year, and places to the end of this one.
     ahead = F.col("calendar_year") - current_year
-    trend = limited(F.col("birth_trend"))
+    trend = blended(F.col("birth_trend") * with_trend, with_trend, national_trend)
 
     def cohort(age: Column) -> Column:
         unborn_years = ahead + 1 - age
         projected = F.col("birth_level") * F.exp(trend * damped(unborn_years))
         return F.when(unborn_years > 0, projected).otherwise(F.get("born", -unborn_years))
 
-    pay_lead = limited(or_zero(F.col("pay_growth") - national_pay))
-    own_share = blended(or_zero("enrolled"), or_zero(with_roll), national_share)
-    is_full = F.col("enrolled") >= F.col("places_before") * assumed.full_occupancy
+    pay_lead = or_zero(F.col("pay_growth") - national_pay)
+    own_share = blended(F.when(counted.isNotNull(), enrolled), with_roll, national_share)
+    is_full = enrolled >= F.col("places_before") * assumed.full_occupancy
     share = F.greatest(own_share, F.when(is_full, national_share))
-    place_trend = limited(blended(net_change, F.col("places_before"), national_change))
+    place_trend = blended(net_change, F.greatest("places_before", "places_after"), national_change)
     years = F.sequence(F.lit(current_year + 1), F.lit(current_year + assumed.horizon))
     projected = outlook.withColumn("calendar_year", F.explode(years)).select(
         "city_id",
@@ -122,6 +149,7 @@ def project_shortfall(outlook: DataFrame, current_year: int, assumed: Assumption
         _total(F.transform(F.sequence(F.lit(0), F.lit(_AGES - 1)), cohort)).alias("children"),
         (share * F.exp(pay_lead * assumed.pay_elasticity * (ahead + 1))).alias("enrolment_rate"),
         (F.col("places_after") * F.exp(place_trend * damped(ahead))).alias("places"),
+        "basis",
     )
     return projected.selectExpr(
         "city_id",
@@ -131,7 +159,9 @@ def project_shortfall(outlook: DataFrame, current_year: int, assumed: Assumption
         "round(enrolment_rate, 4) AS enrolment_rate",
         "bigint(round(children * enrolment_rate)) AS demand",
         "bigint(round(places)) AS places",
-    ).withColumn("shortfall", F.col("demand") - F.col("places"))
+        "demand - bigint(round(places)) AS shortfall",
+        "basis",
+    )
 
 
 def forecast_place_shortfall(
@@ -142,7 +172,7 @@ def forecast_place_shortfall(
     target: str | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Project each home city's shortage of kindergarten places for each of the next five years."""
+    """Project each city's shortage of kindergarten places for each of the next five years."""
     assumed = Assumptions(horizon=horizon)
     outlook = city_outlook(Feeds(spark, data_dir), settings, assumed.trend_years)
     projection = project_shortfall(outlook, settings.current_year, assumed)
@@ -154,27 +184,42 @@ def _birth_trends(
 ) -> DataFrame:
     """Each city's children `born` by age, its latest yearly births and their rate of change.
 
-    Partly counted years are scaled up. Cities with no count for any young cohort are left out.
+    Partly counted years are scaled up. The level is null without a count for any young cohort.
     """
-    yearly = recent_home_births(births, settings, max(trend_years, _AGES)).where("births >= 0")
-    age = settings.report_year - F.col("calendar_year")
+    yearly = yearly_births(births, settings.trailing_years(max(trend_years, _AGES)))
+    year = F.col("calendar_year")
+    age, in_order = settings.report_year - year, Window.partitionBy(*SERIES).orderBy(year)
     full_year = F.col("births") * 4 / F.col("quarters_observed")
-    in_trend = F.when(age < trend_years, F.log1p(full_year))
+    step = F.log1p(full_year) - F.lag(F.log1p(full_year)).over(in_order)
+    change = F.when(age < trend_years, step / (year - F.lag(year).over(in_order)))
+    # It takes three changes for the median to outvote one step.
+    trend = F.when(F.count("change") >= 3, F.median("change"))
     return births_by_city(
-        yearly,
+        yearly.where("births >= 0").withColumn("change", change),
         cities,
         F.array(*(F.max(F.when(age == n, full_year)) for n in range(_AGES))).alias("born"),
         F.min_by(full_year, F.when(age < _AGES, age)).alias("birth_level"),
-        or_zero(F.regr_slope(in_trend, -age)).alias("birth_trend"),
-    ).where("birth_level IS NOT NULL")
+        trend.alias("birth_trend"),
+    )
+
+
+def _cohorts_born() -> Column:
+    """The children `born` by age, with the `birth_level` for each age that has no count."""
+    return F.array(*(F.coalesce(F.get("born", age), "birth_level") for age in range(_AGES)))
 
 
 def _pay_growth(earnings: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
-    """Each city's yearly rate of pay growth, if it has two years' figures in the last five."""
-    quarters = quarterly_pay(pay_figures(earnings, settings.trailing_years(5)))
-    log_pay = F.log(mean_amount("pay_total", "pay_rows"))
-    growth = F.when(F.count(log_pay) >= 8, F.regr_slope(log_pay, quarter_index("time_id") / 4))
-    per_name = quarters.groupBy("city").agg(growth.alias("pay_growth"))
+    """Each city's yearly rate of pay growth, given two years' sound figures in the last five."""
+    quarters = (
+        judged_pay(earnings, settings.trailing_years(5))
+        .where("NOT is_outlier")
+        .groupBy("city", "time_id")
+        .agg(F.log(F.avg("pay")).alias("log_pay"))
+    )
+    slope = F.regr_slope("log_pay", quarter_index("time_id") / 4)
+    per_name = quarters.groupBy("city").agg(
+        F.when(F.count("log_pay") >= 8, slope).alias("pay_growth")
+    )
     return place_earnings(per_name, cities, settings.home_country, **PLACED_GROUPS).drop("city")
 
 

@@ -80,17 +80,18 @@ def revision_summary(births: DataFrame) -> DataFrame:
     )
 
 
-def pay_outliers(earnings: DataFrame, years: Years, factor: int = 5) -> DataFrame:
-    """Current pay figures that are off by `factor` from the median of their city and sex."""
+def judged_pay(earnings: DataFrame, years: Years, factor: int = 5) -> DataFrame:
+    """Current pay figures, and whether each is off by `factor` from its city's and sex's median."""
     series = Window.partitionBy("city", "gender_id")
     cents, usual = F.col("cents"), F.col("usual")
+    is_outlier = (usual > 0) & ((cents >= usual * factor) | (cents * factor <= usual))
     return (
         current_earnings(earnings, years)
         .where("pay IS NOT NULL")
         .withColumn("cents", (F.col("pay") * 100).cast("double"))
         .withColumn("usual", F.median(cents).over(series))
-        .where((usual > 0) & ((cents >= usual * factor) | (cents * factor <= usual)))
-        .select("city", "time_id", "gender_id", "pay", (cents / usual).alias("times_median"))
+        .withColumns({"times_median": F.try_divide(cents, usual), "is_outlier": is_outlier})
+        .select("city", "time_id", "gender_id", "pay", "times_median", "is_outlier")
     )
 
 
@@ -117,7 +118,8 @@ def find_pay_outliers(
     spark: SparkSession, data_dir: str, *, settings: Settings = Settings()
 ) -> DataFrame:
     """Find weekly pay that cannot be right, such as a yearly amount or a zero."""
-    return pay_outliers(Feeds(spark, data_dir)["earnings"], settings.calendar)
+    judged = judged_pay(Feeds(spark, data_dir)["earnings"], settings.calendar)
+    return judged.where("is_outlier").drop("is_outlier")
 
 
 def _observed(births: DataFrame, years: Years) -> DataFrame:

@@ -164,11 +164,13 @@ def test_segments_are_tight_and_their_centres_stored(spark, samples, store, size
 def outlook(spark, feeds):
     """The projection for towns with 100 births a year, 300 children enrolled and 2 x 200 places."""
 
-    def project(names, births=(), earnings=(), changes=(), listings=()):
+    def project(names, births=(), earnings=(), changes=(), listings=(), cities=()):
         quarters = [f"{year}Q{q}" for year in range(2011, 2021) for q in (1, 2, 3, 4)]
         sites = [listing(i, name, 200, age_3="150") for i, name in enumerate(names * 2)]
         data = feeds(
-            cities_population=[city(name) for name in [*names, "Unserved"]],
+            cities_population=[
+                *(city(it, population=6000) for it in [*names, "Unserved"]), *cities
+            ],
             births=[*(birth(n, q, 25) for n in [*names, "Unserved"] for q in quarters), *births],
             kindergartens=[*sites, *listings],
             earnings=list(earnings),
@@ -185,8 +187,39 @@ def test_a_steady_town_stays_steady_and_an_unserved_one_wants_the_national_share
     assert sorted(projected) == [
         (name, year) for name in ("Steady", "Unserved") for year in range(2022, 2027)
     ]
-    assert projected["Steady", 2026][3:] == (600, 0.5, 300, 400, -100)
-    assert projected["Unserved", 2026][3:] == (600, 0.5, 300, 0, 300)
+    assert projected["Steady", 2026][3:] == (600, 0.5, 300, 400, -100, "births")
+    assert projected["Unserved", 2026][3:] == (600, 0.5, 300, 0, 300, "births")
+
+
+def test_every_home_city_is_projected_from_the_best_that_is_known_of_it(outlook):
+    abroad = {"country": "Abroad", "population": 500}
+    projected = outlook(
+        ["Steady"],
+        cities=[
+            *(city("Counted", population=1200), city("Enrolled"), city("Unknown")),
+            *(city("Border", **abroad), city("Distant", **abroad)),
+        ],
+        listings=[listing(7, "Enrolled", 40, age_1="30"), listing(8, "Border", 10)],
+    )
+    assert {name: row[3:] for (name, year), row in projected.items() if year == 2026} == {
+        "Steady": (600, 0.5, 300, 400, -100, "births"),
+        "Unserved": (600, 0.5, 300, 0, 300, "births"),
+        "Counted": (120, 0.5, 60, 0, 60, "population"),
+        "Border": (50, 0.5, 25, 10, 15, "population"),
+        "Enrolled": (60, 0.5, 30, 40, -10, "enrolment"),
+        "Unknown": (None, 0.5, None, 0, None, "none"),
+    }
+
+
+def test_neither_a_step_in_births_nor_a_yearly_amount_of_pay_makes_a_trend(outlook):
+    quarters = [f"{2011 + n // 4}Q{n % 4 + 1}" for n in range(40)]
+    wages = [pay(name, it, "Male", 800) for name in ("Stepped", "Steady") for it in quarters]
+    projected = outlook(
+        ["Stepped", "Steady"],
+        births=[birth("Stepped", quarter, 12) for quarter in quarters[:15]],
+        earnings=[*wages, pay("Stepped", "2020Q4", "Male", 800 * 52)],
+    )
+    assert projected["Stepped", 2026][3:] == projected["Steady", 2026][3:]
 
 
 def test_a_full_town_is_taken_to_want_at_least_the_national_share(outlook):

@@ -1,7 +1,7 @@
 """Streams of births, alone and together with pay.
 
 Figures are revised years later, so there is no watermark. The state is one fixed-width row per
-output row, and each batch writes only the rows that it changed.
+output row, kept on disk, and each batch writes only the rows that it changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,71 +1,91 @@
 """Streams of directory changes: the places they leave in each city, and how promptly they come.
 
-Each job keeps a table of what it has seen and a table of totals, and publishes both in one release.
-A batch that is delivered again finds nothing new, so it cannot move the totals twice.
+Each job publishes its totals together with a record of what went into them, so a batch that is
+delivered again cannot move the totals twice.
 """
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from starmart.operators.latest import latest_per_key
+from starmart.functions.numbers import to_integer
+from starmart.operators.columns import column_types
 from starmart.operators.reshape import stack_tables
-from starmart.plans.current import CHANGE_KINDS, CHANGE_ORDER, current_kindergartens, usable_changes
-from starmart.plans.placing import place_kindergartens
+from starmart.plans.current import CHANGE_KINDS, identified, usable_changes
+from starmart.plans.placing import kindergartens_by_city
 from starmart.sources.feeds import Feeds
 from starmart.sources.inline import inline_table
+from starmart.sources.scratch import materialize, temporary_scratch
 from starmart.sources.store import Store
 from starmart.streaming.keyed_table import KeyedTable
 from starmart.streaming.runner import feed_stream, start_stream
 
 CITY_CAPACITY, WEEKLY_CHANGES = "city_capacity", "weekly_changes"
 
+# Services whose ids differ only in so many last bits share one entry of the keyed state.
+_BLOCK_BITS = 8
+_EVENT = "id bigint, moment bigint, sequence bigint, city string, capacity int"
 _LATE_AFTER_SECONDS = 86_400
 _WEEKLY_SCHEMA = """week_start timestamp_ntz, kind string, changes bigint, late_changes bigint,
     max_delay_seconds bigint"""
 
 
+def capacity_movements(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Streams of listings and changes as `add1_city, facilities, capacity` to add to the totals.
+
+    Spark's keyed state holds each service's latest event. A newer one takes that out and puts its
+    own in, so a batch costs what it holds and not what the directory does. Any change beats any
+    listing, and so the two streams may arrive in either order.
+    """
+    seconds = F.expr("changed_at - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(24,6)")
+    listed = identified(listings).select(
+        "ece_id", F.lit(-(2**63)), "row_id", "add1_city", to_integer("all_children")
+    )
+    changed = usable_changes(changes).select(
+        "ece_id", (seconds * 10**6).cast("bigint"), "change_id", "add1_city", "all_children"
+    )
+    events = listed.union(changed).toDF(*column_types(_EVENT)).fillna(0, subset="capacity")
+    blocks = events.select(F.shiftright("id", _BLOCK_BITS).alias("block"), "*").groupBy("block")
+    return blocks.applyInPandasWithState(
+        _block_updater(),
+        "add1_city string, facilities bigint, capacity bigint",
+        f"services array<struct<{_EVENT}>>",
+        "update",
+        "NoTimeout",
+    )
+
+
 def start_city_capacity(
     changes: DataFrame,
-    directory: DataFrame,
+    listings: DataFrame,
     cities: DataFrame,
     store: Store,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `city_capacity` current from a stream of changes, starting from the directory.
-
-    A change that is newer than its service's stored state takes that state out of the totals and
-    puts its own in, so the directory is never counted again.
-    """
-    services = KeyedTable(store, "service_states", ["ece_id"], ["version"])
-
-    def states(rows: DataFrame) -> DataFrame:
-        """A closed or unplaced service has no `city_id`; a listing's `version` is all null."""
-        return place_kindergartens(rows, cities).select(
-            "ece_id", F.struct(*CHANGE_ORDER).alias("version"), "city_id", "all_children"
-        )
-
-    if CITY_CAPACITY not in store:
-        unchanged = {name: F.lit(None).cast(changes.schema[name].dataType) for name in CHANGE_ORDER}
-        listed = states(current_kindergartens(directory).withColumns(unchanged))
-        with store.release() as release:
-            written = services.upsert(release, listed)
-            release.replace(CITY_CAPACITY, _city_totals(_contributions(written, 1)))
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        usable = usable_changes(batch)
-        before = services.read(keys=usable.select("ece_id"))
-        newer = (
-            states(latest_per_key(usable, ["ece_id"], CHANGE_ORDER))
-            .join(before.selectExpr("ece_id", "struct(*) AS old"), "ece_id", "left")
-            .where("old IS NULL OR version > old.version")
-        )
-        with store.release() as release:
-            moved = services.upsert(release, newer, side_columns=["old"])
-            gains, losses = _contributions(moved, 1), _contributions(moved.select("old.*"), -1)
-            release.replace(CITY_CAPACITY, _city_totals(store.read(CITY_CAPACITY), gains, losses))
-
-    return start_stream(changes, store, CITY_CAPACITY, apply_batch, every)
+    """Keep `city_capacity` current from streams of the directory and of its changes."""
+    spark, applied = store.spark, f"{CITY_CAPACITY}_batch"
+    schema = "city_id bigint, facilities bigint, capacity bigint"
+    store.read_or_create(CITY_CAPACITY, lambda: inline_table(spark, [], schema))
+    sums = [F.sum(name).alias(name) for name in ("facilities", "capacity")]
+
+    def apply_batch(movements: DataFrame, batch_id: int) -> None:
+        with temporary_scratch():
+            # Spark keeps a batch's state only if the batch is computed, even one that was applied.
+            by_name = materialize(movements.groupBy("add1_city").agg(*sums))
+            if applied in store and store.read(applied).first()["batch_id"] >= batch_id:
+                return
+            by_city = kindergartens_by_city(by_name, cities, *sums)
+            totals = store.read(CITY_CAPACITY).unionByName(by_city).groupBy("city_id").agg(*sums)
+            with store.release() as release:
+                release.replace(CITY_CAPACITY, totals.where("facilities > 0"))
+                release.replace(applied, inline_table(spark, [[batch_id]], "batch_id bigint"))
+
+    movements = capacity_movements(listings, changes)
+    return start_stream(movements, store, CITY_CAPACITY, apply_batch, every)
 
 
 def start_weekly_changes(
@@ -112,8 +132,8 @@ def stream_city_capacity(
     """Keep each city's open kindergartens and places current as directory changes stream in."""
     feeds, store = Feeds(spark, data_dir), Store(spark, target)
     changes = feed_stream(feeds, "kindergarten_changes", store, batches)
-    directory, cities = feeds["kindergartens"], feeds["cities_population"]
-    start_city_capacity(changes, directory, cities, store).awaitTermination()
+    listings = feed_stream(feeds, "kindergartens", store, batches=1)
+    start_city_capacity(changes, listings, feeds["cities_population"], store).awaitTermination()
     return store.read(CITY_CAPACITY)
 
 
@@ -127,15 +147,24 @@ def stream_weekly_changes(
     return store.read_or_create(WEEKLY_CHANGES, lambda: inline_table(spark, [], _WEEKLY_SCHEMA))
 
 
-def _contributions(states: DataFrame, sign: int) -> DataFrame:
-    return states.where("city_id IS NOT NULL").selectExpr(
-        "city_id", f"{sign}L AS facilities", f"{sign}L * coalesce(all_children, 0) AS capacity"
-    )
-
-
-def _city_totals(*parts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("facilities", "capacity"))
-    return stack_tables(parts).groupBy("city_id").agg(*sums).where("facilities > 0")
+def _block_updater() -> Callable:
+    """An `applyInPandasWithState` function that keeps the latest `_EVENT` of a block's services."""
+
+    def update(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = {event[0]: tuple(event) for event in state.get[0]} if state.exists else {}
+        after = dict(before)
+        for batch in batches:
+            for event in zip(*(batch[name].tolist() for name in batch.columns[1:])):
+                if event[0] not in after or event[:3] > after[event[0]][:3]:
+                    after[event[0]] = event
+        state.update((list(after.values()),))
+        gone, come = {*before.values()} - {*after.values()}, {*after.values()} - {*before.values()}
+        movements = [(city, -1, -places) for *_, city, places in gone]
+        movements += [(city, 1, places) for *_, city, places in come]
+        if movements:
+            yield pd.DataFrame(movements, columns=["add1_city", "facilities", "capacity"])
+
+    return update
 
 
 def _weekly_totals(*parts: DataFrame) -> DataFrame:

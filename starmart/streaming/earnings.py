@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.plans.dimensions import Dimensions
 from starmart.plans.loading.earnings import screen_earnings_lines
 from starmart.plans.star import EARNINGS
 from starmart.session import together
 from starmart.settings import Settings
 from starmart.sources.feeds import LINE_ORDER, Feeds
 from starmart.sources.inline import inline_table
+from starmart.sources.scratch import temporary_scratch
 from starmart.sources.store import Store
 from starmart.streaming.keyed_table import KeyedTable
 from starmart.streaming.runner import feed_stream, start_stream
@@ -28,10 +30,11 @@ def start_earnings_load(
     lines: DataFrame, cities: DataFrame, store: Store, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
     """Upsert a stream of earnings lines by the rules of the batch load, and quarantine the rest."""
+    dimensions = Dimensions.of(store, cities, settings.calendar)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        accepted, rejected = screen_earnings_lines(batch, cities, settings)
-        with store.release() as release:
+        with temporary_scratch(), store.release() as release:
+            accepted, rejected = screen_earnings_lines(batch, dimensions, settings)
             together(
                 store.spark,
                 lambda: streamed_earnings(store).upsert(release, accepted),

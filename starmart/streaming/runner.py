@@ -1,31 +1,50 @@
 """Reading feeds as streams, and running a stream into a store."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.feeds import SCHEMAS, Feeds
 from starmart.sources.filesystem import FileSystem
 from starmart.sources.store import Store
 
+# The most bytes of files that one batch takes, however long the backlog is.
+MAX_BATCH_BYTES = 2**33
+
+# State lives on disk and off the heap, unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
+
 
 def feed_stream(feeds: Feeds, name: str, store: Store, batches: int) -> DataFrame:
-    """A feed as a stream with its declared schema, its backlog spread over about `batches` batches.
+    """A feed as a stream with its declared schema, its backlog spread over `batches` or more.
 
     A folder of files is followed in place. A stream cannot take part of a file, so a feed that is a
-    single file is first cut, in its own order, into an inbox folder of the store. Each run then
-    delivers that file anew.
+    single file is cut, in its own order, into an inbox folder of the store: once, until it changes.
     """
     folder = feeds.path(name)
-    if FileSystem(feeds.spark, folder).is_file(folder):
-        rows, folder = feeds[name], f"{store.root}/inbox/{name}"
-        rows_per_file = max(math.ceil(rows.count() / batches), 1)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
-    files = len(feeds.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    source = FileSystem(feeds.spark, folder)
+    backlog = source.size(folder)
+    if source.is_file(folder):
+        version, folder = f"{backlog}-{source.modified_at(folder)}", f"{store.root}/inbox/{name}"
+        inbox, receipt = FileSystem(feeds.spark, folder), f"{folder}/_delivered-{version}"
+        if not inbox.exists(receipt):
+            parts = max(batches, math.ceil(backlog / MAX_BATCH_BYTES))
+            rows_per_file = max(math.ceil(feeds[name].count() / parts), 1)
+            feeds[name].write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "append")
+            inbox.create_text(receipt, "")
+    batch_bytes = min(math.ceil(backlog / batches) or MAX_BATCH_BYTES, MAX_BATCH_BYTES)
     reader = feeds.spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def start_stream(
@@ -41,10 +60,25 @@ def start_stream(
     After a stop Spark delivers the unfinished batch again, so `apply_batch` must be idempotent.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_defaults(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(apply_batch)
+            .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they are needed only until then."""
+    with _STARTING:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

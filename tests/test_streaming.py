@@ -13,10 +13,10 @@ from starmart.crosscheck import expected_sql
 from starmart.jobs import JOBS
 from starmart.settings import Settings
 from starmart.sources.feeds import SCHEMAS
-from starmart.streaming import keyed_table
+from starmart.streaming import keyed_table, runner
 from starmart.streaming.births import birth_totals, start_birth_totals
 from starmart.streaming.keyed_table import KeyedTable
-from tests.support import assert_matches_sql, birth, failing_release, rows, session_settings, values
+from tests.support import assert_matches_sql, birth, data_files, failing_release, rows, values
 
 every_stream = pytest.mark.parametrize("name", streaming.__all__)
 
@@ -56,19 +56,39 @@ def test_totals_are_stored_after_every_batch_and_only_for_what_changed(spark, fe
     assert rows(birth_totals(store).read(), "city", "births") == [("A", 3), ("B", 2)]
 
 
+@every_stream
+def test_a_rerun_without_new_input_processes_nothing(spark, odd_dir, store, name):
+    JOBS[name](spark, odd_dir, target=store.root, batches=1)
+    files = data_files(store)
+    JOBS[name](spark, odd_dir, target=store.root, batches=1)
+    assert data_files(store) == files
+
+
+def test_a_longer_backlog_takes_more_batches_and_not_larger_ones(
+    spark, feeds, store, tmp_path, monkeypatch
+):
+    (tmp_path / "births.parquet").mkdir()
+    for name in "ABCDEF":
+        delivery = Path(feeds(births=[birth(name, "2020Q1", 1)]), "births.parquet")
+        monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 2 * delivery.stat().st_size)
+        delivery.rename(tmp_path / "births.parquet" / f"{name}.parquet")
+    streaming.stream_birth_totals(spark, str(tmp_path), target=store.root, batches=1)
+    assert values(store.read("birth_totals"), "batch_id") == [0, 0, 1, 1, 2, 2]
+
+
 def test_a_running_stream_on_rocksdb_picks_up_a_late_revision(spark, feeds, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     births = spark.readStream.schema(SCHEMAS["births"]).parquet(str(inbox))
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
-        query = start_birth_totals(births, store, Settings().calendar, every="100 milliseconds")
+    query = start_birth_totals(births, store, Settings().calendar, every="100 milliseconds")
     try:
         for row_id, count, expected in [(2, 5, 5), (3, None, None), (1, 9, None)]:
             delivery = feeds(births=[birth("A", "1995Q1", count, row_id=row_id)])
             Path(delivery, "births.parquet").rename(inbox / f"{row_id}.parquet")
             query.processAllAvailable()
             assert values(birth_totals(store).read(), "births") == [expected]
+        assert "rocksdbCommitFlushLatency" in query.lastProgress.stateOperators[0].customMetrics
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     finally:
         query.stop()
 

@@ -7,6 +7,7 @@ settled as one row, and only parts on the rim are opened. A dense cluster theref
 its pairs.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import count, product
@@ -26,7 +27,7 @@ from starmart.sources.scratch import materialize
 # Cubes are subdivided until none holds more distinct positions than this.
 POSITIONS_PER_CUBE = 256
 # `choose_apart` hands a task a tile this many radii wide, with this many points per small cube.
-TILE_RADII = 16
+TILE_RADII = 128
 CONTENDERS_PER_CUBE = 16
 
 # Each level quarters a cube's side. From level 1 on, its diagonal is shorter than the radius.
@@ -231,23 +232,32 @@ def _in_tiles(contenders: DataFrame, radius: float, attempt: int) -> DataFrame:
 
 
 def _tile_chooser(key: str, weight: str, radius: float) -> Callable:
-    """An `applyInArrow` function that returns the points of a tile that are certainly kept."""
+    """An `applyInArrow` function that returns the points of a tile that are certainly kept.
+
+    A point is compared only with those of the 27 cubes around it, which hold a bounded number.
+    """
+    side = 2 * radius * _MARGIN
 
     def choose(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([(weight, "descending"), (key, "ascending")])
-        x, y, z = (tile[axis].to_numpy() for axis in AXES)
-        roles = zip(tile["decides"].to_pylist(), tile["stands_in"].to_pylist())
+        points = np.column_stack([tile[axis].to_numpy() for axis in AXES])
+        cubes, members = (points // side).astype(int).tolist(), defaultdict(list)
+        for row, cube in enumerate(cubes):
+            members[tuple(cube)].append(row)
+
+        roles = zip(cubes, tile["decides"].to_pylist(), tile["stands_in"].to_pylist())
         kept, displaced, doubtful = np.zeros((3, len(tile)), dtype=bool)
-        for row, (decides, stands_in) in enumerate(roles):
+        for row, (cube, decides, stands_in) in enumerate(roles):
             if displaced[row] and not stands_in:
                 continue
-            squared = (x - x[row]) ** 2 + (y - y[row]) ** 2 + (z - z[row]) ** 2
+            around = product(*((at - 1, at, at + 1) for at in cube))
+            near = np.array([other for it in around for other in members.get(it, ())])
             reach = 2 * radius if stands_in else radius
+            near = near[((points[near] - points[row]) ** 2).sum(axis=1) <= reach * reach]
             if decides and not doubtful[row]:
-                kept[row] = True
-                displaced |= squared <= reach * reach
+                kept[row] = displaced[near] = True
             else:
-                doubtful |= squared <= reach * reach
+                doubtful[near] = True
         return tile.select([key, weight, *AXES]).filter(kept)
 
     return choose

@@ -150,3 +150,12 @@ def test_market_areas_total_the_towns_a_search_connects(spark, odd_dir, samples,
         totals = [sum(counts) for counts in zip(*map(towns.get, area))]
         expected += [(town, min(area), len(area), *totals) for town in area]
     assert rows(urban_market_areas(spark, data_dir)) == sorted(expected)
+
+
+def test_a_long_chain_of_dependent_choices_takes_few_passes(table, monkeypatch):
+    """450 points, 22 km apart, stretch over 10,000 km."""
+    line, passes, in_tiles = [(n, 0.0, n * 0.2, -n) for n in range(450)], [], spatial._in_tiles
+    monkeypatch.setattr(spatial, "_in_tiles", lambda *it: passes.append(it[-1]) or in_tiles(*it))
+    chosen = choose_apart(with_position(table(SCHEMA, *line)), "id", "weight", 25)
+    assert values(chosen, "id") == list(range(0, 450, 2))
+    assert len(passes) <= 10

@@ -42,7 +42,7 @@ class Settings:
         return self.current_year - 1
 
     def trailing_years(self, count: int) -> Years:
-        """The last `count` complete years that the calendar holds, with a warning if it lacks any."""
+        """The last `count` complete years that the calendar holds, warning if it lacks any."""
         wanted = Years(self.current_year - count, self.report_year)
         held = Years(max(self.first_year, wanted.first), min(self.last_year, wanted.last))
         if held != wanted:

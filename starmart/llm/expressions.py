@@ -47,7 +47,7 @@ def constant_array(values: Iterable, dtype: str) -> Column:
 
 
 def packed(table: DataFrame, **values: Column) -> DataFrame:
-    """The given values beside a struct `row` of all columns, whose names then clash with nothing."""
+    """The given values beside a struct `row` of all columns, so that no names can clash."""
     row = F.struct(*map(column, table.columns)).alias("row")
     return table.select(row, *(value.alias(name) for name, value in values.items()))
 

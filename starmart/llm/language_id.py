@@ -1,10 +1,10 @@
 """The language of web pages, by Bayesian fusion of everything that hints at it.
 
-    P(language | page) ~ P(language | host) P(suffix | language) P(declared | language) P(text | language)
+    P(lang | page) ~ P(lang | host) P(suffix | lang) P(declared | lang) P(text | lang)
 
 The host's prior is counted from the corpus: from the languages that the texts of the host's other
-pages suggest, smoothed towards the rest of its domain, that towards the rest of its suffix, and that
-towards all other pages. So a long text decides alone, and a short one leans on its surroundings.
+pages suggest, smoothed towards the rest of its domain, that towards the rest of its suffix, and
+that towards all other pages. So a long text decides alone, and a short one leans on its neighbours.
 """
 
 import math
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import let, or_empty
+from starmart.llm.expressions import let
 from starmart.llm.text_languages import TextModel, log_likelihoods
 from starmart.operators.columns import evaluate_once
 from starmart.operators.joins import join_lookup

@@ -52,7 +52,9 @@ def scan_licenses(
         wordings,
         "template int, label string, min_similarity double, wording string, k int, shift int",
     )
-    spans = _verified(_bands(hits.where("template IS NOT NULL").join(F.broadcast(facts), "template")))
+    spans = _verified(
+        _bands(hits.where("template IS NOT NULL").join(F.broadcast(facts), "template"))
+    )
     span = F.struct("first_word", "last_word", "template", "label", "similarity")
     found = spans.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rows = hits.where("place = 0").select("row", "doc_id", "n_words").distinct()
@@ -126,7 +128,9 @@ def _hits(docs: DataFrame, wordings: list[dict]) -> DataFrame:
     template = F.when(F.col("template").isNotNull() & same_words, F.col("template"))
     return (
         grams.join(F.broadcast(index), "hash", "left")
-        .select("row", "doc_id", "n_words", "place", template.alias("template"), "offset", "symbols")
+        .select(
+            "row", "doc_id", "n_words", "place", template.alias("template"), "offset", "symbols"
+        )
         .where("template IS NOT NULL OR place = 0")
     )
 

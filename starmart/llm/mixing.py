@@ -188,7 +188,9 @@ def _find_cutoffs(sized: DataFrame, mixture: Mixture, goals: np.ndarray) -> np.n
     It is found digit by digit, from sums that every task forms on its own rows. So no source is
     sorted or gathered, however large it is.
     """
-    (whole,) = _by_source(_with_rates(sized, mixture), mixture, F.sum(F.floor("rate") * F.col("size")))
+    (whole,) = _by_source(
+        _with_rates(sized, mixture), mixture, F.sum(F.floor("rate") * F.col("size"))
+    )
     lacking, cutoffs = goals - whole, mixture.cutoffs
     sources, digits = np.arange(len(goals)), 2**_DIGIT_BITS
     for shift in reversed(range(0, _PRIORITY_BITS, _DIGIT_BITS)):

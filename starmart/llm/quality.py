@@ -153,7 +153,9 @@ def _repeated_words(words: Column) -> Column:
         return F.size(F.array_distinct(places))
 
     def count(all_hashes: Column) -> Column:
-        placed = F.transform(all_hashes, lambda it, at: F.struct(it.alias("hash"), at.alias("start")))
+        placed = F.transform(
+            all_hashes, lambda it, at: F.struct(it.alias("hash"), at.alias("start"))
+        )
         all_differ = F.size(F.array_distinct(all_hashes)) == F.size(all_hashes)
         return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
 

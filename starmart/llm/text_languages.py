@@ -31,7 +31,7 @@ class TextModel:
 
 
 def fit_text_model(labelled: DataFrame) -> TextModel:
-    """Count the trigrams of every `text` under its `lang`. Rows with a null in either are skipped."""
+    """Count the trigrams of every `text` under its `lang`. Rows that lack either are skipped."""
     rows = labelled.select(F.lower("lang").alias("lang"), F.col("text").cast("binary")).dropna()
     labels = labelled.select(F.lower("lang")).dropna().distinct().take(MAX_LANGUAGES + 1)
     if len(labels) > MAX_LANGUAGES:

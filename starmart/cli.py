@@ -6,7 +6,7 @@ Each job's arguments and keyword options are taken from its signature.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from typing import get_args
 
@@ -15,13 +15,13 @@ from starmart.session import get_session
 from starmart.settings import Settings
 from starmart.sources.scratch import temporary_scratch
 
-_COMMANDS = JOBS | PATH_JOBS
 
-
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS | PATH_JOBS
+) -> None:
     """Run one job, then write its result to `--output` or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, output = _COMMANDS[options.pop("job")], options.pop("output")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, output = jobs[options.pop("job")], options.pop("output")
     if "settings" in inspect.signature(job).parameters:
         options["settings"] = Settings(**{it.name: options.pop(it.name) for it in fields(Settings)})
     logging.basicConfig(format="%(message)s")
@@ -34,12 +34,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="starmart", description="Run one of the warehouse's jobs."
     )
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).partition("\n")[0]
         _add_arguments(commands.add_parser(name, help=summary, description=summary), job)
     return parser

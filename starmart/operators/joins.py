@@ -21,6 +21,7 @@ def join_lookup(
     *,
     census: DataFrame | None = None,
     identity: Sequence[str] = (),
+    by_hash: bool = False,
 ) -> DataFrame:
     """Join rows with any skew to a lookup that has one row, or a bounded few, per key.
 
@@ -28,6 +29,7 @@ def join_lookup(
     the hot keys, null included, and each is spread over as many tasks as its size calls for. Where
     `rows` are costly to compute, that pass can go over a `census` with much the same keys. The rows
     of one input partition are spread by the `identity` columns, and stay together without any.
+    With `by_hash`, a task holds its share of the lookup in a hash table and sorts neither side.
     """
     on = list(on)
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -42,7 +44,9 @@ def join_lookup(
     if hot := hot_keys(rows.select(on) if census is None else census, on):
         rows, lookup = _salted(rows, lookup, on, hot, identity)
         on.append("_salt")
-    return rows.join(lookup.hint("merge") if must_shuffle else lookup, on, how).drop("_salt")
+    if by_hash or must_shuffle:
+        lookup = lookup.hint("shuffle_hash" if by_hash else "merge")
+    return rows.join(lookup, on, how).drop("_salt")
 
 
 def with_group_totals(

@@ -10,12 +10,14 @@ and the tilt of each source solves the convex dual, by Newton steps whose sums S
 document weighs `size ** (1 - length_power)` in the entropy: with a power of 1 each document counts
 alike and long ones bear most of the change, with 0 each word does and a source has one rate.
 
-Rates are rounded by Pareto order sampling (Rosén, 1997), with one cutoff per source. So a fitted
-mix is two numbers per source, and applying it shuffles nothing.
+Rates are rounded by Pareto order sampling (Rosén, 1997): documents are rounded up in the order of
+a random priority for as long as they fit the target, and further sweeps fill the gap with smaller
+ones. So a fitted mix is a few numbers per source, and applying it shuffles nothing.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,18 +30,27 @@ from starmart.sources.scratch import materialize
 # Sources are given weights one by one, so there are few. This bounds what is fetched and broadcast.
 MAX_SOURCES = 10_000
 _MAX_STEPS = 100
+# How many times the words still lacking each sweep may add. The last may overshoot to come closer.
+_SWEEP_REACH = (1, 1, 2)
 _DIGIT_BITS, _PRIORITY_BITS = 8, 40
 
 Source = str | None
 
 
+class Sweep(NamedTuple):
+    """Rounds up the rows of each source that are at most `largest` and below its `cutoff`."""
+
+    largest: np.ndarray
+    cutoff: np.ndarray
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """A fitted mix. `tilts` and `cutoffs` are in the order of `sources`."""
+    """A fitted mix. All its arrays are in the order of `sources`."""
 
     sources: list[Source]
     tilts: np.ndarray
-    cutoffs: np.ndarray
+    sweeps: tuple[Sweep, ...]
     max_copies: int
     length_power: float
     seed: int
@@ -85,11 +96,15 @@ def fit_mixture(
     The copies of a source miss its target by at most half its largest document, unless `max_copies`
     cannot reach it. Rows that share their id, source and size are rounded as one.
     """
-    unset = np.zeros(len(targets))
-    mixture = Mixture(list(targets), unset, unset.astype(np.int64), max_copies, length_power, seed)
+    mixture = Mixture(list(targets), np.zeros(len(targets)), (), max_copies, length_power, seed)
     goals = np.array(list(targets.values()), dtype=float)
     mixture = replace(mixture, tilts=_solve_tilts(sized, mixture, goals))
-    return replace(mixture, cutoffs=_find_cutoffs(sized, mixture, goals))
+    rounded_down = F.sum(F.floor("rate") * F.col("size"))
+    (lacking,) = goals - _by_source(_with_rates(sized, mixture), mixture, rounded_down)
+    for reach in _SWEEP_REACH:
+        sweep, lacking = _find_sweep(sized, mixture, lacking, reach)
+        mixture = replace(mixture, sweeps=(*mixture.sweeps, sweep))
+    return mixture
 
 
 def with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
@@ -99,8 +114,7 @@ def with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
     any other. Rows without words, and sources without a target, get no copy.
     """
     values = {name: F.col(name) for name in ("doc_id", "source", "size")}
-    rounds_up = F.coalesce(F.col("priority") < F.col("cutoff"), F.lit(False))
-    copies = (F.floor("rate") + rounds_up.cast("int")).cast("int")
+    copies = (F.floor("rate") + F.col("rounds_up").cast("int")).cast("int")
     rated = _with_priorities(packed(sized, **values), mixture)
     return unpacked(rated.withColumn("copies", copies), "rate", "copies")
 
@@ -117,12 +131,15 @@ def _size() -> Column:
 
 
 def _with_rates(rows: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the `number` and `cutoff` of each row's source, and the row's `lever` and `rate`."""
-    fitted = zip(mixture.sources, mixture.tilts.tolist(), mixture.cutoffs.tolist())
+    """Add the `number` and `sweeps` of each row's source, and the row's `lever` and `rate`."""
     table = inline_table(
         rows.sparkSession,
-        [(number, *values) for number, values in enumerate(fitted)],
-        f"number int, fitted {dict(rows.dtypes)['source']}, tilt double, cutoff bigint",
+        [
+            (n, source, mixture.tilts[n], [(it.largest[n], it.cutoff[n]) for it in mixture.sweeps])
+            for n, source in enumerate(mixture.sources)
+        ],
+        f"""number int, fitted {dict(rows.dtypes)["source"]}, tilt double,
+        sweeps array<struct<largest: double, cutoff: bigint>>""",
     )
     lever = F.pow("size", F.lit(mixture.length_power))
     rate = F.least(F.exp(F.col("tilt") * lever), F.lit(float(mixture.max_copies)))
@@ -132,16 +149,21 @@ def _with_rates(rows: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _with_priorities(rows: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add rates, and the `priority` with which a row is rounded up; null if its rate is whole.
+    """Add rates, a `priority` unless the rate is whole, and whether a sweep `rounds_up` the row.
 
-    It orders rows as the odds of a random lot over the odds of the rate's fraction do.
+    The priority orders rows as the odds of a random lot over the odds of the rate's fraction do.
     """
     fraction = F.col("rate") % 1
     hashed = F.xxhash64(F.lit(mixture.seed), "doc_id", "size")
     lot = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
     against = lot * (1 - fraction)
     priority = F.floor(against / (against + fraction * (1 - lot)) * (2**_PRIORITY_BITS - 1))
-    return _with_rates(rows, mixture).withColumn("priority", F.when(fraction > 0, priority))
+
+    def is_swept(sweep: Column) -> Column:
+        return (F.col("size") <= sweep["largest"]) & (F.col("priority") < sweep["cutoff"])
+
+    ranked = _with_rates(rows, mixture).withColumn("priority", F.when(fraction > 0, priority))
+    return ranked.withColumn("rounds_up", F.exists("sweeps", is_swept).eqNullSafe(True))
 
 
 def _by_source(rated: DataFrame, mixture: Mixture, *aggregates: Column) -> np.ndarray:
@@ -182,25 +204,33 @@ def _solve_tilts(sized: DataFrame, mixture: Mixture, goals: np.ndarray) -> np.nd
     raise ArithmeticError(f"the tilts did not settle in {_MAX_STEPS} steps")
 
 
-def _find_cutoffs(sized: DataFrame, mixture: Mixture, goals: np.ndarray) -> np.ndarray:
-    """The priority below which rounding up brings each source closest to its goal.
+def _find_sweep(
+    sized: DataFrame, mixture: Mixture, lacking: np.ndarray, reach: int
+) -> tuple[Sweep, np.ndarray]:
+    """The next sweep, and the words that each source lacks after it.
 
-    It is found digit by digit, from sums that every task forms on its own rows. So no source is
-    sorted or gathered, however large it is.
+    A cutoff is found digit by digit, from sums that every task forms on its own rows. So no source
+    is sorted or gathered, however large it is.
     """
-    (whole,) = _by_source(
-        _with_rates(sized, mixture), mixture, F.sum(F.floor("rate") * F.col("size"))
-    )
-    lacking, cutoffs = goals - whole, mixture.cutoffs
-    sources, digits = np.arange(len(goals)), 2**_DIGIT_BITS
+    sweep = Sweep(reach * lacking, np.zeros(len(lacking), np.int64))
+    sources, digits, own = np.arange(len(lacking)), 2**_DIGIT_BITS, F.element_at("sweeps", -1)
     for shift in reversed(range(0, _PRIORITY_BITS, _DIGIT_BITS)):
-        digit = F.shiftright(F.col("priority") - F.col("cutoff"), shift)
-        ranked = _with_priorities(sized, replace(mixture, cutoffs=cutoffs))
-        sums = ranked.where(digit.between(0, digits - 1)).groupBy("number", digit).sum("size")
-        numbers, places, totals = (values.to_numpy() for values in sums.toArrow().columns)
-        words = np.zeros((len(goals), digits))
-        words[numbers, places] = totals
+        digit = F.shiftright(F.col("priority") - own["cutoff"], shift)
+        sums = (
+            _with_priorities(sized, replace(mixture, sweeps=(*mixture.sweeps, sweep)))
+            .where(~F.col("rounds_up") & (F.col("size") <= own["largest"]) & (digit < digits))
+            .groupBy("number", digit)
+            .agg(F.sum("size"), F.count("*"))
+        )
+        numbers, places, *totals = (values.to_numpy() for values in sums.toArrow().columns)
+        words, rows = np.zeros((2, len(lacking), digits))
+        words[numbers, places], rows[numbers, places] = totals
         before = np.cumsum(words, axis=1) - words
         chosen = (before[:, 1:] <= lacking[:, None]).sum(axis=1)
-        lacking, cutoffs = lacking - before[sources, chosen], cutoffs + (chosen << shift)
-    return cutoffs + (2 * lacking > words[sources, chosen])
+        lacking = lacking - before[sources, chosen]
+        sweep = sweep._replace(cutoff=sweep.cutoff + (chosen << shift))
+        if (rows[sources, chosen] <= 1).all():
+            break
+    last = words[sources, chosen]
+    fits = last <= reach * lacking
+    return sweep._replace(cutoff=sweep.cutoff + fits * 2**shift), lacking - fits * last

@@ -83,6 +83,12 @@ def test_rounding_follows_the_rates_and_ignores_the_partitioning(spark):
         assert np.mean([it[3] for it in same_size]) == pytest.approx(same_size[0][2], abs=0.02)
 
 
+def test_small_documents_fill_the_gap_that_a_large_one_leaves(table):
+    sized = table(SIZED, *((n, "s", 1_000 if n < 10 else 1) for n in range(2_010)))
+    mixed = with_copies(sized, fit_mixture(sized, {"s": 5_500}, length_power=0))
+    assert sum(size * copies for size, copies in rows(mixed, "size", "copies")) == 5_500
+
+
 def test_the_mixed_corpus_repeats_whole_rows_without_a_shuffle(table):
     docs = table(
         "doc_id bigint, source string, text string",

@@ -1,7 +1,7 @@
 """The baseline of language-model scoring: word probabilities with add-one smoothing.
 
 The vocabulary grows with the corpus, so it is neither collected nor broadcast. Only its most
-frequent words travel with the tasks. The others are joined by word, and none of them can be hot.
+frequent words travel with the tasks. The others are joined by word.
 """
 
 from collections.abc import Iterator
@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import slices
 from starmart.llm.tokens import Tokens
+from starmart.operators.joins import join_lookup
 from starmart.sources.scratch import materialize
 
 # How many words travel with the tasks, and their greatest length. No result depends on either.
@@ -64,7 +65,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def frequent_words(counts: DataFrame) -> FrequentWords:
     """At most `FREQUENT_WORDS` of the words of `count_words`: all that are above some count."""
-    short = counts.where(F.octet_length("word") <= FREQUENT_WORD_BYTES)
+    short = counts.where(_is_short())
     level = F.floor(4 * F.log2("seen"))
     room, lowest = FREQUENT_WORDS, None
     for candidate, words in sorted(short.groupBy(level).count().collect(), reverse=True):
@@ -81,9 +82,11 @@ def with_base_scores(scored: DataFrame, partial: DataFrame, counts: DataFrame) -
     """
     known = counts.where("trained > 0")
     total, distinct = known.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count("*")).first()
+    others = partial.select("row", F.explode("other_words").alias("word"))
+    # Only a word that was too long to travel with the tasks can be hot here.
+    long = counts.where(~_is_short()).select("word", F.col("seen").alias("_rows"))
     of_others = (
-        partial.select("row", F.explode("other_words").alias("word"))
-        .join(known.hint("shuffle_hash"), "word")
+        join_lookup(others, known, ["word"], "inner", census=long, identity=["row"], by_hash=True)
         .groupBy("row")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("trained") + 1)).alias("logs"))
     )
@@ -97,6 +100,10 @@ def with_base_scores(scored: DataFrame, partial: DataFrame, counts: DataFrame) -
     )
 
 
+def _is_short() -> Column:
+    return F.octet_length("word") <= FREQUENT_WORD_BYTES
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in slices(batches, "text"):

@@ -141,10 +141,19 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each page, with a text model learnt from the documents and their `lang`."""
-    model = text_languages.fit_text_model(read_table(spark, data_dir, "documents"))
-    return language_id.identify_languages(read_table(spark, data_dir, "pages"), model)
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page and each document, by a text model learnt from the documents.
+
+    A row has a `page_id` or a `doc_id`. A document's source stands in for its host. Its own `lang`
+    is not taken as a declaration, so a verdict that differs points to a wrong label.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = text_languages.fit_text_model(docs)
+    texts = docs.selectExpr("doc_id", "source AS host", "string(NULL) AS declared_lang", "text")
+    of_docs = language_id.identify_texts(texts, model)
+    of_pages = language_id.identify_pages(read_table(spark, data_dir, "pages"), model)
+    both = of_docs.unionByName(of_pages, allowMissingColumns=True)
+    return both.select("doc_id", *of_pages.columns)
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +167,20 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archive_pages,
+        find_benchmark_leaks,
+        format_chats,
+        group_near_copies,
+        identify_languages,
+        judge_quality,
+        label_licenses,
+        mix_sources,
+        score_with_language_model,
+        shard_documents,
+    )
+}

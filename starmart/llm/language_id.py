@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import column
 from starmart.llm.expressions import let
 from starmart.llm.text_languages import TextModel, log_likelihoods
 from starmart.operators.columns import evaluate_once
@@ -55,21 +56,43 @@ class Evidence:
     prior_pages: float = 5.0
 
 
-def identify_languages(
+def identify_pages(
     pages: DataFrame, model: TextModel, evidence: Evidence = Evidence()
 ) -> DataFrame:
-    """`page_id, lang, confidence, text_lang, declared_lang, host, host_lang` for every row.
+    """`identify_texts` for rows of `page_id, url, html`.
 
-    `pages` has `page_id, url, html`. `lang` is the most probable of the model's languages and
-    `confidence` its posterior. `text_lang` and `host_lang` are what the text alone and the prior
-    alone would choose. Ties go to the first in the alphabet.
+    The text is what a page shows outside its navigation and footer. A null or malformed url gives
+    no host, and a null html neither a text nor a declaration.
+    """
+
+    def found(text: Column, pattern: str) -> Column:
+        return let(F.regexp_extract(text, pattern, 1), lambda match: F.when(match != "", match))
+
+    html = F.col("html")
+    texts = pages.select(
+        "page_id",
+        found(F.lower("url"), _HOST).alias("host"),
+        F.coalesce(found(html, _ROOT_LANGUAGE), found(html, _META_LANGUAGE)).alias("declared_lang"),
+        F.regexp_replace(html, _MARKUP, " ").alias("text"),
+    )
+    return identify_texts(texts, model, evidence, key="page_id")
 
-    A null or empty page has no `text_lang` and is placed by the other hints. A page without a host,
-    such as one with a null url, has the prior of all other pages. Long pages are read whole. Every
-    row counts and is answered, whether its id is null or repeated. A model without languages gives
-    nulls. Other columns are ignored.
+
+def identify_texts(
+    texts: DataFrame, model: TextModel, evidence: Evidence = Evidence(), *, key: str = "doc_id"
+) -> DataFrame:
+    """The `key` with `lang, confidence, text_lang, declared_lang, host, host_lang` for every row.
+
+    `texts` has the key and `host, declared_lang, text`. `lang` is the most probable of the model's
+    languages and `confidence` its posterior. `text_lang` and `host_lang` are what the text alone
+    and the prior alone would choose. Ties go to the first in the alphabet.
+
+    A null or empty text has no `text_lang` and is placed by the other hints. A row without a host
+    has the prior of all other rows. Long texts are read whole. Every row counts and is answered,
+    whether its key is null or repeated. A model without languages gives nulls. Other columns are
+    ignored, and an empty table stays empty.
     """
-    clues = materialize(_clues(pages, model))
+    clues = materialize(_clues(texts, model, key))
     count = len(model.languages)
     hints = [
         _hint(F.col("declared_lang"), model.languages, evidence.declared_odds),
@@ -85,7 +108,7 @@ def identify_languages(
         return F.get(F.lit(model.languages).cast("array<string>"), place)
 
     return fused.select(
-        "page_id",
+        F.col("key").alias(key),
         likeliest("odds").alias("lang"),
         F.array_max("odds").alias("confidence"),
         F.when(F.array_min("logs") < 0, likeliest("logs")).alias("text_lang"),
@@ -95,19 +118,14 @@ def identify_languages(
     )
 
 
-def _clues(pages: DataFrame, model: TextModel) -> DataFrame:
-    """All that is needed of a page. Its `vote` is its text's posterior; zeros if it has no text."""
-
-    def found(text: Column, pattern: str) -> Column:
-        return let(F.regexp_extract(text, pattern, 1), lambda match: F.when(match != "", match))
-
-    html, host = F.col("html"), F.col("host")
-    declared = F.coalesce(found(html, _ROOT_LANGUAGE), found(html, _META_LANGUAGE))
-    read = pages.select(
-        "page_id",
-        found(F.lower("url"), _HOST).alias("host"),
-        F.lower(declared).alias("declared_lang"),
-        log_likelihoods(F.regexp_replace(html, _MARKUP, " "), model).alias("logs"),
+def _clues(texts: DataFrame, model: TextModel, key: str) -> DataFrame:
+    """All that is needed of a row. Its `vote` is its text's posterior; zeros if it has no text."""
+    host = F.col("host")
+    read = texts.select(
+        column(key).alias("key"),
+        host,
+        F.lower("declared_lang").alias("declared_lang"),
+        log_likelihoods("text", model).alias("logs"),
     )
     logs = F.col("logs")
     return read.withColumns(

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import jobs
-from starmart.llm.language_id import Evidence, identify_languages
+from starmart.llm.language_id import Evidence, identify_pages, identify_texts
 from starmart.llm.text_languages import TextModel, fit_text_model, log_likelihoods
 from starmart.sources.inline import inline_table
 from tests.llm.support import PAGES, by_key, records, with_clashing_columns
-from tests.support import rows, values
+from tests.support import in_order, rows
 
 ENGLISH = "the weather was thought to be worth the wait "
 GERMAN = "die schönen Zeitungen sind nicht schlecht geschrieben "
@@ -28,16 +28,27 @@ def test_only_labels_with_letters_become_languages(model):
     assert np.exp(model.log_probabilities).sum(axis=1) == pytest.approx([1, 1], abs=1e-4)
 
 
-def test_every_page_gets_a_row(spark, corpus_dir):
-    found = jobs.identify_page_languages(spark, corpus_dir)
-    assert values(found, "page_id") == sorted(it["page_id"] for it in records(corpus_dir, "pages"))
+def test_every_page_and_every_document_gets_a_row(spark, corpus_dir):
+    docs = [(it["doc_id"], None) for it in records(corpus_dir, "documents")]
+    pages = [(None, it["page_id"]) for it in records(corpus_dir, "pages")]
+    found = jobs.identify_languages(spark, corpus_dir)
+    assert rows(found, "doc_id", "page_id") == in_order(docs + pages)
+
+
+def test_held_out_documents_are_identified(spark, sample_dir):
+    docs = jobs.read_table(spark, sample_dir, "documents")
+    held_out = docs.where("doc_id % 2 = 1").selectExpr(
+        "lang AS truth", "source AS host", "string(NULL) AS declared_lang", "text"
+    )
+    found = identify_texts(held_out, fit_text_model(docs.where("doc_id % 2 = 0")), key="truth")
+    assert np.mean([truth == lang for truth, lang in rows(found, "truth", "lang")]) > 0.98
 
 
 def test_pages_are_identified_with_their_declaration_hidden(spark, sample_dir):
     model = fit_text_model(jobs.read_table(spark, sample_dir, "documents"))
     pages = jobs.read_table(spark, sample_dir, "pages")
     hidden = pages.withColumn("html", F.regexp_replace("html", "<html[^>]*>", "<html>"))
-    found = by_key(identify_languages(hidden, model), "page_id")
+    found = by_key(identify_pages(hidden, model), "page_id")
     right = [
         found[page["page_id"]]["lang"] == re.search('lang="(..)"', page["html"])[1]
         for page in records(sample_dir, "pages")
@@ -57,7 +68,7 @@ def test_text_outweighs_hints_and_hints_decide_without_text(table, model):
         (5, "HTTP://user@Shop.Example.AT.:80/x.uk", None),
         (6, "example.co.uk", ""),
     )
-    found = identify_languages(with_clashing_columns(pages), model)
+    found = identify_pages(with_clashing_columns(pages), model)
     assert rows(found, "page_id", "lang", "text_lang", "declared_lang", "host") == [
         (1, "en", "en", "de", "a.example.de"),
         (2, "de", "de", None, "b.example.com"),
@@ -76,7 +87,7 @@ def test_posteriors_equal_the_fusion_written_out(table, model, either_size):
     chances = np.exp(logs - logs.max(axis=1, keepdims=True))
     votes = chances / chances.sum(axis=1, keepdims=True) * logs.any(axis=1, keepdims=True)
 
-    found = by_key(identify_languages(pages, model, Evidence(prior_pages=2)), "page_id")
+    found = by_key(identify_pages(pages, model, Evidence(prior_pages=2)), "page_id")
     names = [host.split(".")[::-1] for host, _ in placed]
     for page, own in enumerate(names):
         closeness = np.array(
@@ -94,11 +105,11 @@ def test_posteriors_equal_the_fusion_written_out(table, model, either_size):
 
 def test_without_any_evidence_the_tie_goes_to_the_first_language(table, model):
     pages = table(PAGES, (None, None, None), (1, "", ""), (1, "", ""))
-    found = rows(identify_languages(pages, model), "page_id", "lang", "confidence")
+    found = rows(identify_pages(pages, model), "page_id", "lang", "confidence")
     assert found == [(1, "de", 0.5)] * 2 + [(None, "de", 0.5)]
 
 
 def test_a_model_without_languages_gives_nulls(table):
     model = fit_text_model(table("lang string, text string"))
-    found = identify_languages(table(PAGES, (1, "http://a.de", ENGLISH)), model)
+    found = identify_pages(table(PAGES, (1, "http://a.de", ENGLISH)), model)
     assert rows(found, "lang", "confidence") == [(None, None)]

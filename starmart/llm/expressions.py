@@ -1,17 +1,23 @@
 """Column expressions that the corpus operators share. All of them run inside the JVM."""
 
 from collections.abc import Callable, Iterable
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import column
 
+
+def _runs_between(separators: Iterable[str]) -> str:
+    """A pattern that lists the separators one by one, which Java tests much faster than ranges."""
+    return "[^" + "".join(rf"\x{ord(it):02X}" for it in sorted(separators)) + "]+"
+
+
 # Anything between ASCII white space, punctuation included.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = _runs_between(whitespace)
 # Digits, a-z and everything beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PLAIN_WORD = _runs_between(set(map(chr, range(128))) - set(digits + ascii_lowercase))
 
 
 def or_empty(text: Column | str) -> Column:

@@ -38,6 +38,7 @@ from starmart.sources.filesystem import FileSystem
 from starmart.sources.scratch import materialize
 
 SPLIT_BYTES = 8 * 2**20
+_SPLITS_PER_TASK = 8
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -97,8 +98,11 @@ def read_archives(
     last = F.expr(f"(length - 1) DIV {split_bytes}")
     splits = files.select("*", F.explode(F.sequence(F.lit(0), last)).alias("split"))
     n_splits, most_hops = splits.agg(F.count("*"), F.coalesce(F.max("split"), F.lit(0))).first()
+    tasks = max(
+        n_splits // _SPLITS_PER_TASK, min(n_splits, spark.sparkContext.defaultParallelism), 1
+    )
     candidates = materialize(
-        splits.repartition(max(n_splits, 1)).mapInArrow(
+        splits.repartition(tasks).mapInArrow(
             partial(_list_candidates, split_bytes=split_bytes),
             "file string, offset bigint, successor bigint, exit bigint",
         )
@@ -108,8 +112,9 @@ def read_archives(
         complete = runs.select("file", F.col("exit").alias("length"))
         if broken := files.join(complete, ["file", "length"], "left_anti").take(5):
             raise ValueError(f"damaged archives: {', '.join(row.file for row in broken)}")
-    records = runs.repartition(max(n_splits, 1)).mapInArrow(
-        _read_runs, "file string, offset bigint, headers string, http_headers string, payload binary"
+    records = runs.repartition(tasks).mapInArrow(
+        _read_runs,
+        "file string, offset bigint, headers string, http_headers string, payload binary",
     )
     return records.select(
         "file",
@@ -128,8 +133,8 @@ def read_archives(
 def reachable_runs(candidates: DataFrame, most_hops: int) -> DataFrame:
     """`file, offset, exit`: the stretch of each split that the chain from offset 0 runs through.
 
-    A candidate's `exit` is where its chain leaves its split, so only offsets that are some exit take
-    part. In each pass, reached offsets mark what they point to, and every pointer doubles its span.
+    A candidate's `exit` is where its chain leaves its split, so only offsets that are some exit
+    take part. In each pass, reached offsets mark their targets, and every pointer doubles its span.
     """
     key = ["file", "offset"]
     entries = candidates.select("file", F.explode(F.array("exit", F.lit(0))).alias("offset"))
@@ -159,7 +164,9 @@ def resolve_revisits(records: DataFrame, *names: str) -> DataFrame:
     originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(
         F.min(F.struct(*names)).alias("original")
     )
-    return join_lookup(records, originals, ["refers_to"]).select(*records.columns, "original")
+    refers = F.col("refers_to").isNotNull()
+    revisits = join_lookup(records.where(refers), originals, ["refers_to"], identity=["record_id"])
+    return records.where(~refers).unionByName(revisits, allowMissingColumns=True)
 
 
 def _record(captured_at: datetime) -> Column:

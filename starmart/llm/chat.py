@@ -10,7 +10,8 @@ to their calls by id and put in topological order: a call after the calls it dep
 results right after the message that made the calls, in the order of those.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,15 @@ from starmart.operators.columns import evaluate_once
 from starmart.operators.joins import join_lookup
 from starmart.operators.ordering import with_running_total
 from starmart.operators.reshape import stack_tables
-from starmart.operators.sizing import fits_broadcast
 from starmart.sources.scratch import materialize
 
 ROLES = ("system", "user", "assistant", "tool")
+_CALL_TAG = "<tool_call>"
 # A call that is never closed runs to the end of the text.
-_CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
+_CALL = rf"(?s){_CALL_TAG}(.*?)(?:</tool_call>|\z)"
+
+# Keeps the rows of some conversations.
+Selection = Callable[[DataFrame], DataFrame]
 
 
 def format_conversations(
@@ -53,9 +57,9 @@ def format_conversations(
         or_empty("text").alias("text"),
     )
     is_result = F.col("role").eqNullSafe("tool")
-    messages = _with_ordered_calls(turns.where(~is_result))
     calls = materialize(
-        messages.select("conversation", "place", F.posexplode("calls").alias("rank", "call"))
+        _with_ordered_calls(turns.where(F.col("text").contains(_CALL_TAG)))
+        .select("conversation", "place", F.posexplode("calls").alias("rank", "call"))
         .select("conversation", "place", "rank", "call.id", "call.name", "call.depends_on")
         .distinct()
     )
@@ -65,13 +69,12 @@ def format_conversations(
         )
     )
     results = materialize(_join_calls(_parsed_results(turns.where(is_result)), owners))
-    entries = stack_tables(
-        [
-            _message_entries(messages, tools),
-            _result_entries(results),
-            _link_problems(calls, owners, results),
-        ]
-    )
+    link_problems = materialize(_link_problems(calls, owners, results))
+
+    def entries(chosen: Selection) -> DataFrame:
+        said = _message_entries(_with_ordered_calls(chosen(turns.where(~is_result))), tools)
+        return stack_tables([said, _result_entries(chosen(results)), chosen(link_problems)])
+
     return _transcripts(_with_parts(entries, turns, part_messages))
 
 
@@ -134,8 +137,7 @@ def _parsed_results(turns: DataFrame) -> DataFrame:
 
 def _join_calls(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """A hash join to the call that owns each `id`, which spreads a conversation by its ids."""
-    owners = owners if fits_broadcast(owners) else owners.hint("shuffle_hash")
-    return join_lookup(rows, owners, ["conversation", "id"])
+    return join_lookup(rows, owners, ["conversation", "id"], identity=["place"], by_hash=True)
 
 
 def _entries(
@@ -223,25 +225,27 @@ def _link_problems(calls: DataFrame, owners: DataFrame, results: DataFrame) -> D
     )
 
 
-def _with_parts(entries: DataFrame, turns: DataFrame, part_messages: int) -> DataFrame:
-    """Add `part`. Long conversations are numbered in ranges, so none passes through one task."""
-    sizes = turns.groupBy("conversation").count()
-    long = materialize(sizes.where(F.col("count") > part_messages).select("conversation"))
+def _with_parts(
+    entries: Callable[[Selection], DataFrame], turns: DataFrame, part_messages: int
+) -> DataFrame:
+    """All entries with their `part`. Long conversations are numbered in ranges, by many tasks."""
+    sizes = turns.groupBy("conversation").agg(F.count("*").alias("_rows"))
+    long = materialize(sizes.where(F.col("_rows") > part_messages))
     if long.isEmpty():
-        return entries.withColumn("part", F.lit(0))
+        return entries(lambda rows: rows).withColumn("part", F.lit(0))
+
+    def joined(rows: DataFrame, lookup: DataFrame = long, how: str = "left") -> DataFrame:
+        identity = [name for name in ("place", "order") if name in rows.columns]
+        return join_lookup(rows, lookup, ["conversation"], how, census=long, identity=identity)
+
     # An entry without a message ties with the message that it belongs to, and shares its number.
-    numbered = with_running_total(
-        join_lookup(entries, long, ["conversation"], "left_semi").distinct(),
-        ["conversation", "order"],
-        F.col("message").isNotNull().cast("int"),
-        "number",
-    )
-    numbered = materialize(numbered)
-    firsts = materialize(numbered.groupBy("conversation").agg(F.min("number").alias("first")))
-    parted = join_lookup(numbered, firsts, ["conversation"]).select(
-        *entries.columns, F.expr(f"int((number - first) DIV {part_messages})").alias("part")
-    )
-    whole = join_lookup(entries, long, ["conversation"], "left_anti").withColumn("part", F.lit(0))
+    of_long = materialize(entries(partial(joined, how="left_semi")).distinct())
+    counts = F.col("message").isNotNull().cast("int")
+    numbered = with_running_total(of_long, ["conversation", "order"], counts, "n")
+    firsts = materialize(numbered.groupBy("conversation").agg(F.min("n").alias("first")))
+    part = F.expr(f"int((n - first) DIV {part_messages})")
+    parted = joined(numbered, firsts).select(*of_long.columns, part.alias("part"))
+    whole = entries(partial(joined, how="left_anti")).withColumn("part", F.lit(0))
     return whole.unionByName(parted)
 
 

@@ -118,7 +118,9 @@ def drop_near_copies(docs: DataFrame, *, shingle_words: int = 4, radius: int = 4
     grouped = _with_leaders(docs, shingle_words, radius)
     leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity")
     repeats = Window.partitionBy("identity").orderBy("identity")
-    once = packed(docs, identity=_identity()).withColumn("repeat", F.row_number().over(repeats))
+    # With the very type of the stored column, the join can reuse the shuffle of the window.
+    identity = _identity().cast(leaders.schema["identity"].dataType)
+    once = packed(docs, identity=identity).withColumn("repeat", F.row_number().over(repeats))
     return unpacked(once.where("repeat = 1").join(leaders, "identity", "left_semi"))
 
 
@@ -130,23 +132,27 @@ def _identity() -> Column:
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's `identity` and `fingerprint`, and the smallest identity of its group as `leader`."""
+    """Each row's `identity` and `fingerprint`, and its group's smallest identity as `leader`."""
     rows = materialize(
         docs.select(
             _identity().alias("identity"), simhash("text", shingle_words).alias("fingerprint")
         )
     )
-    firsts = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
+    summary = F.min("identity").alias("first"), F.count("*").alias("rows")
+    firsts = materialize(rows.groupBy("fingerprint").agg(*summary))
     links = materialize(near_links(firsts, radius))
     linked = materialize(
         firsts.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint")
     )
     leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")))
     led = join_lookup(linked, leaders, ["component"]).select("fingerprint", "leader")
-    everyone = firsts.join(led, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("leader", "first").alias("leader")
+    shared = materialize(
+        firsts.join(led, "fingerprint", "left")
+        .where("rows > 1 OR leader IS NOT NULL")
+        .select("fingerprint", F.coalesce("leader", "first").alias("leader"))
     )
-    return join_lookup(rows, everyone, ["fingerprint"])
+    joined = join_lookup(rows, shared, ["fingerprint"], identity=["identity"])
+    return joined.withColumn("leader", F.coalesce("leader", "identity"))
 
 
 def _masks(masks: list[int]) -> Column:
@@ -173,7 +179,7 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
 
 
 def _spanning_forest(buckets: np.ndarray, fingerprints: np.ndarray, radius: int) -> pa.RecordBatch:
-    """Compare each row with the later rows of its bucket, all buckets at once, one gap at a time."""
+    """Compare each row with the later rows of its bucket, all buckets at once, gap by gap."""
     nodes, node_of_row = np.unique(fingerprints, return_inverse=True)
     root, bits = np.arange(len(nodes)), fingerprints.view(np.uint64)
     rows, ends = np.arange(len(buckets)), np.searchsorted(buckets, buckets, side="right")

@@ -16,7 +16,7 @@ from tests.llm.support import (
     spaced_words,
     with_clashing_columns,
 )
-from tests.support import connected_groups, rows
+from tests.support import connected_groups, physical_plan, rows
 
 
 def fingerprint_of(text: str | None) -> int:
@@ -81,3 +81,8 @@ def test_exactly_one_row_of_each_group_stays(table, as_if_large):
     kept = drop_near_copies(with_clashing_columns(table(DOCS, *copies, *others)))
     assert rows(kept, "doc_id", "text") == [(1, ""), (7, prose(1)), (8, prose(3)), (None, prose(2))]
     assert_keeps_clashing_columns(kept)
+
+
+def test_dropping_shuffles_the_texts_once(table, as_if_large):
+    plan = physical_plan(drop_near_copies(table(DOCS, (1, "a"))))
+    assert "Exchange" not in plan[: plan.index("Window")]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from starmart.llm.batches import prefer_small_batches
 from starmart.llm.expressions import PLAIN_WORD, or_empty, packed, unpacked
 from starmart.llm.suffix_automaton import SuffixAutomaton
 from starmart.operators.columns import evaluate_once
@@ -56,6 +57,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     judged by its text alone, so ids may be null or repeated. Items without words match nothing, and
     those without an id are cut but not listed. An empty benchmark leaves every text clean.
     """
+    prefer_small_batches(docs.sparkSession)
     text = F.col("row.text")
     rows = packed(docs, findings=F.lit(None).cast(f"struct<{_FINDINGS}>"))
     for number, automaton in enumerate(_automata(benchmark, limits)):

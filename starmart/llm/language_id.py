@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import column
+from starmart.llm.batches import prefer_small_batches
 from starmart.llm.expressions import let
 from starmart.llm.text_languages import TextModel, log_likelihoods
 from starmart.operators.columns import evaluate_once
@@ -92,6 +93,7 @@ def identify_texts(
     whether its key is null or repeated. A model without languages gives nulls. Other columns are
     ignored, and an empty table stays empty.
     """
+    prefer_small_batches(texts.sparkSession)
     clues = materialize(_clues(texts, model, key))
     count = len(model.languages)
     hints = [

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import unigrams
 from starmart.llm.attention import Architecture
-from starmart.llm.batches import slices
+from starmart.llm.batches import prefer_small_batches, slices
 from starmart.llm.language_model import LanguageModel
 from starmart.llm.tokens import Subwords, Tokens, pack_ids, unpack_ids
 from starmart.sources.scratch import scratch_folder
@@ -53,6 +53,7 @@ def score_documents(
     as false. Without training rows, the models stay untrained. Other columns are ignored. `score`
     depends slightly on how the input is partitioned; the baseline does not.
     """
+    prefer_small_batches(docs.sparkSession)
     subwords = Subwords(vocabulary_file)
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     counts = unigrams.count_words(texts)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from starmart.llm.batches import prefer_small_batches
 from starmart.llm.expressions import constant_array, or_empty, packed, unpacked
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import join_lookup
@@ -133,6 +134,7 @@ def _identity() -> Column:
 
 def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's `identity` and `fingerprint`, and its group's smallest identity as `leader`."""
+    prefer_small_batches(docs.sparkSession)
     rows = materialize(
         docs.select(
             _identity().alias("identity"), simhash("text", shingle_words).alias("fingerprint")

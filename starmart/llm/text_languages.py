@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import slices
+from starmart.llm.batches import prefer_small_batches, slices
 from starmart.llm.expressions import or_empty
 
 BUCKET_BITS = 16
@@ -36,6 +36,7 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
     labels = labelled.select(F.lower("lang")).dropna().distinct().take(MAX_LANGUAGES + 1)
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"the labels name over {MAX_LANGUAGES} languages")
+    prefer_small_batches(labelled.sparkSession)
     counted = rows.mapInArrow(_count_batches, "lang string, bucket bigint, count bigint")
     names, buckets, totals = counted.groupBy("lang", "bucket").sum("count").toArrow().columns
     languages = names.unique().sort()

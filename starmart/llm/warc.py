@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import SLICE_BYTES
+from starmart.llm.batches import SLICE_BYTES, prefer_small_batches
 from starmart.llm.expressions import or_empty
 from starmart.llm.warc_io import (
     BLANK_LINE,
@@ -78,6 +78,7 @@ def write_archives(
     records = join_lookup(rows, originals, ["digest"]).select(
         _record(captured_at or datetime.now(UTC)).alias("record")
     )
+    prefer_small_batches(pages.sparkSession)
     writer = partial(_write_file, folder=folder, gzip_level=gzip_level)
     return materialize(records.mapInArrow(writer, "file string, records bigint"))
 

@@ -81,7 +81,7 @@ class AttentionBlock:
         The first `padding` positions of a window lie before its text, and are masked.
         """
         state = self._forward(ids, classes.shape[1], padding)
-        picked = state.odds.take(self._cells_of(classes))
+        picked = state.odds.take(self._cells_of(classes)) * state.prior.take(classes.ravel())
         return np.log(picked / state.total).reshape(classes.shape)
 
     def gradient(
@@ -93,12 +93,15 @@ class AttentionBlock:
         into = self.size.dense_views(by_dense)
         counted = counted.reshape(-1).astype(self.weights.dtype)
 
-        d_logits = state.odds
+        # Like the odds, `d_logits` lacks the factor `prior`, which the small matrices take instead.
+        d_logits, prior = state.odds, state.prior
         d_logits *= (counted / state.total)[:, None]
-        np.subtract.at(d_logits.reshape(-1), self._cells_of(classes), counted)
-        into.output[:], into.output_bias[:] = _outer_sum(state.hidden, d_logits), counted @ d_logits
+        observed = counted / prior.take(classes.ravel())
+        np.subtract.at(d_logits.reshape(-1), self._cells_of(classes), observed)
+        into.output[:] = _outer_sum(state.hidden, d_logits) * prior
+        into.output_bias[:] = counted @ d_logits * prior
         is_active = state.hidden > 0
-        d_hidden = _times(d_logits, dense.output.T, out=state.hidden)
+        d_hidden = _times(d_logits, (dense.output * prior).T, out=state.hidden)
         d_hidden *= is_active
         into.hidden[:] = _outer_sum(state.inputs, d_hidden)
 
@@ -125,7 +128,7 @@ class AttentionBlock:
         x = self.weights.take(ids, axis=0)
         keys, queries = np.ascontiguousarray(x.swapaxes(1, 2)), x[:, -scored:] @ dense.query
 
-        attention = _exp_in_place(queries @ keys)
+        attention = _in_place(np.exp, queries @ keys)
         attention *= (np.exp(dense.distance_bias)[self.distance] * self.causal)[-scored:]
         if padding is not None:
             (padded,) = padding.nonzero()
@@ -138,9 +141,8 @@ class AttentionBlock:
         np.matmul(attention, x, out=inputs[..., width:-1])
         hidden = _times(inputs.reshape(-1, len(dense.hidden)), dense.hidden)
         hidden.clip(0, np.inf, out=hidden)
-        logits = _times(hidden, dense.output)
-        logits += dense.output_bias
-        odds = _exp_in_place(logits)
+        odds = _in_place(np.exp2, _times(hidden, dense.output / math.log(2)))
+        prior = np.exp(dense.output_bias)
         return SimpleNamespace(
             x=x,
             keys=keys,
@@ -149,7 +151,8 @@ class AttentionBlock:
             inputs=inputs,
             hidden=hidden,
             odds=odds,
-            total=odds @ np.ones_like(dense.output_bias),
+            prior=prior,
+            total=odds @ prior,
         )
 
     def _cells_of(self, classes: np.ndarray) -> np.ndarray:
@@ -167,8 +170,8 @@ class AttentionBlock:
         return distinct, sums
 
 
-def _exp_in_place(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _in_place(exp: np.ufunc, logits: np.ndarray) -> np.ndarray:
+    return exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
 def _blocks(vectors: np.ndarray) -> np.ndarray:

@@ -84,7 +84,9 @@ def _store_encoded(
         .withColumn("share", share)
     )
     folder = scratch_folder(texts.sparkSession, "subwords")
-    encoded.write.partitionBy("share").parquet(folder)
+    # Packed ids and rare words hardly shrink, so trying to would only cost time.
+    plain = {"compression": "none", "parquet.enable.dictionary": False}
+    encoded.write.options(**plain).partitionBy("share").parquet(folder)
     return texts.sparkSession.read.schema(encoded.schema).parquet(folder)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.sizing import fits_broadcast, hot_keys
+from starmart.operators.sizing import fits_broadcast, hot_keys, looks_small
 from starmart.sources.inline import inline_table
 from starmart.sources.scratch import materialize
 
@@ -39,8 +39,8 @@ def join_lookup(
         raise TypeError(f"the join columns {differing} have different types on the two sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    # Spark might broadcast the rows instead, by an estimate that overlooks any explode in them.
-    must_shuffle = how == "inner" and fits_broadcast(rows)
+    # Spark might still broadcast a side, by an estimate that overlooks compression and explodes.
+    must_shuffle = looks_small(lookup) or (how == "inner" and looks_small(rows))
     if hot := hot_keys(rows.select(on) if census is None else census, on):
         rows, lookup = _salted(rows, lookup, on, hot, identity)
         on.append("_salt")
@@ -63,7 +63,7 @@ def with_group_totals(
         return groups if having is None else groups.where(having)
 
     groups = groups_of(rows)
-    if not fits_broadcast(groups):
+    if not looks_small(groups):
         rows = materialize(rows)
         groups = materialize(groups_of(rows))
     return join_lookup(rows, groups, key, "inner")

@@ -79,7 +79,7 @@ def differing_cells(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _full_join(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """A full outer join that, unlike Spark's, does not shuffle a large table for a small batch."""
-    if not fits_broadcast(batch) or estimated_bytes(stored) < _DWARFED * estimated_bytes(batch):
+    if estimated_bytes(stored) < _DWARFED * estimated_bytes(batch) or not fits_broadcast(batch):
         return stored.join(batch, key, "full")
     matched = stored.select(key).join(F.broadcast(batch), key, "left_semi")
     inserted = batch.join(F.broadcast(matched), key, "left_anti")

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # A key is hot once it has more rows than one task should take.
 HOT_KEY_ROWS = 50_000
 # Only this many of the hottest keys are reported. Any other holds too small a share to matter.
 MAX_HOT_KEYS = 10_000
+# What a broadcast table may take once it is decoded, unless the session's threshold is higher.
+MAX_BROADCAST_BYTES = 128 * 2**20
+# A table is not measured if its files would have to inflate more than this to pass that limit.
+MAX_INFLATION = 256
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -17,10 +22,30 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def decoded_bytes(table: DataFrame) -> int:
+    """A table's size by one pass over it: 8 bytes a value, plus the text of any but a number."""
+    numbered = table.toDF(*(f"_{place}" for place in range(len(table.columns))))
+    lengths = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in numbered.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    of_row = sum(lengths, F.lit(8 * len(table.columns)).cast("bigint"))
+    return numbered.agg(F.sum(of_row)).first()[0] or 0
+
+
+def looks_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(table) <= _threshold(table)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether the table `looks_small`, and not merely because its files compress well."""
+    threshold, estimate = _threshold(table), estimated_bytes(table)
+    if estimate > threshold:
+        return False
+    limit = max(threshold, MAX_BROADCAST_BYTES)
+    return estimate * MAX_INFLATION <= limit or decoded_bytes(table) <= limit
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
@@ -45,3 +70,7 @@ def cut_points(rows: DataFrame, name: str, parts: int) -> list[float]:
         return []
     shares = [step / parts for step in range(1, parts)]
     return sorted(set(rows.approxQuantile(name, shares, relativeError=0.05 / parts)))
+
+
+def _threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.jobs import JOBS
-from starmart.operators import joins
+from starmart.operators import joins, sizing
 from starmart.operators.joins import join_lookup
 from starmart.plans import reports
 from starmart.plans.current import current_listings, pay_figures, quarterly_pay, yearly_births
@@ -16,7 +16,8 @@ from starmart.plans.loading.kindergartens import screen_directory
 from starmart.plans.placing import place_kindergartens
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
-from tests.support import physical_plan, session_settings
+from starmart.sources.scratch import materialize
+from tests.support import physical_plan, rows, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,26 @@ def test_a_gazetteer_beyond_the_size_limit_is_not_broadcast(spark, sample):
         assert "Broadcast" not in plan()
 
 
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, monkeypatch):
+    def joined(width):
+        lookup = spark.range(2_000, numPartitions=1).selectExpr("id", f"space({width}) AS note")
+        return join_lookup(spark.range(1_999, 2_001), materialize(lookup), ["id"])
+
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 2**20)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        narrow, wide = joined(10), joined(1_000)
+        assert "BroadcastHashJoin" in physical_plan(narrow)
+        assert "Broadcast" not in physical_plan(wide)
+        assert rows(wide) == [(1_999, " " * 1_000), (2_000, None)]
+
+
+def test_the_decoded_size_counts_text_nested_values_and_nulls(table):
+    schema = "n int, text string, raw binary, words array<string>"
+    filled = table(schema, (1, "é", b"abc", ["xy"]), (None, None, None, None))
+    assert sizing.decoded_bytes(filled) == 2 * 4 * 8 + len("é".encode() + b"abc" + b"[xy]")
+    assert sizing.decoded_bytes(table(schema)) == 0
+
+
 def test_exploded_rows_are_not_broadcast_in_place_of_a_large_lookup(spark):
     exploded = spark.range(10).selectExpr("explode(sequence(id, 1000)) AS id")
     joined = join_lookup(exploded, spark.range(10**9), ["id"], "inner")

@@ -12,7 +12,7 @@ from starmart.plans.reports.pay import pay_by_city
 from starmart.plans.star import FEMALE, MALE, gender_id
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds, Tables
-from starmart.sources.scratch import materialize, temporary_scratch
+from starmart.sources.scratch import materialize, materialize_result, temporary_scratch
 from starmart.sources.store import Store
 
 
@@ -198,4 +198,4 @@ def plan_new_sites(
     spark: SparkSession, data_dir: str, *, radius_km: float = 25.0, settings: Settings = Settings()
 ) -> DataFrame:
     """Choose cities for new kindergartens by unmet demand, far enough apart not to compete."""
-    return site_plan(Feeds(spark, data_dir), settings, radius_km)
+    return materialize_result(spark, lambda: site_plan(Feeds(spark, data_dir), settings, radius_km))

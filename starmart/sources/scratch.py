@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,14 +18,19 @@ _IN_USE = ContextVar("scratch_folders", default=_OF_PROCESS)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that names none is given one."""
+    """The session's checkpoint folder.
+
+    Only a local session that names none is given one, which lasts until the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(context):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    own = tempfile.mkdtemp(prefix="starmart-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -41,10 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. It also tells Spark the
     true size of the rows, and lets each later reader scan only the columns it needs.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, then remove the scratch tables it made on the way."""
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with temporary_scratch():
+        return _written(compute(), folder)
 
 
 @contextmanager
@@ -58,3 +69,8 @@ def temporary_scratch() -> Iterator[None]:
         _IN_USE.reset(outer)
         for folders in made.values():
             folders.discard()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

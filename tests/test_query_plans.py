@@ -14,6 +14,7 @@ from starmart.plans.current import current_listings, pay_figures, quarterly_pay,
 from starmart.plans.loading import build_warehouse
 from starmart.plans.loading.kindergartens import screen_directory
 from starmart.plans.placing import place_kindergartens
+from starmart.plans.reports import siting
 from starmart.settings import Settings
 from starmart.sources.feeds import Feeds
 from starmart.sources.scratch import materialize
@@ -33,7 +34,11 @@ def shuffles(frame):
     "name",
     [name for name, job in JOBS.items() if "target" not in inspect.signature(job).parameters],
 )
-def test_no_job_needs_a_cross_join_a_global_window_or_python_per_row(spark, sample, name):
+def test_no_job_needs_a_cross_join_a_global_window_or_python_per_row(
+    spark, sample, monkeypatch, name
+):
+    # A stored result would show a plain scan in place of the plan that made it.
+    monkeypatch.setattr(siting, "materialize_result", lambda _, compute: compute())
     plan = physical_plan(JOBS[name](spark, sample.folder))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))", plan)

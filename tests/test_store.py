@@ -1,12 +1,20 @@
 """Stored tables change all at once, and intermediate results go to shared storage."""
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from starmart.session import together
-from starmart.sources.scratch import materialize, shared_folder, temporary_scratch
+from starmart.sources.scratch import (
+    materialize,
+    materialize_result,
+    shared_folder,
+    temporary_scratch,
+)
 from starmart.sources.store import Store
 from tests.support import data_files, local_path, rows, values
 
@@ -95,6 +103,37 @@ def test_temporary_scratch_removes_only_what_its_block_and_threads_made(spark, t
     assert not local_path(file).exists() and rows(kept) == [(1,)]
 
 
+def test_a_stored_result_outlives_the_steps_that_led_to_it(spark, table):
+    given, files = materialize(table("n int", (1,))), []
+
+    def compute():
+        step = materialize(given.selectExpr("n + 1 AS n"))
+        files.extend(step.inputFiles())
+        return step.selectExpr("n * 10 AS n")
+
+    assert rows(materialize_result(spark, compute)) == [(20,)]
+    assert files and not any(local_path(file).exists() for file in files)
+    assert rows(given) == [(1,)]
+
+
+def test_only_a_folder_made_for_a_local_session_goes_with_the_process(tmp_path):
+    script = """
+import sys
+from types import SimpleNamespace
+from starmart.sources.scratch import shared_folder
+
+folders = [None]
+context = SimpleNamespace(
+    master="local", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+)
+for settings in ({"spark.checkpoint.dir": sys.argv[1]}, {}):
+    print(shared_folder(SimpleNamespace(conf=settings, sparkContext=context)))
+"""
+    command = [sys.executable, "-c", script, str(tmp_path)]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True)
+    assert [Path(folder).exists() for folder in printed.splitlines()] == [True, False]
+
+
 def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark, table, tmp_path):
     session = SimpleNamespace(
         conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext

@@ -7,7 +7,7 @@ with the `labels` and the `benchmark`. All but the last return the columns that
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm import decontamination, jobs, mixing, quality, sharding, simhash
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage and read again."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`. Each result is written to shared storage and read again.
+
+    Once a stage is stored, its scratch tables and the result before it are removed. So shared
+    storage never holds more than two versions of the corpus, and in the end only the last.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return jobs.read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_result(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -12,7 +12,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import rows, values
+from tests.support import local_path, rows, values
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -50,6 +50,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, data_dir)) == rows(sharded)
 
 
+def test_a_result_is_removed_once_the_next_one_is_stored(spark, odd_corpus_dir, monkeypatch):
+    inputs, present = [], []
+
+    def watch(_, docs, __):
+        inputs.append(local_path(docs.inputFiles()[0]))
+        present.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 4)
+    result = corpus_pipeline.run(spark, odd_corpus_dir)
+    assert present[-1] == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+    assert rows(result) == rows(jobs.read_table(spark, odd_corpus_dir, "documents"))
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_and_repeated_rows_with_clashing_columns(spark, odd_corpus_dir, name):
     docs = jobs.read_table(spark, odd_corpus_dir, "documents")

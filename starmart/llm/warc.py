@@ -32,6 +32,7 @@ from starmart.llm.warc_io import (
     open_archive,
     read_record,
     skip_record,
+    split_block,
 )
 from starmart.operators.joins import join_lookup
 from starmart.sources.filesystem import FileSystem
@@ -273,13 +274,10 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open_archive(run["file"], 2**20) as stream:
             stream.seek(run["offset"])
             while (offset := stream.tell()) < run["exit"]:
-                header, payload = read_record(stream, is_compressed(run["file"]))
-                http = None
-                if payload.startswith(b"HTTP/") and b"application/http" in header:
-                    http, _, payload = payload.partition(BLANK_LINE)
-                    http = http.decode("latin-1")
+                header, block = read_record(stream, is_compressed(run["file"]))
+                http, payload = split_block(header, block)
                 rows.append((run["file"], offset, header.decode(errors="replace"), http, payload))
-                held += len(header) + len(payload)
+                held += len(header) + len(block)
                 if held >= SLICE_BYTES or stream.tell() >= run["exit"]:
                     yield pa.record_batch(list(zip(*rows)), schema)
                     rows, held = [], 0

@@ -15,6 +15,8 @@ BLANK_LINE = b"\r\n\r\n"
 
 _VERSION = re.compile(rb"WARC/1\.\d\r\n")
 _FIELD = re.compile(rb"(?:([!-9;-~]+):|[ \t])([^\r\n]*)\r\n")
+_HOLDS_HTTP = re.compile(rb"\r\n(?i:content-type:[ \t]*application/http)[; \t\r]")
+_END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
 _GZIP_WINDOW = 31
 _READ_BYTES = 8_192
 
@@ -70,6 +72,17 @@ def read_record(stream: BinaryIO, compressed: bool) -> tuple[bytes, bytes]:
     return header, block
 
 
+def split_block(header: bytes, block: bytes) -> tuple[str | None, bytes]:
+    """A record's HTTP headers, if its type says that it holds a message, and its payload.
+
+    Archives keep messages as they were sent, and some servers end their lines with LF alone.
+    """
+    if not _HOLDS_HTTP.search(header):
+        return None, block
+    http, *body = _END_OF_HTTP_HEADERS.split(block, maxsplit=1)
+    return http.decode("latin-1"), b"".join(body)
+
+
 def _skip_header(stream: BinaryIO) -> int | None:
     """Move past a well-formed header and return its Content-Length."""
     if not _VERSION.fullmatch(stream.readline(len(MAGIC) + 3)):

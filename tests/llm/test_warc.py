@@ -12,8 +12,8 @@ from tests.llm.support import PAGES, assert_matches_sql, prose, with_clashing_co
 from tests.support import rows, values
 
 
-def record(block: bytes, kind: str = "resource") -> bytes:
-    header = f"WARC/1.0\r\nwarc-type: {kind}\r\ncontent-length: {len(block)}\r\n\r\n"
+def record(block: bytes, kind: str = "resource", fields: str = "") -> bytes:
+    header = f"WARC/1.0\r\nwarc-type: {kind}\r\n{fields}content-length: {len(block)}\r\n\r\n"
     return header.encode() + block + b"\r\n\r\n"
 
 
@@ -65,6 +65,23 @@ def test_gzip_members_inside_stored_payloads_are_rejected(spark, tmp_path):
     ]
 
 
+def test_the_content_type_decides_whether_a_block_has_http_headers(spark, tmp_path):
+    http, link = "content-type: Application/HTTP\r\n", "WARC-Target-URI: file:/application/http\r\n"
+    records = [
+        record(b"POST / HTTP/1.1\r\n\r\nq=1", "request", http),
+        record(b"HTTP/1.0 200 OK\r\n\r\nquoted", "resource", link),
+        record(b"HTTP/1.0 200 OK\nA: b\n\none\r\n\r\ntwo", "response", http),
+        record(b"HTTP/1.1 304 Not Modified", "revisit", http),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    assert rows(read_archives(spark, str(tmp_path)), "record_type", "http_headers", "payload") == [
+        ("request", "POST / HTTP/1.1", b"q=1"),
+        ("resource", None, b"HTTP/1.0 200 OK\r\n\r\nquoted"),
+        ("response", "HTTP/1.0 200 OK\nA: b", b"one\r\n\r\ntwo"),
+        ("revisit", "HTTP/1.1 304 Not Modified", b""),
+    ]
+
+
 def test_pointer_jumping_keeps_only_the_chain_from_the_start(table):
     true = [("a", offset, offset + 10) for offset in range(0, 90, 10)] + [("b", 0, 35)]
     false = [("a", 5, 15), ("a", 15, 25), ("a", 25, 30), ("b", 10, 20), ("c", 10, 20)]

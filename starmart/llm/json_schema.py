@@ -2,14 +2,24 @@
 
 import json
 from collections.abc import Mapping
+from functools import reduce
+from operator import ge, getitem, gt, le, lt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEYWORDS = {
-    "type", "enum", "minimum", "maximum", "required", "properties", "additionalProperties", "items"
+    "type", "enum", "const",
+    "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum",
+    "minLength", "maxLength", "pattern",
+    "items", "minItems", "maxItems", "uniqueItems",
+    "required", "properties", "additionalProperties",
+    "allOf", "anyOf", "oneOf", "not", "$ref",
+}
+_ANNOTATIONS = {
+    "$schema", "$comment", "$defs", "definitions",
+    "title", "description", "default", "examples", "format", "deprecated",
 }
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 # How the canonical JSON of each type is written.
 _SPELLING = {
     "object": r"^\{",
@@ -21,55 +31,124 @@ _SPELLING = {
     "integer": r"^[-\d]",
 }
 
+Schema = Mapping | bool
+
 
-def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     """What a variant gets wrong, as an array of `keyword:path`. An absent value gets nothing wrong.
 
     A schema with a keyword beyond `KEYWORDS` is refused, so that none goes unchecked in silence.
+    So is a `$ref` that leaves the schema or leads back to itself. Patterns have Java's syntax.
     """
+    return _violations(value, schema, path, root=schema, followed=())
+
+
+def flags(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition is true, as an array."""
+    raised = [F.when(condition, name) for name, condition in conditions.items()]
+    return F.array_compact(F.array(*raised).cast("array<string>"))
+
+
+def _violations(
+    value: Column, schema: Schema, path: str, root: Schema, followed: tuple[str, ...]
+) -> Column:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
     if unknown := schema.keys() - KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords at {path}: {', '.join(sorted(unknown))}")
-    text = F.to_json(value)
-    number = F.when(text.rlike(_SPELLING["number"]), text.try_cast("double"))
-    fields, items = value.try_cast("map<string,variant>"), value.try_cast("array<variant>")
-    properties = schema.get("properties", {})
+    if empty := [name for name in ("allOf", "anyOf", "oneOf") if schema.get(name) == []]:
+        raise ValueError(f"{empty[0]} at {path} needs at least one schema")
 
-    broken = {
-        f"required:{path}.{name}": ~F.map_contains_key(fields, name)
-        for name in schema.get("required", [])
-    }
-    if "type" in schema:
-        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        wrong = ~text.rlike("|".join(_SPELLING[name] for name in types))
-        broken[f"type:{path}"] = wrong if "number" in types else wrong | (number % 1 != 0)
-    if "enum" in schema:
-        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(it)))) for it in schema["enum"]]
-        broken[f"enum:{path}"] = ~text.isin(*allowed)
-    if "minimum" in schema:
-        broken[f"minimum:{path}"] = number < schema["minimum"]
-    if "maximum" in schema:
-        broken[f"maximum:{path}"] = number > schema["maximum"]
+    def of(part: Column, rules: Schema, step: str = "") -> Column:
+        return _violations(part, rules, path + step, root, followed)
+
+    def of_each(parts: Column, rules: Schema, step: str) -> Column:
+        found = F.flatten(F.transform(parts, lambda part: of(part, rules, step)))
+        return F.coalesce(F.array_distinct(found), F.array())
 
+    def count_met(choices: list[Schema]) -> Column:
+        met = [(F.array_size(of(value, choice)) == 0).cast("int") for choice in choices]
+        return F.when(value.isNotNull(), sum(met))
+
+    fields, items = value.try_cast("map<string,variant>"), value.try_cast("array<variant>")
+    properties, broken = schema.get("properties", {}), _own_faults(value, schema)
     nested = [
-        violations(F.try_element_at(fields, F.lit(name)), part, f"{path}.{name}")
-        for name, part in properties.items()
+        of(F.try_element_at(fields, F.lit(name)), rules, f".{name}")
+        for name, rules in properties.items()
     ]
     if "items" in schema:
-        nested.append(_of_each(items, schema["items"], f"{path}[]"))
+        nested.append(of_each(items, schema["items"], "[]"))
     others = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(*properties)))
     if (additional := schema.get("additionalProperties", True)) is False:
-        broken[f"additionalProperties:{path}"] = F.array_size(others) > 0
+        broken["additionalProperties"] = F.array_size(others) > 0
     elif additional is not True:
-        nested.append(_of_each(others, additional, f"{path}.*"))
-    return F.concat(flags(broken), *nested)
+        nested.append(of_each(others, additional, ".*"))
 
+    nested += [of(value, rules) for rules in schema.get("allOf", [])]
+    if "anyOf" in schema:
+        broken["anyOf"] = count_met(schema["anyOf"]) == 0
+    if "oneOf" in schema:
+        broken["oneOf"] = count_met(schema["oneOf"]) != 1
+    if "not" in schema:
+        broken["not"] = count_met([schema["not"]]) == 1
+    if pointer := schema.get("$ref"):
+        if pointer in followed:
+            raise ValueError(f"the schema at {path} refers to itself: {pointer}")
+        nested.append(_violations(value, _target(root, pointer), path, root, (*followed, pointer)))
 
-def flags(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, as an array."""
-    raised = [F.when(condition, name) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*raised).cast("array<string>"))
+    missing = {
+        f"required:{path}.{name}": ~F.map_contains_key(fields, name)
+        for name in schema.get("required", [])
+    }
+    own = {f"{keyword}:{path}": condition for keyword, condition in broken.items()}
+    return F.concat(flags(missing | own), *nested)
+
+
+def _own_faults(value: Column, schema: Mapping) -> dict[str, Column]:
+    """When the value breaks each keyword that holds no schema. Limits pass any other type."""
+    text = F.to_json(value)
+    number = F.when(text.rlike(_SPELLING["number"]), text.try_cast("double"))
+    string = F.when(text.rlike(_SPELLING["string"]), value.try_cast("string"))
+    items = value.try_cast("array<variant>")
+
+    def is_none_of(allowed: list) -> Column:
+        return ~text.isin(*(F.to_json(F.parse_json(F.lit(json.dumps(it)))) for it in allowed))
+
+    broken = {}
+    if "type" in schema:
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        wrong = ~text.rlike("|".join(_SPELLING[name] for name in types))
+        broken["type"] = wrong if "number" in types else wrong | (number % 1 != 0)
+    if "enum" in schema:
+        broken["enum"] = is_none_of(schema["enum"])
+    if "const" in schema:
+        broken["const"] = is_none_of([schema["const"]])
+    if "pattern" in schema:
+        broken["pattern"] = ~string.rlike(schema["pattern"])
+    if schema.get("uniqueItems"):
+        distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        broken["uniqueItems"] = F.array_size(distinct) < F.array_size(items)
+    limits = {
+        "minimum": (number, lt),
+        "maximum": (number, gt),
+        "exclusiveMinimum": (number, le),
+        "exclusiveMaximum": (number, ge),
+        "minLength": (F.length(string), lt),
+        "maxLength": (F.length(string), gt),
+        "minItems": (F.array_size(items), lt),
+        "maxItems": (F.array_size(items), gt),
+    }
+    return broken | {
+        keyword: is_beyond(measure, schema[keyword])
+        for keyword, (measure, is_beyond) in limits.items()
+        if keyword in schema
+    }
 
 
-def _of_each(values: Column, schema: Mapping, path: str) -> Column:
-    found = F.flatten(F.transform(values, lambda value: violations(value, schema, path)))
-    return F.coalesce(F.array_distinct(found), F.array())
+def _target(root: Schema, pointer: str) -> Schema:
+    """The part of the schema that a JSON pointer such as `#/$defs/place` names."""
+    steps = [step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/")]
+    try:
+        return reduce(getitem, steps, {"#": root})
+    except (KeyError, TypeError):
+        raise ValueError(f"the schema has no part {pointer}") from None

@@ -3,7 +3,10 @@
 Words and word pairs are hashed into a fixed number of buckets. One multinomial over the buckets is
 counted on the trusted documents and one on all documents. A document's score is the mean log ratio
 of the two over its n-grams (Xie et al., "Data Selection for Language Models via Importance
-Resampling", 2023). Fitting and judging take one scan each and shuffle no text.
+Resampling", 2023).
+
+A group of exact or near copies is counted once. Otherwise its n-grams would look typical of raw
+text, or of trusted text, only because they were copied. Every row is still judged.
 """
 
 import math
@@ -22,8 +25,12 @@ from starmart.llm.expressions import (
     word_windows,
 )
 from starmart.operators.columns import evaluate_once
+from starmart.operators.joins import join_lookup
+from starmart.sources.scratch import materialize, materialize_result
 
 SYMBOLS = "[#*$%&|<>]"
+# Near copies agree in one of `_BANDS` bands, each of `_BAND_HASHES` hashes of runs of words.
+_BANDS, _BAND_HASHES, _SHINGLE_WORDS = 16, 3, 4
 
 
 @dataclass(frozen=True)
@@ -45,24 +52,27 @@ def fit_log_ratios(
 ) -> list[float]:
     """For each bucket, the log of its probability in trusted text over that in the whole corpus.
 
-    `trusted` lists the `doc_id` of documents labelled as good. The `max_trusted` of them with the
-    smallest hashes are used, which bounds their broadcast. The raw counts cover every document.
+    `trusted` lists the `doc_id` of documents labelled as good. One document stands for each group
+    of copies, a trusted one if there is any. The raw counts cover all of those, and the trusted
+    counts the `max_trusted` trusted ones with the smallest hashes.
 
     The trusted multinomial starts from `prior_per_bucket * buckets` n-grams spread like the raw
     one. So little evidence gives ratios near zero, and none (no labels, no text) gives exactly
-    zero. Null ids are never trusted, a repeated label counts once and a repeated document twice.
+    zero. Null ids are never trusted, and a repeated label or document counts once.
     """
-    ids = trusted.select("doc_id").dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left"
-    )
+    texts = docs.select("doc_id", "text", _key().alias("key"))
+    roles = materialize_result(docs.sparkSession, lambda: _roles(texts, trusted, max_trusted))
+    marked = join_lookup(texts, roles, ["key"]).fillna({"weight": 1.0}).where("weight > 0")
+    bucket = F.explode(F.array(*_buckets(F.col("pair"), buckets)))
     counts = (
         evaluate_once(marked, words=spaced_words("text"))
-        .select("trusted", F.explode(word_windows(F.col("words"), 2)).alias("pair"))
-        .select("trusted", F.explode(F.array(*_buckets(F.col("pair"), buckets))).alias("bucket"))
+        .select("weight", "trusted", F.explode(word_windows(F.col("words"), 2)).alias("pair"))
+        .select("weight", "trusted", bucket.alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
+        .agg(
+            F.rint(F.sum("weight")).alias("raw"),
+            F.rint(F.sum(F.when(F.col("trusted"), F.col("weight")).otherwise(0))).alias("trusted"),
+        )
         .collect()
     )
     raw_total, trusted_total = sum(it.raw for it in counts), sum(it.trusted for it in counts)
@@ -116,6 +126,76 @@ def keep_good(
     return unpacked(judged.where("kept"))
 
 
+def _key() -> Column:
+    """A hash of the id and the text that is never negative."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+
+
+def _roles(texts: DataFrame, trusted: DataFrame, max_trusted: int) -> DataFrame:
+    """`key, weight, trusted` for the documents that do not simply count once as raw text.
+
+    A document stands for its copies if it ranks first in all its bands, and the others weigh
+    nothing. Rows with the same id and text cannot be told apart, so they share their weight.
+    """
+    ids = materialize(trusted.select("doc_id", F.lit(True).alias("labelled")).dropna().distinct())
+    split = evaluate_once(texts, words=spaced_words("text"))
+    signed = materialize(split.select("doc_id", "key", _bands(F.col("words")).alias("bands")))
+    rank = F.when(F.col("labelled"), F.bitwise_not("key")).otherwise(F.col("key"))
+    ranked = join_lookup(signed, ids, ["doc_id"]).withColumn("rank", rank)
+    wins = (
+        ranked.select("rank", F.explode("bands").alias("band"))
+        .groupBy("band")
+        .agg(F.min("rank").alias("rank"))
+        .groupBy("rank")
+        .agg(F.count("*").alias("wins"))
+    )
+    weight = F.when(F.col("wins") == F.col("bands"), 1 / F.col("rows")).otherwise(0.0)
+    weighed = materialize(
+        ranked.groupBy("rank")
+        .agg(
+            F.min("key").alias("key"),
+            F.count("*").alias("rows"),
+            F.max(F.size("bands")).alias("bands"),
+        )
+        .join(wins.hint("merge"), "rank", "left")
+        .select("key", (F.col("rank") < 0).alias("labelled"), weight.alias("weight"))
+        .where("labelled OR weight < 1")
+    )
+    sample = weighed.where("labelled AND weight > 0").orderBy("key").limit(max_trusted)
+    return (
+        weighed.join(F.broadcast(sample.select("key", F.lit(True).alias("trusted"))), "key", "left")
+        .where("trusted OR weight < 1")
+        .drop("labelled")
+    )
+
+
+def _bands(words: Column) -> Column:
+    """Hashes of which near copies very likely share one, and equal words share all.
+
+    Shingles are dealt into bins by their hash, and the smallest few of a bin make a band (Li et
+    al., "One Permutation Hashing", 2012). A bin with too few makes none.
+    """
+
+    def of_bins(smallest: Column) -> Column:
+        def least(number: Column) -> Column:
+            in_bin = F.filter(smallest, lambda it: it.bitwiseAND(_BANDS - 1) == number)
+            return F.slice(in_bin, 1, _BAND_HASHES)
+
+        bins = F.transform(constant_array(range(_BANDS), "bigint"), least)
+        full = F.filter(bins, lambda it: F.size(it) == _BAND_HASHES)
+        return F.transform(full, lambda it: F.xxhash64(it))
+
+    shingles = F.sort_array(F.array_distinct(_window_hashes(words, _SHINGLE_WORDS)))
+    bands = let(F.slice(shingles, 1, 2 * _BANDS * _BAND_HASHES), of_bins)
+    return F.array_append(bands, F.xxhash64(words))
+
+
+def _window_hashes(words: Column, length: int) -> Column:
+    count = F.greatest(F.size(words) - (length - 1), F.lit(0))
+    windows = F.slice(word_windows(words, length), 1, count)
+    return F.transform(windows, lambda it: F.xxhash64(*(it[str(at)] for at in range(length))))
+
+
 def _buckets(pair: Column, count: int) -> list[Column]:
     """The buckets of a word and of the pair it starts. The last word pairs with an end mark."""
     hashes = [F.xxhash64(pair["0"]), F.xxhash64(pair["0"], or_empty(pair["1"]))]
@@ -140,8 +220,6 @@ def _repeated_lines(text: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Windows are compared by a 64-bit hash, and sorted only if some are equal."""
-    windows = F.slice(word_windows(words, 3), 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    hashes = F.transform(windows, lambda it: F.xxhash64(it["0"], it["1"], it["2"]))
 
     def covered(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -159,4 +237,4 @@ def _repeated_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(all_hashes)) == F.size(all_hashes)
         return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
 
-    return let(hashes, count).cast("bigint")
+    return let(_window_hashes(words, 3), count).cast("bigint")

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -16,6 +17,7 @@ from tests.llm.support import (
     records,
     spaced_words,
     with_clashing_columns,
+    write_corpus,
 )
 from tests.support import physical_plan, rows, values
 
@@ -29,6 +31,12 @@ def buckets_of(text: str | None, count: int) -> list[int]:
     return [hashed % count for hashed in singles + pairs]
 
 
+def verdicts(spark, data_dir: str) -> dict[int, bool]:
+    """Whether each document that passes the base rules is kept."""
+    judged = jobs.judge_quality(spark, data_dir).where("NOT base_failed")
+    return dict(rows(judged, "doc_id", "kept"))
+
+
 def test_signals_match_their_sql(spark, corpus_dir):
     assert_matches_sql(jobs.judge_quality(spark, corpus_dir), "quality_signals", corpus_dir)
 
@@ -60,6 +68,37 @@ def test_held_out_labels_are_predicted(spark, samples):
     assert outcomes[0, False] > 20 * outcomes[0, True]
 
 
+@pytest.mark.parametrize("edits, labelled", [(0, False), (3, False), (3, True)])
+def test_clean_documents_survive_in_groups_of_copies(spark, samples, tmp_path, edits, labelled):
+    data_dir, rng = str(samples / "sf0.1"), random.Random(1)
+    texts = {it["doc_id"]: it["text"] for it in records(data_dir, "documents")}
+    labels = [(it["doc_id"], it["quality"], it["toxic"]) for it in records(data_dir, "labels")]
+    expected = {doc_id: bool(quality) for doc_id, quality, _ in labels}
+    untrusted = (spaced_words(texts[doc_id]) for doc_id, good, toxic in labels if good and toxic)
+    clean = (words for words in untrusted if 150 < len(set(words)) and len(words) < 300)
+    copies = []
+    for size, words in zip([20, 50, 500, 5_300], clean):
+        for number in range(size):
+            # The changed words of these copies are made up for the test.
+            changed = {at: f"typo{rng.random()}" for at in rng.sample(range(len(words)), edits)}
+            copies.append(doc_id := 10**9 + len(copies))
+            texts[doc_id] = " ".join(changed.get(at, word) for at, word in enumerate(words))
+            labels += [(doc_id, 1, 0)] * (labelled and number % 5 < 2)
+
+    kept = verdicts(spark, write_corpus(tmp_path, documents=[*texts.items()], labels=labels))
+    assert sum(kept[doc_id] for doc_id in copies) == 5_870
+    assert sum(kept[doc_id] != good for doc_id, good in expected.items() if doc_id in kept) == 0
+
+
+def test_copies_change_neither_the_counts_nor_the_trusted_sample(table):
+    originals = [(1, prose(1)), (2, prose(2)), (3, "too short"), (None, prose(4))]
+    copies = [(doc_id, prose(1)) for doc_id in range(10, 40)] + [(4, "too  short")]
+    once, often = table(DOCS, *originals), table(DOCS, *originals * 3, *copies)
+    expected = fit_log_ratios(once, once.where("doc_id < 3"), buckets=64)
+    trusted = often.where("doc_id = 2 OR doc_id > 10")
+    assert fit_log_ratios(often, trusted, buckets=64, max_trusted=2) == expected
+
+
 def test_limits_are_inclusive(table):
     def half_repeated(others: int) -> str:
         return " ".join(["x"] * 25 + [f"w{n}" for n in range(others)])

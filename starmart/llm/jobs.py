@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Feeds(spark, data_dir).as_landed(name)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> list[float]:
+def fit_quality(docs: DataFrame, labels: DataFrame) -> quality.LogRatios:
     """The log ratios of a corpus whose trusted documents are those labelled good and not toxic."""
     return quality.fit_log_ratios(docs, labels.where("quality = 1 AND NOT toxic <=> 1"))
 

@@ -7,10 +7,16 @@ Resampling", 2023).
 
 A group of exact or near copies is counted once. Otherwise its n-grams would look typical of raw
 text, or of trusted text, only because they were copied. Every row is still judged.
+
+The scale and the spread of the scores depend on how much text is trusted, so the cut-off is fitted
+too: from the score that each trusted document would get if it had no label.
 """
 
+import logging
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +37,27 @@ from starmart.sources.scratch import materialize, materialize_result
 SYMBOLS = "[#*$%&|<>]"
 # Near copies agree in one of `_BANDS` bands, each of `_BAND_HASHES` hashes of runs of words.
 _BANDS, _BAND_HASHES, _SHINGLE_WORDS = 16, 3, 4
+# A score within so many nats of zero is always good enough, before the prior shrinks both.
+_TOLERANCE = 0.08
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document needs to be kept. `min_score` is in nats per n-gram."""
+    """What a document needs to be kept. `min_score`, in nats per n-gram, replaces the fitted."""
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    min_score: float = -0.08
+    min_score: float | None = None
+
+
+class LogRatios(list[float]):
+    """The log ratio of each bucket, with the `min_score` that suits them."""
+
+    def __init__(self, ratios: Iterable[float], min_score: float):
+        super().__init__(ratios)
+        self.min_score = min_score
 
 
 def fit_log_ratios(
@@ -49,7 +67,9 @@ def fit_log_ratios(
     buckets: int = 2**16,
     prior_per_bucket: float = 8.0,
     max_trusted: int = 100_000,
-) -> list[float]:
+    max_loss: float = 0.01,
+    rules: QualityRules = QualityRules(),
+) -> LogRatios:
     """For each bucket, the log of its probability in trusted text over that in the whole corpus.
 
     `trusted` lists the `doc_id` of documents labelled as good. One document stands for each group
@@ -59,6 +79,10 @@ def fit_log_ratios(
     The trusted multinomial starts from `prior_per_bucket * buckets` n-grams spread like the raw
     one. So little evidence gives ratios near zero, and none (no labels, no text) gives exactly
     zero. Null ids are never trusted, and a repeated label or document counts once.
+
+    The cut-off is the score that all but the share `max_loss` of good documents are expected to
+    reach, or the shrunk `_TOLERANCE` below zero if that is lower. It takes two trusted documents
+    that pass the base `rules`. With fewer, a warning is logged and no score is too low.
     """
     texts = docs.select("doc_id", "text", _key().alias("key"))
     roles = materialize_result(docs.sparkSession, lambda: _roles(texts, trusted, max_trusted))
@@ -76,10 +100,22 @@ def fit_log_ratios(
         .collect()
     )
     raw_total, trusted_total = sum(it.raw for it in counts), sum(it.trusted for it in counts)
-    prior, ratios = prior_per_bucket * buckets, [0.0] * buckets
-    for bucket, raw, in_trusted in counts:
-        ratios[bucket] = math.log((in_trusted * raw_total / raw + prior) / (trusted_total + prior))
-    return ratios
+    prior, good, rarity = prior_per_bucket * buckets, [0.0] * buckets, [0.0] * buckets
+    ratios = [0.0] * buckets
+    for at, raw, in_trusted in counts:
+        good[at], rarity[at] = in_trusted, raw_total / raw
+        ratios[at] = math.log((in_trusted * rarity[at] + prior) / (trusted_total + prior))
+
+    sample = texts.join(F.broadcast(roles.where("trusted").select("key")), "key")
+    words = F.col("words")
+    held_out = (
+        evaluate_once(sample, words=spaced_words("text"))
+        .where(~_base_failed(F.size(words).cast("bigint"), _repeated_words(words), rules))
+        .select("key", _held_out_score(words, good, rarity, prior).alias("score"))
+    )
+    scores = [it.score for it in materialize(held_out).distinct().collect()]
+    tolerance = _TOLERANCE * trusted_total / (trusted_total + prior)
+    return LogRatios(ratios, min(_low_quantile(scores, max_loss), -tolerance))
 
 
 def with_quality(
@@ -91,6 +127,7 @@ def with_quality(
     `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the
     words inside three-word windows that occur twice or more. `base_failed` marks short and
     repetitive texts. `kept` marks the others whose `score` reaches the threshold, ties included.
+    That is the rules' own if they have one, else the fitted one, and `-_TOLERANCE` for a bare list.
 
     Null and empty texts have zero for every figure and fail. Texts of any length are read whole,
     and equal texts get equal verdicts.
@@ -102,9 +139,9 @@ def with_quality(
         score=_mean_log_ratio(words, log_ratios),
     )
     n_words = F.size(words).cast("bigint")
-    failed = (n_words < rules.min_words) | (
-        100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
-    )
+    failed = _base_failed(n_words, F.col("n_repeat_words"), rules)
+    fitted = log_ratios.min_score if isinstance(log_ratios, LogRatios) else -_TOLERANCE
+    min_score = fitted if rules.min_score is None else rules.min_score
     signals = {
         "n_words": n_words,
         "word_chars": F.length(F.concat_ws("", words)).cast("bigint"),
@@ -112,7 +149,7 @@ def with_quality(
         "n_dup_lines": _repeated_lines(text),
         "n_repeat_words": F.col("n_repeat_words"),
         "base_failed": failed,
-        "kept": ~failed & (F.col("score") >= rules.min_score),
+        "kept": ~failed & (F.col("score") >= min_score),
         "score": F.col("score"),
     }
     return unpacked(measured.withColumns(signals), *signals)
@@ -126,6 +163,48 @@ def keep_good(
     return unpacked(judged.where("kept"))
 
 
+def _base_failed(n_words: Column, n_repeated: Column, rules: QualityRules) -> Column:
+    return (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeated_percent * n_words)
+
+
+def _held_out_score(words: Column, good: list[float], rarity: list[float], prior: float) -> Column:
+    """The score of a trusted document once its own n-grams are taken out of the `good` counts."""
+    counts, rarities = constant_array(good, "double"), constant_array(rarity, "double")
+
+    def score(ordered: Column) -> Column:
+        def total(ends: Column) -> Column:
+            def of_run(end: Column, number: Column) -> Column:
+                bucket, own = F.get(ordered, end), end - F.nvl(F.get(ends, number - 1), F.lit(-1))
+                return own * F.log((F.get(counts, bucket) - own) * F.get(rarities, bucket) + prior)
+
+            return F.aggregate(F.transform(ends, of_run), F.lit(0.0), lambda a, b: a + b)
+
+        def ends_run(at: Column) -> Column:
+            return ~F.get(ordered, at).eqNullSafe(F.get(ordered, at + 1))
+
+        size = F.size(ordered)
+        ends = F.filter(F.sequence(F.lit(0), size - 1), ends_run)
+        return let(ends, total) / size - F.log(sum(good) + prior - size)
+
+    pairs = F.transform(word_windows(words, 2), lambda it: F.array(*_buckets(it, len(good))))
+    return F.when(F.size(words) > 0, let(F.sort_array(F.flatten(pairs)), score)).otherwise(0.0)
+
+
+def _low_quantile(scores: list[float], share: float) -> float:
+    """What a further score falls below with probability `share`, less one standard error.
+
+    If the scores are too few to show so rare a case, their lowest are extended by an exponential
+    tail. So less evidence makes the cut-off more lenient.
+    """
+    if len(scores) < 2:
+        _log.warning("too few trusted documents to fit a quality cut-off: %d", len(scores))
+        return -math.inf
+    ordered, rank = sorted(scores), share * (len(scores) + 1)
+    *tail, edge = ordered[: math.ceil(math.sqrt(len(scores))) + 1]
+    scale, place = edge - fmean(tail), min(max(int(rank), 1), len(scores))
+    return ordered[place - 1] + scale * math.log(rank / place) - scale / math.sqrt(place)
+
+
 def _key() -> Column:
     """A hash of the id and the text that is never negative."""
     return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
@@ -137,7 +216,8 @@ def _roles(texts: DataFrame, trusted: DataFrame, max_trusted: int) -> DataFrame:
     A document stands for its copies if it ranks first in all its bands, and the others weigh
     nothing. Rows with the same id and text cannot be told apart, so they share their weight.
     """
-    ids = materialize(trusted.select("doc_id", F.lit(True).alias("labelled")).dropna().distinct())
+    doc_id = F.col("doc_id").try_cast(texts.schema["doc_id"].dataType).alias("doc_id")
+    ids = materialize(trusted.select(doc_id, F.lit(True).alias("labelled")).dropna().distinct())
     split = evaluate_once(texts, words=spaced_words("text"))
     signed = materialize(split.select("doc_id", "key", _bands(F.col("words")).alias("bands")))
     rank = F.when(F.col("labelled"), F.bitwise_not("key")).otherwise(F.col("key"))

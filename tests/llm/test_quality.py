@@ -31,9 +31,11 @@ def buckets_of(text: str | None, count: int) -> list[int]:
     return [hashed % count for hashed in singles + pairs]
 
 
-def verdicts(spark, data_dir: str) -> dict[int, bool]:
+def verdicts(spark, data_dir: str, labels=None) -> dict[int, bool]:
     """Whether each document that passes the base rules is kept."""
-    judged = jobs.judge_quality(spark, data_dir).where("NOT base_failed")
+    docs = jobs.read_table(spark, data_dir, "documents").repartition(8)
+    labels = jobs.read_table(spark, data_dir, "labels") if labels is None else labels
+    judged = with_quality(docs, jobs.fit_quality(docs, labels)).where("NOT base_failed")
     return dict(rows(judged, "doc_id", "kept"))
 
 
@@ -99,6 +101,32 @@ def test_copies_change_neither_the_counts_nor_the_trusted_sample(table):
     assert fit_log_ratios(often, trusted, buckets=64, max_trusted=2) == expected
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_bad_documents_go_at_every_size_within_the_allowed_loss(spark, samples, size):
+    kept, labels = verdicts(spark, str(samples / size)), records(samples / size, "labels")
+    outcomes = Counter((it["quality"], kept.get(it["doc_id"])) for it in labels)
+    assert outcomes[0, True] == 0
+    assert outcomes[1, True] > 99 * outcomes[1, False]
+
+
+@pytest.mark.parametrize("count, caught", [(100, 0.1), (200, 0.8)])
+def test_a_few_labels_reject_bad_documents_within_the_allowed_loss(spark, samples, count, caught):
+    data_dir = str(samples / "sf0.1")
+    labels = jobs.read_table(spark, data_dir, "labels")
+    few = labels.where("quality = 1 AND toxic = 0").orderBy("doc_id").limit(count)
+    kept, held_out = verdicts(spark, data_dir, few), rows(labels.subtract(few), "doc_id", "quality")
+    outcomes = Counter((quality, kept.get(doc_id)) for doc_id, quality in held_out)
+    assert outcomes[0, False] > caught * (outcomes[0, False] + outcomes[0, True])
+    assert outcomes[1, True] > 99 * outcomes[1, False]
+
+
+def test_too_few_labels_for_a_cut_off_are_reported(table, caplog):
+    docs = table(DOCS, (1, prose(1)), (2, prose(2)))
+    ratios = fit_log_ratios(docs, docs.where("doc_id = 1"), buckets=64)
+    assert "too few trusted documents" in caplog.text
+    assert values(keep_good(docs, ratios), "doc_id") == [1, 2]
+
+
 def test_limits_are_inclusive(table):
     def half_repeated(others: int) -> str:
         return " ".join(["x"] * 25 + [f"w{n}" for n in range(others)])

@@ -3,9 +3,10 @@
 Every word k-gram of a document is hashed and joined to the places where templates have it. A hit
 votes for the diagonal `place in document - place in template`, on which all hits of a verbatim copy
 lie. An inserted or missing word shifts the rest to a neighbouring diagonal, so those are merged
-into bands. The span of a band with enough votes is verified by its edit distance to the template.
+into bands. The votes prove a verbatim copy. For a template that allows edits they only propose a
+band, and the words around it are verified by their edit distance to the template.
 
-Texts are scanned once. Only the hits are stored and shuffled.
+Only the hits are stored. Texts with a proposed band are split into words a second time.
 """
 
 import json
@@ -15,9 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import PLAIN_WORD, plain_words, word_windows
+from starmart.llm.expressions import PLAIN_WORD, let, plain_words, word_windows
 from starmart.llm.license_templates import TEMPLATES, Template
 from starmart.operators.columns import evaluate_once
+from starmart.operators.joins import join_lookup
 from starmart.sources.scratch import materialize
 
 # Bounds the broadcast of the templates' k-grams.
@@ -25,6 +27,8 @@ MAX_TEMPLATE_WORDS = 500_000
 # For the edit distance, each distinct word of a template is written as one character from here on.
 _FIRST_SYMBOL = 0x10000
 _UNMATCHED = "?"
+_ROUNDING = 1e-9
+_SPAN = ("first_word", "last_word", "template", "label", "similarity")
 
 
 def scan_licenses(
@@ -37,9 +41,10 @@ def scan_licenses(
     """`doc_id, n_words, spans` for every row: the verified passages, in order of appearance.
 
     A span has `first_word` and `last_word` (from 0), the index of its `template`, its `label` and
-    its `similarity`: 1 less the share of words that must change to give the template. Words count
-    as shared only in runs of `gram_words`. Up to `max_shift` words may be added or lost in one
-    place. A template that must match in full is reported at every place, overlaps included.
+    its `similarity`: 1 less the share of words that must change to give the template. It starts and
+    ends with words of the template. Up to `max_shift` words may be added or lost between two shared
+    runs of `gram_words`. A template that must match in full is reported at every place, overlaps
+    included; of another's overlapping spans, only the best.
 
     Case of A-Z and ASCII punctuation are ignored. Null and empty texts have no words and no spans,
     and long ones are read whole. Every row is scanned on its own, whether its id is null or
@@ -47,30 +52,46 @@ def scan_licenses(
     """
     wordings = _wordings(templates, gram_words, max_shift)
     hits = materialize(_hits(docs, wordings))
-    facts = _table(
-        docs.sparkSession,
-        wordings,
-        "template int, label string, min_similarity double, wording string, k int, shift int",
-    )
-    spans = _verified(
-        _bands(hits.where("template IS NOT NULL").join(F.broadcast(facts), "template"))
+
+    def with_facts(table: DataFrame, schema: str) -> DataFrame:
+        facts = _table(docs.sparkSession, wordings, f"template int, {schema}")
+        return table.join(F.broadcast(facts), "template")
+
+    bands = _bands(with_facts(hits.where("template IS NOT NULL"), "shift int, min_votes int"))
+    facts = "label string, min_similarity double, wording string, symbols map<string,string>, k int"
+    bands = with_facts(materialize(bands), facts)
+    verbatim = bands.where("min_similarity = 1").withColumns(
+        {
+            "first_word": F.col("first_hit").cast("bigint"),
+            "last_word": (F.col("last_hit") + F.col("k") - 1).cast("bigint"),
+            "similarity": F.lit(1.0),
+        }
     )
-    span = F.struct("first_word", "last_word", "template", "label", "similarity")
-    found = spans.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    rows = hits.where("place = 0").select("row", "doc_id", "n_words").distinct()
+    edited = _verified(with_facts(_surroundings(docs, bands.where("min_similarity < 1")), facts))
+    rows = hits.where("place = 0").select("row", "digest", "doc_id", "n_words").distinct()
+    edited = join_lookup(rows, materialize(edited), ["digest"], "inner", identity=["row"])
+    spans = verbatim.select("row", *_SPAN).unionByName(edited.select("row", F.inline("spans")))
+    found = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(*_SPAN))).alias("spans"))
     return rows.join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
     )
 
 
 def _wordings(templates: Sequence[Template], gram_words: int, max_shift: int) -> list[dict]:
-    """Each template's words, its one-character-per-word `wording`, its `k` and its `shift`."""
+    """Each template's words, its one-character-per-word `wording`, its `k` and its `shift`.
+
+    `k` is so small that every passage that is similar enough casts `min_votes`, one at least.
+    """
     wordings = []
     for number, template in enumerate(templates):
         words = re.findall(PLAIN_WORD, template.text.encode().lower().decode())
         if not words:
             raise ValueError(f"a template for {template.label} has no words")
+        if not 0 < template.min_similarity <= 1:
+            raise ValueError(f"a template for {template.label} needs a similarity above 0, up to 1")
         symbols = {word: chr(_FIRST_SYMBOL + place) for place, word in enumerate(words)}
+        cases = _worst_cases(len(words), template.min_similarity)
+        k = max(min(gram_words, *(-(-shared // runs) for shared, runs in cases)), 1)
         wordings.append(
             {
                 "template": number,
@@ -78,7 +99,9 @@ def _wordings(templates: Sequence[Template], gram_words: int, max_shift: int) ->
                 "min_similarity": template.min_similarity,
                 "words": words,
                 "wording": "".join(map(symbols.get, words)),
-                "k": min(gram_words, len(words)),
+                "symbols": symbols,
+                "k": k,
+                "min_votes": min(shared - (k - 1) * runs for shared, runs in cases),
                 "shift": min(max_shift, int((1 - template.min_similarity) * len(words))),
             }
         )
@@ -87,6 +110,15 @@ def _wordings(templates: Sequence[Template], gram_words: int, max_shift: int) ->
     return wordings
 
 
+def _worst_cases(length: int, min_similarity: float) -> list[tuple[int, int]]:
+    """For each length of passage, the fewest words it must share and the most runs they lie in."""
+    cases = []
+    for longer in range(length, int(length / min_similarity + _ROUNDING) + 1):
+        edits = int((1 - min_similarity) * longer + _ROUNDING)
+        cases.append((longer - edits, edits + 1))
+    return cases
+
+
 def _table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     parsed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
@@ -99,7 +131,6 @@ def _hits(docs: DataFrame, wordings: list[dict]) -> DataFrame:
             "template": it["template"],
             "offset": offset,
             "words": it["words"][offset : offset + it["k"]],
-            "symbols": it["wording"][offset : offset + it["k"]],
         }
         for it in wordings
         for offset in range(len(it["words"]) - it["k"] + 1)
@@ -108,19 +139,21 @@ def _hits(docs: DataFrame, wordings: list[dict]) -> DataFrame:
     own = [F.col("window")[str(shift)] for shift in range(lengths[-1])]
     wanted = [F.get("words", shift) for shift in range(lengths[-1])]
     index = _table(
-        docs.sparkSession, records, "template int, offset int, words array<string>, symbols string"
+        docs.sparkSession, records, "template int, offset int, words array<string>"
     ).withColumn("hash", F.xxhash64(*wanted))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    of_row = ["row", "digest", "doc_id", "n_words"]
     grams = (
-        evaluate_once(rows, words=plain_words("text"))
+        evaluate_once(rows, words=plain_words("text"), digest=_digest())
         .select(
             "row",
+            "digest",
             "doc_id",
             F.size("words").cast("bigint").alias("n_words"),
             word_windows(F.col("words"), lengths[-1]).alias("windows"),
         )
-        .select("row", "doc_id", "n_words", F.posexplode_outer("windows").alias("place", "window"))
+        .select(*of_row, F.posexplode_outer("windows").alias("place", "window"))
         .withColumn("place", F.coalesce("place", F.lit(0)))
         .withColumn("hash", F.explode(F.array(*(F.xxhash64(*own[:k]) for k in lengths))))
     )
@@ -128,19 +161,22 @@ def _hits(docs: DataFrame, wordings: list[dict]) -> DataFrame:
     template = F.when(F.col("template").isNotNull() & same_words, F.col("template"))
     return (
         grams.join(F.broadcast(index), "hash", "left")
-        .select(
-            "row", "doc_id", "n_words", "place", template.alias("template"), "offset", "symbols"
-        )
+        .select(*of_row, "place", template.alias("template"), "offset")
         .where("template IS NOT NULL OR place = 0")
     )
 
 
+def _digest() -> Column:
+    """Finds a row's text again in another scan, which may number the rows differently."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("hash"), F.crc32("text").alias("checksum"))
+
+
 def _bands(hits: DataFrame) -> DataFrame:
-    """The `votes` and the `grams` of each run of neighbouring diagonals."""
-    match = ["row", "template", "label", "min_similarity", "wording", "k", "shift"]
+    """The runs of neighbouring diagonals with enough votes: their outermost hits and diagonals."""
+    match = ["row", "digest", "template", "shift", "min_votes"]
     diagonal = F.col("diagonal")
     diagonals = hits.groupBy(*match, (F.col("place") - F.col("offset")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.collect_list(F.struct("place", "symbols")).alias("grams")
+        F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
     )
     in_order = Window.partitionBy("row", "template").orderBy(diagonal)
     opens_band = diagonal - F.lag(diagonal).over(in_order) > F.col("shift")
@@ -150,27 +186,81 @@ def _bands(hits: DataFrame) -> DataFrame:
         .groupBy(*match, "band")
         .agg(
             F.sum("votes").alias("votes"),
-            F.sort_array(F.flatten(F.collect_list("grams"))).alias("grams"),
+            F.min("first").alias("first_hit"),
+            F.max("last").alias("last_hit"),
+            F.min(diagonal).alias("lowest"),
+            F.max(diagonal).alias("highest"),
         )
+        .where("votes >= min_votes")
     )
 
 
+def _surroundings(docs: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each band with the words `nearby`, from word `origin` on, that its template could cover."""
+    origin = F.greatest(F.col("lowest") - F.col("shift"), F.lit(0))
+    reach = F.col("highest") + F.length("wording") + F.col("shift") - origin
+    band = F.struct(
+        "template", "shift", "first_hit", "last_hit", origin.alias("origin"), reach.alias("reach")
+    )
+    proposed = materialize(bands.groupBy("digest").agg(F.collect_set(band).alias("bands")))
+    texts = docs.select(_digest().alias("digest"), "text")
+
+    def with_words(it: Column) -> Column:
+        return it.withField("nearby", F.slice("words", it["origin"] + 1, it["reach"]))
+
+    candidates = join_lookup(texts, proposed, ["digest"], "inner")
+    split = evaluate_once(candidates, words=plain_words("text"))
+    return split.select("digest", F.inline(F.transform("bands", with_words)))
+
+
 def _verified(bands: DataFrame) -> DataFrame:
-    """The bands whose passage is close enough to its template."""
-    first, last = F.col("grams")[0]["place"], F.element_at("grams", -1)["place"] + F.col("k") - 1
+    """`digest, spans` for each text and template: the passages that are close enough to it."""
+    passage, wording, origin = F.col("passage"), F.col("wording"), F.col("origin")
+    symbols = F.transform("nearby", lambda word: F.try_element_at("symbols", word))
+    spelt = evaluate_once(
+        bands,
+        passage=F.array_join(symbols, "", _UNMATCHED),
+        known=F.array_compact(F.transform(symbols, lambda it, at: F.when(it.isNotNull(), at))),
+    ).where(F.size("known") / F.length(wording) >= F.col("min_similarity"))
+    firsts = F.filter("known", lambda at: origin + at <= F.col("first_hit") + F.col("shift"))
+    lasts = F.filter("known", lambda at: origin + at >= F.col("last_hit") - F.col("shift"))
+
+    def rated(first: Column, last: Column) -> Column:
+        """Orders passages from the worst to the most similar, then shortest, then earliest."""
+        size = last - first + 1
+        longer = F.greatest(size, F.length(wording))
+        similarity = (longer - F.levenshtein(passage.substr(first + 1, size), wording)) / longer
+        return F.struct(
+            similarity.alias("similarity"),
+            (-size).alias("brevity"),
+            (-origin - first).alias("earliness"),
+            (origin + first).cast("bigint").alias("first_word"),
+            (origin + last).cast("bigint").alias("last_word"),
+            "template",
+            "label",
+        )
+
+    def best_from(first: Column) -> Column:
+        return F.array_max(F.transform(lasts, lambda last: rated(first, last)))
+
+    def best(verbatim_at: Column) -> Column:
+        verbatim = F.when(verbatim_at >= 0, rated(verbatim_at, verbatim_at + F.length(wording) - 1))
+        return verbatim.otherwise(F.array_max(F.transform(firsts, best_from)))
 
-    def extend(passage: Column, gram: Column) -> Column:
-        """Pad the passage, or cut it back, to where the gram starts."""
-        return F.concat(F.rpad(passage, gram["place"] - first, _UNMATCHED), gram["symbols"])
+    def is_unbeaten(own: Column) -> Column:
+        def beats(it: Column) -> Column:
+            apart = (it["last_word"] < own["first_word"]) | (it["first_word"] > own["last_word"])
+            return ~apart & (it > own)
 
-    could_match = F.col("votes") * F.col("k") >= F.col("min_similarity") * F.length("wording")
-    passages = evaluate_once(
-        bands.where(could_match), passage=F.aggregate("grams", F.lit(""), extend)
+        return ~F.exists("found", beats)
+
+    spans = F.transform(
+        F.filter("found", is_unbeaten), lambda it: F.struct(*(it[at].alias(at) for at in _SPAN))
+    )
+    return (
+        evaluate_once(spelt, best=let(F.position(wording, passage) - 1, best))
+        .where("best.similarity >= min_similarity")
+        .groupBy("digest", "template")
+        .agg(F.collect_set("best").alias("found"))
+        .select("digest", spans.alias("spans"))
     )
-    longer = F.greatest(F.length("passage"), F.length("wording"))
-    return evaluate_once(
-        passages,
-        first_word=first.cast("bigint"),
-        last_word=last.cast("bigint"),
-        similarity=(longer - F.levenshtein("passage", "wording")) / longer,
-    ).where("similarity >= min_similarity")

@@ -66,6 +66,26 @@ def test_edited_notices_are_found_across_diagonals(table):
     }
 
 
+def test_shared_words_count_even_in_runs_of_one_or_two(table):
+    # This rewording of the BSD notice is made up for the test.
+    reworded = (
+        "Redistribution and use in source and binary forms, with or without modification, is "
+        "permitted provided the following condition is met"
+    )
+    scanned = scan_licenses(table(DOCS, (1, reworded), (1, reworded), (None, reworded)))
+    assert spans_by_doc(scanned) == dict.fromkeys([1, None], [(0, 19, "bsd", 17 / 21)])
+    assert rows(scanned.selectExpr("size(spans)")) == [(1,)] * 3
+
+
+def test_edits_that_leave_few_or_no_runs_of_three_are_found(table):
+    def changed(start: int) -> str:
+        words = ["other" if at in range(start, 18, 3) else it for at, it in enumerate(WORDS)]
+        return f"Two before: {' '.join(words)}. After"
+
+    found = spans_by_doc(scan_licenses(table(DOCS, (1, changed(1)), (2, changed(2))), [NOTICE]))
+    assert found == dict.fromkeys([1, 2], [(2, 21, "own", 14 / 20)])
+
+
 def test_a_band_with_enough_votes_but_shuffled_words_is_refused(table):
     swapped = [WORDS[start + at] for start in (3, 0, 9, 6, 15, 12) for at in range(3)]
     assert spans_by_doc(scan_licenses(table(DOCS, (1, " ".join(swapped))), [NOTICE])) == {1: []}

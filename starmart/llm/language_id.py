@@ -30,8 +30,10 @@ SUFFIX_LANGUAGES = {
 }
 
 # Comments, elements that are code or site furniture, other tags, and the entities of ASCII signs.
+# Unclosed comments and code run to the end, as in a browser. Unclosed furniture loses only its tag.
 _MARKUP = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[/!?a-z][^<>]*>)"
+    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
+    r"|(nav|footer)(?=[\s/>])(?>.*?(?=</?\2[\s/>]))</\2\s*>|[/!?a-z][^<>]*>)"
     r"|&(?:amp|apos|copy|gt|lt|nbsp|quot);"
 )
 _ROOT_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""

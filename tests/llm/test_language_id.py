@@ -56,6 +56,15 @@ def test_pages_are_identified_with_their_declaration_hidden(spark, sample_dir):
     assert np.mean(right) > 0.95
 
 
+def test_text_after_unclosed_furniture_and_custom_elements_is_read(table, model):
+    openings = ["<nav>", "<footer class='x'>", "<nav/>", "<nav>" * 20_000]
+    openings += [f"<{name}-bar></{name}-bar>" for name in ("nav", "footer", "script", "style")]
+    endings = ["", f"<NAV id='x'>{GERMAN * 2_000}</nav ><footer>{GERMAN * 50}</footer>"]
+    htmls = [f"{GERMAN}{start}<p>{ENGLISH * 10}{end}" for start in openings for end in endings]
+    found = identify_pages(table(PAGES, *((n, None, it) for n, it in enumerate(htmls))), model)
+    assert rows(found, "text_lang").count(("en",)) == 16
+
+
 def test_text_outweighs_hints_and_hints_decide_without_text(table, model):
     other = GERMAN * 50
     furniture = f"<script>'</p>{other}'</script><!-- {other} --><nav>{other}</nav>"

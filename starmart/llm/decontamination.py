@@ -1,14 +1,16 @@
 """Benchmark decontamination: finding and cutting passages of test items in training documents.
 
-The items go into a suffix automaton that travels with the tasks, and each document is streamed
-through it once, so nothing is shuffled. A benchmark too large for one automaton is taken in several
-passes, whose findings add up to the same result.
+The items are cut into blocks, and a task builds each block's suffix automaton into shared storage,
+which it opens through `pyarrow.fs`. Documents are scanned once and streamed through every automaton
+in turn, so they are neither shuffled nor stored, however large the benchmark is.
 """
 
 import math
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,13 +19,20 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from starmart.llm.batches import prefer_small_batches
-from starmart.llm.expressions import PLAIN_WORD, or_empty, packed, unpacked
+from starmart.llm.expressions import PLAIN_WORD, or_empty, packed, plain_words, unpacked
 from starmart.llm.suffix_automaton import SuffixAutomaton
+from starmart.llm.warc_io import locate
 from starmart.operators.columns import evaluate_once
-from starmart.sources.scratch import materialize
+from starmart.operators.ordering import with_running_total
+from starmart.sources.filesystem import FileSystem
+from starmart.sources.scratch import scratch_folder
 
 # An automaton takes about 0.5 kB per word, and is closed once it holds this many.
 AUTOMATON_WORDS = 500_000
+# With several automata, a task gathers this much text for each time it loads them.
+GROUP_BYTES = 32 * 2**20
+# What the findings of a row take in memory, roughly.
+_ROW_BYTES = 400
 # Stands in for a cut passage. It counts as a word, so no new window forms across the cut.
 ELLIPSIS = "\N{HORIZONTAL ELLIPSIS}"
 
@@ -59,11 +68,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     """
     prefer_small_batches(docs.sparkSession)
     text = F.col("row.text")
-    rows = packed(docs, findings=F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for number, automaton in enumerate(_automata(benchmark, limits)):
-        earlier = (materialize(rows) if number else rows).withColumnRenamed("findings", "earlier")
-        findings = _search(automaton, or_empty(text), F.col("earlier"))
-        rows = evaluate_once(earlier, findings=findings).drop("earlier")
+    rows = evaluate_once(packed(docs), findings=_search(_automata(benchmark, limits), text))
     found = rows.select("row", "findings.*").withColumn("clean_text", F.coalesce("cut_text", text))
     return unpacked(found, "n_words", "n_hit", "spans", "item_ids", "clean_text")
 
@@ -84,30 +89,79 @@ def decontaminate(
     return unpacked(kept.withColumn("row", F.when(F.col("n_hit") > 0, cut).otherwise(F.col("row"))))
 
 
-def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]:
-    """At least one automaton. Items are fetched a partition at a time."""
-    items, held = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), or_empty("text").cast("binary"))
-    for item_id, text in rows.toLocalIterator():
-        if held >= AUTOMATON_WORDS:
-            yield SuffixAutomaton(items)
-            items, held = [], 0
-        words = bytes(text).translate(_PLAIN_BYTES).split()
-        items.append((item_id, words, limits.window(len(words))))
-        held += len(words)
-    yield SuffixAutomaton(items)
-
-
-def _search(automaton: SuffixAutomaton, text: Column, earlier: Column) -> Column:
-    """The `_FINDINGS` of a text, together with those of `earlier` passes."""
+def _automata(benchmark: DataFrame, limits: Limits) -> list[str]:
+    """The files of the automata, one for each block of whole items."""
+    spark = benchmark.sparkSession
+    folder = scratch_folder(spark, "automata")
+    folder = FileSystem(spark, folder).absolute(folder)
+
+    def build(block: pa.Table) -> pa.Table:
+        items = []
+        for item in block.to_pylist():
+            words = item["text"].translate(_PLAIN_BYTES).split()
+            items.append((item["item_id"], words, limits.window(len(words))))
+        # Each attempt of a task has a file of its own, so none that is half written is ever read.
+        (storage, path), name = locate(folder), uuid4().hex
+        storage.create_dir(path)
+        with storage.open_output_stream(f"{path}/{name}") as file:
+            pickle.dump(vars(SuffixAutomaton(items)), file)
+        return pa.table({"file": [f"{folder}/{name}"]})
+
+    items = benchmark.select(
+        F.col("item_id").cast("string"),
+        or_empty("text").cast("binary").alias("text"),
+        F.size(plain_words("text")).alias("size"),
+    ).distinct()
+    placed = with_running_total(items, ["item_id", "text"], F.col("size"), "through")
+    blocks = placed.withColumn("block", F.expr(f"(through - size) div {AUTOMATON_WORDS}"))
+    # A given number of partitions keeps Spark from merging the blocks, which are small but slow.
+    dealt = blocks.repartition(spark.sparkContext.defaultParallelism, "block")
+    return [it.file for it in dealt.groupBy("block").applyInArrow(build, "file string").collect()]
+
+
+def _load(uri: str | None) -> SuffixAutomaton:
+    """A file holds only the tables, since executors may be unable to import the class."""
+    automaton = SuffixAutomaton([])
+    if uri:
+        storage, path = locate(uri)
+        with storage.open_input_stream(path) as file:
+            vars(automaton).update(pickle.loads(file.read()))
+    return automaton
+
+
+def _search(files: list[str], text: Column) -> Column:
+    """The `_FINDINGS` of a text in all automata, of which a task holds one at a time."""
     layout = StructType.fromDDL(_FINDINGS)
-    arrow_type = to_arrow_type(layout)
-
-    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        pairs = zip(texts, earlier.to_pylist())
-        return pa.array([_findings(automaton, it.as_py(), old) for it, old in pairs], arrow_type)
-
-    return F.arrow_udf(search, layout)(text.cast("binary"), earlier)
+    arrow_type, group_bytes = to_arrow_type(layout), GROUP_BYTES if len(files) > 1 else 0
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        order, held = files or [None], {}
+        for group in _grouped(batches, group_bytes):
+            found = [[None] * len(texts) for texts in group]
+            for file in order:
+                if file not in held:
+                    held.clear()
+                    held[file] = _load(file)
+                for texts, so_far in zip(group, found):
+                    for at, it in enumerate(texts):
+                        so_far[at] = _findings(held[file], it.as_py(), so_far[at])
+            yield from (pa.array(it, arrow_type) for it in found)
+            # The next group starts with the automaton that is still loaded.
+            order = order[::-1]
+
+    return F.arrow_udf(search, layout)(or_empty(text).cast("binary"))
+
+
+def _grouped(batches: Iterator[pa.Array], min_bytes: int) -> Iterator[list[pa.Array]]:
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += batch.nbytes + _ROW_BYTES * len(batch)
+        if held >= min_bytes:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
 
 
 def _findings(automaton: SuffixAutomaton, text: bytes, earlier: dict | None) -> dict:

@@ -85,3 +85,19 @@ def test_documents_are_streamed_once_and_not_shuffled(spark, sample_dir):
     plan = physical_plan(decontaminate(docs, items))
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
+
+
+def test_many_automata_take_one_scan_of_the_documents(spark, sample_dir, monkeypatch, as_if_large):
+    docs, items = (jobs.read_table(spark, sample_dir, it) for it in ("documents", "benchmark"))
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 200)
+    found = jobs.find_benchmark_leaks(spark, sample_dir)
+    assert found.inputFiles() == docs.inputFiles()
+    assert_matches_sql(found, "find_benchmark_leaks", sample_dir)
+    assert len(decontamination._automata(items, Limits())) > 2
+    monkeypatch.setattr(decontamination, "GROUP_BYTES", 100_000)
+    assert rows(jobs.find_benchmark_leaks(spark, sample_dir)) == rows(found)
+
+
+def test_an_empty_benchmark_leaves_every_text_clean(table):
+    found = with_leaks(table(DOCS, (1, "two words")), table(ITEMS))
+    assert rows(found, "n_words", "n_hit", "clean_text") == [(2, 0, "two words")]

@@ -59,7 +59,14 @@ class RawInputs:
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, cities: str, births: str, earnings: str, directory: str
+        cls,
+        spark: SparkSession,
+        cities: str,
+        births: str,
+        earnings: str,
+        directory: str,
+        *,
+        multiline: bool = True,
     ) -> "RawInputs":
         """Inputs straight from the publishers' delimited files; each path is a file or a folder.
 
@@ -69,7 +76,7 @@ class RawInputs:
         *lines, listings = together(
             spark,
             *(partial(read_located_lines, spark, path) for path in (cities, births, earnings)),
-            partial(read_records, spark, directory),
+            partial(read_records, spark, directory, multiline=multiline),
         )
         if not absent_columns(listings, ["row_id"]):
             return cls(*lines, retype(listings, {"row_id": "bigint"}))
@@ -187,12 +194,19 @@ def build_from_files(
     target: str | None = None,
     namespace: str = DEFAULT_NAMESPACE,
     strict: bool = False,
+    single_line: bool = False,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Build the star schema straight from the publishers' files, and return its control totals."""
+    """Build the star schema straight from the publishers' files, and return its control totals.
+
+    `single_line` says that no value of the directory holds a line break, which lets Spark split
+    each of its files over many tasks.
+    """
     store = Store(spark, target)
     with temporary_scratch():
-        inputs = RawInputs.from_files(spark, cities, births, earnings, directory)
+        inputs = RawInputs.from_files(
+            spark, cities, births, earnings, directory, multiline=not single_line
+        )
         write_warehouse(inputs, store, settings, namespace, strict)
     return control_totals(store)
 

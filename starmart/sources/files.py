@@ -34,7 +34,9 @@ def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
     return _numbered([_scan_lines(spark, path)])
 
 
-def read_records(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, separator: str = ",", *, multiline: bool = True
+) -> DataFrame:
     """`read_as_text` for files whose headers may differ, led by `file_id, line_no, file_path`.
 
     Columns are matched by name, and are null for a file that lacks them. `line_no` counts records,
@@ -51,7 +53,10 @@ def read_records(spark: SparkSession, path: str, separator: str = ",") -> DataFr
     layouts = defaultdict(list)
     for file, header in sorted(files):
         layouts[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)))
-    scans = [read_as_text(spark, paths, separator) for paths in layouts.values() or [path]]
+    scans = [
+        read_as_text(spark, paths, separator, multiline=multiline)
+        for paths in layouts.values() or [path]
+    ]
     return _numbered(scans).withColumn("line_no", F.col("line_no") + 1)
 
 

@@ -7,7 +7,15 @@ from pyspark.errors import PySparkException
 
 from starmart.operators.columns import without_blanks
 from starmart.plans.loading.kindergartens import land_directory
-from starmart.sources.files import read_as_text, read_lines, read_typed, read_wide, write_delimited
+from starmart.sources.files import (
+    read_as_text,
+    read_lines,
+    read_records,
+    read_typed,
+    read_wide,
+    write_delimited,
+)
+from starmart.sources.scratch import materialize
 from tests.support import file_lines, rows, session_settings
 
 
@@ -23,6 +31,22 @@ def folder(tmp_path):
     return write
 
 
+def test_records_without_line_breaks_are_read_by_many_tasks(spark, folder, monkeypatch):
+    path, tasks = folder(a="id,name\n" + "".join(f'{n},"x, {n}"\n' for n in range(500))), []
+
+    def watch(frame):
+        if "name" in frame.columns:
+            tasks.append(frame.rdd.getNumPartitions())
+        return materialize(frame)
+
+    monkeypatch.setattr("starmart.sources.files.materialize", watch)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        whole, split = read_records(spark, path), read_records(spark, path, multiline=False)
+    assert tasks == [1, 9]
+    assert rows(split) == rows(whole)
+    assert rows(split, "line_no", "id") == [(n + 2, str(n)) for n in range(500)]
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, folder, either_size):
     long_file = [f"line {n}" if n % 9 else "" for n in range(1, 500)]
     path = folder(b="\n".join(long_file), a="head\r\n\r\nlast\r\n")

@@ -121,6 +121,11 @@ def test_the_publishers_files_give_the_same_warehouse(spark, inputs, downloads,
     ]
 
 
+def test_a_directory_of_single_lines_can_be_split(spark, downloads, store, namespace):
+    build_from_files(spark, **downloads, target=store.root, namespace=namespace, single_line=True)
+    assert rows(store.read("kindergartens"), "ece_id", "Ward") == [(1, "East"), (2, None)]
+
+
 @pytest.mark.parametrize(
     "job, kind",
     [

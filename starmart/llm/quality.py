@@ -31,7 +31,7 @@ from starmart.llm.expressions import (
     word_windows,
 )
 from starmart.operators.columns import evaluate_once
-from starmart.operators.joins import join_lookup
+from starmart.operators.joins import join_lookup, join_sifted
 from starmart.sources.scratch import materialize, materialize_result
 
 SYMBOLS = "[#*$%&|<>]"
@@ -85,9 +85,13 @@ def fit_log_ratios(
     that pass the base `rules`. With fewer, a warning is logged and no score is too low.
     """
     texts = docs.select("doc_id", "text", _key().alias("key"))
-    roles = materialize_result(docs.sparkSession, lambda: _roles(texts, trusted, max_trusted))
-    marked = join_lookup(texts, roles, ["key"]).fillna({"weight": 1.0}).where("weight > 0")
-    bucket = F.explode(F.array(*_buckets(F.col("pair"), buckets)))
+    roles = materialize_result(docs.sparkSession, lambda: _roles(texts, trusted))
+    eligible = roles.where("labelled AND weight > 0").select("key", F.lit(True).alias("trusted"))
+    chosen = F.broadcast(materialize(eligible.orderBy("key").limit(max_trusted)))
+    weighed = join_sifted(texts, roles, "key", "weight", usual=(1.0, 0.0))
+    marked = weighed.where("weight > 0").join(chosen, "key", "left")
+    word, after = F.col("pair")["0"], F.col("pair")["1"]
+    bucket = F.explode(F.array(_bucket(buckets, word), _bucket(buckets, word, after)))
     counts = (
         evaluate_once(marked, words=spaced_words("text"))
         .select("weight", "trusted", F.explode(word_windows(F.col("words"), 2)).alias("pair"))
@@ -106,13 +110,13 @@ def fit_log_ratios(
         good[at], rarity[at] = in_trusted, raw_total / raw
         ratios[at] = math.log((in_trusted * rarity[at] + prior) / (trusted_total + prior))
 
-    sample = texts.join(F.broadcast(roles.where("trusted").select("key")), "key")
     words = F.col("words")
-    held_out = (
-        evaluate_once(sample, words=spaced_words("text"))
-        .where(~_base_failed(F.size(words).cast("bigint"), _repeated_words(words), rules))
-        .select("key", _held_out_score(words, good, rarity, prior).alias("score"))
+    sample = evaluate_once(texts.join(chosen, "key"), words=spaced_words("text")).where(
+        ~_base_failed(F.size(words).cast("bigint"), _repeated_words(words, rules), rules)
     )
+    model = constant_array(good + rarity, "double")
+    score = _held_out_score(words, F.col("model"), buckets, trusted_total, prior)
+    held_out = sample.withColumn("model", model).select("key", score.alias("score"))
     scores = [it.score for it in materialize(held_out).distinct().collect()]
     tolerance = _TOLERANCE * trusted_total / (trusted_total + prior)
     return LogRatios(ratios, min(_low_quantile(scores, max_loss), -tolerance))
@@ -133,11 +137,14 @@ def with_quality(
     and equal texts get equal verdicts.
     """
     text, words = or_empty(F.col("row.text")), F.col("words")
-    measured = evaluate_once(
-        evaluate_once(packed(docs), words=spaced_words(text)),
-        n_repeat_words=_repeated_words(words),
-        score=_mean_log_ratio(words, log_ratios),
+    ratios = constant_array((round(it, 4) for it in log_ratios), "double")
+    score = _mean_log_ratio(words, F.col("ratios"), len(log_ratios))
+    scored = (
+        evaluate_once(packed(docs), words=spaced_words(text))
+        .withColumn("ratios", ratios)
+        .select("row", "words", score.alias("mean"))
     )
+    measured = evaluate_once(scored, n_repeat_words=_repeated_words(words), score=F.col("mean"))
     n_words = F.size(words).cast("bigint")
     failed = _base_failed(n_words, F.col("n_repeat_words"), rules)
     fitted = log_ratios.min_score if isinstance(log_ratios, LogRatios) else -_TOLERANCE
@@ -167,15 +174,20 @@ def _base_failed(n_words: Column, n_repeated: Column, rules: QualityRules) -> Co
     return (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeated_percent * n_words)
 
 
-def _held_out_score(words: Column, good: list[float], rarity: list[float], prior: float) -> Column:
-    """The score of a trusted document once its own n-grams are taken out of the `good` counts."""
-    counts, rarities = constant_array(good, "double"), constant_array(rarity, "double")
+def _held_out_score(
+    words: Column, model: Column, buckets: int, trusted_total: float, prior: float
+) -> Column:
+    """The score of a trusted document once its own n-grams are taken out of the trusted counts.
 
-    def score(ordered: Column) -> Column:
+    `model` holds the trusted count of every bucket, and then one over its share of the raw counts.
+    """
+
+    def score(ordered: Column, fitted: Column) -> Column:
         def total(ends: Column) -> Column:
             def of_run(end: Column, number: Column) -> Column:
                 bucket, own = F.get(ordered, end), end - F.nvl(F.get(ends, number - 1), F.lit(-1))
-                return own * F.log((F.get(counts, bucket) - own) * F.get(rarities, bucket) + prior)
+                others = F.get(fitted, bucket) - own
+                return own * F.log(others * F.get(fitted, bucket + buckets) + prior)
 
             return F.aggregate(F.transform(ends, of_run), F.lit(0.0), lambda a, b: a + b)
 
@@ -184,10 +196,13 @@ def _held_out_score(words: Column, good: list[float], rarity: list[float], prior
 
         size = F.size(ordered)
         ends = F.filter(F.sequence(F.lit(0), size - 1), ends_run)
-        return let(ends, total) / size - F.log(sum(good) + prior - size)
+        return let(ends, total) / size - F.log(trusted_total + prior - size)
 
-    pairs = F.transform(word_windows(words, 2), lambda it: F.array(*_buckets(it, len(good))))
-    return F.when(F.size(words) > 0, let(F.sort_array(F.flatten(pairs)), score)).otherwise(0.0)
+    of_words = F.transform(words, lambda word: _bucket(buckets, word))
+    of_pairs = F.transform(words, lambda word, at: _bucket(buckets, word, F.get(words, at + 1)))
+    ngrams = F.sort_array(F.concat(of_words, of_pairs))
+    scored = let(model, lambda fitted: let(ngrams, lambda ordered: score(ordered, fitted)))
+    return F.when(F.size(words) > 0, scored).otherwise(0.0)
 
 
 def _low_quantile(scores: list[float], share: float) -> float:
@@ -210,8 +225,8 @@ def _key() -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
 
 
-def _roles(texts: DataFrame, trusted: DataFrame, max_trusted: int) -> DataFrame:
-    """`key, weight, trusted` for the documents that do not simply count once as raw text.
+def _roles(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """For each `key`, its number of `_rows`, whether it is `labelled`, and each row's `weight`.
 
     A document stands for its copies if it ranks first in all its bands, and the others weigh
     nothing. Rows with the same id and text cannot be told apart, so they share their weight.
@@ -220,33 +235,27 @@ def _roles(texts: DataFrame, trusted: DataFrame, max_trusted: int) -> DataFrame:
     ids = materialize(trusted.select(doc_id, F.lit(True).alias("labelled")).dropna().distinct())
     split = evaluate_once(texts, words=spaced_words("text"))
     signed = materialize(split.select("doc_id", "key", _bands(F.col("words")).alias("bands")))
+    keys = materialize(
+        join_lookup(signed.withColumn("bands", F.size("bands")), ids, ["doc_id"])
+        .groupBy("key")
+        .agg(
+            F.count("*").alias("_rows"),
+            F.max("bands").alias("bands"),
+            (F.count("labelled") > 0).alias("labelled"),
+        )
+    )
     rank = F.when(F.col("labelled"), F.bitwise_not("key")).otherwise(F.col("key"))
-    ranked = join_lookup(signed, ids, ["doc_id"]).withColumn("rank", rank)
     wins = (
-        ranked.select("rank", F.explode("bands").alias("band"))
+        join_sifted(signed.drop("doc_id"), keys, "key", "labelled", usual=(False, True))
+        .select(rank.alias("rank"), F.explode("bands").alias("band"))
         .groupBy("band")
         .agg(F.min("rank").alias("rank"))
-        .groupBy("rank")
+        .groupBy(F.greatest("rank", F.bitwise_not("rank")).alias("key"))
         .agg(F.count("*").alias("wins"))
     )
-    weight = F.when(F.col("wins") == F.col("bands"), 1 / F.col("rows")).otherwise(0.0)
-    weighed = materialize(
-        ranked.groupBy("rank")
-        .agg(
-            F.min("key").alias("key"),
-            F.count("*").alias("rows"),
-            F.max(F.size("bands")).alias("bands"),
-        )
-        .join(wins.hint("merge"), "rank", "left")
-        .select("key", (F.col("rank") < 0).alias("labelled"), weight.alias("weight"))
-        .where("labelled OR weight < 1")
-    )
-    sample = weighed.where("labelled AND weight > 0").orderBy("key").limit(max_trusted)
-    return (
-        weighed.join(F.broadcast(sample.select("key", F.lit(True).alias("trusted"))), "key", "left")
-        .where("trusted OR weight < 1")
-        .drop("labelled")
-    )
+    weight = F.when(F.col("wins") == F.col("bands"), 1 / F.col("_rows")).otherwise(0.0)
+    won = keys.join(wins.hint("merge"), "key", "left")
+    return won.select("key", "_rows", "labelled", weight.alias("weight"))
 
 
 def _bands(words: Column) -> Column:
@@ -271,26 +280,31 @@ def _bands(words: Column) -> Column:
 
 
 def _window_hashes(words: Column, length: int) -> Column:
+    """Inside a lambda, reading words by their place is much cheaper than zipping shifted arrays."""
+
+    def of_window(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, at + shift) for shift in range(1, length)))
+
     count = F.greatest(F.size(words) - (length - 1), F.lit(0))
-    windows = F.slice(word_windows(words, length), 1, count)
-    return F.transform(windows, lambda it: F.xxhash64(*(it[str(at)] for at in range(length))))
+    return F.transform(F.slice(words, 1, count), of_window)
 
 
-def _buckets(pair: Column, count: int) -> list[Column]:
-    """The buckets of a word and of the pair it starts. The last word pairs with an end mark."""
-    hashes = [F.xxhash64(pair["0"]), F.xxhash64(pair["0"], or_empty(pair["1"]))]
-    return [F.pmod(hashed, F.lit(count)).cast("int") for hashed in hashes]
+def _bucket(count: int, word: Column, *after: Column) -> Column:
+    """The bucket of a word, or of the pair it starts. The last word pairs with an end mark."""
+    return F.pmod(F.xxhash64(word, *map(or_empty, after)), F.lit(count)).cast("int")
 
 
-def _mean_log_ratio(words: Column, log_ratios: list[float]) -> Column:
-    ratios = constant_array((round(ratio, 4) for ratio in log_ratios), "double")
+def _mean_log_ratio(words: Column, log_ratios: Column, buckets: int) -> Column:
+    def mean(ratios: Column) -> Column:
+        def add(total: Column, at: Column) -> Column:
+            word, after = F.get(words, at), F.get(words, at + 1)
+            of_word, of_pair = _bucket(buckets, word), _bucket(buckets, word, after)
+            return total + F.get(ratios, of_word) + F.get(ratios, of_pair)
 
-    def add(total: Column, pair: Column) -> Column:
-        of_word, of_pair = _buckets(pair, len(log_ratios))
-        return total + F.get(ratios, of_word) + F.get(ratios, of_pair)
+        places = F.sequence(F.lit(0), F.size(words) - 1)
+        return F.aggregate(places, F.lit(0.0), add) / 2 / F.size(words)
 
-    total = F.aggregate(word_windows(words, 2), F.lit(0.0), add)
-    return total / 2 / F.greatest(F.size(words), F.lit(1))
+    return F.when(F.size(words) > 0, let(log_ratios, mean)).otherwise(0.0)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -298,15 +312,22 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda it: F.size(it) - F.size(F.array_distinct(it))).cast("bigint")
 
 
-def _repeated_words(words: Column) -> Column:
-    """Windows are compared by a 64-bit hash, and sorted only if some are equal."""
+def _repeated_words(words: Column, only_for: QualityRules | None = None) -> Column:
+    """Windows are compared by a 64-bit hash, and sorted only if some are equal.
+
+    A window that repeats an earlier one covers at most six words together with it. If the count is
+    `only_for` a verdict by some rules, that bound is returned wherever it passes them.
+    """
 
     def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
+        def twins(hashes: Column) -> Column:
+            def has_twin(_: Column, place: Column) -> Column:
+                own = F.get(hashes, place)
+                return (own == F.get(hashes, place - 1)) | (own == F.get(hashes, place + 1))
+
+            return F.filter(ordered["start"], has_twin)
 
-        starts = F.filter(ordered, has_twin)["start"]
+        starts = let(ordered["hash"], twins)
         places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
         return F.size(F.array_distinct(places))
 
@@ -314,7 +335,9 @@ def _repeated_words(words: Column) -> Column:
         placed = F.transform(
             all_hashes, lambda it, at: F.struct(it.alias("hash"), at.alias("start"))
         )
-        all_differ = F.size(F.array_distinct(all_hashes)) == F.size(all_hashes)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
+        allowed = F.size(words).cast("bigint") * (only_for.max_repeated_percent if only_for else 0)
+        repeats = (F.size(all_hashes) - F.size(F.array_distinct(all_hashes))).cast("bigint")
+        exact = let(F.sort_array(placed), covered)
+        return let(6 * repeats, lambda most: F.when(100 * most <= allowed, most).otherwise(exact))
 
-    return let(_window_hashes(words, 3), count).cast("bigint")
+    return let(_window_hashes(words, 3), count)

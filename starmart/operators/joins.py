@@ -11,6 +11,8 @@ from starmart.sources.scratch import materialize
 
 # The most tasks that one key is spread over, and so the most copies made of its lookup rows.
 MAX_SALTS = 4_096
+# The most rows, of 64 slots each, that `join_sifted` broadcasts.
+SIEVE_BLOCKS = 2**19
 
 
 def join_lookup(
@@ -49,6 +51,38 @@ def join_lookup(
     return rows.join(lookup, on, how).drop("_salt")
 
 
+def join_sifted(rows: DataFrame, lookup: DataFrame, key: str, name: str, usual: tuple) -> DataFrame:
+    """Give wide rows the column `name` of a lookup of any size, while most stay where they are.
+
+    The lookup has one row for every `key` of `rows`, a non-null hash, with their number as `_rows`.
+    Most values are one of the two `usual` ones, the commoner first. Keys are dealt into a bounded
+    number of slots, and a broadcast sieve tells which slots hold only the one or only the other.
+    Just the rows of the remaining slots go through `join_lookup`. So the result is exact, and a
+    fuller sieve only means that more rows are joined.
+    """
+    block = F.pmod(F.shiftright(key, 6), F.lit(SIEVE_BLOCKS))
+    slot = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, F.lit(64)).cast("int"))
+    others = {"_not_first": usual[0], "_not_second": usual[1]}
+    slots = (
+        F.bit_or(F.when(~F.col(name).eqNullSafe(value), slot)).alias(label)
+        for label, value in others.items()
+    )
+    sieve = materialize(lookup.groupBy(block.alias("_block")).agg(*slots).where("_not_first <> 0"))
+    not_first, not_second = (F.nvl(label, F.lit(0)).bitwiseAND(slot) != 0 for label in others)
+    mixed = not_first & not_second
+
+    def sifted(side: DataFrame) -> DataFrame:
+        return side.withColumn("_block", block).join(F.broadcast(sieve), "_block", "left")
+
+    value = F.when(not_first, usual[1]).otherwise(usual[0]).alias(name)
+    settled = sifted(rows).where(~mixed).select(*rows.columns, value)
+    exact = materialize(sifted(lookup).where(mixed).select(key, name, "_rows"))
+    if exact.isEmpty():
+        return settled
+    rest = sifted(rows).where(mixed).select(rows.columns)
+    return settled.unionByName(join_lookup(rest, exact.drop("_rows"), [key], census=exact))
+
+
 def with_group_totals(
     rows: DataFrame, key: Sequence[str], totals: Sequence[Column], having: Column | None = None
 ) -> DataFrame:

@@ -3,10 +3,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from xxhash import xxh64_intdigest
 
 from starmart.llm import jobs
 from starmart.llm.quality import QualityRules, fit_log_ratios, keep_good, with_quality
+from starmart.operators import joins
 from tests.llm.support import (
     DOCS,
     assert_keeps_clashing_columns,
@@ -19,7 +21,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import physical_plan, rows, values
+from tests.support import physical_plan, rows, session_settings, values
 
 NEUTRAL = [0.0] * 8
 
@@ -161,3 +163,39 @@ def test_judging_is_one_native_pass_that_splits_each_text_once(spark, sample_dir
     assert_runs_in_the_jvm(kept)
     assert "Exchange" not in physical_plan(kept)
     assert physical_plan(kept).count("regexp_extract_all") == 1
+
+
+def test_fitting_shuffles_no_text_even_without_automatic_broadcasts(spark, table, monkeypatch):
+    docs = table(DOCS, *((n, prose(n % 3)) for n in range(9)))
+    shuffled, collect, write = set(), type(docs).collect, DataFrameWriter.parquet
+
+    def note_shuffles(node):
+        if node.nodeName() == "Exchange":
+            shuffled.update(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            note_shuffles(node.children().apply(place))
+
+    def recorded_collect(frame):
+        note_shuffles(frame._jdf.queryExecution().executedPlan())
+        return collect(frame)
+
+    def recorded_write(writer, folder):
+        note_shuffles(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, folder)
+
+    monkeypatch.setattr(type(docs), "collect", recorded_collect)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        fit_log_ratios(docs, docs.where("doc_id < 2"), buckets=64)
+    assert "band" in shuffled and not shuffled & {"text", "words"}
+
+
+def test_a_crowded_sieve_changes_no_count(table, monkeypatch, as_if_large):
+    records = [(n, prose(n % 40)) for n in range(90)] + [(None, prose(50))]
+    docs = table(DOCS, *records, *records[::5])
+    trusted = docs.where("doc_id % 7 = 0")
+    roomy = fit_log_ratios(docs, trusted, buckets=64)
+    monkeypatch.setattr(joins, "SIEVE_BLOCKS", 1)
+    crowded = fit_log_ratios(docs, trusted, buckets=64)
+    assert (crowded, crowded.min_score) == (roomy, roomy.min_score)

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterable
 from string import ascii_lowercase, ascii_uppercase, digits, whitespace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import column
+from starmart.sources.inline import inline_table
 
 
 def _runs_between(separators: Iterable[str]) -> str:
@@ -52,6 +53,16 @@ def constant_array(values: Iterable, dtype: str) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{dtype}>")
 
 
+def array_as_data(spark: SparkSession, values: Iterable, dtype: str) -> Column:
+    """A large array that stays out of the plan.
+
+    A literal is spelt out in every description of a plan, of which the driver makes and keeps many.
+    To use this one in a lambda, add it as a column and name that once, through `let`, in the next
+    `select`. Spark then merges the two steps and does not copy the array into each row.
+    """
+    return inline_table(spark, [(list(values),)], f"items array<{dtype}>").scalar()
+
+
 def packed(table: DataFrame, **values: Column) -> DataFrame:
     """The given values beside a struct `row` of all columns, so that no names can clash."""
     row = F.struct(*map(column, table.columns)).alias("row")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import (
+    array_as_data,
     constant_array,
     let,
     or_empty,
@@ -114,7 +115,7 @@ def fit_log_ratios(
     sample = evaluate_once(texts.join(chosen, "key"), words=spaced_words("text")).where(
         ~_base_failed(F.size(words).cast("bigint"), _repeated_words(words, rules), rules)
     )
-    model = constant_array(good + rarity, "double")
+    model = array_as_data(docs.sparkSession, good + rarity, "double")
     score = _held_out_score(words, F.col("model"), buckets, trusted_total, prior)
     held_out = sample.withColumn("model", model).select("key", score.alias("score"))
     scores = [it.score for it in materialize(held_out).distinct().collect()]
@@ -137,7 +138,7 @@ def with_quality(
     and equal texts get equal verdicts.
     """
     text, words = or_empty(F.col("row.text")), F.col("words")
-    ratios = constant_array((round(it, 4) for it in log_ratios), "double")
+    ratios = array_as_data(docs.sparkSession, (round(it, 4) for it in log_ratios), "double")
     score = _mean_log_ratio(words, F.col("ratios"), len(log_ratios))
     scored = (
         evaluate_once(packed(docs), words=spaced_words(text))

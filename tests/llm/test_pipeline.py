@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from starmart.llm import jobs
@@ -12,7 +13,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import local_path, rows, values
+from tests.support import local_path, physical_plan, rows, values
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -80,3 +81,18 @@ def test_a_stage_takes_odd_and_repeated_rows_with_clashing_columns(spark, odd_co
 def test_a_stage_leaves_an_empty_table_empty(spark, tmp_path, name):
     data_dir = write_corpus(tmp_path)
     assert STAGES[name](spark, jobs.read_table(spark, data_dir, "documents"), data_dir).isEmpty()
+
+
+def test_the_quality_model_is_spelt_out_in_no_plan(spark, tmp_path, monkeypatch):
+    lengths, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, folder):
+        lengths.append(len(physical_plan(writer._df)))
+        write(writer, folder)
+
+    documents, labels = [(n, prose(n)) for n in range(3)], [(0, 1, 0), (1, 1, 0)]
+    data_dir = write_corpus(tmp_path, documents=documents, labels=labels)
+    docs = jobs.read_table(spark, data_dir, "documents")
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    materialize(STAGES["quality_rules"](spark, docs, data_dir))
+    assert max(lengths) < 2**16

@@ -71,7 +71,8 @@ def orphans(
 ) -> DataFrame:
     """Non-null values of a foreign key that the parent lacks, as `missing_value, row_count`.
 
-    The child is counted by value first, so only its distinct values are joined.
+    The child is counted by value first, so only its distinct values are joined. They are already
+    shuffled by then, so the parent's keys go to them directly and not through the driver.
     """
     fold = F.upper if fold_case else column
     values = (
@@ -79,7 +80,7 @@ def orphans(
         .groupBy(column(name).alias("missing_value"))
         .agg(F.count("*").alias("row_count"))
     )
-    known = parent.select(fold(parent_key).alias("_known"))
+    known = parent.select(fold(parent_key).alias("_known")).hint("merge")
     return values.join(known, fold("missing_value") == F.col("_known"), "left_anti").withColumn(
         "missing_value", F.col("missing_value").cast("string")
     )

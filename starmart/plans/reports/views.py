@@ -3,6 +3,9 @@
 A catalog view must be SQL text if it is to follow reloaded tables. So each report is defined once,
 in Spark SQL, over inputs that are already reduced to a few rows per city. Those inputs come either
 from the staged feeds, as DataFrames, or from the stored warehouse, as subqueries.
+
+Those inputs and the gazetteer all grow with the number of cities, so they meet in merge joins.
+Left to itself, Spark would send the gazetteer through the driver for every read of every view.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +67,7 @@ def birth_trend_sql(top: int = 10, changes: int = SPAN) -> str:
     largest_first = "current_births DESC, city NULLS LAST, country NULLS LAST"
     return f"""
         WITH totals AS (
-            SELECT c.city, c.country, y.calendar_year, sum(y.births) AS births
+            SELECT /*+ MERGE(c) */ c.city, c.country, y.calendar_year, sum(y.births) AS births
             FROM {{yearly_births}} y JOIN {{cities}} c ON c.id = y.city_id
             WHERE y.births IS NOT NULL AND y.calendar_year < {{as_of_year}}
             GROUP BY c.city, c.country, y.calendar_year
@@ -94,7 +97,8 @@ def salary_trend_sql(years: int = SPAN) -> str:
             FROM {{quarterly_pay}}
             WINDOW series AS (PARTITION BY city_id ORDER BY time_id)
         )
-        SELECT time_id, city_ascii, CAST({index} - 100 AS DECIMAL(24,2)) AS percent_avg_salary
+        SELECT /*+ MERGE(c) */
+               time_id, city_ascii, CAST({index} - 100 AS DECIMAL(24,2)) AS percent_avg_salary
         FROM steps JOIN {{cities}} c ON c.id = steps.city_id
         WHERE {_in_span(years)}"""
 
@@ -102,7 +106,8 @@ def salary_trend_sql(years: int = SPAN) -> str:
 def facility_count_sql() -> str:
     """Population and kindergartens of each city of one country that has any."""
     return """
-        SELECT c.city_ascii, c.admin_name, c.country, p.population, s.facilities AS facility_count
+        SELECT /*+ MERGE(p, c) */
+               c.city_ascii, c.admin_name, c.country, p.population, s.facilities AS facility_count
         FROM {supply} s JOIN {population} p USING (city_id) JOIN {cities} c ON c.id = city_id
         WHERE c.country = {country}"""
 
@@ -123,11 +128,11 @@ def capacity_sql(years: int = SPAN, *, paired: bool = False) -> str:
             WHERE {_in_span(years)}
             GROUP BY city_id
         ), figures AS (
-            SELECT city_id, {births} AS births, {capacity} AS capacity
+            SELECT /*+ MERGE(s) */ city_id, {births} AS births, {capacity} AS capacity
             FROM recent b JOIN {{supply}} s USING (city_id)
             WHERE b.births IS NOT NULL
         )
-        SELECT c.city_ascii, c.admin_name, c.country, births, capacity,
+        SELECT /*+ MERGE(c) */ c.city_ascii, c.admin_name, c.country, births, capacity,
                {ratio_sql("capacity", "births", per=100)} AS coverage_pct
         FROM figures JOIN {{cities}} c ON c.id = figures.city_id"""
 

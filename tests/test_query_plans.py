@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.jobs import JOBS
 from starmart.operators import joins, sizing
+from starmart.operators.integrity import orphans
 from starmart.operators.joins import join_lookup
 from starmart.plans import reports
 from starmart.plans.current import current_listings, pay_figures, quarterly_pay, yearly_births
@@ -74,6 +75,17 @@ def test_a_gazetteer_beyond_the_size_limit_is_not_broadcast(spark, sample):
         assert "Broadcast" not in plan()
 
 
+def test_reading_the_views_broadcasts_nothing_that_grows_with_the_cities(spark, sample, namespace):
+    plan = physical_plan(reports.publish_report_views(spark, sample.folder, namespace=namespace))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"time_id"}
+
+
+def test_a_foreign_key_check_does_not_broadcast_the_parent(table):
+    lost = orphans(table("city_id int", [1], [2], [2]), "city_id", table("id int", [1]), "id")
+    assert rows(lost) == [("2", 2)]
+    assert "Broadcast" not in physical_plan(lost)
+
+
 def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, monkeypatch):
     def joined(width):
         lookup = spark.range(2_000, numPartitions=1).selectExpr("id", f"space({width}) AS note")

@@ -10,6 +10,10 @@ text, or of trusted text, only because they were copied. Every row is still judg
 
 The scale and the spread of the scores depend on how much text is trusted, so the cut-off is fitted
 too: from the score that each trusted document would get if it had no label.
+
+Spark interprets a lambda and everything that is passed to it, but compiles other expressions. So
+arrays with an entry per word are sorted and made distinct in columns of their own. The next step
+must name such a column twice or more, or Spark moves its expression back into the lambda.
 """
 
 import logging
@@ -92,7 +96,8 @@ def fit_log_ratios(
     weighed = join_sifted(texts, roles, "key", "weight", usual=(1.0, 0.0))
     marked = weighed.where("weight > 0").join(chosen, "key", "left")
     word, after = F.col("pair")["0"], F.col("pair")["1"]
-    bucket = F.explode(F.array(_bucket(buckets, word), _bucket(buckets, word, after)))
+    hashes = F.xxhash64(word), _pair_hash(word, after)
+    bucket = F.explode(F.array(*(_bucket(it, buckets) for it in hashes)))
     counts = (
         evaluate_once(marked, words=spaced_words("text"))
         .select("weight", "trusted", F.explode(word_windows(F.col("words"), 2)).alias("pair"))
@@ -111,14 +116,11 @@ def fit_log_ratios(
         good[at], rarity[at] = in_trusted, raw_total / raw
         ratios[at] = math.log((in_trusted * rarity[at] + prior) / (trusted_total + prior))
 
-    words = F.col("words")
-    sample = evaluate_once(texts.join(chosen, "key"), words=spaced_words("text")).where(
-        ~_base_failed(F.size(words).cast("bigint"), _repeated_words(words, rules), rules)
-    )
-    model = array_as_data(docs.sparkSession, good + rarity, "double")
-    score = _held_out_score(words, F.col("model"), buckets, trusted_total, prior)
-    held_out = sample.withColumn("model", model).select("key", score.alias("score"))
-    scores = [it.score for it in materialize(held_out).distinct().collect()]
+    sample = evaluate_once(texts.join(chosen, "key"), words=spaced_words("text"))
+    failed = _base_failed(F.size("words").cast("bigint"), F.col("n_repeat_words"), rules)
+    passed = _with_repeated_words(_with_pairs(sample), rules).where(~failed)
+    held_out = _held_out_scores(passed, good, rarity, trusted_total, prior)
+    scores = [it.score for it in held_out.collect()]
     tolerance = _TOLERANCE * trusted_total / (trusted_total + prior)
     return LogRatios(ratios, min(_low_quantile(scores, max_loss), -tolerance))
 
@@ -139,13 +141,13 @@ def with_quality(
     """
     text, words = or_empty(F.col("row.text")), F.col("words")
     ratios = array_as_data(docs.sparkSession, (round(it, 4) for it in log_ratios), "double")
-    score = _mean_log_ratio(words, F.col("ratios"), len(log_ratios))
+    score = _mean_log_ratio(words, F.col("pairs"), F.col("ratios"), len(log_ratios))
     scored = (
-        evaluate_once(packed(docs), words=spaced_words(text))
+        _with_repeated_words(_with_pairs(evaluate_once(packed(docs), words=spaced_words(text))))
         .withColumn("ratios", ratios)
-        .select("row", "words", score.alias("mean"))
+        .select("row", "words", "n_repeat_words", score.alias("mean"))
     )
-    measured = evaluate_once(scored, n_repeat_words=_repeated_words(words), score=F.col("mean"))
+    measured = evaluate_once(scored, score=F.col("mean"))
     n_words = F.size(words).cast("bigint")
     failed = _base_failed(n_words, F.col("n_repeat_words"), rules)
     fitted = log_ratios.min_score if isinstance(log_ratios, LogRatios) else -_TOLERANCE
@@ -175,35 +177,41 @@ def _base_failed(n_words: Column, n_repeated: Column, rules: QualityRules) -> Co
     return (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeated_percent * n_words)
 
 
-def _held_out_score(
-    words: Column, model: Column, buckets: int, trusted_total: float, prior: float
-) -> Column:
-    """The score of a trusted document once its own n-grams are taken out of the trusted counts.
+def _held_out_scores(
+    sample: DataFrame, good: list[float], rarity: list[float], trusted_total: float, prior: float
+) -> DataFrame:
+    """The `score` of each trusted `key` once its own n-grams are taken out of the trusted counts.
 
-    `model` holds the trusted count of every bucket, and then one over its share of the raw counts.
+    `good` holds the trusted count of every bucket, and `rarity` one over its share of the raw
+    counts. Each bucket of a document becomes a row, and its task sums those before the shuffle.
     """
+    buckets, ngrams, ends = len(good), F.col("ngrams"), F.col("ends")
+    of_words = F.transform("words", lambda word: _bucket(F.xxhash64(word), buckets))
+    of_pairs = F.transform("pairs", lambda pair: _bucket(pair, buckets))
+    ordered = sample.select("key", F.sort_array(F.concat(of_words, of_pairs)).alias("ngrams"))
 
-    def score(ordered: Column, fitted: Column) -> Column:
-        def total(ends: Column) -> Column:
-            def of_run(end: Column, number: Column) -> Column:
-                bucket, own = F.get(ordered, end), end - F.nvl(F.get(ends, number - 1), F.lit(-1))
-                others = F.get(fitted, bucket) - own
-                return own * F.log(others * F.get(fitted, bucket + buckets) + prior)
-
-            return F.aggregate(F.transform(ends, of_run), F.lit(0.0), lambda a, b: a + b)
-
-        def ends_run(at: Column) -> Column:
-            return ~F.get(ordered, at).eqNullSafe(F.get(ordered, at + 1))
+    def run_ends(items: Column) -> Column:
+        def differ(after: Column, at: Column) -> Column:
+            return ~F.get(items, at).eqNullSafe(F.get(items, after))
 
-        size = F.size(ordered)
-        ends = F.filter(F.sequence(F.lit(0), size - 1), ends_run)
-        return let(ends, total) / size - F.log(trusted_total + prior - size)
+        return F.filter(F.sequence(F.lit(1), F.size(items)), differ)
 
-    of_words = F.transform(words, lambda word: _bucket(buckets, word))
-    of_pairs = F.transform(words, lambda word, at: _bucket(buckets, word, F.get(words, at + 1)))
-    ngrams = F.sort_array(F.concat(of_words, of_pairs))
-    scored = let(model, lambda fitted: let(ngrams, lambda ordered: score(ordered, fitted)))
-    return F.when(F.size(words) > 0, scored).otherwise(0.0)
+    cut = ordered.withColumn("ends", let(_decoded(ngrams), run_ends))
+    starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+    runs = F.arrays_zip(
+        F.array_distinct(ngrams).alias("bucket"), starts.alias("start"), ends.alias("end")
+    )
+    bucket, own, size = F.col("bucket"), F.col("end") - F.col("start"), F.col("size")
+    others = array_as_data(sample.sparkSession, good, "double")[bucket] - own
+    log = F.log(others * array_as_data(sample.sparkSession, rarity, "double")[bucket] + prior)
+    score = F.sum(own * log) / F.sum(own) - F.log(trusted_total + prior - size)
+    return (
+        cut.select("key", F.size(ngrams).alias("size"), runs.alias("runs"))
+        .select("key", "size", F.inline_outer("runs"))
+        .groupBy("key", "size")
+        .agg(F.when(size > 0, score).otherwise(0.0).alias("score"))
+        .select("score")
+    )
 
 
 def _low_quantile(scores: list[float], share: float) -> float:
@@ -235,7 +243,7 @@ def _roles(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").try_cast(texts.schema["doc_id"].dataType).alias("doc_id")
     ids = materialize(trusted.select(doc_id, F.lit(True).alias("labelled")).dropna().distinct())
     split = evaluate_once(texts, words=spaced_words("text"))
-    signed = materialize(split.select("doc_id", "key", _bands(F.col("words")).alias("bands")))
+    signed = materialize(_with_bands(split).select("doc_id", "key", "bands"))
     keys = materialize(
         join_lookup(signed.withColumn("bands", F.size("bands")), ids, ["doc_id"])
         .groupBy("key")
@@ -259,12 +267,13 @@ def _roles(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     return won.select("key", "_rows", "labelled", weight.alias("weight"))
 
 
-def _bands(words: Column) -> Column:
-    """Hashes of which near copies very likely share one, and equal words share all.
+def _with_bands(split: DataFrame) -> DataFrame:
+    """Add `bands`: hashes of which near copies very likely share one, and equal `words` share all.
 
     Shingles are dealt into bins by their hash, and the smallest few of a bin make a band (Li et
     al., "One Permutation Hashing", 2012). A bin with too few makes none.
     """
+    words = F.col("words")
 
     def of_bins(smallest: Column) -> Column:
         def least(number: Column) -> Column:
@@ -275,9 +284,16 @@ def _bands(words: Column) -> Column:
         full = F.filter(bins, lambda it: F.size(it) == _BAND_HASHES)
         return F.transform(full, lambda it: F.xxhash64(it))
 
-    shingles = F.sort_array(F.array_distinct(_window_hashes(words, _SHINGLE_WORDS)))
-    bands = let(F.slice(shingles, 1, 2 * _BANDS * _BAND_HASHES), of_bins)
-    return F.array_append(bands, F.xxhash64(words))
+    hashes = let(_decoded(words), lambda it: _window_hashes(it, _SHINGLE_WORDS))
+    shingles = F.sort_array(F.array_distinct(hashes))
+    ranked = split.withColumn("smallest", F.slice(shingles, 1, 2 * _BANDS * _BAND_HASHES))
+    bands = F.array_append(let(_decoded(F.col("smallest")), of_bins), F.xxhash64(words))
+    return ranked.select(*split.columns, bands.alias("bands"))
+
+
+def _decoded(items: Column) -> Column:
+    """A copy of an array column for `let`, so that lambdas need not decode an item at each read."""
+    return F.slice(items, 1, F.size(items))
 
 
 def _window_hashes(words: Column, length: int) -> Column:
@@ -290,17 +306,30 @@ def _window_hashes(words: Column, length: int) -> Column:
     return F.transform(F.slice(words, 1, count), of_window)
 
 
-def _bucket(count: int, word: Column, *after: Column) -> Column:
-    """The bucket of a word, or of the pair it starts. The last word pairs with an end mark."""
-    return F.pmod(F.xxhash64(word, *map(or_empty, after)), F.lit(count)).cast("int")
+def _rest(items: Column) -> Column:
+    return F.slice(items, 2, F.size(items))
+
 
+def _pair_hash(word: Column, after: Column) -> Column:
+    """The last word pairs with an end mark."""
+    return F.xxhash64(word, or_empty(after))
 
-def _mean_log_ratio(words: Column, log_ratios: Column, buckets: int) -> Column:
+
+def _with_pairs(split: DataFrame) -> DataFrame:
+    """Add `pairs`: for each of the `words`, the hash of the pair that it starts."""
+    return split.withColumn("pairs", F.zip_with("words", _rest(F.col("words")), _pair_hash))
+
+
+def _bucket(hashed: Column, count: int) -> Column:
+    """Never null, and declared so, which lets Spark sort buckets as plain numbers."""
+    return F.coalesce(F.pmod(hashed, F.lit(count)), F.lit(0))
+
+
+def _mean_log_ratio(words: Column, pairs: Column, log_ratios: Column, buckets: int) -> Column:
     def mean(ratios: Column) -> Column:
         def add(total: Column, at: Column) -> Column:
-            word, after = F.get(words, at), F.get(words, at + 1)
-            of_word, of_pair = _bucket(buckets, word), _bucket(buckets, word, after)
-            return total + F.get(ratios, of_word) + F.get(ratios, of_pair)
+            word, pair = F.xxhash64(F.get(words, at)), F.get(pairs, at)
+            return total + ratios[_bucket(word, buckets)] + ratios[_bucket(pair, buckets)]
 
         places = F.sequence(F.lit(0), F.size(words) - 1)
         return F.aggregate(places, F.lit(0.0), add) / 2 / F.size(words)
@@ -313,32 +342,32 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda it: F.size(it) - F.size(F.array_distinct(it))).cast("bigint")
 
 
-def _repeated_words(words: Column, only_for: QualityRules | None = None) -> Column:
-    """Windows are compared by a 64-bit hash, and sorted only if some are equal.
+def _with_repeated_words(paired: DataFrame, only_for: QualityRules | None = None) -> DataFrame:
+    """Add `n_repeat_words`. Windows are compared by a 64-bit hash, and sorted if some are equal.
 
     A window that repeats an earlier one covers at most six words together with it. If the count is
     `only_for` a verdict by some rules, that bound is returned wherever it passes them.
     """
-
-    def covered(ordered: Column) -> Column:
-        def twins(hashes: Column) -> Column:
-            def has_twin(_: Column, place: Column) -> Column:
-                own = F.get(hashes, place)
-                return (own == F.get(hashes, place - 1)) | (own == F.get(hashes, place + 1))
-
-            return F.filter(ordered["start"], has_twin)
-
-        starts = let(ordered["hash"], twins)
-        places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-        return F.size(F.array_distinct(places))
-
-    def count(all_hashes: Column) -> Column:
-        placed = F.transform(
-            all_hashes, lambda it, at: F.struct(it.alias("hash"), at.alias("start"))
-        )
-        allowed = F.size(words).cast("bigint") * (only_for.max_repeated_percent if only_for else 0)
-        repeats = (F.size(all_hashes) - F.size(F.array_distinct(all_hashes))).cast("bigint")
-        exact = let(F.sort_array(placed), covered)
-        return let(6 * repeats, lambda most: F.when(100 * most <= allowed, most).otherwise(exact))
-
-    return let(_window_hashes(words, 3), count)
+    pairs, windows, most, ordered = map(F.col, ("pairs", "windows", "most", "ordered"))
+
+    def twins(hashes: Column) -> Column:
+        def marked(same: Column) -> Column:
+            return F.filter(ordered["start"], lambda _, at: F.get(same, at) | F.get(same, at - 1))
+
+        return let(F.zip_with(hashes, _rest(hashes), lambda a, b: a == b), marked)
+
+    starts = let(ordered["hash"], twins)
+    places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    count = F.greatest(F.size(pairs) - 2, F.lit(0))
+    halves = F.slice(pairs, 1, count), F.slice(pairs, 2, count)
+    placed = F.transform(windows, lambda it, at: F.struct(it.alias("hash"), at.alias("start")))
+    allowed = F.size(pairs).cast("bigint") * (only_for.max_repeated_percent if only_for else 0)
+    repeats = (F.size(windows) - F.size(F.array_distinct(windows))).cast("bigint")
+    covered = F.when(ordered.isNull(), most).otherwise(F.size(F.array_distinct(places)))
+    counted = (
+        paired.withColumn("windows", F.zip_with(*halves, lambda a, b: F.xxhash64(a, b)))
+        .withColumn("most", 6 * repeats)
+        .withColumn("ordered", F.when(100 * most > allowed, F.sort_array(placed)))
+        .select(*paired.columns, covered.alias("covered"))
+    )
+    return evaluate_once(counted, n_repeat_words=F.col("covered")).drop("covered")
